@@ -1,0 +1,128 @@
+"""The array arithmetic that one task does on one tile. Spark cuts, shuffles and merges the tiles.
+
+This module is sent to the executors along with each task, so it imports nothing from the package.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+STRIP_CELLS = 250_000
+
+
+def _encode(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ids in Spark's sort order, and the index of each given id among them."""
+    distinct = pc.unique(ids).sort()
+    return distinct, pc.index_in(ids, distinct).to_numpy()
+
+
+def _first_n(group: np.ndarray, score: np.ndarray, tie: np.ndarray, n: int):
+    """The indices and ranks of the n highest scores of each group."""
+    order = np.lexsort((tie, -score, group))
+    rank = np.arange(1, len(order) + 1) - np.searchsorted(group[order], group[order])
+    return order[rank <= n], rank[rank <= n].astype(np.int32)
+
+
+def _best_cells(scores: np.ndarray, n: int, floor: float):
+    """Row, column and rank of the n highest cells above `floor` in each row, ties to the left."""
+    nth = max(scores.shape[1] - n, 0)
+    bar = np.maximum(np.partition(scores, nth)[:, [nth]], np.nextafter(floor, np.inf))
+    rows, columns = np.nonzero(scores >= bar)
+    kept, rank = _first_n(rows, scores[rows, columns], columns, n)
+    return rows[kept], columns[kept], rank
+
+
+class Tile:
+    """Some sparse rows of the left matrix and some columns, held densely, of the right one."""
+
+    def __init__(self, left: pa.Table, right: pa.Table):
+        right = right.sort_by("inner")
+        cells = pc.list_flatten(right["cells"])
+        self.columns, cell_column = _encode(pc.struct_field(cells, "column"))
+        cell_row = np.repeat(np.arange(len(right)), pc.list_value_length(right["cells"]))
+        # The extra row of zeros stands for every inner key that the right matrix lacks.
+        self._dense = np.zeros((len(right) + 1, len(self.columns)))
+        self._dense[cell_row, cell_column] = pc.struct_field(cells, "weight")
+
+        self.rows, row = _encode(left["row"])
+        inner = pc.index_in(left["inner"], right["inner"]).fill_null(len(right)).to_numpy()
+        held = pc.index_in(left["inner"], self.columns).fill_null(-1).to_numpy()
+        order = np.lexsort((inner, row))
+        self._inner, self._held = inner[order], held[order]
+        self._weight = left["weight"].to_numpy()[order]
+        self._starts = np.searchsorted(row[order], np.arange(len(self.rows) + 1))
+
+    def strips(self, reached_only: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+        """The product, a few rows at a time, with minus infinity in the cells to leave out."""
+        height = max(1, STRIP_CELLS // len(self.columns))
+        for top in range(0, len(self.rows), height):
+            scores = np.empty((min(height, len(self.rows) - top), len(self.columns)))
+            for row, line in enumerate(scores, start=top):
+                entries = slice(self._starts[row], self._starts[row + 1])
+                terms, held = self._dense[self._inner[entries]], self._held[entries]
+                # Unlike BLAS, einsum adds up every column in the same order, so ties stay ties.
+                np.einsum("i,ij->j", self._weight[entries], terms, out=line)
+                if reached_only:
+                    line[~terms.any(axis=0)] = -np.inf
+                line[held[held >= 0]] = -np.inf
+            yield top, scores
+
+    def batch(self, rows, columns, **values) -> pa.RecordBatch:
+        """Cells of the product under their original ids."""
+        ids = {"row": self.rows.take(rows), "column": self.columns.take(columns)}
+        return pa.record_batch(ids | values)
+
+
+def every_cell(tile: Tile, reached_only: bool) -> Iterator[pa.RecordBatch]:
+    """All cells of the tile that are not left out."""
+    for top, scores in tile.strips(reached_only):
+        rows, columns = np.nonzero(scores != -np.inf)
+        yield tile.batch(rows + top, columns, score=scores[rows, columns])
+
+
+def best_per_row(tile: Tile, n: int, floor: float, decimals: int | None) -> Iterator[pa.RecordBatch]:
+    """The n highest cells above `floor` of each row, compared to `decimals` places if given."""
+    for top, scores in tile.strips():
+        compared = scores
+        if decimals is not None:
+            compared = np.where(scores > floor, scores.round(decimals), -np.inf)
+        rows, columns, rank = _best_cells(compared, n, floor if decimals is None else -np.inf)
+        yield tile.batch(rows + top, columns, score=scores[rows, columns], rank=rank)
+
+
+def best_per_column(tile: Tile, n: int, floor: float) -> Iterator[pa.RecordBatch]:
+    """The n highest cells above `floor` of each column."""
+    highest, contenders = np.full((len(tile.columns), n), floor), []
+    for top, scores in tile.strips():
+        earlier_bar = highest[:, 0]
+        highest = np.partition(np.hstack((highest, scores.T)), -n)[:, -n:]
+        rows, columns = np.nonzero((scores > earlier_bar) & (scores >= highest[:, 0]))
+        contenders.append((rows + top, columns, scores[rows, columns]))
+    rows, columns, score = map(np.concatenate, zip(*contenders, strict=True))
+    alive = np.flatnonzero(score >= highest[columns, 0])
+    kept, rank = _first_n(columns[alive], score[alive], rows[alive], n)
+    kept = alive[kept]
+    yield tile.batch(rows[kept], columns[kept], score=score[kept], rank=rank)
+
+
+def nearest_sets(members: pa.Table, n: int) -> pa.Table:
+    """Each `owner`'s n nearest others in one block, by the Jaccard ratio of their `member` sets."""
+    owners, owner = _encode(members["owner"])
+    member = _encode(members["member"])[1]
+    size = np.bincount(owner)
+    in_several = np.bincount(member)[member] > 1
+    owner, member = owner[in_several], np.unique(member[in_several], return_inverse=True)[1]
+
+    shared, width = np.zeros((len(owners), len(owners))), 1024
+    for slab in np.unique(member // width):
+        inside = member // width == slab
+        holds = np.zeros((len(owners), width), np.float32)
+        holds[owner[inside], member[inside] % width] = 1
+        shared += holds @ holds.T
+    np.fill_diagonal(shared, 0)
+    similarity = shared / (size[:, None] + size - shared)
+    rows, columns, _ = _best_cells(similarity, n, 0.0)
+    ids = {"owner": owners.take(rows), "neighbour": owners.take(columns)}
+    return pa.table(ids | {"similarity": similarity[rows, columns]})
