@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cotally.functions.numbers import or_zero
 from cotally.plans.joins import grid_join
 from cotally.plans.ordering import first_per_group
+from cotally.plans.row_sums import contending_cells
 from cotally.plans.scratch import materialize
 
 CELL = ["item_a", "item_b"]
@@ -90,15 +91,18 @@ def strongest_neighbours(pairs: DataFrame, k: int) -> DataFrame:
     sizes = pairs.groupBy("user_id").count().where(F.col("count") > GIANT_BASKET_ITEMS)
     largest = sizes.orderBy(F.desc("count"), "user_id").take(MAX_GIANT_BASKETS)
     if largest:
-        return _strongest(_contending_cells(pairs, [row.user_id for row in largest], k), k)
-    return _strongest(both_ways(upper_triangle(pairs)), k)
+        return _strongest(_cells_despite_giants(pairs, [row.user_id for row in largest], k), k)
+    baskets = pairs.select("user_id", "item_id", "n_ratings")
+    audiences = pairs.select("item_id", "user_id", "n_ratings")
+    cells = contending_cells(audiences, baskets, k + 1, spare_per_entry=0).toDF(*CELL, "co")
+    return _strongest(cells.where("item_a != item_b"), k)
 
 
 def _strongest(cells: DataFrame, k: int) -> DataFrame:
     return first_per_group(cells, ["item_a"], [F.desc("co"), "item_b"], k)
 
 
-def _contending_cells(pairs: DataFrame, giants: list, k: int) -> DataFrame:
+def _cells_despite_giants(pairs: DataFrame, giants: list, k: int) -> DataFrame:
     """Exact cells among which each item's k strongest must be.
 
     An item's `profile` is its count in each giant basket, and the giants add the dot product of two

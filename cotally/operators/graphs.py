@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import both_ways
-from cotally.plans.joins import lookup, total
+from cotally.plans.joins import lookup, side_table, total
 from cotally.plans.partitions import task_count
 from cotally.plans.scratch import LoopState, materialize
 from cotally.plans.solver import solve_symmetric
@@ -105,7 +105,7 @@ def walk_masses(origins: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     the origin gains `RESTART`. Nodes must have a bounded number of outgoing edges.
     """
     exits = edges.groupBy(F.col("source").alias("node")).agg(F.collect_list("target").alias("exits"))
-    exits = materialize(exits)
+    exits = side_table(exits)
     start = origins.repartition(task_count(origins.sparkSession), "origin")
     masses = start.selectExpr("origin", "origin AS node", "1D AS mass")
 

@@ -67,7 +67,8 @@ def random_walk_lists(
     asked = pairs_of(pairs, users)
     starts = lookup(asked, basket_sizes(asked), "user_id")
     starts = materialize(starts.selectExpr(*PAIR, "1 / n_items AS score"))
-    walks = graphs.walk_masses(_items(starts, "origin"), _similarity_links(pairs, links), steps)
+    origins = materialize(_items(starts, "origin"))
+    walks = graphs.walk_masses(origins, _similarity_links(pairs, links), steps)
     matrix = materialize(walks.toDF("item_a", "item_b", "co"))
     return top_items(starts, matrix, n, decimals=12).withColumnRenamed("score", "mass")
 

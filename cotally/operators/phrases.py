@@ -1,7 +1,7 @@
 """Words that stand together in a line.
 
-`masked` is the output of `mask_stop_words`. Neighbours are found by zipping a line with shifted
-copies of itself, so the work is linear in the length of the line and nothing is joined.
+`masked` is the output of `mask_stop_words`. Each word looks its neighbours up in its own line, so
+the work is linear in the length of the line and nothing is joined.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +14,12 @@ from cotally.plans.scratch import materialize
 
 def _neighbours(lines: DataFrame, words: Column, reach: int, *keep: str) -> DataFrame:
     """`first_word` and `second_word` for every two non-null words at most `reach` apart."""
-    steps = range(1, reach + 1)
-
-    def windows(line: Column) -> Column:
-        ahead = [F.slice(line, step + 1, F.size(line)) for step in steps]
-        return F.arrays_zip(line, *ahead)
-
-    # Passing the words through a lambda evaluates them once for all the shifted copies.
-    zipped = F.transform(F.array(words), windows)[0]
-    later = [f"ahead_{step}" for step in steps]
+    ahead = F.array(*(F.get("words", F.col("pos") + step) for step in range(1, reach + 1)))
+    # An inner explode would make the optimizer split every line again, to filter out empty ones.
     return (
-        lines.select(*keep, F.inline(zipped).alias("first_word", *later))
-        .select(*keep, "first_word", F.explode(F.array(*later)).alias("second_word"))
+        lines.select(*keep, words.alias("words"))
+        .select("*", F.posexplode_outer("words").alias("pos", "first_word"))
+        .select(*keep, "first_word", F.explode(ahead).alias("second_word"))
         .where(F.col("first_word").isNotNull() & F.col("second_word").isNotNull())
     )
 

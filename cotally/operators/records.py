@@ -1,6 +1,6 @@
 """Typed rows from lines of text. A record that does not parse is kept, with a `reason`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.numbers import parse_decimal, parse_integer
@@ -17,27 +17,16 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     the first fault: `short`, `user`, `item` or `score`. The fields are null where there is a
     fault. Fields after the third are ignored.
     """
-    origin = [name for name in lines.columns if name != "text"]
-    records = lines.select(*origin, F.posexplode(words_of("text")).alias("pos", "record"))
-    fields = F.split("record", ",", 4)
-    user, item, score = (F.get(fields, index) for index in range(3))
-    typed = records.withColumns(
-        {
-            "pos": F.col("pos") + 1,
-            "n_fields": F.size(fields),
-            "user_id": parse_integer(user),
-            "item_id": item,
-            "score": parse_decimal(score),
-        }
-    )
+    records = lines.select("*", F.posexplode(words_of("text")).alias("pos", "record")).drop("text")
+    user, item, score = (F.get(F.split("record", ",", 4), index) for index in range(3))
+    fields = {"user_id": parse_integer(user), "item_id": item, "score": parse_decimal(score)}
     reason = (
-        F.when(F.col("n_fields") < 3, "short")
+        F.when(F.col("is_short"), "short")
         .when(F.col("user_id").isNull(), "user")
         .when(F.col("item_id") == "", "item")
         .when(F.col("score").isNull(), "score")
     )
-    checked = [F.when(reason.isNull(), F.col(name)).alias(name) for name in RATING_FIELDS]
-    return typed.select(*origin, "pos", "record", *checked, reason.alias("reason"))
+    return _judged(records.withColumn("pos", F.col("pos") + 1), fields, score.isNull(), reason)
 
 
 def split_key_values(lines: DataFrame) -> DataFrame:
@@ -52,17 +41,27 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
     Replaces `text` by `record`, `word`, `cnt` and `reason`, which names the first fault: `short`,
     `word` or `count`. The fields are null where there is a fault.
     """
-    origin = [name for name in lines.columns if name != "text"]
-    typed = split_key_values(lines.where(F.col("text").isNotNull())).withColumns(
-        {"record": F.col("text"), "word": F.col("key"), "cnt": parse_integer(F.col("value"))}
-    )
+    records = split_key_values(lines.dropna(subset="text")).withColumnRenamed("text", "record")
+    fields = {"word": F.col("key"), "cnt": parse_integer(F.col("value"))}
     reason = (
-        F.when(F.col("value").isNull(), "short")
+        F.when(F.col("is_short"), "short")
         .when(F.col("word") == "", "word")
         .when(F.col("cnt").isNull(), "count")
     )
-    checked = [F.when(reason.isNull(), F.col(name)).alias(name) for name in COUNT_FIELDS]
-    return typed.select(*origin, "record", *checked, reason.alias("reason"))
+    return _judged(records, fields, F.col("value").isNull(), reason).drop("key", "value")
+
+
+def _judged(
+    records: DataFrame, fields: dict[str, Column], is_short: Column, reason: Column
+) -> DataFrame:
+    """Add the typed `fields` and `reason`, an expression over them and `is_short`.
+
+    The fields come out of a one-row generator. Out of a projection, the optimizer would copy the
+    parsing into every later filter and parse each record dozens of times.
+    """
+    parsed = F.inline(F.array(F.struct(*fields.values(), is_short))).alias(*fields, "is_short")
+    checked = (F.when(reason.isNull(), F.col(name)).alias(name) for name in fields)
+    return records.select("*", parsed).select(*records.columns, *checked, reason.alias("reason"))
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from cotally.operators.cooccurrence import CELL, cooccurrence
 from cotally.operators.ratings import PAIR, rated_pairs
 from cotally.plans.joins import grid_join
 from cotally.plans.ordering import first_per_group
+from cotally.plans.row_sums import contending_cells
 from cotally.plans.scratch import materialize
 from cotally.plans.tiles import TiledProduct, highest_score
 
@@ -50,6 +51,11 @@ def _joined(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     return exclude_rated(sum_scores(score_contributions(pairs, matrix)), pairs)
 
 
+def _contenders(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
+    sides = pairs.select(*PAIR, "score"), matrix.select(*CELL, "co")
+    return exclude_rated(contending_cells(*sides, n, spare_per_entry=1).toDF(*PAIR, "score"), pairs)
+
+
 def all_scores(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """Each user's score for every item of the matrix that they have not rated, zeros included."""
     return _tiled(pairs, matrix).cells(reached_only=False)
@@ -72,8 +78,9 @@ def top_items(
     """
     product = _tiled(pairs, matrix)
     if product.density < MIN_TILE_DENSITY:
-        positive = _joined(pairs, matrix).where("score > 0")
-        best = first_per_group(positive, ["user_id"], [highest_score(decimals), "item_id"], n)
+        scores = _contenders(pairs, matrix, n) if decimals is None else _joined(pairs, matrix)
+        order = [highest_score(decimals), "item_id"]
+        best = first_per_group(scores.where("score > 0"), ["user_id"], order, n)
     else:
         best = product.best_per_row(n, decimals=decimals)
     return best.select("user_id", "rank", "item_id", "score")

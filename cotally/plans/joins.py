@@ -6,22 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.plans.partitions import task_count
+from cotally.plans.scratch import scratch_path, write_and_scan
+from cotally.sources.files import size_in_bytes
+
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 TILE_EDGE = 256
 MAX_SPLITS_PER_SIDE = 1024
 MAX_SPLIT_KEYS = 10_000
 
 
+def side_table(frame: DataFrame) -> DataFrame:
+    """Write out a table with one row per key, to be joined to rows that may be skewed.
+
+    It is broadcast if its files measure at most `MAX_BROADCAST_BYTES`. Otherwise the join sorts and
+    merges, and adaptive execution splits the hot partitions of the other side, which it cannot do
+    in a join that reads straight from an aggregation.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark)
+    table = write_and_scan(frame, path)
+    return table.hint("broadcast" if size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES else "merge")
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join possibly skewed rows to an aggregate that has one row per key.
+    """Join possibly skewed rows to a `summary` with one row per key, as a `side_table`."""
+    return rows.join(side_table(summary), on, how)
 
-    Adaptive execution broadcasts the aggregate if it measures small. Otherwise it splits the hot
-    partitions of `rows`, but only if both sides come straight out of a shuffle, which an aggregate
-    on the join key does not. Rebalancing the aggregate restores that shape.
-    """
-    return rows.join(summary.hint("rebalance"), on, how)
+
+def with_pieces(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Add `piece`, which cuts a key's distinct rows into groups of about `size`; null if they fit."""
+    large = rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_pieces")).where("_pieces > 1")
+    piece = F.pmod(F.xxhash64(*rows.columns), "_pieces").alias("piece")
+    return lookup(rows, large, key, "left").select(*rows.columns, piece)
 
 
 def total(frame: DataFrame, aggregate: Column) -> Column:

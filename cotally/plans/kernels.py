@@ -3,16 +3,21 @@
 This module is sent to the executors along with each task, so it imports nothing from the package.
 """
 
+import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STRIP_CELLS = 250_000
 
 
-def _encode(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+def _encode(ids: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct ids in Spark's sort order, and the index of each given id among them."""
     distinct = pc.unique(ids).sort()
     return distinct, pc.index_in(ids, distinct).to_numpy()
@@ -107,6 +112,49 @@ def best_per_column(tile: Tile, n: int, floor: float) -> Iterator[pa.RecordBatch
     yield tile.batch(rows[kept], columns[kept], score=score[kept], rank=rank)
 
 
+def sum_pieces(
+    batches: Iterator[pa.RecordBatch], n: int, spare_per_entry: int
+) -> Iterator[pa.RecordBatch]:
+    """Add up terms that arrive sorted by `row` and `piece`, cutting rows that are in one piece."""
+    unfinished = None
+    for batch in batches:
+        terms = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        row, piece = _sort_keys(terms["row"]), terms["piece"].fill_null(-1).to_numpy()
+        starts = np.union1d(_run_starts(row), _run_starts(piece))
+        unfinished = terms.slice(starts[-1])
+        if len(starts) > 1:
+            yield _sum_terms(terms.slice(0, starts[-1]), starts, n, spare_per_entry)
+    if unfinished is not None:
+        yield _sum_terms(unfinished, np.array([0, len(unfinished)]), n, spare_per_entry)
+
+
+def _sort_keys(ids: pa.Array) -> np.ndarray:
+    return ids.to_numpy() if pa.types.is_integer(ids.type) else _encode(ids)[1]
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+
+
+def _sum_terms(terms: pa.RecordBatch, bounds: np.ndarray, n: int, spare: int) -> pa.RecordBatch:
+    columns, lengths = terms["columns"].flatten(), terms["columns"].value_lengths().to_numpy()
+    products = terms["weights"].flatten().to_numpy() * terms["weight"].to_numpy().repeat(lengths)
+    keys, offsets = _sort_keys(columns), np.concatenate(([0], lengths.cumsum()))
+    is_whole = terms["piece"].is_null().to_numpy(zero_copy_only=False)
+
+    found, scores = [], []
+    for first, end in pairwise(bounds):
+        order = offsets[first] + keys[offsets[first] : offsets[end]].argsort(kind="stable")
+        cells = _run_starts(keys[order])
+        sums = np.add.reduceat(products[order], cells)
+        kept = (-sums).argsort(kind="stable")[: n + spare * (end - first) if is_whole[first] else None]
+        found.append(order[cells[kept]])
+        scores.append(sums[kept])
+    rows = terms["row"].take(bounds[:-1].repeat([len(cells) for cells in found]))
+    cells = {"column": columns.take(np.concatenate(found)), "score": np.concatenate(scores)}
+    return pa.record_batch({"row": rows} | cells)
+
+
 def nearest_sets(members: pa.Table, n: int) -> pa.Table:
     """Each `owner`'s n nearest others in one block, by the Jaccard ratio of their `member` sets."""
     owners, owner = _encode(members["owner"])

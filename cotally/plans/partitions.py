@@ -13,6 +13,11 @@ def task_count(spark: SparkSession) -> int:
 
 
 def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. Larger scans are not shuffled."""
+    """Spread a small scan of a few files, which may hold fewer row groups than there are cores.
+
+    A scan with a file per core, or with more splits than cores, is not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_key)
+    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, unique_key)

@@ -60,14 +60,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def write_and_scan(frame: DataFrame, path: str) -> DataFrame:
+    """Write the frame to a new Parquet folder and return a scan of it."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once and return a scan of the written result."""
-    return _write_and_read(frame, scratch_path(frame.sparkSession))
+    return write_and_scan(frame, scratch_path(frame.sparkSession))
 
 
 class LoopState:
@@ -82,7 +83,7 @@ class LoopState:
         """Write the next state, taking the aggregate measures in the same pass."""
         spark, previous, observation = frame.sparkSession, self._copy, Observation()
         self._copy = TemporaryFolder(spark, _current_folder(spark), "state-")
-        state = _write_and_read(frame.observe(observation, *self._measures), self._copy.path)
+        state = write_and_scan(frame.observe(observation, *self._measures), self._copy.path)
         self.measured = observation.get
         if previous:
             previous.remove()

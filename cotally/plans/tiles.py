@@ -11,7 +11,6 @@ from functools import partial
 from math import ceil
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,8 +20,6 @@ from cotally.plans.joins import total
 from cotally.plans.ordering import first_per_group
 from cotally.plans.partitions import task_count
 
-cloudpickle.register_pickle_by_value(kernels)
-
 MAX_STRIPE_CELLS = 4_000_000
 MAX_BAND_ENTRIES = 2_000_000
 MIN_BAND_ENTRIES = 10_000
@@ -75,7 +72,8 @@ class TiledProduct:
     def _tiles(self) -> DataFrame:
         """Both matrices in one frame, partitioned so that each partition is one tile."""
         bands, stripes = self._bands, self._stripes
-        left = self._left.select(
+        # Spark's Arrow writer takes quadratic time over a run of null arrays, hence empty ones.
+        left = self._left.withColumn("cells", F.array()).select(
             "*", _bucket("row", bands).alias("band"), _each_of(stripes).alias("stripe")
         )
         # A stripe is copied to every band, so its cells travel packed, one row per inner key.

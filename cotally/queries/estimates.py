@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cotally.functions.dates import utc_date, utc_week_start
-from cotally.operators import scoring, similarity, sketches
+from cotally.operators import ratings, scoring, similarity, sketches
 from cotally.operators.cooccurrence import strongest_neighbours
-from cotally.operators.ratings import union_sources, usable_ratings
 from cotally.operators.records import split_key_values
 from cotally.operators.stop_words import remove_stop_words
 from cotally.operators.words import tokenize
@@ -58,9 +57,14 @@ def approx_word_lookup(spark: SparkSession, data_dir: str, output: str | None =
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of ratings per user and per item, to choose sample sizes and minimum supports."""
-    ratings = usable_ratings(read_table(spark, data_dir, "ratings"))
-    sides = {side: sketches.size_quantiles(ratings, f"{side}_id") for side in ("user", "item")}
-    return union_sources(sides).withColumnRenamed("source", "side")
+    usable = ratings.usable_ratings(read_table(spark, data_dir, "ratings"))
+    sides = {side: sketches.size_quantiles(usable, f"{side}_id") for side in ("user", "item")}
+    return ratings.union_sources(sides).withColumnRenamed("source", "side")
+
+
+def sample_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of at most twenty items per user."""
+    return ratings.sample_baskets(logged_pairs(spark, data_dir))
 
 
 def approx_item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,11 +44,6 @@ def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.basket_size_profile(ratings.rated_pairs(read_table(spark, data_dir, "ratings")))
 
 
-def sample_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of at most twenty items per user."""
-    return ratings.sample_baskets(logged_pairs(spark, data_dir))
-
-
 def rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense core of the ratings, where every user has five items and every item five users."""
     return item_graph.rating_core(logged_pairs(spark, data_dir))

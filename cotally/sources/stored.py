@@ -84,7 +84,8 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError("a table without a key is changed with append()")
-        changes = self._conform(rows.withColumn("_deleted", F.expr(delete_when)), "_deleted")
+        deleted = F.expr(f"({delete_when}) IS TRUE")
+        changes = self._conform(rows.withColumn("_deleted", deleted), "_deleted")
         live = self._live(self._commits())
         if not live:
             self.replace(changes.where(~F.col("_deleted")), batch)
@@ -126,6 +127,8 @@ class StoredTable:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields), *extra)
 
     def _scan(self, commits: list[_Commit], schema: str) -> DataFrame:
+        if self.partition_by and len(commits) > 1:
+            return reduce(DataFrame.union, (self._scan([commit], schema) for commit in commits))
         scan = self.spark.read.schema(schema).parquet(*map(self._folder, commits))
         return scan.select(*StructType.fromDDL(schema).names)
 

@@ -28,7 +28,7 @@ SCHEMAS = {
 }
 
 # Splitting text into words costs far more than reading it, so these scans should fill the cores.
-_TEXT_TABLE_KEYS = {"corpus_lines": "line_id", "documents": "doc_id"}
+_TEXT_TABLE_KEYS = {"corpus_lines": "line_id", "rating_lines": "line_id", "documents": "doc_id"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,12 +1,18 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Helpers to build frames, inspect plans, and compare Spark's results with DuckDB's."""
 
+import io
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from cotally.queries.inputs_sql import RATINGS
+from cotally.sources import files
 from cotally.sources.tables import SCHEMAS
 
 
@@ -16,11 +22,30 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
     return connection
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement over the input tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def rating_matrix(data_dir: str) -> tuple[dict, dict, np.ndarray, np.ndarray]:
+    """Row numbers of the users, column numbers of the items, highest scores, and rating counts."""
+    pairs = fetch(f"WITH {RATINGS} SELECT user_id, item_id, r, m FROM pairs", data_dir)
+    users, items = (
+        {name: number for number, name in enumerate(sorted({pair[side] for pair in pairs}))}
+        for side in (0, 1)
+    )
+    cells = np.zeros((2, len(users), len(items)))
+    for user, item, *values in pairs:
+        cells[:, users[user], items[item]] = values
+    return users, items, *cells
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Same columns, types and rows in any order; doubles may differ by one part in 10^8."""
     with connect(data_dir) as connection:
@@ -48,3 +73,32 @@ def rows(frame: DataFrame) -> list[tuple]:
     """The rows of a frame as plain tuples, sorted with nulls first."""
     collected = [tuple(row) for row in frame.collect()]
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up running."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of an output folder's files, read in name order."""
+    content = b"".join(file.read_bytes() for file in sorted(folder.glob("part-*")))
+    return content.decode().split("\n")[:-1]
+
+
+@contextmanager
+def stop_before_commit(table: str, batch: str) -> Iterator[None]:
+    """Expect the block to fail, after it wrote the batch of the named table but before it commits."""
+    create_marker = files.create_marker
+
+    def create_or_stop(spark, path: str) -> None:
+        if f"/{table}/" in path and path.endswith(batch):
+            raise OSError("stopped by the test")
+        create_marker(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(files, "create_marker", create_or_stop)
+        yield
