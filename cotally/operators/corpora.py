@@ -42,7 +42,7 @@ def words_in_every_corpus(corpus_counts: DataFrame, corpora: DataFrame) -> DataF
     return (
         corpus_counts.groupBy("word")
         .agg(
-            scarcest["cnt"].alias("cnt"),
+            F.min("cnt").alias("cnt"),
             F.sum("cnt").alias("total"),
             scarcest["corpus"].alias("rarest_corpus"),
             F.count("*").alias("n_corpora"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.ratings import audience_sizes
-from cotally.plans.joins import lookup
+from cotally.plans.joins import lookup, total
 from cotally.plans.partitions import task_count
 from cotally.plans.scratch import materialize
 
@@ -22,16 +22,18 @@ def frequent_itemsets(
     set (Zaki, 2000). MLlib's FP-growth is not used because it cannot stop at a size: a few users
     who share thirty items would give it a billion sets.
 
-    A basket here holds frequent items only. There are at most (mean basket size / `min_share`) of
-    those, however large the catalog or the heaviest user.
+    Only frequent items are numbered, broadcast and put in baskets. There are at most (mean basket
+    size / `min_share`) of those, however large the catalog or the heaviest user.
     """
     n_users = pairs.select("user_id").distinct().count()
     is_frequent = F.col("n_users") >= max(min_users, ceil(n_users * min_share))
-    kept = lookup(pairs, audience_sizes(pairs).where(is_frequent), "item_id", "left_semi")
+    frequent = audience_sizes(pairs).where(is_frequent)
+    codes = materialize(frequent.selectExpr("item_id", "row_number() OVER (ORDER BY item_id) code"))
     holdings = (
-        kept.repartition(task_count(pairs.sparkSession), "user_id")
+        pairs.join(F.broadcast(codes), "item_id")
+        .repartition(task_count(pairs.sparkSession), "user_id")
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("rest"))
+        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
     )
     holdings = materialize(holdings.select("rest"))
 
@@ -42,14 +44,15 @@ def frequent_itemsets(
         grown = holdings.select(*prefix, F.explode_outer("rest").alias("last")).dropna()
         sets = grown.groupBy(*prefix, "last").agg(F.count("*").alias("n_users"))
         sets = materialize(sets.where(is_frequent))
-        levels.append(sets.select(F.array(*prefix, "last").alias("item_ids"), "n_users"))
+        levels.append(sets.select(F.array(*prefix, "last").alias("codes"), "n_users"))
         viable = sets.groupBy(*prefix).agg(F.collect_list("last").alias("viable"))
         holdings = lookup(holdings, viable.where(F.size("viable") > 1), prefix)
         holdings = holdings.select(*prefix, F.array_intersect("rest", "viable").alias("rest"))
 
-    return reduce(DataFrame.union, levels).select(
-        "item_ids",
-        F.size("item_ids").alias("n_items"),
+    ids = total(codes, F.sort_array(F.collect_list("item_id")))
+    return reduce(DataFrame.union, levels).withColumn("ids", ids).select(
+        F.transform("codes", lambda code: F.element_at("ids", code)).alias("item_ids"),
+        F.size("codes").alias("n_items"),
         "n_users",
         (F.col("n_users") / max(n_users, 1)).alias("support"),
     )

@@ -5,7 +5,7 @@ cell in the matrix. Scores are raw sums, and rated items are never scored, whate
 
 `pairs` has one row per `user_id` and `item_id` with its `score`; `matrix` has `item_a`, `item_b`
 and `co`. Both are read more than once, so pass stored or materialized frames. A well-filled matrix
-is multiplied in tiles and a very sparse one by a join, with the same result.
+is multiplied in tiles and a very sparse one cell by cell, with the same result.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import CELL, cooccurrence
 from cotally.operators.ratings import PAIR, rated_pairs
-from cotally.plans.joins import grid_join
+from cotally.plans.joins import grid_join, lookup, side_table
 from cotally.plans.ordering import first_per_group
 from cotally.plans.row_sums import contending_cells
 from cotally.plans.scratch import materialize
@@ -24,6 +24,9 @@ LIST_LENGTH = 10
 # Joining and summing one product costs about as much as a few hundred cells of a tile.
 MIN_TILE_DENSITY = 0.005
 
+SHORTLIST_ITEMS = 512
+SHORTLIST_FROM_ITEMS = 4_000
+
 
 def score_contributions(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """What each rating adds to each related item: `user_id`, `item_id`, `contribution`."""
@@ -81,11 +84,38 @@ def top_items(
         scores = _contenders(pairs, matrix, n) if decimals is None else _joined(pairs, matrix)
         order = [highest_score(decimals), "item_id"]
         best = first_per_group(scores.where("score > 0"), ["user_id"], order, n)
+    elif product.width > SHORTLIST_FROM_ITEMS and decimals is None:
+        best = _best_by_shortlist(pairs, matrix.where("item_a != item_b"), n)
     else:
         best = product.best_per_row(n, decimals=decimals)
     return best.select("user_id", "rank", "item_id", "score")
 
 
+def _best_by_shortlist(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
+    """Exact lists at a cost that, for most users, does not grow with the catalog.
+
+    Everyone is first scored for the items with the highest cells. No other item can score more than
+    the sum of the user's ratings times the best of their remaining cells. Only the few users whose
+    list does not beat that ceiling are scored for the whole catalog.
+    """
+    peaks = matrix.groupBy("item_b").agg(F.max("co").alias("peak"))
+    shortlist = side_table(peaks.orderBy(F.desc("peak"), "item_b").limit(SHORTLIST_ITEMS))
+    leading_cells = materialize(matrix.join(shortlist, "item_b", "left_semi"))
+    lists = materialize(_tiled(pairs, leading_cells).best_per_row(n))
+
+    remaining = matrix.join(shortlist, "item_b", "left_anti").groupBy(F.expr("item_a AS item_id"))
+    extremes = remaining.agg(F.min("co").alias("low"), F.max("co").alias("high"))
+    ceiling = F.expr("sum(greatest(score * low, score * high, 0)) AS ceiling")
+    ceilings = lookup(pairs, extremes, "item_id").groupBy("user_id").agg(ceiling)
+    last_listed = ceilings.join(lists.where(F.col("rank") == n), "user_id", "left")
+    # The margin covers floating-point error in the two sums.
+    in_doubt = last_listed.where("ceiling * (1 + 1e-9) > coalesce(score, 0)")
+    in_doubt = side_table(in_doubt.select("user_id"))
+
+    rescored = _tiled(materialize(pairs.join(in_doubt, "user_id", "left_semi")), matrix)
+    return lists.join(in_doubt, "user_id", "left_anti").unionByName(rescored.best_per_row(n))
+
+
 def top_users(pairs: DataFrame, matrix: DataFrame, n: int = 100) -> DataFrame:
     """Each item's n users with the highest positive score for it, ties by `user_id`."""
     product = _tiled(pairs, matrix)
@@ -99,7 +129,7 @@ def top_users(pairs: DataFrame, matrix: DataFrame, n: int = 100) -> DataFrame:
 
 def pairs_of(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """The pairs of the users named in the `user_id` column of `users`."""
-    return pairs.join(users.select("user_id"), "user_id", "left_semi")
+    return lookup(pairs, users.select("user_id").distinct(), "user_id", "left_semi")
 
 
 def recommend(

@@ -94,7 +94,7 @@ def sampled_cosine(
 
 
 def similar_users(
-    pairs: DataFrame, k: int = 5, min_items: int = 5, orderings: int = 8, block_size: int = 512
+    pairs: DataFrame, k: int = 5, min_items: int = 5, orderings: int = 6, block_size: int = 512
 ) -> DataFrame:
     """About the k nearest users of each user with `min_items` items, with their exact Jaccard ratio.
 
@@ -115,7 +115,7 @@ def similar_users(
 
 def _minhash_blocks(pairs: DataFrame, min_items: int, orderings: int, block_size: int) -> DataFrame:
     signatures = (
-        F.array(*(F.expr(f"min(xxhash64({ordering}, {depth}, item_id))") for depth in range(3)))
+        F.array(*(F.expr(f"min(xxhash64({ordering}, {depth}, item_id))") for depth in range(4)))
         for ordering in range(orderings)
     )
     signed = (

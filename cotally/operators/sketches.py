@@ -14,6 +14,8 @@ from cotally.operators.ranking import TOP_WORDS, top_k
 from cotally.plans.joins import grid_join
 from cotally.plans.scratch import materialize
 
+SKETCHES_PER_MERGE = 1024
+
 # 2**14 HyperLogLog registers give a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
 # A sample of 2**13 words gives an overlap a standard error of at most 0.006.
@@ -24,12 +26,24 @@ COUNT_MIN_DEPTH = 4
 COUNT_MIN_WIDTH = 2**19
 
 
+def _summaries(tokens: DataFrame, per: Sequence[str], build: str, merge: str) -> DataFrame:
+    """Per group, `n_words` and a `sketch`, from SQL aggregates that build and merge sketches.
+
+    Sketches are merged in two levels. In one, a group's reducer would receive a sketch from every
+    task of the scan.
+    """
+    lane = F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE} AS lane")
+    lanes = tokens.select(*per, "word", lane).groupBy(*per, "lane")
+    partial = lanes.agg(F.count("*").alias("n_words"), F.expr(build).alias("sketch"))
+    # The constant key makes no words give no row, rather than a merge of no sketches.
+    groups = partial.groupBy(*per, F.lit(True).alias("any"))
+    return groups.agg(F.sum("n_words").alias("n_words"), F.expr(merge).alias("sketch")).drop("any")
+
+
 def vocabulary_sketches(tokens: DataFrame, *per: str) -> DataFrame:
     """Per group, `n_words` and a `sketch` of its vocabulary that can be merged with others."""
-    return tokens.groupBy(*per).agg(
-        F.count("*").alias("n_words"),
-        F.hll_sketch_agg("word", DISTINCT_SKETCH_BITS).alias("sketch"),
-    )
+    build = f"hll_sketch_agg(word, {DISTINCT_SKETCH_BITS})"
+    return _summaries(tokens, per, build, "hll_union_agg(sketch)")
 
 
 def vocabulary_sizes(sketches: DataFrame, *per: str) -> DataFrame:
@@ -42,8 +56,9 @@ def vocabulary_sizes(sketches: DataFrame, *per: str) -> DataFrame:
 
 def vocabulary_overlaps(tokens: DataFrame, per: str) -> DataFrame:
     """The estimated Jaccard ratio of the vocabularies of each two groups, `<per>_a` < `<per>_b`."""
-    sketch = F.theta_sketch_agg("word", OVERLAP_SKETCH_BITS).alias("sketch")
-    sketches = materialize(tokens.groupBy(per).agg(sketch))
+    build = f"theta_sketch_agg(word, {OVERLAP_SKETCH_BITS})"
+    merge = f"theta_union_agg(sketch, {OVERLAP_SKETCH_BITS})"
+    sketches = materialize(_summaries(tokens, [per], build, merge).drop("n_words"))
     first, second = f"{per}_a", f"{per}_b"
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     # A union with room for both samples keeps their threshold, so its errors follow the
@@ -62,12 +77,10 @@ def heavy_words(tokens: DataFrame, *per: str, one_in: int = 1000) -> DataFrame:
     `cnt_estimate` is off by at most half that share, for any order of the rows. The summary is a
     Misra-Gries sketch, whose error is at most 3.5 / slots of the words seen.
     """
-    listed, tracked = F.lit(2 * one_in), F.lit(7 * one_in)
-    summaries = tokens.groupBy(*per).agg(
-        F.call_function("approx_top_k", F.col("word"), listed, tracked).alias("heavy"),
-        F.count("*").alias("n_words"),
-    )
-    words = summaries.select(*per, F.inline("heavy").alias("word", "cnt_estimate"), "n_words")
+    build = f"approx_top_k_accumulate(word, {7 * one_in})"
+    summaries = _summaries(tokens, per, build, f"approx_top_k_combine(sketch, {7 * one_in})")
+    heaviest = F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")
+    words = summaries.select(*per, F.inline(heaviest).alias("word", "cnt_estimate"), "n_words")
     return words.where(F.col("cnt_estimate") > F.col("n_words") / one_in)
 
 

@@ -59,20 +59,27 @@ class Tile:
         self._weight = left["weight"].to_numpy()[order]
         self._starts = np.searchsorted(row[order], np.arange(len(self.rows) + 1))
 
-    def strips(self, reached_only: bool = False) -> Iterator[tuple[int, np.ndarray]]:
-        """The product, a few rows at a time, with minus infinity in the cells to leave out."""
+    def strips(self, reached_only: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The product, a few rows at a time: the first row, the scores, and which cells count.
+
+        The cells that do not count hold minus infinity.
+        """
         height = max(1, STRIP_CELLS // len(self.columns))
         for top in range(0, len(self.rows), height):
             scores = np.empty((min(height, len(self.rows) - top), len(self.columns)))
-            for row, line in enumerate(scores, start=top):
-                entries = slice(self._starts[row], self._starts[row + 1])
-                terms, held = self._dense[self._inner[entries]], self._held[entries]
+            counts = np.ones(scores.shape, bool)
+            starts = self._starts[top : top + len(scores) + 1]
+            for row, (first, end) in enumerate(pairwise(starts)):
+                terms = self._dense[self._inner[first:end]]
                 # Unlike BLAS, einsum adds up every column in the same order, so ties stay ties.
-                np.einsum("i,ij->j", self._weight[entries], terms, out=line)
+                np.einsum("i,ij->j", self._weight[first:end], terms, out=scores[row])
                 if reached_only:
-                    line[~terms.any(axis=0)] = -np.inf
-                line[held[held >= 0]] = -np.inf
-            yield top, scores
+                    counts[row] = terms.any(axis=0)
+            held = self._held[starts[0] : starts[-1]]
+            holder = np.arange(len(scores)).repeat(np.diff(starts))
+            counts[holder[held >= 0], held[held >= 0]] = False
+            scores[~counts] = -np.inf
+            yield top, scores, counts
 
     def batch(self, rows, columns, **values) -> pa.RecordBatch:
         """Cells of the product under their original ids."""
@@ -81,15 +88,15 @@ class Tile:
 
 
 def every_cell(tile: Tile, reached_only: bool) -> Iterator[pa.RecordBatch]:
-    """All cells of the tile that are not left out."""
-    for top, scores in tile.strips(reached_only):
-        rows, columns = np.nonzero(scores != -np.inf)
+    """All cells of the tile that count."""
+    for top, scores, counts in tile.strips(reached_only):
+        rows, columns = np.nonzero(counts)
         yield tile.batch(rows + top, columns, score=scores[rows, columns])
 
 
 def best_per_row(tile: Tile, n: int, floor: float, decimals: int | None) -> Iterator[pa.RecordBatch]:
     """The n highest cells above `floor` of each row, compared to `decimals` places if given."""
-    for top, scores in tile.strips():
+    for top, scores, _ in tile.strips():
         compared = scores
         if decimals is not None:
             compared = np.where(scores > floor, scores.round(decimals), -np.inf)
@@ -100,7 +107,7 @@ def best_per_row(tile: Tile, n: int, floor: float, decimals: int | None) -> Iter
 def best_per_column(tile: Tile, n: int, floor: float) -> Iterator[pa.RecordBatch]:
     """The n highest cells above `floor` of each column."""
     highest, contenders = np.full((len(tile.columns), n), floor), []
-    for top, scores in tile.strips():
+    for top, scores, _ in tile.strips():
         earlier_bar = highest[:, 0]
         highest = np.partition(np.hstack((highest, scores.T)), -n)[:, -n:]
         rows, columns = np.nonzero((scores > earlier_bar) & (scores >= highest[:, 0]))

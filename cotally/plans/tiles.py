@@ -40,14 +40,15 @@ class TiledProduct:
         self._left = left.toDF("row", "inner", "weight").withColumn("weight", as_double)
         self._right = right.toDF("inner", "column", "weight").withColumn("weight", as_double)
 
-        entries, cells, height, width = self._right.agg(
-            total(self._left, F.count("*")),
-            F.count("*"),
-            F.approx_count_distinct("inner"),
-            F.approx_count_distinct("column"),
+        both = self._right.unionByName(self._left.select("row"), allowMissingColumns=True)
+        entries, cells, height, self.width = both.selectExpr(
+            "count(row)",
+            "count(column)",
+            "approx_count_distinct(inner, 0.1)",
+            "approx_count_distinct(column, 0.1)",
         ).first()
-        self.density = cells / max(height * width, 1)
-        self._stripes = max(ceil(height * width / MAX_STRIPE_CELLS), 1)
+        self.density = cells / max(height * self.width, 1)
+        self._stripes = max(ceil(height * self.width / MAX_STRIPE_CELLS), 1)
         to_fill_cores = ceil(left.sparkSession.sparkContext.defaultParallelism / self._stripes)
         worthwhile = min(to_fill_cores, ceil(entries / MIN_BAND_ENTRIES))
         self._bands = max(ceil(entries / MAX_BAND_ENTRIES), worthwhile, 1)

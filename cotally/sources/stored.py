@@ -133,6 +133,8 @@ class StoredTable:
         return scan.select(*StructType.fromDDL(schema).names)
 
     def _newest(self, merges: list[DataFrame]) -> DataFrame:
+        if len(merges) == 1:
+            return merges[0]
         changes = reduce(DataFrame.union, merges).select(*self.key, F.struct("*").alias("_row"))
         newest = changes.groupBy(*self.key).agg(F.max_by("_row", "_row._number").alias("_row"))
         return newest.select("_row.*")

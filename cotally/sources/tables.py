@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cotally.plans.partitions import use_all_cores
+from cotally.sources import files
 
 SCHEMAS = {
     "corpus_lines": (
@@ -41,6 +42,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream that picks up Parquet files as they are added."""
+    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -10,6 +10,7 @@ from cotally.operators.candidates import best_candidates, offers
 from cotally.operators.conversions import CONVERSION_WINDOW, conversion_summary, first_conversions
 from cotally.operators.ratings import PAIR, usable_ratings
 from cotally.operators.scoring import pairs_of
+from cotally.plans.joins import side_table
 from cotally.plans.scratch import materialize
 from cotally.sources.stored import StoredTable
 from cotally.streaming.job import StreamJob
@@ -70,7 +71,7 @@ class RequestConversions(StreamJob):
         self.offers.append(new_offers, batch)
         self.ratings.append(new_ratings, batch)
 
-        touched = new_offers.select(*PAIR).union(new_ratings.select(*PAIR)).distinct()
+        touched = side_table(new_offers.select(*PAIR).union(new_ratings.select(*PAIR)).distinct())
         at = F.unix_micros(F.coalesce("requested_at", "rated_at"))
         margin = micros(CONVERSION_WINDOW)
         bounds = events.agg(F.min(at) - margin, F.max(at) + margin).first()

@@ -13,6 +13,11 @@ from cotally.queries.inputs_sql import RATINGS, WORDS
 from tests.support import fetch, rating_matrix, rows
 
 
+@pytest.fixture(autouse=True)
+def several_merges(monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
+
+
 def exact(select: str, data_dir: str) -> list[tuple]:
     return fetch(f"WITH {WORDS}, {RATINGS} {select}", data_dir)
 

@@ -101,6 +101,13 @@ def test_top_items(model, strategy):
     assert rows(model.top_items(3)) == best_of(brute_force_scores(True), 3)
 
 
+@pytest.mark.parametrize("shortlisted", [2, 8, 30])
+def test_top_items_through_a_shortlist(model, monkeypatch, shortlisted):
+    monkeypatch.setattr(scoring, "SHORTLIST_FROM_ITEMS", 0)
+    monkeypatch.setattr(scoring, "SHORTLIST_ITEMS", shortlisted)
+    assert rows(model.top_items(3)) == best_of(brute_force_scores(True), 3)
+
+
 def test_top_users(model, strategy):
     by_item = [(item, user, score) for user, item, score in brute_force_scores(True)]
     assert rows(scoring.top_users(model.pairs, model.matrix, 4)) == best_of(by_item, 4)
