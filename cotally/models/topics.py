@@ -14,6 +14,8 @@ from cotally.plans.ordering import first_rows
 from cotally.plans.partitions import task_count
 from cotally.plans.scratch import materialize
 
+MIN_FILES_PER_STEP = 1000
+
 
 @dataclass(frozen=True)
 class TopicModel(TableModel):
@@ -54,7 +56,9 @@ class TopicModel(TableModel):
             .groupBy("file_name")
             .agg(collect_sparse_vector(n_terms, F.col("term"), F.col("cnt")).alias("features"))
         )
-        lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=0.5, learningOffset=1.0, seed=0)
+        # The steps together pass over the files once, or more often if there are few.
+        per_step = min(max(1 / steps, MIN_FILES_PER_STEP / files.count()), 1.0)
+        lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=per_step, learningOffset=1.0, seed=0)
         model = lda.fit(files)
 
         leading = model.describeTopics(n_top_words).select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.numbers import or_zero
-from cotally.plans.joins import grid_join
+from cotally.plans.joins import grid_join, lookup
 from cotally.plans.ordering import first_per_group
 from cotally.plans.row_sums import contending_cells
 from cotally.plans.scratch import materialize
@@ -106,40 +106,43 @@ def _cells_despite_giants(pairs: DataFrame, giants: list, k: int) -> DataFrame:
     """Exact cells among which each item's k strongest must be.
 
     An item's `profile` is its count in each giant basket, and the giants add the dot product of two
-    profiles to a cell. A cell contends if an ordinary basket holds both items, or if it is among
-    the strongest of its row by the giants alone.
+    profiles to a cell. The strongest cells of a row by the giants alone contend, and set a `bar`.
+    Any other cell can pass them only if an ordinary basket holds both its items.
     """
     in_giant = F.col("user_id").isin(giants)
     giant_pairs = pairs.where(in_giant)
-    counts = (F.when(F.col("user_id") == giant, F.col("n_ratings")).otherwise(0) for giant in giants)
-    profile = F.array(*map(F.sum, counts)).alias("profile")
-    profiles = materialize(giant_pairs.groupBy("item_id").agg(profile))
-
-    cells = (
-        both_ways(upper_triangle(pairs.where(~in_giant)))
-        .union(_favoured_by_giants(giant_pairs, profiles, k).withColumn("co", F.lit(0)))
-        .groupBy(*CELL)
-        .agg(F.sum("co").alias("co"))
+    counts = [F.sum((F.col("user_id") == giant).cast("int") * F.col("n_ratings")) for giant in giants]
+    profiles = materialize(giant_pairs.groupBy("item_id").agg(F.array(*counts).alias("profile")))
+    rows = lookup(profiles, _favoured_by_giants(giant_pairs, profiles, k), "profile")
+
+    dot = " + ".join(f"profile_a[{index}] * profile_b[{index}]" for index in range(len(giants)))
+    cells = both_ways(upper_triangle(pairs.where(~in_giant)))
+    side_a = rows.selectExpr("item_id AS item_a", "profile AS profile_a", "bar")
+    side_b = profiles.toDF("item_b", "profile_b")
+    ordinary = (
+        lookup(lookup(cells, side_a, "item_a", "left"), side_b, "item_b", "left")
+        .withColumn("co", F.expr(f"co + coalesce({dot}, 0)"))
+        .where("co >= coalesce(bar, 0)")
     )
-    for side in "ab":
-        cells = cells.join(profiles.toDF(f"item_{side}", f"profile_{side}"), f"item_{side}", "left")
-    dot = sum(F.col("profile_a")[index] * F.col("profile_b")[index] for index in range(len(giants)))
-    return cells.select(*CELL, (F.col("co") + F.coalesce(dot, F.lit(0))).alias("co"))
+    favoured = rows.selectExpr("item_id AS item_a", "inline(favoured)").where("item_a != item_b")
+    return ordinary.select(*CELL, "co").union(favoured).groupBy(*CELL).agg(F.max("co").alias("co"))
 
 
 def _favoured_by_giants(giant_pairs: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    """Each item's k or k + 1 strongest neighbours if there were only the giant baskets.
+    """Per `profile`, its k + 1 strongest cells by the giants alone, and the last one's value.
 
     Items with equal profiles are interchangeable here. One of them can stand for all as a row, and
     only the first k + 1 of them can win a tie as a column, one being possibly the item itself.
     """
     leaders = materialize(first_per_group(profiles, ["profile"], ["item_id"], k + 1))
-    stand_ins = leaders.where("rank = 1")
+    stand_ins = leaders.where("rank = 1").drop("rank")
     rows, columns = (giant_pairs.join(few, "item_id", "left_semi") for few in (stand_ins, leaders))
-    favoured = _strongest(_summed(_matched(rows, columns, "n_ratings")), k + 1)
-    per_profile = stand_ins.join(favoured, F.col("item_id") == F.col("item_a"))
+    cells = _strongest(_summed(_matched(rows, columns, "n_ratings")), k + 1)
     return (
-        profiles.join(per_profile.select("profile", "item_b"), "profile")
-        .select(F.col("item_id").alias("item_a"), "item_b")
-        .where("item_a != item_b")
+        cells.join(stand_ins, F.col("item_id") == F.col("item_a"))
+        .groupBy("profile")
+        .agg(
+            F.collect_list(F.struct("item_b", "co")).alias("favoured"),
+            F.max(F.when(F.col("rank") == k + 1, F.col("co"))).alias("bar"),
+        )
     )

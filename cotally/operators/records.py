@@ -18,7 +18,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     fault. Fields after the third are ignored.
     """
     records = lines.select("*", F.posexplode(words_of("text")).alias("pos", "record")).drop("text")
-    user, item, score = (F.get(F.split("record", ",", 4), index) for index in range(3))
+    records = records.withColumns({"pos": F.col("pos") + 1, "parts": F.split("record", ",", 4)})
+    user, item, score = (F.get("parts", index) for index in range(3))
     fields = {"user_id": parse_integer(user), "item_id": item, "score": parse_decimal(score)}
     reason = (
         F.when(F.col("is_short"), "short")
@@ -26,7 +27,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("item_id") == "", "item")
         .when(F.col("score").isNull(), "score")
     )
-    return _judged(records.withColumn("pos", F.col("pos") + 1), fields, score.isNull(), reason)
+    return _judged(records, fields, score.isNull(), reason).drop("parts")
 
 
 def split_key_values(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from cotally.operators.cooccurrence import CELL
 from cotally.operators.ratings import PAIR, rated_pairs, usable_ratings
 from cotally.operators.records import accepted, parse_rating_lines, rejected
 from cotally.operators.scoring import pairs_of
+from cotally.plans.partitions import use_all_cores
 from cotally.plans.scratch import materialize
 from cotally.sources.stored import StoredTable
 from cotally.streaming.job import StreamJob, advance_leaders
@@ -38,7 +39,7 @@ class RatingIngest(StreamJob):
         return [self._for_each_batch(lines, self._load)]
 
     def _load(self, lines: DataFrame, batch: str) -> None:
-        records = parse_rating_lines(lines)
+        records = parse_rating_lines(use_all_cores(lines, "line_id"))
         self.ratings.append(accepted(records), batch)
         self.quarantine.append(rejected(records), batch)
         self.lines_read.append(lines.groupBy("file_name").agg(F.count("*").alias("n_lines")), batch)
