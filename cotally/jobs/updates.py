@@ -7,29 +7,28 @@ until the new one is complete. After a stop, apply the interrupted batch again b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotally.jobs.ratings import MATRIX_SCHEMA
 from cotally.models.cooccurrence import CooccurrenceModel
-from cotally.operators.changes import changed_baskets, ignored_changes, moved_cells, winning_changes
-from cotally.operators.cooccurrence import CELL, upper_triangle
+from cotally.operators.changes import changed_baskets, ignored_changes, winning_changes
+from cotally.operators.cooccurrence import CELL, cooccurrence_shift, upper_triangle
 from cotally.operators.ratings import PAIR, rated_pairs
 from cotally.operators.records import accepted, parse_count_lines, rejected
 from cotally.operators.words import add_up_counts, word_count
 from cotally.plans.scratch import scratch_scope
 from cotally.sources.stored import StoredTable
-from cotally.sources.tables import SCHEMAS
+from cotally.sources.tables import MATRIX_SCHEMA, SCHEMAS
 
 INITIAL_BATCH = "initial"
-IGNORED_CHANGES_SCHEMA = f"{SCHEMAS['rating_changes']}, reason string"
 
 _PAIRS_SCHEMA = "user_id long, item_id string, n_ratings long, score double"
 
 
 class WordCountStore:
-    """Word counts per corpus: `saved_cnt` from count files, `new_cnt` from later text, their sum."""
+    """Word counts per corpus: `cnt` is `saved_cnt` from count files plus `new_cnt` from text."""
 
     def __init__(self, spark: SparkSession, folder: str):
         counts = "corpus string, word string, saved_cnt long, new_cnt long, cnt long"
         malformed = "line_id long, corpus string, file_name string, record string, reason string"
+        self.spark = spark
         self.counts = StoredTable(spark, f"{folder}/counts", counts, ["corpus", "word"])
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", malformed)
 
@@ -43,10 +42,12 @@ class WordCountStore:
 
     def apply(self, lines: DataFrame, batch: str) -> None:
         """Add the words of new lines."""
+        if batch in self.counts.batches():
+            return
         added = word_count(lines, "corpus").withColumnRenamed("cnt", "added")
-        known = added.join(self.counts.read(), ["corpus", "word"], "left")
         raised = {name: F.coalesce(name, F.lit(0)) + F.col("added") for name in ("new_cnt", "cnt")}
-        self.counts.merge(known.withColumns(raised), batch)
+        with scratch_scope(self.spark):
+            self.counts.merge(self.counts.stored_beside(added).withColumns(raised), batch)
 
 
 class RatingStore:
@@ -54,19 +55,27 @@ class RatingStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "user_id long, item_id string, score double, status string"
+        ignored = f"{SCHEMAS['rating_changes']}, reason string"
+        self.spark = spark
         self.ratings = StoredTable(spark, f"{folder}/ratings", schema, PAIR)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", IGNORED_CHANGES_SCHEMA)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", ignored)
 
     def load(self, ratings: DataFrame) -> None:
         """Start from the highest score of each user and item."""
-        self.ratings.replace(rated_pairs(ratings).withColumn("status", F.lit("kept")), INITIAL_BATCH)
+        kept = rated_pairs(ratings).withColumn("status", F.lit("kept"))
+        self.ratings.replace(kept, INITIAL_BATCH)
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Set or withdraw scores, keeping the changes that cannot be applied in the quarantine."""
+        if batch in self.ratings.batches():
+            return
         self.quarantine.append(ignored_changes(changes), batch)
-        present = self.ratings.read().select(*PAIR, F.lit("updated").alias("status"))
-        winners = winning_changes(changes).join(present, PAIR, "left").fillna({"status": "inserted"})
-        self.ratings.merge(winners, batch, delete_when="withdrawn")
+        winners = winning_changes(changes).withColumnRenamed("score", "new_score")
+        status = F.when(F.col("status").isNull(), "inserted").otherwise("updated")
+        with scratch_scope(self.spark):
+            rows = self.ratings.stored_beside(winners)
+            rows = rows.withColumns({"score": F.col("new_score"), "status": status})
+            self.ratings.merge(rows, batch, delete_when="withdrawn")
 
 
 class MatrixStore:
@@ -96,7 +105,9 @@ class MatrixStore:
         winners = winning_changes(changes)
         with scratch_scope(self.spark):
             baskets = changed_baskets(self.pairs.read(), winners, F.expr("if(withdrawn, 0, 1)"))
-            self.moved.replace(moved_cells(self.matrix.read(), baskets), batch)
+            shifts = self.matrix.stored_beside(cooccurrence_shift(baskets)).fillna({"co": 0})
+            moves = shifts.selectExpr(*CELL, "co AS old_co", "co + shift AS new_co")
+            self.moved.replace(moves, batch)
         cells = self.moved.read().withColumnRenamed("new_co", "co")
         self.matrix.merge(cells, batch, delete_when="co = 0")
         _replace_pairs(self.pairs, winners, batch)

@@ -26,7 +26,7 @@ def count_words(spark: SparkSession, text: str, output: str, single_file: bool =
 def find_top_common_words(
     spark: SparkSession, text_a: str, text_b: str, stop_list: str, output: str, k: int = TOP_WORDS
 ) -> None:
-    """Write the k unlisted words that two texts share most as one file of `count<TAB>word` lines."""
+    """Write the k unlisted words that two texts share most, as `count<TAB>word`, to one file."""
     with publishing(spark, output) as staging:
         lines_a, lines_b = read_lines(spark, text_a), read_lines(spark, text_b)
         best = top_k_common_words(lines_a, lines_b, read_word_list(spark, stop_list), k)

@@ -13,7 +13,7 @@ class TableModel:
     """A model whose fields are all DataFrames, so that no part of it has to fit on one machine."""
 
     def save(self, path: str) -> Self:
-        """Publish one Parquet table per field in a new folder; returns the model as read from it."""
+        """Publish one Parquet table per field in a new folder, and return the saved model."""
         tables = {field.name: getattr(self, field.name) for field in fields(self)}
         spark = next(iter(tables.values())).sparkSession
         with publishing(spark, path) as staging:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally.functions.dates import shifted
@@ -64,10 +64,11 @@ class CorpusClassifier(TableModel):
         )
         n_known = F.max("n_seen").over(Window.partitionBy("line_id"))
         fit = F.col("log_prior") + F.col("support") - n_known * F.col("log_size")
-        best = first_per_group(supported.withColumn("fit", fit), ["line_id"], [F.desc("fit"), "corpus"], 1)
+        fitted = supported.withColumn("fit", fit)
+        best = first_per_group(fitted, ["line_id"], [F.desc("fit"), "corpus"], 1)
         labelled = lines.join(best.selectExpr("line_id", "corpus AS predicted"), "line_id", "left")
         return labelled.withColumn("predicted", F.coalesce("predicted", _commonest(self.corpora)))
 
 
-def _commonest(corpora: DataFrame):
+def _commonest(corpora: DataFrame) -> Column:
     return total(corpora, F.min(F.struct(-F.col("log_prior"), "corpus"))["corpus"])

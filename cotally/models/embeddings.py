@@ -37,7 +37,8 @@ class WordVectors(TableModel):
         implicitly (Levy and Goldberg, 2014), so the text is only counted and not visited in every
         step. Frequent words make up `min_share` of the text, so there are at most 1 / `min_share`.
         """
-        counts = materialize(count_words(masked.select(F.explode_outer("words").alias("word")).dropna()))
+        tokens = masked.select(F.explode_outer("words").alias("word")).dropna()
+        counts = materialize(count_words(tokens))
         threshold = F.greatest(F.lit(min_count), total(counts, F.sum("cnt")) * min_share)
         frequent = materialize(counts.where(F.col("cnt") >= threshold).select("word"))
         near = word_cooccurrence(masked, min_count=1)

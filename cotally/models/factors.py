@@ -28,9 +28,9 @@ def factorize(cells: DataFrame, **settings) -> tuple[DataFrame, DataFrame]:
     """
     row, column, value = cells.columns
     ids = cells.select(row).unionByName(cells.select(column), allowMissingColumns=True).distinct()
-    numbered = with_position(ids, "id", [row, column])
     too_many = F.raise_error(F.lit("more rows and columns than ALS can number"))
-    numbered = materialize(numbered.withColumn("id", F.coalesce(F.col("id").try_cast("int"), too_many)))
+    number = F.coalesce(F.col("position").try_cast("int"), too_many)
+    numbered = materialize(with_position(ids, "position", [row, column]).withColumn("id", number))
     rows, columns = (numbered.select(name, "id").dropna() for name in (row, column))
 
     n_cells = cells.count()
@@ -79,7 +79,8 @@ class RatingFactorModel(TableModel):
     @classmethod
     def fit(cls, pairs: DataFrame, rank: int = 8, steps: int = 6, shrinkage: float = 5.0) -> Self:
         """Take out damped item and user means, then factorise what is left of each `score`."""
-        left_over = pairs.select(*PAIR, (F.col("score") - total(pairs, F.avg("score"))).alias("rest"))
+        overall = materialize(pairs.agg(F.avg("score").alias("mean")))
+        left_over = pairs.withColumn("rest", F.col("score") - overall.first().mean)
         biases = []
         for side in ("item_id", "user_id"):
             damped_mean = F.sum("rest") / (F.count("*") + shrinkage)
@@ -87,7 +88,6 @@ class RatingFactorModel(TableModel):
             left_over = left_over.join(biases[-1], side).selectExpr(*PAIR, "rest - bias AS rest")
         item_biases, user_biases = biases
         users, items = factorize(materialize(left_over), rank=rank, maxIter=steps, regParam=0.12)
-        overall = pairs.agg(F.avg("score").alias("mean"))
         return cls(overall, users.join(user_biases, "user_id"), items.join(item_biases, "item_id"))
 
     def predict(self, candidates: DataFrame) -> DataFrame:

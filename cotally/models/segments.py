@@ -1,4 +1,4 @@
-"""Taste segments: k-means over users, each a unit vector spread evenly over the items they rated."""
+"""Taste segments: k-means over users, each a unit vector spread evenly over their items."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -46,8 +46,8 @@ class SegmentModel(TableModel):
             .agg(vector.alias("features"))
         )
         model = KMeans(k=segments, maxIter=max_steps, tol=1e-3, seed=0).fit(materialize(users))
-        weights = np.transpose(model.clusterCenters()).tolist()
-        centres = spark.createDataFrame(pa.table({"rank": range(1, n_axes + 1), "weights": weights}))
+        ranks, weights = range(1, n_axes + 1), np.transpose(model.clusterCenters()).tolist()
+        centres = spark.createDataFrame(pa.table({"rank": ranks, "weights": weights}))
         return cls(axes.join(centres, "rank").select("item_id", "weights"))
 
     def assign(self, pairs: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ class TopicModel(TableModel):
         )
         shares = F.coalesce("shares", F.array_repeat(F.lit(1 / n_topics), n_topics))
         every_file = postings.select("file_name").distinct().join(inferred, "file_name", "left")
-        return cls(topics, every_file.select("file_name", F.posexplode(shares).alias("topic", "share")))
+        mixtures = every_file.select("file_name", F.posexplode(shares).alias("topic", "share"))
+        return cls(topics, mixtures)
 
     def described_mixtures(self) -> DataFrame:
         """Each file's share of each topic, next to the topic's leading words."""

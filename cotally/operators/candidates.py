@@ -16,7 +16,7 @@ from cotally.plans.scratch import materialize
 
 
 def offers(requests: DataFrame, *keep: str) -> DataFrame:
-    """One row per request and distinct non-null candidate, with its first `position` in the list."""
+    """One row per request and distinct non-null candidate, with its first `position`."""
     request = ["request_id", "user_id", *keep]
     listed = requests.select(*request, F.posexplode("candidates").alias("position", "item_id"))
     named = listed.where(F.col("item_id").isNotNull())
@@ -81,5 +81,6 @@ def best_candidates(
     """One answer per request: its best unrated candidate by score, then popularity, or null."""
     scored = _scored_offers(requests, pairs, matrix).join(audiences, "item_id", "left")
     order = [F.desc("score"), F.desc_nulls_last("n_users"), "item_id"]
-    best = first_per_group(scored, ["request_id"], order, 1).select("request_id", "item_id", "score")
-    return requests.select("request_id", "user_id").distinct().join(best, "request_id", "left")
+    best = first_per_group(scored, ["request_id"], order, 1)
+    asked = requests.select("request_id", "user_id").distinct()
+    return asked.join(best.select("request_id", "item_id", "score"), "request_id", "left")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.numbers import is_finite
-from cotally.operators.cooccurrence import CELL, cooccurrence_shift
 from cotally.operators.ratings import PAIR
 from cotally.operators.scoring import pairs_of
 from cotally.plans.scratch import materialize
@@ -42,9 +41,3 @@ def changed_baskets(stored: DataFrame, arrivals: DataFrame, new_count: Column) -
     both = before.join(arrivals.withColumn("arrived", F.lit(True)), PAIR, "full").fillna({"old": 0})
     new = F.when(F.col("arrived"), new_count).otherwise(F.col("old"))
     return materialize(both.select(*PAIR, "old", new.alias("new")))
-
-
-def moved_cells(matrix: DataFrame, baskets: DataFrame) -> DataFrame:
-    """The cells of an upper triangle that `changed_baskets` move, with `old_co` and `new_co`."""
-    shifts = cooccurrence_shift(baskets).join(matrix, CELL, "left").fillna({"co": 0})
-    return shifts.selectExpr(*CELL, "co AS old_co", "co + shift AS new_co")

@@ -111,7 +111,10 @@ def _cells_despite_giants(pairs: DataFrame, giants: list, k: int) -> DataFrame:
     """
     in_giant = F.col("user_id").isin(giants)
     giant_pairs = pairs.where(in_giant)
-    counts = [F.sum((F.col("user_id") == giant).cast("int") * F.col("n_ratings")) for giant in giants]
+    counts = (
+        F.sum(F.when(F.col("user_id") == giant, F.col("n_ratings")).otherwise(0))
+        for giant in giants
+    )
     profiles = materialize(giant_pairs.groupBy("item_id").agg(F.array(*counts).alias("profile")))
     rows = lookup(profiles, _favoured_by_giants(giant_pairs, profiles, k), "profile")
 

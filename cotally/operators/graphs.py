@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import both_ways
@@ -32,7 +32,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         edges = remaining.advance(edges.where("source != target").select(*ends).distinct())
         if remaining.measured["n_edges"] == 0:
             break
-        own, other = (F.expr(f"struct(xxhash64({step}, {end}) AS lot, {end} AS id)") for end in _EDGE)
+        own, other = _drawn_lot("source", step), _drawn_lot("target", step)
         nearest = both_ways(edges, *_EDGE).groupBy("source").agg(F.least(own, F.min(other))["id"])
         merges.append(materialize(nearest.toDF("node", "label")))
         for end in _EDGE:
@@ -46,6 +46,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _drawn_lot(node: str, step: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(step), node).alias("lot"), F.col(node).alias("id"))
+
+
 def propagate_labels(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     """Communities by synchronous label propagation over undirected edges: `node`, `label`.
 
@@ -89,12 +93,13 @@ def text_rank(edges: DataFrame, steps: int) -> DataFrame:
     packed = links.join(degrees, "source").groupBy("source", "n_links", pack)
     packed = materialize(packed.agg(F.collect_list("target").alias("targets")))
 
+    received = (RESTART + DAMPING * F.sum("part")).alias("centrality")
     valued = packed.withColumn("centrality", F.lit(1.0))
     values = degrees.select("source", F.lit(1.0).alias("centrality"))
     for _ in range(steps):
         passed = valued.selectExpr("explode(targets) AS source", "centrality / n_links AS part")
-        values = passed.groupBy("source").agg((RESTART + DAMPING * F.sum("part")).alias("centrality"))
-        valued = lookup(packed, values, "source")
+        values = side_table(passed.groupBy("source").agg(received))
+        valued = packed.join(values, "source")
     return degrees.join(values, "source").withColumnRenamed("source", "node")
 
 
@@ -104,8 +109,7 @@ def walk_masses(origins: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     In each step a node passes `DAMPING` of its mass evenly along its edges and loses the rest; then
     the origin gains `RESTART`. Nodes must have a bounded number of outgoing edges.
     """
-    exits = edges.groupBy(F.col("source").alias("node")).agg(F.collect_list("target").alias("exits"))
-    exits = side_table(exits)
+    exits = side_table(edges.groupBy("source").agg(F.collect_list("target")).toDF("node", "exits"))
     start = origins.repartition(task_count(origins.sparkSession), "origin")
     masses = start.selectExpr("origin", "origin AS node", "1D AS mass")
 

@@ -1,4 +1,4 @@
-"""The catalog as a graph in which shared users link items. `pairs` has one row per user and item."""
+"""The catalog as a graph in which shared users link items, from one row per user and item."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

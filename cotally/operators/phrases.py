@@ -61,7 +61,7 @@ def word_links(masked: DataFrame, *per: str) -> DataFrame:
 
 
 def word_centrality(masked: DataFrame, steps: int = 10) -> DataFrame:
-    """Per `corpus`, each linked word's `n_links` and its `centrality` in the graph of `word_links`."""
+    """Per `corpus`, each word's `n_links` and `centrality` in the graph of `word_links`."""
     links = materialize(word_links(masked, "corpus"))
     words = links.select("corpus", F.explode(F.array("word_a", "word_b")).alias("word")).distinct()
     # Writing the numbered words out fixes their numbers, which then stand in for them in each step.

@@ -54,7 +54,7 @@ def dedupe_ratings(ratings: DataFrame, order_column: str = "arrived_at") -> Data
 
 
 def decayed_pairs(ratings: DataFrame, half_life: timedelta = timedelta(days=14)) -> DataFrame:
-    """Pairs whose score halves for each whole `half_life` between their last and the newest load."""
+    """Pairs whose score halves for each whole `half_life` that they trail the newest arrival."""
     arrival = F.max(F.unix_micros("arrived_at"))
     elapsed = total(usable_ratings(ratings), arrival) - F.col("arrival")
     halvings = F.call_function("div", elapsed, F.lit(micros(half_life)))

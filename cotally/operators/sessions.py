@@ -1,8 +1,8 @@
 """Visits: runs of a user's ratings without a long pause.
 
-Activity is a frame of `user_id`, `item_id`, `n_ratings` and a span from `first_at` to `last_at` that
-is known to lie within one session. Time is cut into slots as long as the gap. Whatever starts in the
-same slot belongs together, so only one row per user and slot has to be put in order.
+Activity is a frame of `user_id`, `item_id`, `n_ratings` and a span from `first_at` to `last_at`
+that is known to lie within one session. Time is cut into slots as long as the gap. Whatever starts
+in the same slot belongs together, so only one row per user and slot has to be put in order.
 """
 
 from datetime import timedelta
@@ -38,8 +38,8 @@ def extend_sessions(known: DataFrame, new: DataFrame, gap: timedelta = SESSION_G
     Adds `is_new` and the session's bounds, `opened_at` and `closed_at`. A pause of more than `gap`
     separates sessions, so new activity may join two known ones.
     """
-    rows = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    rows = rows.withColumn("slot", period_number("first_at", gap))
+    known, new = known.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
+    rows = known.unionByName(new).withColumn("slot", period_number("first_at", gap))
     slots = rows.groupBy("user_id", "slot").agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),

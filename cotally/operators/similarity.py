@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from cotally.operators.cooccurrence import CELL, both_ways, item_pairs
 from cotally.operators.ratings import audience_sizes
 from cotally.plans import tiles
-from cotally.plans.joins import lookup, total
+from cotally.plans.joins import lookup, side_table, total
 from cotally.plans.ordering import first_per_group, with_position
 from cotally.plans.scratch import materialize
 
 
-def _shared_audiences(pairs: DataFrame, min_shared: int = 1) -> DataFrame:
+def _with_audience_of(pairs: DataFrame, min_users: int) -> DataFrame:
+    """Leave out the long tail of items too rare to share `min_users` with any other."""
+    enough = audience_sizes(pairs).where(F.col("n_users") >= min_users)
+    return lookup(pairs, enough, "item_id", "left_semi")
+
+
+def _shared_audiences(pairs: DataFrame) -> DataFrame:
     """Both directions of two items with `n_shared` users, out of `n_a` and `n_b`."""
-    shared = item_pairs(pairs).groupBy(*CELL).agg(F.count("*").alias("n_shared"))
-    cells = both_ways(shared.where(F.col("n_shared") >= min_shared))
-    audiences = materialize(audience_sizes(pairs))
+    cells = both_ways(item_pairs(pairs).groupBy(*CELL).agg(F.count("*").alias("n_shared")))
+    audiences = side_table(audience_sizes(pairs))
     for side in "ab":
         cells = cells.join(audiences.toDF(f"item_{side}", f"n_{side}"), f"item_{side}")
     return cells
@@ -38,7 +43,8 @@ def association_rules(
 ) -> DataFrame:
     """Rules "who rated the antecedent also rated the consequent": support, confidence and lift."""
     return (
-        _shared_audiences(pairs, min_users)
+        _shared_audiences(_with_audience_of(pairs, min_users))
+        .where(F.col("n_shared") >= min_users)
         .withColumn("n_users", total(pairs, F.count_distinct("user_id")))
         .selectExpr(
             "item_a AS antecedent",
@@ -61,7 +67,7 @@ def adjusted_cosine(pairs: DataFrame, min_shared: int = 5) -> DataFrame:
     centred = lookup(pairs, means, "user_id").selectExpr("user_id", "item_id", "score - mean AS d")
     cosine = F.expr("try_divide(sum(d_a * d_b), sqrt(sum(d_a * d_a) * sum(d_b * d_b)))")
     return (
-        item_pairs(materialize(centred), "d")
+        item_pairs(_with_audience_of(materialize(centred), min_shared), "d")
         .groupBy(*CELL)
         .agg(F.count("*").alias("n_shared"), F.round(cosine, 12).alias("similarity"))
         .where(F.col("n_shared") >= min_shared)
@@ -75,7 +81,7 @@ def sampled_cosine(
 
     Follows DIMSUM (Zadeh and Carlsson, 2013). A rating is kept with a probability that falls with
     its item's popularity and is weighted up to match. Two items then meet in at most about
-    `oversampling` users however many there are, and a cosine c has a variance near c / oversampling.
+    `oversampling` users, and the estimate of a cosine c has a variance near c / `oversampling`.
     """
     scored = pairs.where("score != 0")
     norms = scored.groupBy("item_id").agg(F.expr("sqrt(sum(score * score)) AS norm"))
@@ -96,7 +102,7 @@ def sampled_cosine(
 def similar_users(
     pairs: DataFrame, k: int = 5, min_items: int = 5, orderings: int = 6, block_size: int = 512
 ) -> DataFrame:
-    """About the k nearest users of each user with `min_items` items, with their exact Jaccard ratio.
+    """About the k nearest others of each user with `min_items` items, with exact Jaccard ratios.
 
     The users are lined up several times by different MinHash signatures, which puts similar baskets
     close together, and compared only within consecutive blocks. Blocks have a fixed size, so the
@@ -125,4 +131,5 @@ def _minhash_blocks(pairs: DataFrame, min_items: int, orderings: int, block_size
         .select("user_id", F.posexplode("signatures").alias("ordering", "signature"))
     )
     lined_up = with_position(signed, "place", ["signature", "user_id"], ["ordering"])
-    return lined_up.select("user_id", "ordering", F.ceil(F.col("place") / block_size).alias("block"))
+    block = F.ceil(F.col("place") / block_size)
+    return lined_up.select("user_id", "ordering", block.alias("block"))

@@ -28,7 +28,7 @@ def tokenize_with_positions(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def count_words(tokens: DataFrame) -> DataFrame:
-    """Add up equal tokens into `cnt`. Each task counts before the shuffle, so hot words are free."""
+    """Add up equal tokens into `cnt`. Tasks count before the shuffle, so hot words do no harm."""
     return tokens.groupBy(*tokens.columns).agg(F.count("*").alias("cnt"))
 
 

@@ -37,7 +37,7 @@ def lookup(
 
 
 def with_pieces(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Add `piece`, which cuts a key's distinct rows into groups of about `size`; null if they fit."""
+    """Add `piece`, cutting a key's distinct rows into groups of about `size`; null if they fit."""
     large = rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_pieces")).where("_pieces > 1")
     piece = F.pmod(F.xxhash64(*rows.columns), "_pieces").alias("piece")
     return lookup(rows, large, key, "left").select(*rows.columns, piece)

@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STRIP_CELLS = 250_000
 
+# Rounding a few places further first keeps noise from sending equal sums to either side of a half.
+GUARD_DIGITS = 3
+
 
 def _encode(ids: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct ids in Spark's sort order, and the index of each given id among them."""
@@ -94,12 +97,15 @@ def every_cell(tile: Tile, reached_only: bool) -> Iterator[pa.RecordBatch]:
         yield tile.batch(rows + top, columns, score=scores[rows, columns])
 
 
-def best_per_row(tile: Tile, n: int, floor: float, decimals: int | None) -> Iterator[pa.RecordBatch]:
+def best_per_row(
+    tile: Tile, n: int, floor: float, decimals: int | None
+) -> Iterator[pa.RecordBatch]:
     """The n highest cells above `floor` of each row, compared to `decimals` places if given."""
     for top, scores, _ in tile.strips():
         compared = scores
         if decimals is not None:
-            compared = np.where(scores > floor, scores.round(decimals), -np.inf)
+            rounded = scores.round(decimals + GUARD_DIGITS).round(decimals)
+            compared = np.where(scores > floor, rounded, -np.inf)
         rows, columns, rank = _best_cells(compared, n, floor if decimals is None else -np.inf)
         yield tile.batch(rows + top, columns, score=scores[rows, columns], rank=rank)
 
@@ -154,7 +160,8 @@ def _sum_terms(terms: pa.RecordBatch, bounds: np.ndarray, n: int, spare: int) ->
         order = offsets[first] + keys[offsets[first] : offsets[end]].argsort(kind="stable")
         cells = _run_starts(keys[order])
         sums = np.add.reduceat(products[order], cells)
-        kept = (-sums).argsort(kind="stable")[: n + spare * (end - first) if is_whole[first] else None]
+        limit = n + spare * (end - first) if is_whole[first] else len(sums)
+        kept = (-sums).argsort(kind="stable")[:limit]
         found.append(order[cells[kept]])
         scores.append(sums[kept])
     rows = terms["row"].take(bounds[:-1].repeat([len(cells) for cells in found]))

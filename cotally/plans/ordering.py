@@ -59,6 +59,8 @@ def with_running_totals(
     return ranges.join(F.broadcast(carried), piece, "left").select(*frame.columns, *running)
 
 
-def with_position(frame: DataFrame, name: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    frame: DataFrame, name: str, order: Order, group: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's 64-bit position, from 1, within its group or the whole frame."""
     return with_running_totals(frame, order, {name: F.lit(1)}, group)

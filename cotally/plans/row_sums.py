@@ -19,12 +19,12 @@ CELLS_PER_PACK = 1_000
 
 
 def contending_cells(left: DataFrame, right: DataFrame, n: int, spare_per_entry: int) -> DataFrame:
-    """Exact cells of `left` times `right` that include each row's highest: `row`, `column`, `score`.
+    """Exact cells of `left` times `right`, including each row's highest: `row`, `column`, `score`.
 
     The frames hold (row, inner key, weight) and (inner key, column, weight), taken by position, and
-    are read twice. A row keeps n cells, plus `spare_per_entry` for each of its entries in `left` for
-    the caller to strike out. Ties go to the smaller column. A row with very many entries is summed
-    in pieces by several tasks, and keeps all its cells.
+    are read twice. A row keeps n cells, plus `spare_per_entry` for each of its entries in `left`,
+    for the caller to strike out. Ties go to the smaller column. A row with very many entries is
+    summed in pieces by several tasks, and keeps all its cells.
     """
     left, right = left.toDF("row", "inner", "weight"), right.toDF("inner", "column", "weight")
     packs = (

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotally.plans import kernels
-from cotally.plans.joins import total
 from cotally.plans.ordering import first_per_group
 from cotally.plans.partitions import task_count
 
+# The first two limits bound the memory of a task, and the third its running time.
 MAX_STRIPE_CELLS = 4_000_000
 MAX_BAND_ENTRIES = 2_000_000
+MAX_TILE_PRODUCTS = 20_000_000_000
 MIN_BAND_ENTRIES = 10_000
 
 
@@ -49,9 +50,10 @@ class TiledProduct:
         ).first()
         self.density = cells / max(height * self.width, 1)
         self._stripes = max(ceil(height * self.width / MAX_STRIPE_CELLS), 1)
-        to_fill_cores = ceil(left.sparkSession.sparkContext.defaultParallelism / self._stripes)
-        worthwhile = min(to_fill_cores, ceil(entries / MIN_BAND_ENTRIES))
-        self._bands = max(ceil(entries / MAX_BAND_ENTRIES), worthwhile, 1)
+        products = entries * self.width / self._stripes
+        needed = max(entries / MAX_BAND_ENTRIES, products / MAX_TILE_PRODUCTS, 1)
+        to_fill_cores = left.sparkSession.sparkContext.defaultParallelism / self._stripes
+        self._bands = ceil(max(needed, min(to_fill_cores, entries / MIN_BAND_ENTRIES)))
 
     def cells(self, reached_only: bool) -> DataFrame:
         """Every cell, zeros included, or only those reached through a non-zero cell of `right`."""
@@ -91,7 +93,8 @@ class TiledProduct:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
                 both = pa.Table.from_batches(batches)
-                left, right = both.filter(both["row"].is_valid()), both.filter(both["row"].is_null())
+                left = both.filter(both["row"].is_valid())
+                right = both.filter(both["row"].is_null())
                 if len(left) and len(right):
                     yield from keep(kernels.Tile(left, right))
 
@@ -118,7 +121,9 @@ def nearest_sets_per_block(members: DataFrame, block: list[str], n: int) -> Data
 
 def highest_score(decimals: int | None = None) -> Column:
     """The order of `score` descending, compared to `decimals` places if given."""
-    return (F.col("score") if decimals is None else F.round("score", decimals)).desc()
+    if decimals is None:
+        return F.desc("score")
+    return F.round(F.round("score", decimals + kernels.GUARD_DIGITS), decimals).desc()
 
 
 def _bucket(name: str, buckets: int) -> Column:

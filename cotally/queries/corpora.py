@@ -17,7 +17,8 @@ DOCUMENT_STOP_WORDS = "the of and to in a is that for it on was with be as by ar
 def top_k_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty words that corpora `a` and `b` share most, judged by the smaller count."""
     lines, stop = lines_and_stop_list(spark, data_dir)
-    return corpora.top_k_common_words(lines.where("corpus = 'a'"), lines.where("corpus = 'b'"), stop)
+    lines_a, lines_b = lines.where("corpus = 'a'"), lines.where("corpus = 'b'")
+    return corpora.top_k_common_words(lines_a, lines_b, stop)
 
 
 def common_words(spark: SparkSession, data_dir: str) -> DataFrame:

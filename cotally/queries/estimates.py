@@ -17,7 +17,7 @@ from cotally.sources.tables import read_table
 def approx_vocabulary_size(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Distinct words per corpus and week of arrival, with totals, from stored mergeable sketches."""
+    """Distinct words per corpus and week of arrival, with totals, from stored sketches."""
     week = utc_week_start("arrived_at").alias("week_start")
     tokens = tokenize(read_table(spark, data_dir, "corpus_lines"), "corpus", week)
     summaries = sketches.vocabulary_sketches(tokens, "corpus", "week_start")
@@ -78,6 +78,6 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-ten lists from each item's twenty strongest neighbours, at a cost linear in the ratings."""
+    """Top-ten lists through each item's twenty strongest neighbours, not the whole matrix."""
     pairs = logged_pairs(spark, data_dir)
     return scoring.top_items(pairs, materialize(strongest_neighbours(pairs, 20))).drop("score")

@@ -35,7 +35,8 @@ WHERE item_a != item_b AND n_both >= 5 AND 10 * n_both >= a.n_users
 
 FREQUENT_ITEMSETS = f"""
 WITH RECURSIVE {RATINGS},
-everyone AS (SELECT count(DISTINCT user_id) AS users, greatest(5, users / 100) AS enough FROM pairs),
+everyone AS (
+    SELECT count(DISTINCT user_id) AS users, greatest(5, users / 100) AS enough FROM pairs),
 frequent AS MATERIALIZED (
     SELECT * FROM pairs, everyone QUALIFY count(*) OVER (PARTITION BY item_id) >= enough),
 held AS (

@@ -114,7 +114,8 @@ HIDDEN_PAIRS = """
 hidden AS (
     SELECT user_id, item_id, max(score) AS r FROM usable GROUP BY user_id, item_id
     QUALIFY count(*) OVER (PARTITION BY user_id) >= 5
-        AND row_number() OVER (PARTITION BY user_id ORDER BY min(arrived_at) DESC, item_id DESC) = 1)
+        AND row_number() OVER (
+            PARTITION BY user_id ORDER BY min(arrived_at) DESC, item_id DESC) = 1)
 """
 
 HOLDOUT_HIT_RATE = f"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cotally.plans.scratch import materialize
 from cotally.sources import files
 
 MERGES_BETWEEN_REWRITES = 16
@@ -66,6 +67,15 @@ class StoredTable:
         ]
         return self._with_changes(rows, self._newest(merges)) if merges else rows
 
+    def stored_beside(self, rows: DataFrame) -> DataFrame:
+        """`rows`, with the columns stored under their key, or nulls if it is not stored.
+
+        A batch small enough to broadcast filters the table during its scan, so only the matching
+        rows are shuffled.
+        """
+        rows, key = materialize(rows), list(self.key)
+        return rows.join(self.read().join(rows, key, "left_semi"), key, "left")
+
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole content of the table."""
         self._commit(_REPLACE, self._conform(rows), batch)

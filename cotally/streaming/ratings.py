@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cotally.jobs.ratings import MATRIX_SCHEMA
-from cotally.jobs.updates import IGNORED_CHANGES_SCHEMA
 from cotally.operators import sessions
-from cotally.operators.changes import changed_baskets, ignored_changes, moved_cells, winning_changes
-from cotally.operators.cooccurrence import CELL
+from cotally.operators.changes import changed_baskets, ignored_changes, winning_changes
+from cotally.operators.cooccurrence import CELL, cooccurrence_shift
 from cotally.operators.ratings import PAIR, rated_pairs, usable_ratings
 from cotally.operators.records import accepted, parse_rating_lines, rejected
 from cotally.operators.scoring import pairs_of
 from cotally.plans.partitions import use_all_cores
 from cotally.plans.scratch import materialize
 from cotally.sources.stored import StoredTable
+from cotally.sources.tables import MATRIX_SCHEMA
 from cotally.streaming.job import StreamJob, advance_leaders
 
 
@@ -103,9 +102,10 @@ class Cooccurrence(StreamJob):
 
     def _apply(self, ratings: DataFrame, batch: str) -> None:
         """The pairs are stored last, so a repeated batch starts from the same baskets."""
-        baskets = changed_baskets(self.pairs.read(), rated_pairs(ratings), F.expr("old + n_ratings"))
-        cells = moved_cells(self.matrix.read(), baskets)
-        self.matrix.merge(cells.withColumnRenamed("new_co", "co"), batch)
+        arrivals = rated_pairs(ratings)
+        baskets = changed_baskets(self.pairs.read(), arrivals, F.expr("old + n_ratings"))
+        cells = self.matrix.stored_beside(cooccurrence_shift(baskets))
+        self.matrix.merge(cells.withColumn("co", F.expr("coalesce(co, 0) + shift")), batch)
         self.pairs.merge(baskets.where("old != new").withColumnRenamed("new", "n_ratings"), batch)
 
     def result(self) -> DataFrame:
@@ -124,8 +124,9 @@ class ItemTrends(StreamJob):
 
     def start(self, ratings: DataFrame) -> list[StreamingQuery]:
         window_start = F.window("rated_at", self.WINDOW, self.SLIDE)["start"]
-        raters = usable_ratings(ratings).select(window_start.alias("window_start"), *PAIR).distinct()
-        counts = raters.groupBy("window_start", "item_id").agg(F.count("*").alias("n_users"))
+        windowed = usable_ratings(ratings).select(window_start.alias("window_start"), *PAIR)
+        raters = windowed.distinct().groupBy("window_start", "item_id")
+        counts = raters.agg(F.count("*").alias("n_users"))
         return [self._for_each_batch(counts, self._publish)]
 
     def _publish(self, updated: DataFrame, batch: str) -> None:

@@ -46,12 +46,12 @@ class TopCommonWords(StreamJob):
         self, lines: DataFrame, stop: DataFrame, corpus_a: str = "a", corpus_b: str = "b"
     ) -> list[StreamingQuery]:
         tokens = tokenize(lines.where(F.col("corpus").isin(corpus_a, corpus_b)), "corpus")
-        counts = remove_stop_words(tokens, stop).groupBy("word").agg(
+        counts = tokens.groupBy("word").agg(
             F.count_if(F.col("corpus") == corpus_a).alias("cnt_a"),
             F.count_if(F.col("corpus") == corpus_b).alias("cnt_b"),
         )
         common = counts.withColumn("cnt", F.least("cnt_a", "cnt_b")).where("cnt > 0")
-        return [self._for_each_batch(common, self._publish)]
+        return [self._for_each_batch(remove_stop_words(common, stop), self._publish)]
 
     def _publish(self, updated: DataFrame, batch: str) -> None:
         """Counts only grow, so a word can lead now only if it was updated or already led."""
@@ -83,7 +83,7 @@ class DailyTopWords(StreamJob):
         in_time = F.col("written_at").isNotNull() & (F.col("arrived_at") <= deadline)
         tokens = tokenize(lines.where(in_time).withColumn("written_on", day), "written_on")
         return [
-            self._for_each_batch(count_words(remove_stop_words(tokens, stop)), self._publish),
+            self._for_each_batch(remove_stop_words(count_words(tokens), stop), self._publish),
             self._set_aside(lines.where(~in_time), "set_aside"),
         ]
 

@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 from cotally.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
-TICK, MINUTE, HOUR, DAY = (timedelta(**{unit: 1}) for unit in "microseconds minutes hours days".split())
+TICK, MINUTE = timedelta(microseconds=1), timedelta(minutes=1)
+HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 NAN, INFINITY = float("nan"), float("inf")
 
 # The two k's sort one way as UTF-8 bytes and the other way as UTF-16.
 WORDS = ["cat", "Cat", "cat.", "«cat»", "dog", "it", "It", "it's", "--", '"q"', "\\", "a,b", "é"]
 WORDS += ["é", "p\xa0q", "x\x0by", "l m", "n\x85", "ｋ", "𝐤", "w" * 3000]
+STOP_WORDS = ["the", "the", "it", "it's", "\\", "", None, " dog", "a\tb", "zz"]
 ITEMS = ["7", "07", "7.0", "7 ", "", "K7", "k7", "a-b", "a:b;", "ｋ1", "𝐤1", "104", "20", "3", "41"]
 SCORES = [-1.0, 0.0, 0.5, 2.0, 3.0, 3.25, 4.0, 4.5, 5.0, 10.0]
 GUEST = 2
@@ -40,7 +42,7 @@ def odd_rows() -> dict[str, list[tuple]]:
     ratings = _ratings(rng)
     return {
         "corpus_lines": _numbered(_corpus_lines(rng)),
-        "stop_words": list(enumerate(["the", "the", "it", "it's", "\\", "", None, " dog", "a\tb", "zz"])),
+        "stop_words": list(enumerate(STOP_WORDS)),
         "count_lines": _numbered(_count_lines(rng)),
         "rating_lines": _numbered(_rating_lines(rng)),
         "ratings": ratings,
@@ -93,10 +95,10 @@ def _corpus_lines(rng: random.Random) -> list[tuple]:
 def _count_lines(rng: random.Random) -> list[tuple]:
     sound = [f"{rng.choice(WORDS)}\t{rng.randrange(-3, 30)}" for _ in range(60)]
     awkward = [None, "", "word\tcount", "cat 3", "\t4", "cat \t2", "cat\t", "cat\t1\t1", "cat\t 1"]
-    awkward += ["cat\t1.0", "dog\t+007", "dog\t5\r", "two\t1\nlines\t2", "dog\t٣", "big\t5000000000"]
-    awkward += [f"huge\t{2**63}", f"tiny\t{-(2**63) - 1}"]
+    awkward += ["cat\t1.0", "dog\t+007", "dog\t5\r", "two\t1\nlines\t2", "dog\t٣"]
+    awkward += ["big\t5000000000", f"huge\t{2**63}", f"tiny\t{-(2**63) - 1}"]
     return [
-        *((corpus, f"{corpus}/counts.tsv", text) for text in sound for corpus in [rng.choice("abc")]),
+        *((rng.choice("abc"), "counts.tsv", text) for text in sound),
         *((corpus, f"{corpus}/odd.tsv", text) for text in awkward for corpus in "ab"),
         *(("c", "c/edge.tsv", f"edge\t{count}") for count in (2**63 - 1, 5, -10)),
     ]
@@ -108,7 +110,8 @@ def _rating_lines(rng: random.Random) -> list[tuple]:
         return f"{user},{rng.choice(ITEMS)},{rng.choice(SCORES)}"
 
     sound = [" ".join(record() for _ in range(rng.choice([1, 1, 3]))) for _ in range(50)]
-    awkward = [None, "", " \t", "user,item,score", "1,7", "1;7;2", '"1","7","2"', ",7,2", "1,,2", ",,"]
+    awkward = [None, "", " \t", "user,item,score", "1,7", "1;7;2", '"1","7","2"']
+    awkward += [",7,2", "1,,2", ",,"]
     awkward += ["1,7,", "1,7,NaN", "1,7,1e999", "1,7,2d", "1,7,2\xa0", "1,7,2\x85", f"{2**63},7,2"]
     awkward += ["1.0,7,2", "3,7,4.,web,x", "3,20,-.5\r", "4,3,2e1\f4,41,+3.50e+00", "99,lonely,-0"]
     lines = [(f"export-{rng.randrange(3)}.csv", text) for text in sound + awkward]

@@ -91,7 +91,7 @@ def written_lines(folder: Path) -> list[str]:
 
 @contextmanager
 def stop_before_commit(table: str, batch: str) -> Iterator[None]:
-    """Expect the block to fail, after it wrote the batch of the named table but before it commits."""
+    """Make the block fail between writing a batch of the named table and committing it."""
     create_marker = files.create_marker
 
     def create_or_stop(spark, path: str) -> None:
@@ -99,6 +99,7 @@ def stop_before_commit(table: str, batch: str) -> Iterator[None]:
             raise OSError("stopped by the test")
         create_marker(spark, path)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(files, "create_marker", create_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -114,7 +114,8 @@ def test_recommend_writes_every_unrated_item_in_text_order(spark, put, out, conf
 
 
 def test_recommend_can_leave_out_unrelated_items(put, out):
-    assert run("recommend", put("ratings.csv", RATINGS), out, "--related-only", "--single-file") == 0
+    source = put("ratings.csv", RATINGS)
+    assert run("recommend", source, out, "--related-only", "--single-file") == 0
     assert written_lines(out) == [line for line in SCORE_LINES if not line.endswith(",0.0")]
 
 
@@ -171,7 +172,7 @@ def test_the_dense_matrix_has_explicit_zeros(spark, put, out):
 def test_only_a_complete_matrix_is_used_and_reused(spark, put, out, tmp_path):
     log = [(1, "a", 1.0), (1, "b", 1.0), (2, "a", 1.0), (2, "b", 1.0), (2, "c", 1.0)]
     table, matrix = tmp_path / "log", tmp_path / "matrix"
-    spark.createDataFrame(log, "user_id long, item_id string, score double").write.parquet(str(table))
+    spark.createDataFrame(log, ["user_id", "item_id", "score"]).write.parquet(str(table))
     put("matrix/half-written/part-00000.parquet", "cut short")
     newcomer = put("new.csv", "9,a,3 9,unknown,5")
 

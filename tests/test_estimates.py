@@ -34,7 +34,7 @@ def test_vocabulary_sizes(spark, tables):
 
 def test_vocabulary_overlaps(spark, tables):
     days = exact("SELECT load_date, list(DISTINCT word) FROM tokens GROUP BY 1 ORDER BY 1", tables)
-    found = {row[:2]: row[2] for row in estimates.approx_vocabulary_overlap(spark, tables).collect()}
+    found = {row[:2]: row[2] for row in rows(estimates.approx_vocabulary_overlap(spark, tables))}
     errors = [
         abs(found.pop((day_a, day_b)) - len(a & b) / len(a | b))
         for (day_a, a), (day_b, b) in combinations([(day, set(words)) for day, words in days], 2)
@@ -44,7 +44,9 @@ def test_vocabulary_overlaps(spark, tables):
 
 
 def test_overlaps_of_vocabularies_far_larger_than_their_sketches(spark):
-    tokens = spark.range(600_000).selectExpr("id % 3 AS day", "string(id div 3 + id % 3 * 100000) word")
+    tokens = spark.range(600_000).selectExpr(
+        "id % 3 AS day", "string(id div 3 + id % 3 * 100000) AS word"
+    )
     found = [overlap for *_, overlap in rows(sketches.vocabulary_overlaps(tokens, "day"))]
     assert found == pytest.approx([1 / 3, 0, 1 / 3], abs=0.02)
 

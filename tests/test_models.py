@@ -70,7 +70,7 @@ def test_a_saved_factor_model_knows_nothing_of_hidden_pairs(spark, tmp_path):
 
 def test_factor_lists_find_hidden_items_more_often_than_popularity(spark, medium_tables):
     users, items, _, known = training_matrix(medium_tables)
-    listed = {(row.user_id, row.item_id) for row in learning.implicit_factor_top_n(spark, medium_tables).collect()}
+    listed = set(rows(learning.implicit_factor_top_n(spark, medium_tables).drop("rank")))
     popular = np.argsort(np.where(known, 1, -known.sum(axis=0)), kind="stable")[:, :10]
     hidden = hidden_pairs(medium_tables)
     baseline = sum(items[item] in popular[users[user]] for user, item, _ in hidden)
@@ -110,7 +110,8 @@ def test_fewer_users_than_segments(spark, tmp_path):
 
 def test_the_classifier_keeps_up_with_plain_naive_bayes(spark, tables):
     is_recent = "arrived_at > max(arrived_at) OVER () - INTERVAL 14 DAYS"
-    lines = fetch(f"WITH {WORDS} SELECT {is_recent}, line_id, corpus, words FROM line_words", tables)
+    select = f"WITH {WORDS} SELECT {is_recent}, line_id, corpus, words FROM line_words"
+    lines = fetch(select, tables)
     priors, counts = Counter(), defaultdict(Counter)
     for _, _, corpus, words in (line for line in lines if not line[0]):
         priors[corpus] += 1

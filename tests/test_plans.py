@@ -87,8 +87,8 @@ def test_the_solver_agrees_with_a_direct_solution(spark):
     nodes = [(node, float(diagonal[node]), float(target[node])) for node in range(8)]
     edges = [(*map(int, cell), float(weight)) for cell, weight in np.ndenumerate(weights)]
     solved = solve_symmetric(
-        scratch.materialize(spark.createDataFrame(nodes, "node int, diagonal double, target double")),
-        scratch.materialize(spark.createDataFrame(edges, "source int, target int, weight double")),
+        scratch.materialize(spark.createDataFrame(nodes, ["node", "diagonal", "target"])),
+        scratch.materialize(spark.createDataFrame(edges, ["source", "target", "weight"])),
         max_residual=1e-10,
     )
     expected = np.linalg.solve(weights + np.diag(diagonal), target)
@@ -120,6 +120,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_common_words_read_only_what_they_need_and_never_sort_the_vocabulary(spark, small_tables):
     plan = executed_plan(corpora.top_k_common_words(spark, small_tables))
-    assert "EqualTo(corpus,a)" in plan and "struct<line_id:bigint,corpus:string,text:string>" in plan
+    assert "EqualTo(corpus,a)" in plan
+    assert "struct<line_id:bigint,corpus:string,text:string>" in plan
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
     assert "Python" not in plan

@@ -123,13 +123,15 @@ def test_multiplying_through_the_dense_matrix_gives_the_same_scores(model):
 def test_strongest_neighbours(model, monkeypatch, tiny_pieces, giant_from, most_giants):
     monkeypatch.setattr(cooccurrence, "GIANT_BASKET_ITEMS", giant_from)
     monkeypatch.setattr(cooccurrence, "MAX_GIANT_BASKETS", most_giants)
-    found = cooccurrence.strongest_neighbours(model.pairs, 3).select("item_a", "rank", "item_b", "co")
+    found = cooccurrence.strongest_neighbours(model.pairs, 3)
     cells = [(a, b, co) for (a, b), co in brute_force_matrix().items() if a != b]
-    assert rows(found) == best_of(cells, 3)
+    assert rows(found.select("item_a", "rank", "item_b", "co")) == best_of(cells, 3)
 
 
 def test_a_basket_of_ten_billion_cells_is_not_multiplied_out(spark):
-    basket = spark.range(100_000).selectExpr("0L AS user_id", "id AS item_id", "1 + id % 2 AS n_ratings")
+    basket = spark.range(100_000).selectExpr(
+        "0L AS user_id", "id AS item_id", "1 + id % 2 AS n_ratings"
+    )
     nearest = cooccurrence.strongest_neighbours(basket, 2).where("item_a IN (1, 500)")
     assert rows(nearest) == [(1, 3, 4, 1), (1, 5, 4, 2), (500, 1, 2, 1), (500, 3, 2, 2)]
 

@@ -75,7 +75,7 @@ def test_merges_are_folded_so_that_old_folders_can_go(table, frame, monkeypatch)
         ("refresh_recommendations", "lists"),
     ],
 )
-def test_an_update_can_be_stopped_resumed_and_repeated(spark, odd_tables, tmp_path, name, last_table):
+def test_updates_are_stopped_resumed_and_repeated(spark, odd_tables, tmp_path, name, last_table):
     query, sql = getattr(updates, name), getattr(updates_sql, name.upper())
     with stop_before_commit(last_table, updates.FIRST_UPDATE):
         query(spark, odd_tables, str(tmp_path))

@@ -76,7 +76,7 @@ def test_a_stop_list_too_long_to_inline_masks_the_same_words(spark, odd_tables,
 
 
 def test_a_corpus_without_words_shares_nothing(spark):
-    lines = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", None)], "corpus string, text string")
+    lines = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", None)], ["corpus", "text"])
     assert rows(corpora.words_in_every_corpus(words.word_count(lines, "corpus"), lines)) == []
 
 
