@@ -21,9 +21,6 @@ from cotally.plans.tiles import TiledProduct, highest_score
 
 LIST_LENGTH = 10
 
-# Joining and summing one product costs about as much as a few hundred cells of a tile.
-MIN_TILE_DENSITY = 0.005
-
 SHORTLIST_ITEMS = 512
 SHORTLIST_FROM_ITEMS = 4_000
 
@@ -67,7 +64,7 @@ def all_scores(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
 def related_scores(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """Each user's score for the unrated items that co-occur with at least one of theirs."""
     product = _tiled(pairs, matrix)
-    if product.density < MIN_TILE_DENSITY:
+    if product.too_sparse:
         return _joined(pairs, matrix.where("co != 0"))
     return product.cells(reached_only=True)
 
@@ -80,7 +77,7 @@ def top_items(
     With `decimals`, scores that agree to so many places count as tied.
     """
     product = _tiled(pairs, matrix)
-    if product.density < MIN_TILE_DENSITY:
+    if product.too_sparse:
         scores = _contenders(pairs, matrix, n) if decimals is None else _joined(pairs, matrix)
         order = [highest_score(decimals), "item_id"]
         best = first_per_group(scores.where("score > 0"), ["user_id"], order, n)
@@ -119,7 +116,7 @@ def _best_by_shortlist(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame
 def top_users(pairs: DataFrame, matrix: DataFrame, n: int = 100) -> DataFrame:
     """Each item's n users with the highest positive score for it, ties by `user_id`."""
     product = _tiled(pairs, matrix)
-    if product.density < MIN_TILE_DENSITY:
+    if product.too_sparse:
         positive = _joined(pairs, matrix).where("score > 0")
         best = first_per_group(positive, ["item_id"], [highest_score(), "user_id"], n)
     else:

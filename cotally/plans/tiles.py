@@ -25,6 +25,11 @@ MAX_BAND_ENTRIES = 2_000_000
 MAX_TILE_PRODUCTS = 20_000_000_000
 MIN_BAND_ENTRIES = 10_000
 
+# Rough costs, in products within a tile, of copying one left entry to one more stripe, and of one
+# product outside a tile.
+COPIED_ENTRY_COST = 750
+SPARSE_CELL_COST = 200
+
 
 class TiledProduct:
     """`left` (row, inner key, weight) times `right` (inner key, column, weight).
@@ -33,6 +38,9 @@ class TiledProduct:
     twice. A row never gets a result in a column that it holds as an inner key: a user is not scored
     for an item they have rated. Results are named after the row of `left`, the inner key of `left`
     and `score`.
+
+    `width` estimates the number of columns. `too_sparse` says that tiles would mostly multiply
+    zeros, and that going through the cells of `right` one by one would be cheaper.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame):
@@ -48,13 +56,15 @@ class TiledProduct:
             "approx_count_distinct(inner, 0.1)",
             "approx_count_distinct(column, 0.1)",
         ).first()
-        self.density = cells / max(height * self.width, 1)
         self._stripes = max(ceil(height * self.width / MAX_STRIPE_CELLS), 1)
         products = entries * self.width / self._stripes
         needed = max(entries / MAX_BAND_ENTRIES, products / MAX_TILE_PRODUCTS, 1)
         to_fill_cores = left.sparkSession.sparkContext.defaultParallelism / self._stripes
         self._bands = ceil(max(needed, min(to_fill_cores, entries / MIN_BAND_ENTRIES)))
 
+        cost_per_entry = self.width + COPIED_ENTRY_COST * self._stripes
+        self.too_sparse = SPARSE_CELL_COST * cells / max(height, 1) < cost_per_entry
+
     def cells(self, reached_only: bool) -> DataFrame:
         """Every cell, zeros included, or only those reached through a non-zero cell of `right`."""
         return self._run(partial(kernels.every_cell, reached_only=reached_only), ranked=False)

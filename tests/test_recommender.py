@@ -73,7 +73,7 @@ def strategy(request, monkeypatch):
         monkeypatch.setattr(tiles, "MAX_BAND_ENTRIES", 120)
         monkeypatch.setattr(kernels, "STRIP_CELLS", 30)
     if request.param == "sparse":
-        monkeypatch.setattr(scoring, "MIN_TILE_DENSITY", 2.0)
+        monkeypatch.setattr(tiles, "SPARSE_CELL_COST", 0)
         request.getfixturevalue("tiny_pieces")
 
 
