@@ -5,14 +5,26 @@ from pyspark.sql import functions as F
 
 # Exactly five characters separate words: space, tab, line feed, carriage return and form feed.
 # Vertical tabs, no-break spaces and other Unicode spaces stay inside a word.
-WORD_PATTERN = r"[^ \t\n\r\f]+"
+SEPARATORS = " \t\n\r\f"
 
 _OUTER_PUNCTUATION = r"\A\p{P}+|(?<!\p{P})\p{P}++\z"
 
 
+def split_at_separators(text: Column | str) -> Column:
+    """The stretches of a text between separators, including the empty ones.
+
+    Splitting at one plain character needs no regular expression and is faster than
+    matching words, so the other separators are first turned into spaces.
+    """
+    spaced = F.coalesce(text, F.lit(""))
+    for separator in SEPARATORS.replace(" ", ""):
+        spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
+    return F.split(spaced, " ")
+
+
 def words_of(text: Column | str) -> Column:
     """The words of a text in order, case and punctuation kept. Null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
+    return F.array_remove(split_at_separators(text), "")
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -22,7 +34,12 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def is_word(text: Column) -> Column:
     """Whether `words_of` could ever return this text as one word."""
-    return matches_whole(text, WORD_PATTERN)
+    return matches_whole(text, f"[^{SEPARATORS}]+")
+
+
+def has_words(text: Column) -> Column:
+    """Whether the text holds at least one word."""
+    return text.rlike(f"[^{SEPARATORS}]")
 
 
 def fold(word: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.models.base import TableModel
-from cotally.operators.cooccurrence import both_ways
+from cotally.operators.graphs import both_ways
 from cotally.plans.joins import total
 from cotally.plans.scratch import materialize
 from cotally.plans.solver import solve_symmetric
@@ -34,7 +34,7 @@ class BiasModel(TableModel):
         rated = materialize(
             pairs.select(_node("user").alias("source"), _node("item").alias("target"), "score")
         )
-        edges = both_ways(rated, "source", "target").withColumn("weight", F.lit(1.0))
+        edges = both_ways(rated).withColumn("weight", F.lit(1.0))
         nodes = edges.groupBy(F.col("source").alias("node")).agg(
             F.count("*").alias("n_pairs"), F.sum("score").alias("scores")
         )

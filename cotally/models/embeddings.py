@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cotally.functions.vectors import dot
 from cotally.models.base import TableModel
 from cotally.models.factors import factorize, top_dot_products
-from cotally.operators.cooccurrence import both_ways
+from cotally.operators.graphs import both_ways
 from cotally.operators.phrases import word_cooccurrence
 from cotally.operators.words import count_words
 from cotally.plans.joins import total

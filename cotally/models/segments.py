@@ -14,7 +14,7 @@ from cotally.models.base import TableModel
 from cotally.operators.ratings import audience_sizes, basket_sizes
 from cotally.plans.joins import lookup
 from cotally.plans.ordering import first_rows
-from cotally.plans.partitions import task_count
+from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import materialize
 
 # MLlib broadcasts the centres, so they span a bounded number of items. A centre is all but zero on
@@ -41,7 +41,7 @@ class SegmentModel(TableModel):
         vector = collect_sparse_vector(n_axes, F.col("rank") - 1, 1 / F.sqrt("n_items"))
         users = (
             lookup(pairs.join(axes, "item_id"), basket_sizes(pairs), "user_id")
-            .repartition(task_count(spark), "user_id")
+            .transform(spread_by, "user_id")
             .groupBy("user_id")
             .agg(vector.alias("features"))
         )

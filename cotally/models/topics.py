@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cotally.functions.vectors import collect_sparse_vector
 from cotally.models.base import TableModel
 from cotally.plans.ordering import first_rows
-from cotally.plans.partitions import task_count
+from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import materialize
 
 MIN_FILES_PER_STEP = 1000
@@ -52,7 +52,7 @@ class TopicModel(TableModel):
 
         files = materialize(
             postings.join(F.broadcast(vocabulary), "word")
-            .repartition(task_count(spark), "file_name")
+            .transform(spread_by, "file_name")
             .groupBy("file_name")
             .agg(collect_sparse_vector(n_terms, F.col("term"), F.col("cnt")).alias("features"))
         )

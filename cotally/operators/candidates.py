@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cotally.functions.numbers import or_zero
 from cotally.operators.ratings import PAIR
 from cotally.operators.scoring import exclude_rated, sum_scores
-from cotally.plans.joins import grid_join, lookup
+from cotally.plans.joins import grid_join, lookup, side_table
 from cotally.plans.ordering import first_per_group
 from cotally.plans.scratch import materialize
 
@@ -52,7 +52,11 @@ def weighted_means(candidates: DataFrame, pairs: DataFrame, matrix: DataFrame) -
 def explain(lists: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """Give each recommendation its reason, the rated item that contributed most to its score."""
     strongest = F.min(F.struct((-F.col("contribution")).alias("deficit"), "rated_item"))
-    terms = contributions(materialize(lists.select(*PAIR)), pairs, matrix)
+    listed = materialize(lists.select(*PAIR))
+    # The lists name only a small part of the catalog, so most of the matrix is not needed.
+    items = listed.select(F.col("item_id").alias("item_b")).distinct()
+    cells = side_table(lookup(matrix, items, "item_b", "left_semi"))
+    terms = contributions(listed, pairs, cells)
     return terms.groupBy(*PAIR).agg(
         F.sum("contribution").alias("score"),
         strongest["rated_item"].alias("because_item"),

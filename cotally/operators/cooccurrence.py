@@ -8,65 +8,82 @@ not extra rows. A large basket is cut into tiles that run in parallel, and each
 sum in the same task: combinations of items are neither stored nor shuffled per user.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.numbers import or_zero
-from cotally.plans.joins import grid_join, lookup
-from cotally.plans.ordering import first_per_group
-from cotally.plans.row_sums import contending_cells
-from cotally.plans.scratch import materialize
+from cotally.operators.graphs import both_ways
+from cotally.plans.joins import combinations, grid_join, lookup
+from cotally.plans.partitions import bucket_of, each_bucket, spread_by
 
 CELL = ["item_a", "item_b"]
 
-GIANT_BASKET_ITEMS = 1_000
-MAX_GIANT_BASKETS = 32
+ITEMS_PER_STRIPE = 1_000
 
 
-def _as_side(pairs: DataFrame, side: str, *values: str) -> DataFrame:
-    named = (F.col(name).alias(f"{name}_{side}") for name in values)
-    return pairs.select("user_id", F.col("item_id").alias(f"item_{side}"), *named)
+def item_pairs(pairs: DataFrame, *values: str) -> DataFrame:
+    """The terms of a sum over shared users, to be aggregated by `item_a` < `item_b` right away.
 
+    Each of `values` is carried along as `<value>_a` and `<value>_b`.
+    """
+    return combinations(pairs.select("user_id", F.col("item_id").alias("item"), *values), "user_id")
 
-def _matched(left: DataFrame, right: DataFrame, *values: str) -> DataFrame:
-    return grid_join(_as_side(left, "a", *values), _as_side(right, "b", *values), ["user_id"])
 
+def matched_items(left: DataFrame, right: DataFrame, *values: str) -> DataFrame:
+    """Like `item_pairs` for part of the matrix: `item_a` from `left`, `item_b` from `right`."""
 
-def _summed(matched: DataFrame) -> DataFrame:
-    return matched.groupBy(*CELL).agg(F.expr("sum(n_ratings_a * n_ratings_b) AS co"))
+    def as_side(pairs: DataFrame, side: str) -> DataFrame:
+        named = (F.col(name).alias(f"{name}_{side}") for name in values)
+        return pairs.select("user_id", F.col("item_id").alias(f"item_{side}"), *named)
 
+    return grid_join(as_side(left, "a"), as_side(right, "b"), ["user_id"])
 
-def item_pairs(pairs: DataFrame, *values: str) -> DataFrame:
-    """The terms of a sum over shared users, to be aggregated by `item_a` < `item_b` right away.
 
-    Each of `values` is carried along as `<value>_a` and `<value>_b`.
-    """
-    return _matched(pairs, pairs, *values).where(F.col("item_a") < F.col("item_b"))
+def sum_cells(terms: DataFrame) -> DataFrame:
+    """Terms with `n_ratings_a` and `n_ratings_b`, added up into cells."""
+    return terms.groupBy(*CELL).agg(F.expr("sum(n_ratings_a * n_ratings_b) AS co"))
 
 
 def upper_triangle(pairs: DataFrame) -> DataFrame:
     """The non-zero cells with `item_a` < `item_b`. The matrix is symmetric."""
-    return _summed(item_pairs(pairs, "n_ratings"))
-
-
-def both_ways(cells: DataFrame, first: str = "item_a", second: str = "item_b") -> DataFrame:
-    """Every row together with its mirror image, in one pass."""
-    mirrored = F.struct(F.col(second).alias(first), F.col(first).alias(second))
-    values = [name for name in cells.columns if name not in (first, second)]
-    return cells.select(F.inline(F.array(F.struct(first, second), mirrored)), *values)
+    return sum_cells(item_pairs(pairs, "n_ratings"))
 
 
 def cooccurrence(pairs: DataFrame) -> DataFrame:
     """The sparse matrix: all non-zero cells, and the diagonal cell of every item."""
     diagonal = pairs.groupBy("item_id").agg(F.expr("sum(n_ratings * (n_ratings - 1)) AS co"))
-    return both_ways(upper_triangle(pairs)).union(diagonal.select("item_id", "item_id", "co"))
+    off_diagonal = both_ways(upper_triangle(pairs), *CELL)
+    return off_diagonal.union(diagonal.select("item_id", "item_id", "co"))
 
 
 def densify(matrix: DataFrame, items: DataFrame) -> DataFrame:
-    """The matrix with a cell for each two of the distinct `items`, zero where it had none."""
-    ids = items.select("item_id")
-    grid = grid_join(ids.toDF("item_a"), ids.toDF("item_b"), [])
-    return grid.join(matrix, CELL, "left").select(*CELL, or_zero("co"))
+    """The matrix with a cell for each two of its distinct `items`, zero where it had none.
+
+    The zeros are never shuffled. The columns are cut into stripes, and each row of the matrix makes
+    up what it lacks of a stripe as its cells are emitted.
+    """
+    n_stripes = max(ceil(items.count() / ITEMS_PER_STRIPE), 1)
+    stripes = items.groupBy(bucket_of(["item_id"], n_stripes).alias("stripe")).agg(
+        F.collect_list("item_id").alias("columns")
+    )
+    cells = matrix.select(
+        "item_a",
+        bucket_of(["item_b"], n_stripes).alias("stripe"),
+        F.struct("item_b", "co").alias("cell"),
+    )
+    placeholders = items.select("item_id", each_bucket(n_stripes), F.lit(None))
+    stretches = (
+        spread_by(cells.union(placeholders), "item_a", "stripe")
+        .groupBy("item_a", "stripe")
+        .agg(F.collect_list("cell").alias("cells"))
+    )
+    # The filled columns come first, so the zip pairs all the others with null.
+    columns = F.array_union("cells.item_b", "columns")
+    completed = F.inline(F.arrays_zip(columns, "cells.co")).alias("item_b", "co")
+    dense = lookup(stretches, stripes, "stripe").select("item_a", completed)
+    return dense.select(*CELL, or_zero("co"))
 
 
 def cooccurrence_shift(baskets: DataFrame) -> DataFrame:
@@ -75,77 +92,8 @@ def cooccurrence_shift(baskets: DataFrame) -> DataFrame:
     `baskets` holds every item of each affected user with its `old` and `new` number of ratings.
     Two unchanged items are never matched, so the work follows the size of the change.
     """
-    matched = _matched(baskets.where("old != new"), baskets, "old", "new")
+    matched = matched_items(baskets.where("old != new"), baskets, "old", "new")
     counted_once = matched.where("old_b = new_b OR item_a < item_b")
     cell = F.least(*CELL).alias("item_a"), F.greatest(*CELL).alias("item_b")
     shifts = counted_once.groupBy(*cell).agg(F.expr("sum(new_a * new_b - old_a * old_b) AS shift"))
     return shifts.where("shift != 0")
-
-
-def strongest_neighbours(pairs: DataFrame, k: int) -> DataFrame:
-    """Each item's k strongest off-diagonal cells, with `rank`; ties go to the smaller `item_b`.
-
-    The result is exact, yet the few giant baskets, whose cells alone could fill the matrix, are
-    never multiplied out.
-    """
-    sizes = pairs.groupBy("user_id").count().where(F.col("count") > GIANT_BASKET_ITEMS)
-    largest = sizes.orderBy(F.desc("count"), "user_id").take(MAX_GIANT_BASKETS)
-    if largest:
-        return _strongest(_cells_despite_giants(pairs, [row.user_id for row in largest], k), k)
-    baskets = pairs.select("user_id", "item_id", "n_ratings")
-    audiences = pairs.select("item_id", "user_id", "n_ratings")
-    cells = contending_cells(audiences, baskets, k + 1, spare_per_entry=0).toDF(*CELL, "co")
-    return _strongest(cells.where("item_a != item_b"), k)
-
-
-def _strongest(cells: DataFrame, k: int) -> DataFrame:
-    return first_per_group(cells, ["item_a"], [F.desc("co"), "item_b"], k)
-
-
-def _cells_despite_giants(pairs: DataFrame, giants: list, k: int) -> DataFrame:
-    """Exact cells among which each item's k strongest must be.
-
-    An item's `profile` is its count in each giant basket, and the giants add the dot product of two
-    profiles to a cell. The strongest cells of a row by the giants alone contend, and set a `bar`.
-    Any other cell can pass them only if an ordinary basket holds both its items.
-    """
-    in_giant = F.col("user_id").isin(giants)
-    giant_pairs = pairs.where(in_giant)
-    counts = (
-        F.sum(F.when(F.col("user_id") == giant, F.col("n_ratings")).otherwise(0))
-        for giant in giants
-    )
-    profiles = materialize(giant_pairs.groupBy("item_id").agg(F.array(*counts).alias("profile")))
-    rows = lookup(profiles, _favoured_by_giants(giant_pairs, profiles, k), "profile")
-
-    dot = " + ".join(f"profile_a[{index}] * profile_b[{index}]" for index in range(len(giants)))
-    cells = both_ways(upper_triangle(pairs.where(~in_giant)))
-    side_a = rows.selectExpr("item_id AS item_a", "profile AS profile_a", "bar")
-    side_b = profiles.toDF("item_b", "profile_b")
-    ordinary = (
-        lookup(lookup(cells, side_a, "item_a", "left"), side_b, "item_b", "left")
-        .withColumn("co", F.expr(f"co + coalesce({dot}, 0)"))
-        .where("co >= coalesce(bar, 0)")
-    )
-    favoured = rows.selectExpr("item_id AS item_a", "inline(favoured)").where("item_a != item_b")
-    return ordinary.select(*CELL, "co").union(favoured).groupBy(*CELL).agg(F.max("co").alias("co"))
-
-
-def _favoured_by_giants(giant_pairs: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    """Per `profile`, its k + 1 strongest cells by the giants alone, and the last one's value.
-
-    Items with equal profiles are interchangeable here. One of them can stand for all as a row, and
-    only the first k + 1 of them can win a tie as a column, one being possibly the item itself.
-    """
-    leaders = materialize(first_per_group(profiles, ["profile"], ["item_id"], k + 1))
-    stand_ins = leaders.where("rank = 1").drop("rank")
-    rows, columns = (giant_pairs.join(few, "item_id", "left_semi") for few in (stand_ins, leaders))
-    cells = _strongest(_summed(_matched(rows, columns, "n_ratings")), k + 1)
-    return (
-        cells.join(stand_ins, F.col("item_id") == F.col("item_a"))
-        .groupBy("profile")
-        .agg(
-            F.collect_list(F.struct("item_b", "co")).alias("favoured"),
-            F.max(F.when(F.col("rank") == k + 1, F.col("co"))).alias("bar"),
-        )
-    )

@@ -4,14 +4,14 @@ A word's count *in common* is the smaller of its counts in the corpora compared.
 a frame with one row per `corpus` and `word`, and its `cnt`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally.functions.numbers import wide
 from cotally.operators.ranking import TOP_WORDS, count_order, top_k
 from cotally.operators.stop_words import remove_stop_words
 from cotally.operators.words import word_count
-from cotally.plans.joins import grid_join, lookup, total
+from cotally.plans.joins import combinations, comparison_table, lookup, total
 from cotally.plans.ordering import first_per_group
 from cotally.plans.scratch import materialize
 
@@ -28,12 +28,17 @@ def common_words(counts_a: DataFrame, counts_b: DataFrame) -> DataFrame:
     return side_a.join(side_b, "word").withColumn("cnt", F.least("cnt_a", "cnt_b"))
 
 
+def common_words_of_texts(lines_a: DataFrame, lines_b: DataFrame, stop: DataFrame) -> DataFrame:
+    """The `common_words` of two texts, stop words aside. The join reuses the counts' shuffles."""
+    counts_a, counts_b = (remove_stop_words(word_count(text), stop) for text in (lines_a, lines_b))
+    return common_words(counts_a, counts_b)
+
+
 def top_k_common_words(
     lines_a: DataFrame, lines_b: DataFrame, stop: DataFrame, k: int = TOP_WORDS
 ) -> DataFrame:
     """The k unlisted words that two texts have most in common: `rank`, `cnt`, `word`."""
-    counts_a, counts_b = (remove_stop_words(word_count(text), stop) for text in (lines_a, lines_b))
-    return top_k(common_words(counts_a, counts_b), k)
+    return top_k(common_words_of_texts(lines_a, lines_b, stop), k)
 
 
 def words_in_every_corpus(corpus_counts: DataFrame, corpora: DataFrame) -> DataFrame:
@@ -63,13 +68,8 @@ def exclusive_words(corpus_counts: DataFrame) -> DataFrame:
 
 
 def _counts_in_common(corpus_counts: DataFrame) -> DataFrame:
-    entries = corpus_counts.select("word", "corpus", "cnt")
-    side_a, side_b = (entries.toDF("word", f"corpus_{side}", f"cnt_{side}") for side in "ab")
-    return (
-        grid_join(side_a, side_b, ["word"])
-        .where(F.col("corpus_a") < F.col("corpus_b"))
-        .select(*_PAIR, "word", F.least("cnt_a", "cnt_b").alias("cnt"))
-    )
+    both = combinations(corpus_counts.select("word", "corpus", "cnt"), "word")
+    return both.select(*_PAIR, "word", F.least("cnt_a", "cnt_b").alias("cnt"))
 
 
 def top_common_words_per_pair(corpus_counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
@@ -92,13 +92,11 @@ def overlap_matrix(corpus_counts: DataFrame) -> DataFrame:
     sizes = materialize(
         counts.groupBy("corpus").agg(F.count("*").alias("words"), F.sum("cnt").alias("total"))
     )
-    side_a, side_b = (sizes.toDF(*(f"{name}_{side}" for name in sizes.columns)) for side in "ab")
     shared = _counts_in_common(counts).groupBy(*_PAIR).agg(
         F.count("*").alias("shared_words"), F.sum("cnt").alias("common_cnt")
     )
     return (
-        grid_join(side_a, side_b, [])
-        .where(F.col("corpus_a") < F.col("corpus_b"))
+        comparison_table(sizes)
         .join(shared, _PAIR, "left")
         .fillna(0)
         .selectExpr(
@@ -139,15 +137,16 @@ def rising_words(weekly_counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
     `growth` is (cnt + 1) / (prev_cnt + 1). A week that follows one without words is left out.
     """
-    counts = materialize(weekly_counts)
-    previous = counts.select(
-        F.date_add("week_start", 7).alias("week_start"), "word", F.col("cnt").alias("prev_cnt")
-    )
-    compared = counts.join(previous, ["week_start", "word"], "left").fillna(0)
-    rising = (
-        lookup(compared, previous.select("week_start").distinct(), "week_start", "left_semi")
+    by_week = Window.partitionBy("word").orderBy("week_start")
+    used_last_week = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    prev_cnt = F.when(used_last_week, F.lag("cnt").over(by_week)).otherwise(0)
+    compared = weekly_counts.withColumn("prev_cnt", prev_cnt)
+    compared = compared.withColumn("growth", (F.col("cnt") + 1) / (F.col("prev_cnt") + 1))
+    # Words that did not grow are still in, so the leaders also tell which weeks have words.
+    leaders = materialize(first_per_group(compared, ["week_start"], [F.desc("growth"), "word"], k))
+    comparable_weeks = leaders.select(F.date_add("week_start", 7).alias("week_start"))
+    return (
+        leaders.join(comparable_weeks, "week_start", "left_semi")
         .where(F.col("cnt") > F.col("prev_cnt"))
-        .withColumn("growth", (F.col("cnt") + 1) / (F.col("prev_cnt") + 1))
+        .select("week_start", "rank", "word", "cnt", "prev_cnt", "growth")
     )
-    ranked = first_per_group(rising, ["week_start"], [F.desc("growth"), "word"], k)
-    return ranked.select("week_start", "rank", "word", "cnt", "prev_cnt", "growth")

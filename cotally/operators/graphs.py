@@ -5,9 +5,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import both_ways
 from cotally.plans.joins import lookup, side_table, total
-from cotally.plans.partitions import task_count
+from cotally.plans.partitions import bucket_of, each_bucket, spread_by
 from cotally.plans.scratch import LoopState, materialize
 from cotally.plans.solver import solve_symmetric
 
@@ -15,10 +14,18 @@ DAMPING = 0.85
 RESTART = 0.15
 
 LINKS_PER_ROW = 4096
+STEPS_BETWEEN_WRITES = 5
 
 _EDGE = ("source", "target")
 
 
+def both_ways(edges: DataFrame, first: str = "source", second: str = "target") -> DataFrame:
+    """Every row together with its mirror image, in one pass."""
+    mirrored = F.struct(F.col(second).alias(first), F.col(first).alias(second))
+    values = [name for name in edges.columns if name not in (first, second)]
+    return edges.select(F.inline(F.array(F.struct(first, second), mirrored)), *values)
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """A `label` per linked `node`, equal exactly within a connected component.
 
@@ -33,7 +40,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         if remaining.measured["n_edges"] == 0:
             break
         own, other = _drawn_lot("source", step), _drawn_lot("target", step)
-        nearest = both_ways(edges, *_EDGE).groupBy("source").agg(F.least(own, F.min(other))["id"])
+        nearest = both_ways(edges).groupBy("source").agg(F.least(own, F.min(other))["id"])
         merges.append(materialize(nearest.toDF("node", "label")))
         for end in _EDGE:
             renamed = edges.join(merges[-1].toDF(end, "label"), end)
@@ -56,7 +63,7 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFram
     In each step every node takes the commonest label among itself and its neighbours, the smallest
     on a tie.
     """
-    voters = both_ways(edges.select(*_EDGE), *_EDGE).union(nodes.select("node", "node"))
+    voters = both_ways(edges.select(*_EDGE)).union(nodes.select("node", "node"))
     voters = materialize(voters.distinct())
     labels = nodes.selectExpr("node", "node AS label")
     for _ in range(steps):
@@ -82,25 +89,31 @@ def stationary_shares(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-
 
 
 def text_rank(edges: DataFrame, steps: int) -> DataFrame:
-    """TextRank (Mihalcea and Tarau, 2004) over distinct undirected edges, for a number of steps.
+    """TextRank (Mihalcea and Tarau, 2004) after a number of steps from 1: `node`, `centrality`.
 
-    Returns `node`, `n_links` and `centrality`, which starts at 1. A node's links are packed into
-    rows of bounded length, so each step joins nodes, not edges, and a hub spreads over many rows.
+    `edges` holds each link in both directions, with the `n_links` of its source. A node's links are
+    packed into rows of bounded length, so each step joins nodes, not edges, and a hub spreads over
+    many tasks. The steps between two writes share one shuffle of the packs.
     """
-    links = both_ways(edges.select(*_EDGE), *_EDGE)
-    degrees = materialize(links.groupBy("source").agg(F.count("*").alias("n_links")))
-    pack = F.pmod(F.xxhash64("target"), F.ceil(F.col("n_links") / LINKS_PER_ROW)).alias("pack")
-    packed = links.join(degrees, "source").groupBy("source", "n_links", pack)
-    packed = materialize(packed.agg(F.collect_list("target").alias("targets")))
-
-    received = (RESTART + DAMPING * F.sum("part")).alias("centrality")
-    valued = packed.withColumn("centrality", F.lit(1.0))
-    values = degrees.select("source", F.lit(1.0).alias("centrality"))
-    for _ in range(steps):
-        passed = valued.selectExpr("explode(targets) AS source", "centrality / n_links AS part")
-        values = side_table(passed.groupBy("source").agg(received))
-        valued = packed.join(values, "source")
-    return degrees.join(values, "source").withColumnRenamed("source", "node")
+    n_packs = F.ceil(F.col("n_links") / LINKS_PER_ROW).cast("int")
+    packs = edges.groupBy("source", bucket_of(["target"], n_packs).alias("pack")).agg(
+        F.max("n_links").alias("n_links"), F.collect_list("target").alias("targets")
+    )
+    packs = materialize(packs)
+
+    senders = packs.withColumn("centrality", F.lit(1.0))
+    values = senders.select("source", "centrality").distinct()
+    for step in range(1, steps + 1):
+        passed = senders.selectExpr("explode(targets) AS source", "centrality / n_links AS part")
+        # Links go both ways, so a node receives as many parts as it has links.
+        values = passed.groupBy("source").agg(
+            (RESTART + DAMPING * F.sum("part")).alias("centrality"), F.count("*").alias("n_links")
+        )
+        if step % STEPS_BETWEEN_WRITES == 0:
+            values = materialize(values)
+        copies = values.select("source", each_bucket(n_packs).alias("pack"), "centrality")
+        senders = packs.join(copies.hint("merge"), ["source", "pack"])
+    return values.selectExpr("source AS node", "centrality")
 
 
 def walk_masses(origins: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
@@ -110,7 +123,7 @@ def walk_masses(origins: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     the origin gains `RESTART`. Nodes must have a bounded number of outgoing edges.
     """
     exits = side_table(edges.groupBy("source").agg(F.collect_list("target")).toDF("node", "exits"))
-    start = origins.repartition(task_count(origins.sparkSession), "origin")
+    start = spread_by(origins, "origin")
     masses = start.selectExpr("origin", "origin AS node", "1D AS mass")
 
     # A null exit stands for the restart, so that a step reads the previous one only once.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators import graphs
-from cotally.operators.cooccurrence import both_ways, upper_triangle
+from cotally.operators.cooccurrence import upper_triangle
 from cotally.operators.ratings import PAIR, basket_sizes
 from cotally.operators.scoring import LIST_LENGTH, pairs_of, top_items
 from cotally.operators.similarity import similar_items
@@ -44,7 +44,7 @@ def item_components(pairs: DataFrame) -> DataFrame:
 
 def item_pagerank(pairs: DataFrame) -> DataFrame:
     """Each item's `centrality`: its share of a walker's time, who follows co-occurrence."""
-    edges = both_ways(materialize(upper_triangle(pairs))).toDF("source", "target", "weight")
+    edges = graphs.both_ways(materialize(upper_triangle(pairs)).toDF("source", "target", "weight"))
     return graphs.stationary_shares(_items(pairs), edges).toDF("item_id", "centrality")
 
 

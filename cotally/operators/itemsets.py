@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.ratings import audience_sizes
-from cotally.plans.joins import lookup, total
-from cotally.plans.partitions import task_count
+from cotally.plans.joins import lookup, side_table, total
+from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import materialize
 
 
@@ -22,16 +22,16 @@ def frequent_itemsets(
     set (Zaki, 2000). MLlib's FP-growth is not used because it cannot stop at a size: a few users
     who share thirty items would give it a billion sets.
 
-    Only frequent items are numbered, broadcast and put in baskets. There are at most (mean basket
-    size / `min_share`) of those, however large the catalog or the heaviest user.
+    Only frequent items are numbered and put in baskets. There are at most
+    (mean basket size / `min_share`) of those, however large the catalog or the heaviest user.
     """
     n_users = pairs.select("user_id").distinct().count()
     is_frequent = F.col("n_users") >= max(min_users, ceil(n_users * min_share))
     frequent = audience_sizes(pairs).where(is_frequent)
-    codes = materialize(frequent.selectExpr("item_id", "row_number() OVER (ORDER BY item_id) code"))
+    codes = side_table(frequent.selectExpr("item_id", "row_number() OVER (ORDER BY item_id) code"))
     holdings = (
-        pairs.join(F.broadcast(codes), "item_id")
-        .repartition(task_count(pairs.sparkSession), "user_id")
+        pairs.join(codes, "item_id")
+        .transform(spread_by, "user_id")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("code")).alias("rest"))
     )

@@ -7,8 +7,8 @@ the work is linear in the length of the line and nothing is joined.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.graphs import text_rank
-from cotally.plans.joins import lookup, total
+from cotally.operators.graphs import both_ways, text_rank
+from cotally.plans.joins import lookup, side_table, total
 from cotally.plans.scratch import materialize
 
 
@@ -62,11 +62,11 @@ def word_links(masked: DataFrame, *per: str) -> DataFrame:
 
 def word_centrality(masked: DataFrame, steps: int = 10) -> DataFrame:
     """Per `corpus`, each word's `n_links` and `centrality` in the graph of `word_links`."""
-    links = materialize(word_links(masked, "corpus"))
-    words = links.select("corpus", F.explode(F.array("word_a", "word_b")).alias("word")).distinct()
+    links = both_ways(materialize(word_links(masked, "corpus")), "word_a", "word_b")
+    words = links.groupBy("corpus", "word_a").agg(F.count("*").alias("n_links"))
     # Writing the numbered words out fixes their numbers, which then stand in for them in each step.
-    words = materialize(words.withColumn("node", F.monotonically_increasing_id()))
-    for word, end in (("word_a", "source"), ("word_b", "target")):
-        links = links.join(words.toDF("corpus", word, end), ["corpus", word])
-    ranked = text_rank(materialize(links.select("source", "target")), steps)
-    return words.join(ranked, "node").drop("node")
+    words = side_table(words.withColumn("source", F.monotonically_increasing_id()))
+    targets = words.selectExpr("corpus", "word_a AS word_b", "source AS target")
+    edges = links.join(words, ["corpus", "word_a"]).join(targets, ["corpus", "word_b"])
+    names = words.selectExpr("corpus", "word_a AS word", "n_links", "source AS node")
+    return names.join(text_rank(edges, steps), "node").drop("node")

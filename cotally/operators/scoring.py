@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import CELL, cooccurrence
+from cotally.operators.ranking import sort_by_key
 from cotally.operators.ratings import PAIR, rated_pairs
 from cotally.plans.joins import grid_join, lookup, side_table
 from cotally.plans.ordering import first_per_group
@@ -56,17 +57,21 @@ def _contenders(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
     return exclude_rated(contending_cells(*sides, n, spare_per_entry=1).toDF(*PAIR, "score"), pairs)
 
 
-def all_scores(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Each user's score for every item of the matrix that they have not rated, zeros included."""
-    return _tiled(pairs, matrix).cells(reached_only=False)
+def all_scores(pairs: DataFrame, matrix: DataFrame, in_order: bool = False) -> DataFrame:
+    """Each user's score for every item of the matrix that they have not rated, zeros included.
+
+    `in_order` sorts by user and item, at far less cost than sorting the result afterwards.
+    """
+    return _tiled(pairs, matrix).cells(reached_only=False, in_order=in_order)
 
 
-def related_scores(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Each user's score for the unrated items that co-occur with at least one of theirs."""
+def related_scores(pairs: DataFrame, matrix: DataFrame, in_order: bool = False) -> DataFrame:
+    """Like `all_scores`, for the items that co-occur with at least one of the user's."""
     product = _tiled(pairs, matrix)
     if product.too_sparse:
-        return _joined(pairs, matrix.where("co != 0"))
-    return product.cells(reached_only=True)
+        scores = _joined(pairs, matrix.where("co != 0"))
+        return sort_by_key(scores, PAIR) if in_order else scores
+    return product.cells(reached_only=True, in_order=in_order)
 
 
 def top_items(
@@ -130,15 +135,19 @@ def pairs_of(pairs: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def recommend(
-    ratings: DataFrame, users: DataFrame | None = None, include_zero: bool = True
+    ratings: DataFrame,
+    users: DataFrame | None = None,
+    include_zero: bool = True,
+    in_order: bool = False,
 ) -> DataFrame:
     """Score unrated items from raw ratings: `user_id`, `item_id`, `score`.
 
     Repeated ratings all count in the matrix, and the highest is the user's rating. `users` limits
     who is scored, while the matrix still comes from everyone. Without `include_zero`, items that
-    co-occur with none of the user's are left out.
+    co-occur with none of the user's are left out. `in_order` sorts by user and item.
     """
     pairs = materialize(rated_pairs(ratings))
     matrix = materialize(cooccurrence(pairs))
     scored = pairs if users is None else materialize(pairs_of(pairs, users))
-    return all_scores(scored, matrix) if include_zero else related_scores(scored, matrix)
+    score = all_scores if include_zero else related_scores
+    return score(scored, matrix, in_order)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import CELL, both_ways, item_pairs
+from cotally.kernels.sets import nearest_sets
+from cotally.operators.cooccurrence import CELL, item_pairs
+from cotally.operators.graphs import both_ways
 from cotally.operators.ratings import audience_sizes
-from cotally.plans import tiles
 from cotally.plans.joins import lookup, side_table, total
 from cotally.plans.ordering import first_per_group, with_position
+from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import materialize
 
 
@@ -19,7 +21,8 @@ def _with_audience_of(pairs: DataFrame, min_users: int) -> DataFrame:
 
 def _shared_audiences(pairs: DataFrame) -> DataFrame:
     """Both directions of two items with `n_shared` users, out of `n_a` and `n_b`."""
-    cells = both_ways(item_pairs(pairs).groupBy(*CELL).agg(F.count("*").alias("n_shared")))
+    cells = item_pairs(pairs).groupBy(*CELL).agg(F.count("*").alias("n_shared"))
+    cells = both_ways(cells, *CELL)
     audiences = side_table(audience_sizes(pairs))
     for side in "ab":
         cells = cells.join(audiences.toDF(f"item_{side}", f"n_{side}"), f"item_{side}")
@@ -113,8 +116,17 @@ def similar_users(
     members = pairs.join(blocks, "user_id").selectExpr(
         "ordering", "block", "user_id AS owner", "item_id AS member"
     )
-    found = tiles.nearest_sets_per_block(members, ["ordering", "block"], k)
-    found = found.toDF("user_id", "neighbour_id", "similarity").distinct()
+    user_type = pairs.schema["user_id"].dataType.simpleString()
+    found = (
+        spread_by(members, "ordering", "block")
+        .groupBy("ordering", "block")
+        .applyInArrow(
+            lambda block: nearest_sets(block, k),
+            f"owner {user_type}, neighbour {user_type}, similarity double",
+        )
+        .toDF("user_id", "neighbour_id", "similarity")
+        .distinct()
+    )
     nearest = first_per_group(found, ["user_id"], [F.desc("similarity"), "neighbour_id"], k)
     return nearest.select("user_id", "rank", "neighbour_id", "similarity")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cotally.operators.corpora import common_words
 from cotally.operators.ranking import TOP_WORDS, top_k
-from cotally.plans.joins import grid_join
+from cotally.plans.joins import comparison_table
 from cotally.plans.scratch import materialize
 
 SKETCHES_PER_MERGE = 1024
@@ -59,16 +59,12 @@ def vocabulary_overlaps(tokens: DataFrame, per: str) -> DataFrame:
     build = f"theta_sketch_agg(word, {OVERLAP_SKETCH_BITS})"
     merge = f"theta_union_agg(sketch, {OVERLAP_SKETCH_BITS})"
     sketches = materialize(_summaries(tokens, [per], build, merge).drop("n_words"))
-    first, second = f"{per}_a", f"{per}_b"
-    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     # A union with room for both samples keeps their threshold, so its errors follow the
     # intersection's and largely cancel in the ratio.
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", OVERLAP_SKETCH_BITS + 2))
-    return (
-        grid_join(sketches.toDF(first, "a"), sketches.toDF(second, "b"), [], tile_edge=16)
-        .where(F.col(first) < F.col(second))
-        .select(first, second, F.least(shared / either, F.lit(1.0)).alias("overlap_estimate"))
-    )
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", OVERLAP_SKETCH_BITS + 2))
+    overlap = F.least(shared / either, F.lit(1.0)).alias("overlap_estimate")
+    return comparison_table(sketches, tile_edge=16).select(f"{per}_a", f"{per}_b", overlap)
 
 
 def heavy_words(tokens: DataFrame, *per: str, one_in: int = 1000) -> DataFrame:

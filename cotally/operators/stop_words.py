@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.numbers import or_zero
-from cotally.functions.text import is_word, words_of
+from cotally.functions.text import has_words, is_word, words_of
 from cotally.operators.words import count_words, tokenize, word_count
 from cotally.plans.joins import lookup, total
-from cotally.plans.scratch import materialize
 
 MAX_INLINE_ENTRIES = 10_000
 
@@ -80,9 +79,11 @@ def audit_stop_list(lines: DataFrame, stop: DataFrame) -> DataFrame:
 
 def propose_stop_words(lines: DataFrame, stop: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Unlisted words that occur in at least `min_share` of the files that have any word."""
-    postings = materialize(word_count(lines, "file_name"))
-    spread = postings.groupBy("word").agg(F.count("*").alias("n_files"), F.sum("cnt").alias("cnt"))
-    share = F.col("n_files") / total(postings, F.count_distinct("file_name"))
-    return remove_stop_words(spread, stop).withColumn("file_share", share).where(
-        F.col("file_share") >= min_share
+    postings = remove_stop_words(word_count(lines, "file_name"), stop)
+    all_files = total(lines.where(has_words(F.col("text"))), F.count_distinct("file_name"))
+    return (
+        postings.groupBy("word")
+        .agg(F.count("*").alias("n_files"), F.sum("cnt").alias("cnt"))
+        .withColumn("file_share", F.col("n_files") / all_files)
+        .where(F.col("file_share") >= min_share)
     )

@@ -7,18 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally.functions.dates import utc_date
-from cotally.functions.numbers import or_zero, wide
-from cotally.functions.text import fold, words_of
+from cotally.functions.numbers import wide
+from cotally.functions.text import fold, split_at_separators, words_of
 from cotally.operators.ranking import count_order
 from cotally.plans.joins import total
 from cotally.plans.ordering import with_running_totals
-from cotally.plans.scratch import materialize
 
 
 def tokenize(lines: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per occurrence of a word: the kept columns and `word`."""
     per_line = lines.select(*keep, "text")
-    return per_line.select(*per_line.columns[:-1], F.explode(words_of("text")).alias("word"))
+    stretches = per_line.withColumn("word", F.explode(split_at_separators("text"))).drop("text")
+    return stretches.where(F.col("word") != "")
 
 
 def tokenize_with_positions(lines: DataFrame, *keep: str) -> DataFrame:
@@ -62,9 +62,8 @@ def fold_counts(counts: DataFrame) -> DataFrame:
 
 def rank_coverage(counts: DataFrame) -> DataFrame:
     """The whole vocabulary by frequency, with the share of the text covered up to each rank."""
-    counts = materialize(counts)
     ranked = with_running_totals(counts, count_order(), {"rank": F.lit(1), "cum_cnt": F.col("cnt")})
-    coverage = F.col("cum_cnt") / total(counts, F.sum("cnt"))
+    coverage = F.col("cum_cnt") / total(ranked, F.sum("cnt"))
     return ranked.select("rank", "word", "cnt", "cum_cnt", coverage.alias("coverage"))
 
 
@@ -91,23 +90,24 @@ def file_stats(lines: DataFrame) -> DataFrame:
 
 
 def vocabulary_growth(lines: DataFrame) -> DataFrame:
-    """Per `corpus` and UTC day of `arrived_at`: words loaded, new words, and vocabulary so far."""
+    """Per `corpus` and UTC day of `arrived_at`: words loaded, new words, and vocabulary so far.
+
+    The text is read once. A word crosses the shuffle once per task with its earliest date, and not
+    once per day. An extra null word per line carries the line's length to its day's total.
+    """
     day = ["corpus", "load_date"]
-    tokens = lines.withColumn("load_date", utc_date("arrived_at")).select(
-        *day, F.explode_outer(words_of("text")).alias("word")
+    split = lines.withColumns({"load_date": utc_date("arrived_at"), "words": words_of("text")})
+    tokens = split.withColumn("length", F.size("words")).select(
+        *day, "length", F.explode(F.array_append("words", F.lit(None))).alias("word")
     )
-    daily = materialize(tokens.groupBy(*day, "word").agg(F.count("word").alias("cnt")))
-    debuts = (
-        daily.groupBy("corpus", "word")
-        .agg(F.min("load_date").alias("load_date"))
-        .groupBy(*day)
-        .agg(F.count("word").alias("new_words"))
+    is_line = F.col("word").isNull()
+    debuts_and_totals = tokens.groupBy("corpus", "word", F.when(is_line, F.col("load_date"))).agg(
+        F.min("load_date").alias("load_date"),
+        F.sum(F.when(is_line, F.col("length"))).alias("n_words"),
     )
     days_so_far = Window.partitionBy("corpus").orderBy("load_date")
     return (
-        daily.groupBy(*day)
-        .agg(F.sum("cnt").alias("n_words"))
-        .join(debuts, day, "left")
-        .select(*day, "n_words", or_zero("new_words"))
+        debuts_and_totals.groupBy(*day)
+        .agg(F.sum("n_words").alias("n_words"), F.count("word").alias("new_words"))
         .withColumn("vocabulary", F.sum("new_words").over(days_so_far))
     )

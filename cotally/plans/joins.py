@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotally.plans.partitions import task_count
+from cotally.plans.partitions import bucket_of, each_bucket, spread_by
 from cotally.plans.scratch import scratch_path, write_and_scan
 from cotally.sources.files import size_in_bytes
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+# A key with more rows than this is cut into tiles of about this many rows a side.
 TILE_EDGE = 256
-MAX_SPLITS_PER_SIDE = 1024
-MAX_SPLIT_KEYS = 10_000
 
 
 def side_table(frame: DataFrame) -> DataFrame:
@@ -36,66 +35,100 @@ def lookup(
     return rows.join(side_table(summary), on, how)
 
 
-def with_pieces(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Add `piece`, cutting a key's distinct rows into groups of about `size`; null if they fit."""
-    large = rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_pieces")).where("_pieces > 1")
-    piece = F.pmod(F.xxhash64(*rows.columns), "_pieces").alias("piece")
-    return lookup(rows, large, key, "left").select(*rows.columns, piece)
-
-
 def total(frame: DataFrame, aggregate: Column) -> Column:
     """One aggregate over a whole frame, usable as a constant in any other frame."""
     return frame.agg(aggregate).scalar()
 
 
+def with_pieces(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Cut each key's distinct rows into groups of about `size`: adds `n_pieces` and `piece`."""
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / size).cast("int").alias("n_pieces"))
+    sized = lookup(rows, counts.where("n_pieces > 1"), key, "left").fillna({"n_pieces": 1})
+    piece = bucket_of(rows.columns, F.col("n_pieces"))
+    return sized.select(*rows.columns, "n_pieces", piece.alias("piece"))
+
+
+def combinations(rows: DataFrame, key: str, tile_edge: int = TILE_EDGE) -> DataFrame:
+    """The terms of a sum over each two rows of a key, to be aggregated right away.
+
+    Every other column comes out as `<name>_a` and `<name>_b`. The first of them must be unique
+    within a key, and side a holds the smaller value.
+
+    Only the rows themselves are shuffled. They are packed into arrays of bounded length, and the
+    terms exist only on their way into the caller's partial aggregate. A heavy key is cut into
+    pieces, and each two of its pieces meet in a tile of their own, so it spreads over all tasks.
+    """
+    values = [name for name in rows.columns if name != key]
+    copies = with_pieces(rows, key, tile_edge).withColumn("other", each_bucket(F.col("n_pieces")))
+    copies = copies.select(
+        key,
+        F.least("piece", "other").alias("low"),
+        F.greatest("piece", "other").alias("high"),
+        F.struct(*values, "piece").alias("entry"),
+    )
+    tile = [key, "low", "high"]
+    entries = F.sort_array(F.collect_list("entry")).alias("entries")
+    later_entries = F.slice("entries", F.col("at") + 2, F.size("entries"))
+    both_sides = (F.col(side)[name].alias(f"{name}_{side}") for name in values for side in "ab")
+    return (
+        spread_by(copies, *tile)
+        .groupBy(*tile)
+        .agg(entries)
+        .select("*", F.posexplode_outer("entries").alias("at", "a"))
+        .withColumn("b", F.explode(later_entries))
+        .where("low = high OR a.piece != b.piece")
+        .select(key, *both_sides)
+    )
+
+
+def comparison_table(summaries: DataFrame, tile_edge: int = TILE_EDGE) -> DataFrame:
+    """The `combinations` of per-group summaries, for a report with a row for each two groups."""
+    under_one_key = summaries.withColumn("_report", F.lit(0))
+    return combinations(under_one_key, "_report", tile_edge).drop("_report")
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_edge: int = TILE_EDGE
 ) -> DataFrame:
     """A many-to-many inner join that cuts the output of heavy keys into evenly sized tiles.
 
-    A heavy key's left rows are hashed into bands and its right rows into stripes; each band meets
-    each stripe in a task of its own. Only the `MAX_SPLIT_KEYS` heaviest keys are cut, which bounds
-    the broadcast. Any other key is joined whole and is a negligible share of the work.
+    A heavy key's left rows are hashed into bands and its right rows into stripes, and each band
+    meets each stripe in a tile of its own. Adaptive execution cannot do this, because it sees only
+    the size of a join's input and not that of its output.
 
     Both inputs are read twice and should be pre-aggregated. Their other columns must not share
-    names. With no key at all the result is the full grid, for outputs that are dense by definition.
+    names.
     """
-    splits = F.broadcast(_heavy_key_splits(left, right, on, tile_edge))
+    splits = side_table(_heavy_key_splits(left, right, on, tile_edge))
     tile = [*on, "_band", "_stripe"]
-    partitions = task_count(left.sparkSession)
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        if on:
-            sized = side.join(splits, list(on), "left")
-        else:
-            sized = side.withColumns({name: total(splits, F.max(name)) for name in splits.columns})
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
-        return sized.select(
+        copies = side.join(splits, list(on), "left").select(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), n_own).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
-        ).repartition(partitions, *tile)
+            bucket_of(side.columns, n_own).alias(own),
+            each_bucket(n_other).alias(other),
+        )
+        return spread_by(copies, *tile)
 
-    bands, stripes = tiled(left, "_band", "_stripe"), tiled(right, "_stripe", "_band")
+    bands, stripes = in_tiles(left, "_band", "_stripe"), in_tiles(right, "_stripe", "_band")
     return bands.join(stripes.hint("merge"), tile).drop("_band", "_stripe")
 
 
 def _heavy_key_splits(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_edge: int
 ) -> DataFrame:
-    def splits(rows: str) -> Column:
-        return F.least(F.ceil(F.col(rows) / tile_edge), F.lit(MAX_SPLITS_PER_SIDE)).cast("int")
-
+    """The numbers of `_bands` and `_stripes` of each key whose output exceeds one tile."""
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    work = F.col("_n_left").cast("double") * F.col("_n_right")
+    edges_high = F.count_if("_is_left") / tile_edge
+    edges_wide = F.count_if(~F.col("_is_left")) / tile_edge
     return (
         sides.groupBy(*on)
         .agg(
-            F.count_if("_is_left").alias("_n_left"),
-            F.count_if(~F.col("_is_left")).alias("_n_right"),
+            F.ceil(edges_high).cast("int").alias("_bands"),
+            F.ceil(edges_wide).cast("int").alias("_stripes"),
+            (edges_high * edges_wide).alias("_tiles"),
         )
-        .where(work > tile_edge**2)
-        .orderBy(work.desc(), *on)
-        .limit(MAX_SPLIT_KEYS)
-        .select(*on, splits("_n_left").alias("_bands"), splits("_n_right").alias("_stripes"))
+        .where("_tiles > 1")
+        .drop("_tiles")
     )

@@ -1,15 +1,22 @@
-"""How many tasks a step should use."""
+"""How the rows of a step are spread over tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def task_count(spark: SparkSession) -> int:
-    """The partition count for a step whose work is much larger than its input.
 
-    Adaptive execution sizes partitions by input bytes and would merge such a step into few tasks.
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by the keys for a step whose work is much larger than its input.
+
+    The partition count is explicit, because adaptive execution sizes partitions by input bytes and
+    would merge such a step into few tasks.
     """
+    spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
@@ -21,3 +28,29 @@ def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, unique_key)
+
+
+def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key of a stream in which a single row may be repeated very many times.
+
+    On a stream, `dropDuplicates` alone would shuffle every copy to the one task that holds its
+    state. So each task first thins out the copies within the Arrow batches that it reads.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
+def bucket_of(names: Sequence[str], buckets: Column | int) -> Column:
+    """A number below `buckets` that depends only on the named columns, so a retry repeats it."""
+    return F.pmod(F.xxhash64(*names), F.lit(buckets)).cast("int")
+
+
+def each_bucket(buckets: Column | int) -> Column:
+    """Repeats a row with every number below `buckets`."""
+    return F.explode(F.sequence(F.lit(0), F.lit(buckets) - 1))

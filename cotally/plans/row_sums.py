@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.plans import kernels
+from cotally.kernels.sparse import sum_pieces
 from cotally.plans.joins import lookup, with_pieces
-from cotally.plans.partitions import task_count
+from cotally.plans.partitions import spread_by
 
 ENTRIES_PER_PIECE = 2_000
 CELLS_PER_PACK = 1_000
@@ -33,14 +33,11 @@ def contending_cells(left: DataFrame, right: DataFrame, n: int, spare_per_entry:
         .agg(F.expr("sort_array(collect_list(struct(column, weight))) AS cells"))
         .selectExpr("inner", "cells.column AS columns", "cells.weight AS weights")
     )
-
-    def by_piece(rows: DataFrame) -> DataFrame:
-        return rows.repartition(task_count(rows.sparkSession), "row", "piece")
-
     # If the packs are broadcast, the second shuffle is redundant and Spark leaves it out.
-    entries = by_piece(with_pieces(left, "row", ENTRIES_PER_PIECE))
-    terms = by_piece(lookup(entries, packs, "inner")).sortWithinPartitions("row", "piece")
+    piece = ["row", "piece"]
+    entries = spread_by(with_pieces(left, "row", ENTRIES_PER_PIECE), *piece)
+    terms = spread_by(lookup(entries, packs, "inner"), *piece).sortWithinPartitions(*piece)
     schema = terms.selectExpr("row", "columns[0] AS column", "weight * weights[0] AS score").schema
-    add_up = partial(kernels.sum_pieces, n=n, spare_per_entry=spare_per_entry)
+    add_up = partial(sum_pieces, n=n, spare_per_entry=spare_per_entry)
     sums = terms.drop("inner").mapInArrow(add_up, schema.toNullable())
     return sums.groupBy("row", "column").agg(F.sum("score").alias("score"))

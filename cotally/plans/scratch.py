@@ -61,8 +61,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def write_and_scan(frame: DataFrame, path: str) -> DataFrame:
-    """Write the frame to a new Parquet folder and return a scan of it."""
-    frame.write.parquet(path)
+    """Write the frame to a new Parquet folder and return a scan of it.
+
+    Dictionary encoding is off. It is slower to write, and it can shrink millions of rows to a file
+    size that passes for small enough to broadcast.
+    """
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

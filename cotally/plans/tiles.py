@@ -1,29 +1,31 @@
 """The product of two sparse matrices whose result is nearly dense, computed in bounded tiles.
 
 A join would create, hash and add up one row per elementary product. Here the rows of the left
-matrix are hashed into bands and the columns of the right into stripes. One task multiplies one band
-by one stripe as arrays and keeps only the cells that were asked for, so the full product is never
+matrix are cut into bands and the columns of the right into stripes. One task multiplies one band by
+one stripe as arrays and keeps only the cells that were asked for, so the full product is never
 shuffled. The number of tiles grows with both matrices, and nothing is broadcast.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotally.plans import kernels
+from cotally.kernels import dense
 from cotally.plans.ordering import first_per_group
-from cotally.plans.partitions import task_count
+from cotally.plans.partitions import bucket_of, each_bucket
 
-# The first two limits bound the memory of a task, and the third its running time.
-MAX_STRIPE_CELLS = 4_000_000
+# These two limits bound the memory of a task: 128 MB for the stripe and less for the band.
+MAX_STRIPE_CELLS = 16_000_000
 MAX_BAND_ENTRIES = 2_000_000
+# These two bound its running time, by the products that it computes and the cells that it emits.
 MAX_TILE_PRODUCTS = 20_000_000_000
-MIN_BAND_ENTRIES = 10_000
+MAX_TILE_OUTPUT = 200_000_000
+# A smaller band does not repay the copy of the stripe that it needs.
+MIN_BAND_ENTRIES = 5_000
 
 # Rough costs, in products within a tile, of copying one left entry to one more stripe, and of one
 # product outside a tile.
@@ -35,12 +37,9 @@ class TiledProduct:
     """`left` (row, inner key, weight) times `right` (inner key, column, weight).
 
     Columns are taken by position, cells must be unique and ids not null. Both frames are read
-    twice. A row never gets a result in a column that it holds as an inner key: a user is not scored
-    for an item they have rated. Results are named after the row of `left`, the inner key of `left`
-    and `score`.
-
-    `width` estimates the number of columns. `too_sparse` says that tiles would mostly multiply
-    zeros, and that going through the cells of `right` one by one would be cheaper.
+    twice, first to measure them. A row never gets a result in a column that it holds as an inner
+    key: a user is not scored for an item they have rated. Results are named after the row of
+    `left`, the inner key of `left` and `score`.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame):
@@ -50,28 +49,45 @@ class TiledProduct:
         self._right = right.toDF("inner", "column", "weight").withColumn("weight", as_double)
 
         both = self._right.unionByName(self._left.select("row"), allowMissingColumns=True)
-        entries, cells, height, self.width = both.selectExpr(
-            "count(row)",
-            "count(column)",
-            "approx_count_distinct(inner, 0.1)",
-            "approx_count_distinct(column, 0.1)",
+        self._size = both.selectExpr(
+            "count(row) AS left_entries",
+            "approx_count_distinct(row, 0.1) AS left_rows",
+            "count(column) AS right_cells",
+            "approx_count_distinct(inner, 0.1) AS right_rows",
+            "approx_count_distinct(column, 0.1) AS width",
         ).first()
-        self._stripes = max(ceil(height * self.width / MAX_STRIPE_CELLS), 1)
-        products = entries * self.width / self._stripes
-        needed = max(entries / MAX_BAND_ENTRIES, products / MAX_TILE_PRODUCTS, 1)
-        to_fill_cores = left.sparkSession.sparkContext.defaultParallelism / self._stripes
-        self._bands = ceil(max(needed, min(to_fill_cores, entries / MIN_BAND_ENTRIES)))
-
-        cost_per_entry = self.width + COPIED_ENTRY_COST * self._stripes
-        self.too_sparse = SPARSE_CELL_COST * cells / max(height, 1) < cost_per_entry
-
-    def cells(self, reached_only: bool) -> DataFrame:
-        """Every cell, zeros included, or only those reached through a non-zero cell of `right`."""
-        return self._run(partial(kernels.every_cell, reached_only=reached_only), ranked=False)
+        self._stripes = max(ceil(self._size.right_rows * self.width / MAX_STRIPE_CELLS), 1)
+
+    @property
+    def width(self) -> int:
+        """About how many columns the product has."""
+        return self._size.width
+
+    @property
+    def too_sparse(self) -> bool:
+        """Whether tiles would mostly multiply zeros, so that going cell by cell is cheaper."""
+        cells_per_entry = self._size.right_cells / max(self._size.right_rows, 1)
+        return SPARSE_CELL_COST * cells_per_entry < self.width + COPIED_ENTRY_COST * self._stripes
+
+    def cells(self, reached_only: bool, in_order: bool = False) -> DataFrame:
+        """Every cell, zeros included, or only those reached through a non-zero cell of `right`.
+
+        `in_order` sorts them by row and column. While one stripe holds all columns, that takes no
+        shuffle of the result: the bands are consecutive ranges of rows, and a tile is emitted in
+        order.
+        """
+        keep = partial(dense.every_cell, reached_only=reached_only)
+        bands = self._band_count(self._size.left_rows * self.width)
+        sorted_by_bands = in_order and self._stripes == 1
+        cells = self._multiply(self._tiles(bands, sorted_by_bands), keep, ranked=False)
+        if in_order and not sorted_by_bands:
+            return cells.orderBy(self._row_name, self._column_name)
+        return cells
 
     def best_per_row(self, n: int, floor: float = 0.0, decimals: int | None = None) -> DataFrame:
         """Each row's n highest scores above `floor`, with `rank`; ties go to the smaller column."""
-        best = self._run(partial(kernels.best_per_row, n=n, floor=floor, decimals=decimals))
+        keep = partial(dense.best_per_row, n=n, floor=floor, decimals=decimals)
+        best = self._multiply(self._tiles(self._band_count()), keep)
         if self._stripes == 1:
             return best
         order = [highest_score(decimals), self._column_name]
@@ -79,66 +95,52 @@ class TiledProduct:
 
     def best_per_column(self, n: int, floor: float = 0.0) -> DataFrame:
         """Each column's n highest scores above `floor`, with `rank`; ties go to the smaller row."""
-        best = self._run(partial(kernels.best_per_column, n=n, floor=floor))
+        keep = partial(dense.best_per_column, n=n, floor=floor)
+        best = self._multiply(self._tiles(self._band_count()), keep)
         return first_per_group(best, [self._column_name], [highest_score(), self._row_name], n)
 
-    def _tiles(self) -> DataFrame:
-        """Both matrices in one frame, partitioned so that each partition is one tile."""
-        bands, stripes = self._bands, self._stripes
-        # Spark's Arrow writer takes quadratic time over a run of null arrays, hence empty ones.
-        left = self._left.withColumn("cells", F.array()).select(
-            "*", _bucket("row", bands).alias("band"), _each_of(stripes).alias("stripe")
+    def _band_count(self, output_cells: int = 0) -> int:
+        """Enough bands to keep every tile within the limits, and to fill the cores if that pays."""
+        entries = self._size.left_entries
+        cores = self._left.sparkSession.sparkContext.defaultParallelism
+        return ceil(
+            max(
+                entries / MAX_BAND_ENTRIES,
+                entries * self.width / self._stripes / MAX_TILE_PRODUCTS,
+                output_cells / self._stripes / MAX_TILE_OUTPUT,
+                min(cores // self._stripes, entries / MIN_BAND_ENTRIES),
+                1,
+            )
         )
-        # A stripe is copied to every band, so its cells travel packed, one row per inner key.
+
+    def _tiles(self, bands: int, ranges: bool = False) -> DataFrame:
+        """Both matrices in one frame, partitioned so that each partition is one tile."""
+        stripes = self._stripes
+        if ranges:
+            left, band = self._left.repartitionByRange(bands, "row"), F.spark_partition_id()
+        else:
+            left, band = self._left, bucket_of(["row"], bands)
+        left = left.withColumn("band", band).withColumn("stripe", each_bucket(stripes))
         right = (
-            self._right.groupBy("inner", _bucket("column", stripes).alias("stripe"))
-            .agg(F.collect_list(F.struct("column", "weight")).alias("cells"))
-            .select("*", _each_of(bands).alias("band"))
+            self._right.withColumn("stripe", bucket_of(["column"], stripes))
+            .mapInArrow(dense.pack_blocks, "stripe int, block binary")
+            .withColumn("band", each_bucket(bands))
         )
-        tile = (F.col("band") * stripes + F.col("stripe")).cast("int")
+        tile = F.col("band") * stripes + F.col("stripe")
         both = left.unionByName(right, allowMissingColumns=True)
         return both.repartitionById(bands * stripes, tile).drop("band", "stripe")
 
-    def _run(self, keep: Callable[[kernels.Tile], Iterator], ranked: bool = True) -> DataFrame:
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                both = pa.Table.from_batches(batches)
-                left = both.filter(both["row"].is_valid())
-                right = both.filter(both["row"].is_null())
-                if len(left) and len(right):
-                    yield from keep(kernels.Tile(left, right))
-
+    def _multiply(self, tiles: DataFrame, keep: Callable, ranked: bool = True) -> DataFrame:
         schema = StructType([self._left.schema["row"], self._right.schema["column"]])
         schema.add("score", "double")
         if ranked:
             schema.add("rank", "integer")
-        product = self._tiles().mapInArrow(multiply, schema.toNullable())
+        product = tiles.mapInArrow(partial(dense.multiply_tile, keep=keep), schema.toNullable())
         return product.toDF(self._row_name, self._column_name, *schema.names[2:])
 
 
-def nearest_sets_per_block(members: DataFrame, block: list[str], n: int) -> DataFrame:
-    """Within each block, every `owner`'s n nearest others by the Jaccard ratio of their `member`s.
-
-    Returns `owner`, `neighbour`, `similarity`. A block must hold a bounded number of owners.
-    """
-    owner = members.schema["owner"].dataType.simpleString()
-    spread = members.repartition(task_count(members.sparkSession), *block)
-    return spread.groupBy(*block).applyInArrow(
-        lambda rows: kernels.nearest_sets(rows, n),
-        f"owner {owner}, neighbour {owner}, similarity double",
-    )
-
-
 def highest_score(decimals: int | None = None) -> Column:
     """The order of `score` descending, compared to `decimals` places if given."""
     if decimals is None:
         return F.desc("score")
-    return F.round(F.round("score", decimals + kernels.GUARD_DIGITS), decimals).desc()
-
-
-def _bucket(name: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
-
-
-def _each_of(buckets: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+    return F.round(F.round("score", decimals + dense.GUARD_DIGITS), decimals).desc()

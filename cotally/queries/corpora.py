@@ -23,8 +23,9 @@ def top_k_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """All words that corpora `a` and `b` share, with both counts and the smaller."""
-    counts = content_word_counts(spark, data_dir, "corpus")
-    return corpora.common_words(counts.where("corpus = 'a'"), counts.where("corpus = 'b'"))
+    lines, stop = lines_and_stop_list(spark, data_dir)
+    lines_a, lines_b = lines.where("corpus = 'a'"), lines.where("corpus = 'b'")
+    return corpora.common_words_of_texts(lines_a, lines_b, stop)
 
 
 def corpus_exclusive_words(spark: SparkSession, data_dir: str) -> DataFrame:

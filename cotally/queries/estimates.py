@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotally.functions.dates import utc_date, utc_week_start
 from cotally.operators import ratings, scoring, similarity, sketches
-from cotally.operators.cooccurrence import strongest_neighbours
+from cotally.operators.neighbours import strongest_neighbours
 from cotally.operators.records import split_key_values
 from cotally.operators.stop_words import remove_stop_words
 from cotally.operators.words import tokenize

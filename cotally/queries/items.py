@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotally.operators import cooccurrence, item_graph, itemsets, similarity
+from cotally.operators import cooccurrence, item_graph, itemsets, neighbours, similarity
 from cotally.operators.ratings import PAIR
 from cotally.plans.scratch import materialize
 from cotally.queries.inputs import logged_pairs
@@ -39,7 +39,7 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product of `lineitem`, the five most often in the same order."""
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey").toDF(*PAIR)
     baskets = materialize(lines.dropna().groupBy(*PAIR).agg(F.count("*").alias("n_ratings")))
-    return cooccurrence.strongest_neighbours(baskets, 5).selectExpr(
+    return neighbours.strongest_neighbours(baskets, 5).selectExpr(
         "item_a AS item_id", "rank", "item_b AS neighbour_id", "co"
     )
 

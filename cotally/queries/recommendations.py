@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotally.models.cooccurrence import CooccurrenceModel
 from cotally.operators import candidates, evaluation, item_graph, popularity, scoring
-from cotally.operators.cooccurrence import strongest_neighbours
+from cotally.operators.cooccurrence import cooccurrence
+from cotally.operators.neighbours import strongest_neighbours
 from cotally.operators.ratings import decayed_pairs, purchases_as_ratings, rated_pairs
 from cotally.plans.scratch import materialize, scratch_path
 from cotally.queries.inputs import logged_pairs
@@ -89,7 +90,8 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often lists of one to ten items find a user's newest item when it is hidden from them."""
     training, hidden = evaluation.hide_newest_items(read_table(spark, data_dir, "ratings"))
-    return evaluation.hit_rates(CooccurrenceModel.fit(training).top_items(), hidden)
+    lists = scoring.top_items(training, materialize(cooccurrence(training)))
+    return evaluation.hit_rates(lists, hidden)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

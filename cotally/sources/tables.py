@@ -30,6 +30,9 @@ SCHEMAS = {
 
 MATRIX_SCHEMA = "item_a string, item_b string, co long"
 
+# A stream works off a large backlog in steps of this size, so that a stop loses only one of them.
+MAX_BYTES_PER_BATCH = 256 * 2**30
+
 # Splitting text into words costs far more than reading it, so these scans should fill the cores.
 _TEXT_TABLE_KEYS = {"corpus_lines": "line_id", "rating_lines": "line_id", "documents": "doc_id"}
 
@@ -47,7 +50,9 @@ def stream_table(
     if not files.exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a single file only when it is named by a glob pattern.
     return reader.parquet(f"{data_dir}/{name}[.]parquet")

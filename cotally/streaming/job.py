@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cotally.plans.ordering import Order, first_per_group
-from cotally.plans.scratch import scratch_path, scratch_scope
+from cotally.plans.scratch import materialize, scratch_scope
 from cotally.sources.stored import StoredTable
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoints live under one folder.
@@ -51,20 +53,23 @@ class StreamJob(ABC):
     ) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
 
-    def _for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, str], None]
-    ) -> StreamingQuery:
-        """Call `apply` with the new or updated rows of each batch, and the batch's name."""
+    def _for_each_batch(self, stream: DataFrame, apply: BatchHandler) -> StreamingQuery:
+        """Call `apply` with the rows of each batch of a stateless stream, and the batch's name."""
 
         def handle(rows: DataFrame, number: int) -> None:
-            # Spark's own state advances only if the batch is computed, and exactly once is enough.
             with scratch_scope(self.spark):
-                copy = scratch_path(self.spark)
-                rows.write.parquet(copy)
-                apply(self.spark.read.schema(rows.schema).parquet(copy), f"stream-{number}")
+                apply(rows, f"stream-{number}")
 
         return self._launch(stream.writeStream.outputMode("update").foreachBatch(handle), "main")
 
+    def _for_each_update(self, stream: DataFrame, apply: BatchHandler) -> StreamingQuery:
+        """Like `_for_each_batch`, with the rows that changed in the state of a stateful stream.
+
+        Each batch is written out first. The state advances only if the batch is computed, even one
+        that `apply` has already seen, and computing it twice would repeat all the work on it.
+        """
+        return self._for_each_batch(stream, lambda rows, batch: apply(materialize(rows), batch))
+
     def _set_aside(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append a stream to the Parquet table `name` in the job's folder."""
         writer = stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")

@@ -10,7 +10,7 @@ from cotally.operators.cooccurrence import CELL, cooccurrence_shift
 from cotally.operators.ratings import PAIR, rated_pairs, usable_ratings
 from cotally.operators.records import accepted, parse_rating_lines, rejected
 from cotally.operators.scoring import pairs_of
-from cotally.plans.partitions import use_all_cores
+from cotally.plans.partitions import use_all_cores, without_copies
 from cotally.plans.scratch import materialize
 from cotally.sources.stored import StoredTable
 from cotally.sources.tables import MATRIX_SCHEMA
@@ -71,7 +71,7 @@ class LatestRatings(StreamJob):
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
         return [
-            self._for_each_batch(winning_changes(changes), self._apply),
+            self._for_each_update(winning_changes(changes), self._apply),
             self._set_aside(ignored_changes(changes), "quarantine"),
         ]
 
@@ -125,9 +125,9 @@ class ItemTrends(StreamJob):
     def start(self, ratings: DataFrame) -> list[StreamingQuery]:
         window_start = F.window("rated_at", self.WINDOW, self.SLIDE)["start"]
         windowed = usable_ratings(ratings).select(window_start.alias("window_start"), *PAIR)
-        raters = windowed.distinct().groupBy("window_start", "item_id")
-        counts = raters.agg(F.count("*").alias("n_users"))
-        return [self._for_each_batch(counts, self._publish)]
+        raters = without_copies(windowed, windowed.columns)
+        counts = raters.groupBy("window_start", "item_id").agg(F.count("*").alias("n_users"))
+        return [self._for_each_update(counts, self._publish)]
 
     def _publish(self, updated: DataFrame, batch: str) -> None:
         lists, order = self.lists.read(), [F.desc("n_users"), "item_id"]

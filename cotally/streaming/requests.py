@@ -11,6 +11,7 @@ from cotally.operators.conversions import CONVERSION_WINDOW, conversion_summary,
 from cotally.operators.ratings import PAIR, usable_ratings
 from cotally.operators.scoring import pairs_of
 from cotally.plans.joins import side_table
+from cotally.plans.partitions import without_copies
 from cotally.plans.scratch import materialize
 from cotally.sources.stored import StoredTable
 from cotally.streaming.job import StreamJob
@@ -28,7 +29,7 @@ class RequestAnswers(StreamJob):
             pairs = materialize(pairs_of(model.pairs, new))
             self.answers.append(best_candidates(new, pairs, model.matrix, model.audiences), batch)
 
-        return [self._for_each_batch(requests.dropDuplicates(["request_id"]), answer)]
+        return [self._for_each_update(without_copies(requests, ["request_id"]), answer)]
 
     def result(self) -> DataFrame:
         return self.answers.read()

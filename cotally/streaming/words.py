@@ -29,7 +29,7 @@ class WordCounts(StreamJob):
             F.min("arrived_at").alias("first_seen"),
             F.max("arrived_at").alias("last_seen"),
         )
-        return [self._for_each_batch(counts, self.counts.merge)]
+        return [self._for_each_update(counts, self.counts.merge)]
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -51,7 +51,7 @@ class TopCommonWords(StreamJob):
             F.count_if(F.col("corpus") == corpus_b).alias("cnt_b"),
         )
         common = counts.withColumn("cnt", F.least("cnt_a", "cnt_b")).where("cnt > 0")
-        return [self._for_each_batch(remove_stop_words(common, stop), self._publish)]
+        return [self._for_each_update(remove_stop_words(common, stop), self._publish)]
 
     def _publish(self, updated: DataFrame, batch: str) -> None:
         """Counts only grow, so a word can lead now only if it was updated or already led."""
@@ -83,7 +83,7 @@ class DailyTopWords(StreamJob):
         in_time = F.col("written_at").isNotNull() & (F.col("arrived_at") <= deadline)
         tokens = tokenize(lines.where(in_time).withColumn("written_on", day), "written_on")
         return [
-            self._for_each_batch(remove_stop_words(count_words(tokens), stop), self._publish),
+            self._for_each_update(remove_stop_words(count_words(tokens), stop), self._publish),
             self._set_aside(lines.where(~in_time), "set_aside"),
         ]
 

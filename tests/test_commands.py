@@ -130,7 +130,7 @@ def test_a_stopped_run_leaves_nothing_and_can_be_repeated(spark, put, out, monke
     left_by_a_killed_run = put("results/.out.incomplete-0/part-00000.txt", "9\t9,9.0").parent
     scratch_before = files.list_names(spark, shared_folder(spark))
 
-    def write_some_then_stop(scores, path, *options):
+    def write_some_then_stop(scores, path, *options, **named_options):
         scores.limit(1).write.parquet(path)
         raise OSError("disk full")
 

@@ -25,9 +25,25 @@ def test_a_grid_join_equals_a_plain_join(spark):
     assert rows(joins.grid_join(left, right, ["key"], tile_edge=4)) == rows(left.join(right, "key"))
 
 
-def test_a_grid_join_without_a_key_gives_the_full_grid(spark):
-    grid = joins.grid_join(spark.range(9).toDF("a"), spark.range(7).toDF("b"), [], tile_edge=2)
-    assert rows(grid) == [(a, b) for a in range(9) for b in range(7)]
+@pytest.mark.parametrize("tile_edge", [4, 1000])
+def test_combinations_equal_a_filtered_self_join(spark, tile_edge):
+    facts = spark.range(90).selectExpr("if(id % 3 = 0, 0, id % 40) AS key", "id", "-id AS x")
+    side_a, side_b = facts.toDF("key", "id_a", "x_a"), facts.toDF("key", "id_b", "x_b")
+    found = joins.combinations(facts, "key", tile_edge)
+    assert rows(found) == rows(side_a.join(side_b, "key").where("id_a < id_b").select(found.columns))
+
+
+def test_combinations_spread_one_heavy_key_over_all_tasks(spark):
+    basket = scratch.materialize(spark.range(4000).selectExpr("0 AS key", "id"))
+    terms = joins.combinations(basket, "key")
+    loads = [load for _, load in terms.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 4000 * 3999 // 2
+    assert len(loads) == 4 and max(loads) < 0.35 * sum(loads)
+
+
+def test_a_comparison_table_has_each_two_groups_once(spark):
+    table = joins.comparison_table(spark.range(9), tile_edge=2)
+    assert rows(table) == [(a, b) for a in range(9) for b in range(a + 1, 9)]
 
 
 def test_a_grid_join_spreads_one_heavy_key_over_all_tasks(spark):
@@ -60,7 +76,7 @@ def test_pieces_bound_the_size_of_a_hot_group(spark):
     facts = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     pieces = joins.with_pieces(facts, "key", 100).groupBy("key", "piece").count()
     assert pieces.agg(F.max("count")).first()[0] < 150
-    assert pieces.where("piece IS NOT NULL").select("key").distinct().collect() == [(0,)]
+    assert pieces.where("piece > 0").select("key").distinct().collect() == [(0,)]
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):

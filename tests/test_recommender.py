@@ -6,11 +6,12 @@ from itertools import permutations
 
 import pytest
 
+from cotally.kernels import dense
 from cotally.models.cooccurrence import CooccurrenceModel
-from cotally.operators import cooccurrence, itemsets, popularity, scoring
+from cotally.operators import cooccurrence, itemsets, neighbours, popularity, scoring
 from cotally.operators.ratings import rated_pairs
-from cotally.plans import kernels, row_sums, tiles
-from tests.support import rows
+from cotally.plans import row_sums, tiles
+from tests.support import executed_plan, rows
 
 SCHEMA = "user_id long, item_id string, score double"
 ITEMS = ["", "ｋ", "𝐤", *map(str, range(37))]
@@ -71,7 +72,7 @@ def strategy(request, monkeypatch):
     if request.param == "many tiles":
         monkeypatch.setattr(tiles, "MAX_STRIPE_CELLS", 500)
         monkeypatch.setattr(tiles, "MAX_BAND_ENTRIES", 120)
-        monkeypatch.setattr(kernels, "STRIP_CELLS", 30)
+        monkeypatch.setattr(dense, "STRIP_CELLS", 30)
     if request.param == "sparse":
         monkeypatch.setattr(tiles, "SPARSE_CELL_COST", 0)
         request.getfixturevalue("tiny_pieces")
@@ -97,6 +98,27 @@ def test_related_scores_keep_zero_and_negative_sums(model, strategy):
     assert rows(scoring.related_scores(model.pairs, model.matrix)) == brute_force_scores(True)
 
 
+@pytest.mark.parametrize("related_only", [False, True])
+def test_scores_in_order(model, strategy, related_only):
+    score = scoring.related_scores if related_only else scoring.all_scores
+    found = score(model.pairs, model.matrix, in_order=True).collect()
+    assert found == brute_force_scores(related_only)
+
+
+def test_ordered_scores_of_a_narrow_catalog_are_never_sorted(model, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_OUTPUT", 400)
+    scores = scoring.all_scores(model.pairs, model.matrix, in_order=True)
+    assert scores.collect() == brute_force_scores(False)
+    assert scores.rdd.getNumPartitions() > 4 and "Sort " not in executed_plan(scores)
+
+
+def test_the_dense_matrix_in_several_stripes(model, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ITEMS_PER_STRIPE", 3)
+    matrix, items = brute_force_matrix(), sorted({rating[1] for rating in RATINGS})
+    expected = [(a, b, matrix[a, b]) for a in items for b in items]
+    assert rows(cooccurrence.densify(model.matrix, model.audiences)) == expected
+
+
 def test_top_items(model, strategy):
     assert rows(model.top_items(3)) == best_of(brute_force_scores(True), 3)
 
@@ -114,16 +136,16 @@ def test_top_users(model, strategy):
 
 
 def test_multiplying_through_the_dense_matrix_gives_the_same_scores(model):
-    dense = cooccurrence.densify(model.matrix, model.audiences)
-    sums = scoring.sum_scores(scoring.score_contributions(model.pairs, dense))
+    filled = cooccurrence.densify(model.matrix, model.audiences)
+    sums = scoring.sum_scores(scoring.score_contributions(model.pairs, filled))
     assert rows(scoring.exclude_rated(sums, model.pairs)) == brute_force_scores(False)
 
 
 @pytest.mark.parametrize(("giant_from", "most_giants"), [(1000, 32), (20, 1), (20, 32), (5, 6)])
 def test_strongest_neighbours(model, monkeypatch, tiny_pieces, giant_from, most_giants):
-    monkeypatch.setattr(cooccurrence, "GIANT_BASKET_ITEMS", giant_from)
-    monkeypatch.setattr(cooccurrence, "MAX_GIANT_BASKETS", most_giants)
-    found = cooccurrence.strongest_neighbours(model.pairs, 3)
+    monkeypatch.setattr(neighbours, "GIANT_BASKET_ITEMS", giant_from)
+    monkeypatch.setattr(neighbours, "MAX_GIANT_BASKETS", most_giants)
+    found = neighbours.strongest_neighbours(model.pairs, 3)
     cells = [(a, b, co) for (a, b), co in brute_force_matrix().items() if a != b]
     assert rows(found.select("item_a", "rank", "item_b", "co")) == best_of(cells, 3)
 
@@ -132,7 +154,7 @@ def test_a_basket_of_ten_billion_cells_is_not_multiplied_out(spark):
     basket = spark.range(100_000).selectExpr(
         "0L AS user_id", "id AS item_id", "1 + id % 2 AS n_ratings"
     )
-    nearest = cooccurrence.strongest_neighbours(basket, 2).where("item_a IN (1, 500)")
+    nearest = neighbours.strongest_neighbours(basket, 2).where("item_a IN (1, 500)")
     assert rows(nearest) == [(1, 3, 4, 1), (1, 5, 4, 2), (500, 1, 2, 1), (500, 3, 2, 2)]
 
 

@@ -91,7 +91,9 @@ def test_keywords_survive_counts_whose_products_exceed_64_bits(spark):
     assert rows(corpora.keywords(counts).select("corpus", "word")) == [("a", "x"), ("b", "y")]
 
 
-def test_postings_are_cut_into_ordered_blocks(spark, configure):
+@pytest.mark.parametrize("sortable", [4, 1000])
+def test_postings_are_cut_into_ordered_blocks(spark, configure, monkeypatch, sortable):
+    monkeypatch.setattr(postings, "MAX_POSTINGS_PER_SORT", sortable)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     files = {"hot": [f"f{number}" for number in range(23)], "full": list("edcba"), "rare": ["z"]}
     entries = [(file, word, 1) for word, names in files.items() for file in names]
