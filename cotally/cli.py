@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from cotally.jobs import ratings, words
-from cotally.queries.catalog import all_queries
+from cotally.queries.catalog import all_queries, find_query
 from cotally.session import submitted_session
 from cotally.sources.sinks import publish_table
 
@@ -21,24 +22,31 @@ def run_query(
     result: str | None = None,
     output: str | None = None,
     batch: str | None = None,
+    every: str | None = None,
 ) -> None:
-    """Run a ready-made query over a data folder, and show its first rows or save all in RESULT.
-
-    A query that stores tables or a model keeps them in OUTPUT. An update also takes a BATCH name.
-    """
-    query = all_queries().get(name)
-    if query is None:
-        raise ValueError(f"there is no query {name!r}; list-queries shows the names")
-    options = {key: value for key, value in {"output": output, "batch": batch}.items() if value}
-    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+    """Run a ready-made query over a data folder, and show its first rows or save them all."""
+    query = find_query(name)
+    options = {"output": output, "batch": batch, "every": every}
+    given = {option: value for option, value in options.items() if value}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise ValueError(f"{name} takes no --{unknown.pop()}")
-    rows = query(spark, data_dir, **options)
+    rows = query(spark, data_dir, **given)
     if result:
         publish_table(rows, result)
     else:
         rows.show()
 
 
+def list_queries(name: str | None) -> None:
+    """List the ready-made queries, or describe one of them in full."""
+    if name:
+        print(inspect.getdoc(find_query(name)))
+    else:
+        for listed, query in all_queries().items():
+            print(f"{listed:28}{_summary(query)}")
+
+
+# A command's arguments are its function's parameters: required ones by position, others as options.
 COMMANDS: dict[str, Callable[..., None]] = {
     "word-count": words.count_words,
     "top-common-words": words.find_top_common_words,
@@ -54,41 +62,73 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "query": run_query,
 }
 
+ARGUMENT_HELP = {
+    "text": "a UTF-8 text file, folder or glob",
+    "text_a": "the first text: a file, folder or glob",
+    "text_b": "the second text",
+    "corpora": "a folder with a corpus=NAME subfolder of text files per corpus",
+    "stop_list": "a file with one word to leave out per line",
+    "counts": "word<TAB>count files",
+    "counts_a": "the first folder of word<TAB>count files",
+    "counts_b": "the second folder of word<TAB>count files",
+    "ratings": "files of user,item,score records",
+    "rating_table": "a Parquet table with user_id, item_id and score",
+    "matrix": "the folder of the stored co-occurrence matrix",
+    "output": "the folder for the files, tables or model that are written",
+    "single_file": "write one file instead of many; for small results only",
+    "strict": "fail on a malformed record instead of quarantining it",
+    "related_only": "leave out items that co-occur with none of the user's",
+    "in_blocks": "cut baskets into rows of at most 1,000 distinct entries",
+    "k": "how many words to list (default: %(default)s)",
+    "n": "how many items to list per user (default: %(default)s)",
+    "name": "a query, as shown by list-queries",
+    "data_dir": "a folder of input tables named NAME.parquet",
+    "result": "save the returned rows in this new Parquet folder",
+    "batch": "for an update: the name under which it is applied once",
+    "every": "for a stream: keep running at this interval, such as '1 minute'",
+}
+
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, text = f"--{parameter.name.replace('_', '-')}", ARGUMENT_HELP[parameter.name]
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, help=text)
+    elif parameter.annotation is bool:
+        command.add_argument(option, action="store_true", help=text)
+    else:
+        convert = int if parameter.annotation is int else str
+        command.add_argument(option, type=convert, default=parameter.default, help=text)
+
+
 def _parser() -> argparse.ArgumentParser:
-    """A subcommand per function: required parameters are positional, the others are options."""
     parser = argparse.ArgumentParser(prog="cotally", description=__doc__)
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web UI during the run")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            if default is parameter.empty:
-                command.add_argument(parameter.name)
-            elif default is False:
-                command.add_argument(option, action="store_true")
-            elif default is None:
-                command.add_argument(option)
-            else:
-                command.add_argument(option, type=int, default=default, help=f"default: {default}")
-    commands.add_parser("list-queries", help="List the ready-made queries.")
+        _session, *parameters = inspect.signature(function).parameters.values()
+        for parameter in parameters:
+            _add_argument(command, parameter)
+    listing = commands.add_parser("list-queries", help=_summary(list_queries))
+    listing.add_argument("name", nargs="?", help="the query to describe")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(_parser().parse_args(arguments))
-    command = options.pop("command")
-    if command == "list-queries":
-        for name, query in all_queries().items():
-            print(f"{name:28}{_summary(query)}")
-        return 0
+    command, web_ui = options.pop("command"), options.pop("web_ui")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cotally").setLevel(logging.INFO)
     try:
-        COMMANDS[command](submitted_session(), **options)
+        if command == "list-queries":
+            list_queries(**options)
+        else:
+            COMMANDS[command](submitted_session(web_ui), **options)
     except (OSError, ValueError, PySparkException) as error:
         print(f"cotally {command}: {error}", file=sys.stderr)
         return 1

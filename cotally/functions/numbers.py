@@ -1,4 +1,4 @@
-"""Strict parsing of numbers held in text, and arithmetic that stays exact on large counts."""
+"""Strict parsing of numbers held in text, and arithmetic on large counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from cotally.functions.text import matches_whole
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
+# The log-likelihood ratio at which a difference is significant with p < 0.001.
+SIGNIFICANT_RATIO = 10.83
+
 
 def is_finite(number: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above positive infinity."""
@@ -34,3 +37,12 @@ def wide(count: str) -> Column:
 def or_zero(name: str) -> Column:
     """The column under its own name, with zero in place of null."""
     return F.coalesce(name, F.lit(0)).alias(name)
+
+
+def log_likelihood_ratio(*cells: tuple[Column, Column]) -> Column:
+    """How far counts depart from chance, from (observed, expected) per cell (Dunning, 1993)."""
+    terms = (
+        F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0)
+        for observed, expected in cells
+    )
+    return 2 * sum(terms)

@@ -104,7 +104,8 @@ class MatrixStore:
         _require_no_other_open(batch, started=self.moved, finished=self.pairs)
         winners = winning_changes(changes)
         with scratch_scope(self.spark):
-            baskets = changed_baskets(self.pairs.read(), winners, F.expr("if(withdrawn, 0, 1)"))
+            stored = self.pairs.read(only=winners.select("user_id"))
+            baskets = changed_baskets(stored, winners, F.expr("if(withdrawn, 0, 1)"))
             shifts = self.matrix.stored_beside(cooccurrence_shift(baskets)).fillna({"co": 0})
             moves = shifts.selectExpr(*CELL, "co AS old_co", "co + shift AS new_co")
             self.moved.replace(moves, batch)

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from cotally.functions.vectors import collect_sparse_vector
 from cotally.models.base import TableModel
 from cotally.operators.ratings import audience_sizes, basket_sizes
-from cotally.plans.joins import lookup
+from cotally.plans.joins import lookup, side_table
 from cotally.plans.ordering import first_rows
 from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import materialize
 
-# MLlib broadcasts the centres, so they span a bounded number of items. A centre is all but zero on
-# the rarer ones, which still count in a user's length.
+# MLlib broadcasts the centres, so it searches for them among this many of the most popular items.
+# Any others are brought in afterwards, by steps that join instead of broadcasting.
 MAX_CENTRE_ITEMS = 2**17
+STEPS_OVER_ALL_ITEMS = 3
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,23 @@ class SegmentModel(TableModel):
         model = KMeans(k=segments, maxIter=max_steps, tol=1e-3, seed=0).fit(materialize(users))
         ranks, weights = range(1, n_axes + 1), np.transpose(model.clusterCenters()).tolist()
         centres = spark.createDataFrame(pa.table({"rank": ranks, "weights": weights}))
-        return cls(axes.join(centres, "rank").select("item_id", "weights"))
+        fitted = cls(axes.join(centres, "rank").select("item_id", "weights"))
+        if n_axes == MAX_CENTRE_ITEMS:
+            for _ in range(STEPS_OVER_ALL_ITEMS):
+                fitted = fitted.recentred(pairs)
+        return fitted
+
+    def recentred(self, pairs: DataFrame) -> Self:
+        """One k-means step over all items: each centre moves to the mean of its nearest users."""
+        users = side_table(self.assign(pairs))
+        sizes = dict(users.groupBy("segment").count().collect())
+        weight = 1 / F.sqrt("n_items")
+        means = (
+            F.sum(F.when(F.col("segment") == segment, weight).otherwise(0)) / size
+            for segment, size in sorted(sizes.items())
+        )
+        by_item = pairs.join(users, "user_id").groupBy("item_id")
+        return type(self)(materialize(by_item.agg(F.array(*means).alias("weights"))))
 
     def assign(self, pairs: DataFrame) -> DataFrame:
         """Each user's `n_items` and the `segment` with the nearest centre."""

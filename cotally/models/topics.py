@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cotally.functions.vectors import collect_sparse_vector
 from cotally.models.base import TableModel
+from cotally.plans.joins import total
 from cotally.plans.ordering import first_rows
 from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import materialize
@@ -17,6 +18,14 @@ from cotally.plans.scratch import materialize
 MIN_FILES_PER_STEP = 1000
 
 
+def _vocabulary(postings: DataFrame, size: int) -> DataFrame:
+    """The words that the topics span, each with its number as `term`."""
+    is_everywhere = 2 * F.col("count") > total(postings, F.count_distinct("file_name"))
+    spread = postings.groupBy("word").count().withColumn("is_everywhere", is_everywhere)
+    chosen = first_rows(spread, ["is_everywhere", F.desc("count"), "word"], size)
+    return chosen.selectExpr("word", "rank - 1 AS term")
+
+
 @dataclass(frozen=True)
 class TopicModel(TableModel):
     """`topics` has each `topic` and its `top_words`; `mixtures` a `share` per file and topic."""
@@ -36,13 +45,12 @@ class TopicModel(TableModel):
         """Train on word counts per `file_name`.
 
         The topics span the `vocabulary_size` words that occur in most files, which bounds both the
-        broadcast model and the vector of the largest file. A file with none of those words gets an
+        broadcast model and the vector of the largest file. Words in over half of the files would
+        lead every topic alike, so they are taken last. A file with none of the chosen words gets an
         even mixture.
         """
         spark = postings.sparkSession
-        spread = postings.groupBy("word").count()
-        vocabulary = first_rows(spread, [F.desc("count"), "word"], vocabulary_size)
-        vocabulary = materialize(vocabulary.selectExpr("word", "rank - 1 AS term"))
+        vocabulary = materialize(_vocabulary(postings, vocabulary_size))
         n_terms = vocabulary.count()
         if n_terms == 0:
             return cls(

@@ -40,6 +40,12 @@ def contributions(candidates: DataFrame, pairs: DataFrame, matrix: DataFrame) ->
     )
 
 
+def candidate_scores(candidates: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Each distinct candidate's `score`, zero if it co-occurs with none of the user's items."""
+    scores = sum_scores(contributions(candidates, pairs, matrix))
+    return candidates.join(scores, PAIR, "left").select(*PAIR, or_zero("score"))
+
+
 def weighted_means(candidates: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """Predict each candidate's rating as the mean of the user's own, weighted by co-occurrence."""
     sums = contributions(candidates, pairs, matrix).groupBy(*PAIR)

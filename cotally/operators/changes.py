@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cotally.functions.numbers import is_finite
 from cotally.operators.ratings import PAIR
-from cotally.operators.scoring import pairs_of
 from cotally.plans.scratch import materialize
 
 
@@ -34,10 +33,10 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 def changed_baskets(stored: DataFrame, arrivals: DataFrame, new_count: Column) -> DataFrame:
     """The whole baskets of the users in `arrivals`, with `old` and `new` ratings per item.
 
-    `stored` has `n_ratings` per pair. `new_count` is evaluated on the pairs in `arrivals`, over
-    their columns and `old`.
+    `stored` has those users' `n_ratings` per item so far. `new_count` is evaluated on the pairs in
+    `arrivals`, over their columns and `old`.
     """
-    before = pairs_of(stored, arrivals).select(*PAIR, F.col("n_ratings").alias("old"))
+    before = stored.select(*PAIR, F.col("n_ratings").alias("old"))
     both = before.join(arrivals.withColumn("arrived", F.lit(True)), PAIR, "full").fillna({"old": 0})
     new = F.when(F.col("arrived"), new_count).otherwise(F.col("old"))
     return materialize(both.select(*PAIR, "old", new.alias("new")))

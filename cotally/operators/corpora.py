@@ -7,7 +7,7 @@ a frame with one row per `corpus` and `word`, and its `cnt`.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotally.functions.numbers import wide
+from cotally.functions.numbers import SIGNIFICANT_RATIO, log_likelihood_ratio, wide
 from cotally.operators.ranking import TOP_WORDS, count_order, top_k
 from cotally.operators.stop_words import remove_stop_words
 from cotally.operators.words import word_count
@@ -15,9 +15,6 @@ from cotally.plans.joins import combinations, comparison_table, lookup, total
 from cotally.plans.ordering import first_per_group
 from cotally.plans.scratch import materialize
 
-# The log-likelihood ratio at which a difference is significant with p < 0.001.
-SIGNIFICANT_KEYNESS = 10.83
-
 _PAIR = ["corpus_a", "corpus_b"]
 
 
@@ -107,31 +104,48 @@ def overlap_matrix(corpus_counts: DataFrame) -> DataFrame:
     )
 
 
-def keywords(corpus_counts: DataFrame, min_keyness: float = SIGNIFICANT_KEYNESS) -> DataFrame:
+def keywords(corpus_counts: DataFrame, min_keyness: float = SIGNIFICANT_RATIO) -> DataFrame:
     """The words that a corpus uses significantly more than all the others together.
 
     `keyness` is the log-likelihood ratio of Rayson and Garside (2000).
     """
     counts = materialize(corpus_counts)
-    per_word = counts.groupBy("word").agg(F.sum("cnt").alias("word_total"))
-    per_corpus = counts.groupBy("corpus").agg(F.sum("cnt").alias("size"))
-    per_corpus = per_corpus.withColumn("other_size", total(counts, F.sum("cnt")) - F.col("size"))
-    compared = lookup(counts.join(per_word, "word"), per_corpus, "corpus")
-    compared = compared.withColumn("other_cnt", F.col("word_total") - F.col("cnt"))
-
-    rate = F.col("word_total") / (F.col("size") + F.col("other_size"))
-    here, elsewhere = (
-        F.when(F.col(cnt) > 0, F.col(cnt) * F.ln(F.col(cnt) / (F.col(size) * rate))).otherwise(0)
-        for cnt, size in (("cnt", "size"), ("other_cnt", "other_size"))
+    sizes = counts.groupBy("corpus").agg(F.sum("cnt").alias("size"))
+    sizes = sizes.withColumn("other_size", total(counts, F.sum("cnt")) - F.col("size"))
+    other_cnt = F.sum("cnt").over(Window.partitionBy("word")) - F.col("cnt")
+    compared = lookup(counts.withColumn("other_cnt", other_cnt), sizes, "corpus")
+
+    rate = F.expr("(cnt + other_cnt) / (size + other_size)")
+    keyness = log_likelihood_ratio(
+        (F.col("cnt"), F.col("size") * rate), (F.col("other_cnt"), F.col("other_size") * rate)
     )
     return (
-        compared.withColumn("keyness", 2 * (here + elsewhere))
+        compared.withColumn("keyness", keyness)
         .where(F.col("keyness") >= min_keyness)
         .where(wide("cnt") * wide("other_size") > wide("other_cnt") * wide("size"))
         .select("corpus", "word", "cnt", "other_cnt", "keyness")
     )
 
 
+def drifting_words(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """The words whose share of the text differs significantly between two count tables.
+
+    Returns `word`, `earlier_cnt`, `cnt`, whether it is `rising`, and its `keyness`. A count of zero
+    or below means that the word was not used.
+    """
+    both = earlier.select(F.lit("earlier").alias("corpus"), "word", "cnt").union(
+        current.select(F.lit("current"), "word", "cnt")
+    )
+    shifts = keywords(both.where("cnt > 0")).withColumn("rising", F.col("corpus") == "current")
+    return shifts.selectExpr(
+        "word",
+        "if(rising, other_cnt, cnt) AS earlier_cnt",
+        "if(rising, cnt, other_cnt) AS cnt",
+        "rising",
+        "keyness",
+    )
+
+
 def rising_words(weekly_counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     """Per `week_start`, the k words whose count grew most against the week before.
 

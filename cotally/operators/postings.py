@@ -1,53 +1,26 @@
 """Words by file. `postings` is a frame with one row per `file_name` and `word`, and its `cnt`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.plans.joins import lookup, side_table, total
-from cotally.plans.ordering import first_per_group, with_position
+from cotally.plans.blocks import ordered_blocks
+from cotally.plans.joins import lookup, total
+from cotally.plans.ordering import first_per_group
 from cotally.plans.scratch import materialize
 
-MAX_POSTINGS_PER_SORT = 1_000_000
-
-
-def _files_per_word(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("word").agg(F.count("*").alias("n_files"))
-
 
 def inverted_index(postings: DataFrame, block_size: int = 1000) -> DataFrame:
-    """Each word's postings in order of file name, cut into blocks so that no row is unbounded.
-
-    An ordinary word is sorted and packed by one task. The postings of a word in more than
-    `MAX_POSTINGS_PER_SORT` files are numbered across many.
-    """
-    postings = materialize(postings)
-    widespread = _files_per_word(postings).where(F.col("n_files") > MAX_POSTINGS_PER_SORT)
-    widespread = side_table(widespread)
-
-    by_word = Window.partitionBy("word")
-    ordinary = postings.join(widespread, "word", "left_anti")
-    ordinary = ordinary.withColumn("place", F.row_number().over(by_word.orderBy("file_name")))
-    n_files = F.sum(F.size("postings")).over(by_word)
-    index = _blocks(ordinary, block_size).withColumn("n_files", n_files)
-    if not widespread.isEmpty():
-        others = postings.join(widespread, "word", "left_semi")
-        others = with_position(others, "place", ["file_name"], ["word"])
-        index = index.unionByName(_blocks(others, block_size).join(widespread, "word"))
-    return index.select("word", "block_no", "n_files", "postings")
-
-
-def _blocks(numbered: DataFrame, block_size: int) -> DataFrame:
-    block_no = F.ceil(F.col("place") / block_size).cast("int").alias("block_no")
-    in_order = F.sort_array(F.collect_list(F.struct("file_name", "cnt")))
-    return numbered.groupBy("word", block_no).agg(in_order.alias("postings"))
+    """Each word's postings in order of file name, cut into blocks so that no row is unbounded."""
+    blocks = ordered_blocks(postings.select("word", "file_name", "cnt"), "word", block_size)
+    return blocks.toDF("word", "block_no", "n_files", "postings")
 
 
 def file_keywords(postings: DataFrame, k: int = 5) -> DataFrame:
     """The k words of each file with the greatest tf-idf `weight`, cnt * ln(files / n_files)."""
     postings = materialize(postings)
     rarity = F.ln(total(postings, F.count_distinct("file_name")) / F.col("n_files"))
-    weighted = lookup(postings, _files_per_word(postings), "word")
-    weighted = weighted.withColumn("weight", F.col("cnt") * rarity)
+    spread = postings.groupBy("word").agg(F.count("*").alias("n_files"))
+    weighted = lookup(postings, spread, "word").withColumn("weight", F.col("cnt") * rarity)
     # Weights that differ only by floating-point noise count as tied.
     order = [F.round("weight", 9).desc(), "word"]
     ranked = first_per_group(weighted, ["file_name"], order, k)

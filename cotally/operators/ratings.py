@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cotally.functions.dates import micros
 from cotally.functions.numbers import is_finite
+from cotally.plans.blocks import ordered_blocks
 from cotally.plans.joins import lookup, total
 from cotally.plans.ordering import first_per_group, with_position
 from cotally.plans.scratch import materialize
@@ -65,14 +66,26 @@ def decayed_pairs(ratings: DataFrame, half_life: timedelta = timedelta(days=14))
 def user_baskets(ratings: DataFrame) -> DataFrame:
     """One row per user, with all their ratings as `entries` by item and score, repeats kept.
 
-    Equal ratings cross the shuffle once, with their count, and are repeated only in the result. No
-    other job builds on baskets, since a basket has to fit in a single row.
+    Equal ratings cross the shuffle once, with their count, and are repeated only in the result. A
+    basket has to fit in a single row, so no other job builds on this; see `basket_blocks`.
     """
-    runs = usable_ratings(ratings).groupBy(*PAIR, "score").agg(F.count("*").alias("n"))
-    run = F.struct(F.struct("item_id", "score").alias("entry"), F.col("n").cast("int").alias("n"))
+    run = F.struct(F.struct("item_id", "score").alias("entry"), "copies")
     ordered = F.sort_array(F.collect_list(run))
-    entries = F.flatten(F.transform(ordered, lambda run: F.array_repeat(run.entry, run.n)))
-    return runs.groupBy("user_id").agg(F.sum("n").alias("n_entries"), entries.alias("entries"))
+    repeated = F.transform(ordered, lambda run: F.array_repeat(run.entry, run.copies.cast("int")))
+    baskets = _distinct_ratings(ratings).groupBy("user_id")
+    return baskets.agg(F.sum("copies").alias("n_entries"), F.flatten(repeated).alias("entries"))
+
+
+def basket_blocks(ratings: DataFrame, block_size: int = 1000) -> DataFrame:
+    """Baskets of any size in rows of bounded length: `user_id`, `block_no`, `entries`.
+
+    An entry is a distinct `item_id` and `score`, in that order, with its number of `copies`.
+    """
+    return ordered_blocks(_distinct_ratings(ratings), "user_id", block_size).drop("n_rows")
+
+
+def _distinct_ratings(ratings: DataFrame) -> DataFrame:
+    return usable_ratings(ratings).groupBy(*PAIR, "score").agg(F.count("*").alias("copies"))
 
 
 def audience_sizes(pairs: DataFrame) -> DataFrame:

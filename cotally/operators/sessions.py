@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cotally.functions.dates import period_number, shifted
 from cotally.operators.ratings import PAIR, usable_ratings
 from cotally.plans.joins import lookup
+from cotally.plans.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 SESSION = ["user_id", "first_at", "last_at"]
@@ -71,3 +72,10 @@ def summarize_sessions(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy(*SESSION).agg(
         F.sum("n_ratings").alias("n_ratings"), F.count("*").alias("n_items")
     )
+
+
+def visits_as_users(ratings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Rated pairs in which each session stands as a `user_id` of its own."""
+    rows = materialize(activity(ratings, gap))
+    baskets = session_baskets(extend_sessions(rows.limit(0), rows, gap))
+    return baskets.select(F.struct("user_id", "first_at").alias("user_id"), "item_id", "n_ratings")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotally.functions.numbers import SIGNIFICANT_RATIO, log_likelihood_ratio
 from cotally.kernels.sets import nearest_sets
 from cotally.operators.cooccurrence import CELL, item_pairs
 from cotally.operators.graphs import both_ways
@@ -61,6 +62,29 @@ def association_rules(
     )
 
 
+def significant_pairs(pairs: DataFrame, min_ratio: float = SIGNIFICANT_RATIO) -> DataFrame:
+    """The items, `item_a` < `item_b`, that share more users than their popularity explains.
+
+    `surprise` is the log-likelihood ratio over the users with both, either and neither of the two.
+    """
+    n_users = pairs.select("user_id").distinct().count()
+    n_shared, n_a, n_b = F.col("n_shared"), F.col("n_a"), F.col("n_b")
+    share_a = n_a / n_users
+    surprise = log_likelihood_ratio(
+        (n_shared, share_a * n_b),
+        (n_a - n_shared, share_a * (n_users - n_b)),
+        (n_b - n_shared, (1 - share_a) * n_b),
+        (n_users - n_a - n_b + n_shared, (1 - share_a) * (n_users - n_b)),
+    )
+    return (
+        _shared_audiences(pairs)
+        .withColumns({"expected": share_a * n_b, "surprise": surprise})
+        .where("item_a < item_b AND n_shared > expected")
+        .where(F.col("surprise") >= min_ratio)
+        .select(*CELL, "n_shared", "expected", "surprise")
+    )
+
+
 def adjusted_cosine(pairs: DataFrame, min_shared: int = 5) -> DataFrame:
     """The cosine of two items over their shared users, after taking out each user's mean score.
 

@@ -4,6 +4,7 @@ A written table survives the loss of any executor, cuts the lineage of a loop, a
 optimizer its true size, so that only tables known to be small are broadcast.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cotally.sources.files import TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -89,6 +92,7 @@ class LoopState:
         self._copy = TemporaryFolder(spark, _current_folder(spark), "state-")
         state = write_and_scan(frame.observe(observation, *self._measures), self._copy.path)
         self.measured = observation.get
+        log.info("step done: %s", self.measured)
         if previous:
             previous.remove()
         return state

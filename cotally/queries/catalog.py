@@ -28,3 +28,10 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def find_query(name: str) -> Callable[..., DataFrame]:
+    """The query with this name."""
+    if query := all_queries().get(name):
+        return query
+    raise ValueError(f"there is no query {name!r}; list-queries shows the names")

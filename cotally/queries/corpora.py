@@ -1,12 +1,16 @@
-"""Corpora compared with each other, and over time, without their stop words."""
+"""The corpora of `corpus_lines` compared with each other, and over time.
+
+The words of the table `stop_words` are left out unless a query says otherwise.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotally.functions.dates import utc_week_start
 from cotally.operators import corpora
+from cotally.operators.records import accepted, parse_count_lines
 from cotally.operators.stop_words import remove_stop_words
-from cotally.operators.words import word_count
+from cotally.operators.words import add_up_counts, word_count
 from cotally.queries.inputs import content_word_counts, lines_and_stop_list
 from cotally.sources.tables import read_table
 
@@ -15,33 +19,49 @@ DOCUMENT_STOP_WORDS = "the of and to in a is that for it on was with be as by ar
 
 
 def top_k_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty words that corpora `a` and `b` share most, judged by the smaller count."""
+    """The twenty words that corpora `a` and `b` share most, judged by the smaller count.
+
+    Returns `rank`, `cnt` and `word`. Ties go by word, also at the twentieth place.
+    """
     lines, stop = lines_and_stop_list(spark, data_dir)
     lines_a, lines_b = lines.where("corpus = 'a'"), lines.where("corpus = 'b'")
     return corpora.top_k_common_words(lines_a, lines_b, stop)
 
 
 def common_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All words that corpora `a` and `b` share, with both counts and the smaller."""
+    """All words that corpora `a` and `b` share, with both counts and the smaller.
+
+    Returns `word`, `cnt_a`, `cnt_b` and `cnt`.
+    """
     lines, stop = lines_and_stop_list(spark, data_dir)
     lines_a, lines_b = lines.where("corpus = 'a'"), lines.where("corpus = 'b'")
     return corpora.common_words_of_texts(lines_a, lines_b, stop)
 
 
 def corpus_exclusive_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that only one of corpora `a` and `b` uses: those that `common_words` leaves out."""
+    """The words that only one of corpora `a` and `b` uses: those that `common_words` leaves out.
+
+    Returns `word`, the `corpus` that uses it and its `cnt` there.
+    """
     counts = content_word_counts(spark, data_dir, "corpus")
     return corpora.exclusive_words(counts.where("corpus IN ('a', 'b')"))
 
 
 def common_words_all_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that all corpora share, with their smallest count and where it is."""
+    """The words that all corpora share, with their smallest count and where it is.
+
+    Returns `word`, that smallest `cnt`, the `total` over all corpora and the `rarest_corpus`. A
+    corpus without words leaves nothing in common.
+    """
     counts = content_word_counts(spark, data_dir, "corpus")
     return corpora.words_in_every_corpus(counts, read_table(spark, data_dir, "corpus_lines"))
 
 
 def source_pair_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top twenty common words of each two sources of `documents`, in one run."""
+    """The top twenty common words of each two sources of `documents`, in one run.
+
+    Returns `source_a` < `source_b`, `rank`, `word` and `cnt`, the smaller of the two counts.
+    """
     documents = read_table(spark, data_dir, "documents").where("source IS NOT NULL")
     counts = word_count(documents, F.col("source").alias("corpus"))
     best = corpora.top_common_words_per_pair(counts.where(~F.col("word").isin(DOCUMENT_STOP_WORDS)))
@@ -49,18 +69,41 @@ def source_pair_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much vocabulary, and how much running text, each two corpora share."""
+    """How much vocabulary, and how much running text, each two corpora share.
+
+    Returns `corpus_a` < `corpus_b`, their `shared_words`, the sum `common_cnt` of the smaller
+    counts, and the two as ratios from 0 to 1: `jaccard` and `weighted_jaccard`.
+    """
     return corpora.overlap_matrix(content_word_counts(spark, data_dir, "corpus"))
 
 
 def corpus_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that set each corpus apart: it uses them significantly more than the others."""
+    """The words that set each corpus apart: it uses them significantly more than the others.
+
+    Returns `corpus`, `word`, its `cnt` there, its `other_cnt` elsewhere and the log-likelihood
+    ratio `keyness`, for differences with p < 0.001.
+    """
     return corpora.keywords(content_word_counts(spark, data_dir, "corpus"))
 
 
 def weekly_rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty fastest-growing words of each UTC week, by when the lines were written."""
+    """The twenty fastest-growing words of each UTC week, by when the lines were written.
+
+    Returns the Monday `week_start`, `rank`, `word`, `cnt`, `prev_cnt` and `growth`, which is (cnt +
+    1) / (prev_cnt + 1). A week needs one before it to compare with.
+    """
     lines, stop = lines_and_stop_list(spark, data_dir)
     week = utc_week_start("written_at").alias("week_start")
     counts = word_count(lines.where("written_at IS NOT NULL"), week)
     return corpora.rising_words(remove_stop_words(counts, stop))
+
+
+def saved_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words used significantly more or less now than in the saved counts of older text.
+
+    Returns `word`, its `earlier_cnt` in `count_lines`, its `cnt` in `corpus_lines`, whether it is
+    `rising`, and the log-likelihood ratio `keyness`. Stop words count. Many rows mean that the
+    saved counts no longer describe the text.
+    """
+    saved = add_up_counts(accepted(parse_count_lines(read_table(spark, data_dir, "count_lines"))))
+    return corpora.drifting_words(saved, word_count(read_table(spark, data_dir, "corpus_lines")))

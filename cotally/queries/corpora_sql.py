@@ -1,7 +1,7 @@
 """The results of `cotally.queries.corpora`, stated in DuckDB's SQL."""
 
 from cotally.queries.corpora import DOCUMENT_STOP_WORDS
-from cotally.queries.inputs_sql import WORDS
+from cotally.queries.inputs_sql import WORDS, saved_counts
 
 COMMON_WORDS = f"WITH {WORDS} SELECT * FROM common"
 
@@ -78,3 +78,21 @@ SELECT week_start,
        word, cnt, prev_cnt, growth
 FROM compared WHERE cnt > prev_cnt QUALIFY rank <= 20
 """
+
+SAVED_COUNT_DRIFT = f"""
+WITH {WORDS}, {saved_counts("count_lines")},
+earlier AS (SELECT word, sum(cnt)::BIGINT AS n FROM saved GROUP BY word HAVING n > 0),
+later AS (SELECT word, count(*) AS n FROM tokens GROUP BY word),
+counts AS (
+    SELECT word, coalesce(earlier.n, 0) AS earlier_cnt, coalesce(later.n, 0) AS cnt
+    FROM earlier FULL JOIN later USING (word)),
+expected AS (
+    SELECT *, (earlier_cnt + cnt) / sum(earlier_cnt + cnt) OVER () AS rate,
+           sum(earlier_cnt) OVER () AS earlier_size, sum(cnt) OVER () AS size
+    FROM counts)
+SELECT word, earlier_cnt, cnt, cnt > size * rate AS rising,
+       2 * (if(cnt > 0, cnt * ln(cnt / (size * rate)), 0)
+            + if(earlier_cnt > 0, earlier_cnt * ln(earlier_cnt / (earlier_size * rate)), 0)
+       ) AS keyness
+FROM expected WHERE keyness >= 10.83
+"""

@@ -17,7 +17,11 @@ from cotally.sources.tables import read_table
 def approx_vocabulary_size(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Distinct words per corpus and week of arrival, with totals, from stored sketches."""
+    """Distinct words per corpus and week of arrival, with totals, from stored sketches.
+
+    Returns `corpus` and `week_start`, which are null in totals, the exact `n_words`, and a
+    `distinct_estimate` with a standard error below 1%.
+    """
     week = utc_week_start("arrived_at").alias("week_start")
     tokens = tokenize(read_table(spark, data_dir, "corpus_lines"), "corpus", week)
     summaries = sketches.vocabulary_sketches(tokens, "corpus", "week_start")
@@ -26,20 +30,31 @@ def approx_vocabulary_size(
 
 
 def approx_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much vocabulary each two daily loads share, to spot drift."""
+    """How much vocabulary each two daily loads share, to spot drift.
+
+    Returns `date_a` < `date_b` and `overlap_estimate`, the Jaccard ratio with a standard error of
+    at most 0.006.
+    """
     day = utc_date("arrived_at").alias("date")
     tokens = tokenize(read_table(spark, data_dir, "corpus_lines"), day)
     return sketches.vocabulary_overlaps(tokens, "date")
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up over a thousandth of a corpus, without counting its vocabulary."""
+    """The words that make up over a thousandth of a corpus, without counting its vocabulary.
+
+    Returns `corpus`, `word`, `cnt_estimate` and the corpus's exact `n_words`. An estimate is off by
+    at most `n_words` / 2,000.
+    """
     tokens = tokenize(read_table(spark, data_dir, "corpus_lines"), "corpus")
     return sketches.heavy_words(tokens, "corpus")
 
 
 def approx_top_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top twenty common words of corpora `a` and `b`, within 1/10,000 of their length."""
+    """The top twenty common words of corpora `a` and `b`, within 1/10,000 of their length.
+
+    Returns `rank`, `word` and `cnt_estimate`, without stop words.
+    """
     lines, stop = lines_and_stop_list(spark, data_dir)
     tokens = remove_stop_words(tokenize(lines, "corpus"), stop)
     sides = tokens.where("corpus = 'a'"), tokens.where("corpus = 'b'")
@@ -47,7 +62,11 @@ def approx_top_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_word_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The current counts of the words in `count_lines`, from a stored summary of bounded size."""
+    """The current counts of the words in `count_lines`, from a stored summary of bounded size.
+
+    Returns `word` and `cnt_estimate`, which is never too low and rarely too high by more than
+    1/100,000 of the text.
+    """
     summary = sketches.frequency_summary(tokenize(read_table(spark, data_dir, "corpus_lines")))
     stored = publish_table(summary, output or scratch_path(spark))
     saved = split_key_values(read_table(spark, data_dir, "count_lines"))
@@ -56,28 +75,48 @@ def approx_word_lookup(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of ratings per user and per item, to choose sample sizes and minimum supports."""
+    """Percentiles of ratings per user and per item, to choose sample sizes and minimum supports.
+
+    Returns `side` (`user` or `item`), `permille`, the number `n` of users or items, and
+    `size_estimate`.
+    """
     usable = ratings.usable_ratings(read_table(spark, data_dir, "ratings"))
     sides = {side: sketches.size_quantiles(usable, f"{side}_id") for side in ("user", "item")}
     return ratings.union_sources(sides).withColumnRenamed("source", "side")
 
 
 def sample_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of at most twenty items per user."""
+    """A repeatable random sample of at most twenty items per user.
+
+    Returns `user_id`, `item_id`, the highest `score` and the user's full `n_items`. A matrix built
+    from the sample is not dominated by heavy users.
+    """
     return ratings.sample_baskets(logged_pairs(spark, data_dir))
 
 
 def approx_item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strongly similar pairs of items, from a sample of the popular items' ratings."""
+    """Strongly similar pairs of items, from a sample of the popular items' ratings.
+
+    Returns `item_a` < `item_b` and `similarity_estimate`, the cosine of their score vectors. Nearly
+    all pairs from 0.2 upwards are found.
+    """
     return similarity.sampled_cosine(logged_pairs(spark, data_dir))
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the five most like-minded users of every user with five items or more."""
+    """About the five most like-minded users of every user with five items or more.
+
+    Returns `user_id`, `rank`, `neighbour_id` and `similarity`. The choice is approximate, but the
+    Jaccard ratio stated is exact.
+    """
     return similarity.similar_users(logged_pairs(spark, data_dir))
 
 
 def approx_recommend_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-ten lists through each item's twenty strongest neighbours, not the whole matrix."""
+    """Top-ten lists through each item's twenty strongest neighbours, not the whole matrix.
+
+    Returns `user_id`, `rank` and `item_id`. The lists reach nearly the total score of the exact
+    ones.
+    """
     pairs = logged_pairs(spark, data_dir)
     return scoring.top_items(pairs, materialize(strongest_neighbours(pairs, 20))).drop("score")

@@ -1,9 +1,12 @@
-"""How items relate to each other through the users they share."""
+"""How the items of `ratings` relate to each other through the users they share.
+
+Every ranking breaks ties by the smaller id.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotally.operators import cooccurrence, item_graph, itemsets, neighbours, similarity
+from cotally.operators import cooccurrence, item_graph, itemsets, neighbours, sessions, similarity
 from cotally.operators.ratings import PAIR
 from cotally.plans.scratch import materialize
 from cotally.queries.inputs import logged_pairs
@@ -11,32 +14,74 @@ from cotally.sources.tables import read_table
 
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sparse matrix of how often two items are rated by the same user."""
+    """The sparse matrix of how often two items are rated by the same user.
+
+    Returns `item_a`, `item_b` and `co`, in both orders. Every item also has a diagonal cell, which
+    counts only repeated ratings and is zero without them.
+    """
     return cooccurrence.cooccurrence(logged_pairs(spark, data_dir))
 
 
+def visit_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two items are rated in the same visit: what goes together at one moment.
+
+    Returns `item_a` < `item_b` and `co`. A pause of over 30 minutes ends a visit, so a shared
+    account links far fewer unrelated items than in `item_cooccurrence`.
+    """
+    visits = sessions.visits_as_users(read_table(spark, data_dir, "ratings"))
+    return cooccurrence.upper_triangle(materialize(visits))
+
+
+def significant_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of items that share significantly more users than chance would give them.
+
+    Returns `item_a` < `item_b`, `n_shared`, the `expected` number if the two were independent, and
+    the log-likelihood ratio `surprise`, for p < 0.001. Unlike raw counts, this does not tie every
+    item to the best sellers.
+    """
+    return similarity.significant_pairs(logged_pairs(spark, data_dir))
+
+
 def similar_items_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's ten nearest by overlap of audiences, so that popularity alone does not decide."""
+    """Each item's ten nearest by overlap of audiences, so that popularity alone does not decide.
+
+    Returns `item_id`, `rank`, `neighbour_id`, `n_shared` and `similarity`: the users of both
+    divided by the users of either.
+    """
     return similarity.similar_items(logged_pairs(spark, data_dir))
 
 
 def item_adjusted_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the users of two items agree about them, corrected for generous and harsh raters."""
+    """Whether the users of two items agree about them, corrected for generous and harsh raters.
+
+    Returns `item_a` < `item_b`, `n_shared` of at least five, and a `similarity` from -1 to 1, or
+    null if it is undefined.
+    """
     return similarity.adjusted_cosine(logged_pairs(spark, data_dir))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules between two items that five users back, with a confidence of at least a tenth."""
+    """Rules between two items that five users back, with a confidence of at least a tenth.
+
+    Returns `antecedent`, `consequent`, `n_both`, `support`, `confidence` and `lift`. A user is one
+    set of items, whatever the repeats and scores.
+    """
     return similarity.association_rules(logged_pairs(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bundles of two to four items that five users, and one user in a hundred, rated in full."""
+    """Bundles of two to four items that five users, and one user in a hundred, rated in full.
+
+    Returns the sorted `item_ids`, `n_items`, `n_users` and `support`, their share of all users.
+    """
     return itemsets.frequent_itemsets(logged_pairs(spark, data_dir))
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product of `lineitem`, the five most often in the same order."""
+    """For each product of `lineitem`, the five most often in the same order.
+
+    Returns `item_id`, `rank`, `neighbour_id` and `co`. Repeated order lines all count.
+    """
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey").toDF(*PAIR)
     baskets = materialize(lines.dropna().groupBy(*PAIR).agg(F.count("*").alias("n_ratings")))
     return neighbours.strongest_neighbours(baskets, 5).selectExpr(
@@ -45,15 +90,26 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of the catalog, between which co-occurrence can never recommend."""
+    """The islands of the catalog, between which co-occurrence can never recommend.
+
+    Returns `item_id`, the `component` named after its first item, and that component's `n_items`
+    and `n_users`. Items are linked by any chain of shared users.
+    """
     return item_graph.item_components(logged_pairs(spark, data_dir))
 
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each item is in the co-occurrence graph."""
+    """How central each item is in the co-occurrence graph.
+
+    Returns `item_id` and its PageRank `centrality`, with damping 0.85. The values sum to 1.
+    """
     return item_graph.item_pagerank(logged_pairs(spark, data_dir))
 
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genre-like groups of items, found from their audiences alone."""
+    """Genre-like groups of items, found from their audiences alone.
+
+    Returns `item_id`, its `community` and that community's `n_items`, after ten steps in which
+    labels spread between items and their ten most similar others.
+    """
     return item_graph.item_communities(logged_pairs(spark, data_dir))

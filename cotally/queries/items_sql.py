@@ -106,3 +106,33 @@ labels AS (
 SELECT item_id, community, count(*) OVER (PARTITION BY community) AS n_items
 FROM labels WHERE step = 10
 """
+
+VISIT_COOCCURRENCE = f"""
+WITH {RATINGS},
+paused AS (
+    SELECT *, epoch_us(rated_at) - lag(epoch_us(rated_at)) OVER history > 1800000000 AS after_pause
+    FROM usable WHERE rated_at IS NOT NULL
+    WINDOW history AS (PARTITION BY user_id ORDER BY rated_at)),
+visits AS (
+    SELECT user_id, item_id,
+           count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY rated_at) AS visit
+    FROM paused)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS co
+FROM visits a JOIN visits b USING (user_id, visit) WHERE a.item_id < b.item_id GROUP BY ALL
+"""
+
+SIGNIFICANT_ITEM_PAIRS = f"""
+WITH {RATINGS},
+counted AS (
+    SELECT item_a, item_b, n_shared, a.n_users AS n_a, b.n_users AS n_b,
+           (SELECT count(DISTINCT user_id) FROM pairs) AS n
+    FROM matrix JOIN audiences a ON a.item_id = item_a JOIN audiences b ON b.item_id = item_b
+    WHERE item_a < item_b),
+cells AS (
+    SELECT *, unnest([n_shared, n_a - n_shared, n_b - n_shared, n - n_a - n_b + n_shared]) AS seen,
+           unnest([n_a * n_b, n_a * (n - n_b), (n - n_a) * n_b, (n - n_a) * (n - n_b)]) / n AS due
+    FROM counted WHERE n_shared * n > n_a * n_b)
+SELECT item_a, item_b, n_shared, n_a * n_b / n AS expected,
+       2 * sum(seen * ln(seen / due)) AS surprise
+FROM cells WHERE seen > 0 GROUP BY ALL HAVING surprise >= 10.83
+"""

@@ -18,7 +18,11 @@ from cotally.sources.tables import read_table
 
 
 def rating_bias_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each item's quality and each user's generosity, each corrected for the other."""
+    """Each item's quality and each user's generosity, each corrected for the other.
+
+    Returns `side` (`user` or `item`), the `id` as text, `n_pairs` and the `bias` against the
+    overall mean.
+    """
     pairs = rated_pairs(read_table(spark, data_dir, "ratings"))
     return BiasModel.fit(pairs).save(output or scratch_path(spark)).biases
 
@@ -26,7 +30,10 @@ def rating_bias_model(spark: SparkSession, data_dir: str, output: str | None = N
 def factor_rating_prediction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each user's newest rating next to its prediction by a factor model that never saw it."""
+    """Each user's newest rating next to its prediction by a factor model that never saw it.
+
+    Returns `user_id`, `item_id`, `actual` and `prediction`, for users with five items or more.
+    """
     training, hidden = hide_newest_items(read_table(spark, data_dir, "ratings"))
     model = RatingFactorModel.fit(training).save(output or scratch_path(spark))
     return model.predict(hidden.withColumnRenamed("score", "actual"))
@@ -35,19 +42,28 @@ def factor_rating_prediction(
 def implicit_factor_top_n(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Ten items per user, learnt from who rated what, with each user's newest item held out."""
+    """Ten items per user, learnt from who rated what, with each user's newest item held out.
+
+    Returns `user_id`, `rank` and `item_id`. Scores play no part.
+    """
     training, _ = hide_newest_items(read_table(spark, data_dir, "ratings"))
     return ChoiceFactorModel.fit(training).save(output or scratch_path(spark)).top_items()
 
 
 def user_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The users in eight taste segments, by the items they rated."""
+    """The users in eight taste segments, by the items they rated.
+
+    Returns `user_id`, `n_items` and a `segment` from 0 to 7.
+    """
     pairs = logged_pairs(spark, data_dir)
     return SegmentModel.fit(pairs).save(output or scratch_path(spark)).assign(pairs)
 
 
 def corpus_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The lines of the last two weeks, each with the corpus that the earlier lines point to."""
+    """The lines of the last two weeks, each with the corpus that the earlier lines point to.
+
+    Returns `line_id`, its own `corpus` and the `predicted` one, judged from the text alone.
+    """
     lines = read_table(spark, data_dir, "corpus_lines")
     earlier, recent = split_by_arrival(lines, timedelta(days=14))
     model = CorpusClassifier.fit(earlier).save(output or scratch_path(spark))
@@ -55,7 +71,10 @@ def corpus_classifier(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def file_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each file's share of ten learnt topics, with every topic's leading words."""
+    """Each file's share of ten learnt topics, with every topic's leading words.
+
+    Returns `file_name`, `topic`, `share` and `top_words`. The shares of a file sum to 1.
+    """
     postings = materialize(content_word_counts(spark, data_dir, "file_name"))
     return TopicModel.fit(postings).save(output or scratch_path(spark)).described_mixtures()
 
@@ -63,6 +82,9 @@ def file_topics(spark: SparkSession, data_dir: str, output: str | None = None) -
 def word_embedding_neighbours(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """For each frequent word, the ten that are used in the most similar contexts."""
+    """For each frequent word, the ten that are used in the most similar contexts.
+
+    Returns `word`, `rank`, `neighbour` and the cosine `similarity` of their vectors.
+    """
     model = WordVectors.fit(masked_lines(spark, data_dir)).save(output or scratch_path(spark))
     return model.neighbours()

@@ -1,4 +1,7 @@
-"""Loading, cleaning and describing ratings."""
+"""Loading, cleaning and describing ratings.
+
+Rows of the log `ratings` count only if they have a user, an item and a finite score.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +15,11 @@ from cotally.sources.tables import read_table
 
 
 def ingest_rating_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store `rating_lines` as a typed table and a quarantine; returns each record's verdict."""
+    """Store `rating_lines` as a typed table and a quarantine; returns each record's verdict.
+
+    Returns `line_id`, `pos`, the `record` as written, and either `user_id`, `item_id` and `score`
+    or the `reason` for its rejection: `short`, `user`, `item` or `score`.
+    """
     output = output or scratch_path(spark)
     records = parse_rating_lines(read_table(spark, data_dir, "rating_lines").drop("file_name"))
     publish_records(records, output)
@@ -21,7 +28,11 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def union_rating_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid ratings of the raw files and of the typed log in one table, tagged by source."""
+    """The valid ratings of the raw files and of the typed log in one table, tagged by source.
+
+    Returns `source` (`file` or `log`), `user_id`, `item_id`, `score` and `rated_at`, which files
+    lack. Repeats are kept.
+    """
     files = accepted(parse_rating_lines(read_table(spark, data_dir, "rating_lines")))
     log = ratings.usable_ratings(read_table(spark, data_dir, "ratings"))
     return ratings.union_sources(
@@ -30,25 +41,53 @@ def union_rating_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per user and item, with the highest score and the one that arrived last."""
+    """One row per user and item, with the highest score and the one that arrived last.
+
+    Returns `user_id`, `item_id`, `n_ratings`, `highest_score` and `latest_score`.
+    """
     return ratings.dedupe_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def user_basket_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's basket in rows of bounded length, however heavy the user.
+
+    Returns `user_id`, `block_no` from 1 and up to 1,000 `entries`, each a distinct `item_id` and
+    `score` with its number of `copies`, in that order.
+    """
+    return ratings.basket_blocks(read_table(spark, data_dir, "ratings"))
+
+
 def item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rated items in text order, with their popularity and mean score."""
+    """The rated items in text order, with their popularity and mean score.
+
+    Returns `item_id`, its position `item_no`, `n_ratings`, `n_users` and `mean_score`, the mean of
+    those users' highest scores.
+    """
     return ratings.item_catalog(ratings.rated_pairs(read_table(spark, data_dir, "ratings")))
 
 
 def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How ratings per user are distributed, and how much of the matrix the heaviest users make."""
+    """How ratings per user are distributed, and how much of the matrix the heaviest users make.
+
+    Returns, per band of users from a power of two `min_size` upwards, `n_users`, `n_ratings`,
+    `n_repeats`, the `n_pairs` that they add to the matrix, and their `pair_share` of it.
+    """
     return ratings.basket_size_profile(ratings.rated_pairs(read_table(spark, data_dir, "ratings")))
 
 
 def rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense core of the ratings, where every user has five items and every item five users."""
+    """The dense core of the ratings, where every user has five items and every item five users.
+
+    Returns `user_id`, `item_id` and the highest `score`. Models train better on this part, where no
+    user or item rests on a rating or two.
+    """
     return item_graph.rating_core(logged_pairs(spark, data_dir))
 
 
 def next_item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which item users rate right after which: co-occurrence with a direction."""
+    """Which item users rate right after which: co-occurrence with a direction.
+
+    Returns `from_item`, `to_item`, `n_users` and the `probability` of that step. An item counts at
+    the user's first `rated_at` for it.
+    """
     return ratings.next_item_transitions(read_table(spark, data_dir, "ratings"))

@@ -61,3 +61,13 @@ SELECT from_item, to_item, count(*) AS n_users,
        count(*) / sum(count(*)) OVER (PARTITION BY from_item) AS probability
 FROM moves WHERE to_item IS NOT NULL GROUP BY from_item, to_item
 """
+
+USER_BASKET_BLOCKS = f"""
+WITH {RATINGS},
+numbered AS (
+    SELECT user_id, struct_pack(item_id, score, copies := count(*)) AS entry,
+           row_number() OVER (PARTITION BY user_id ORDER BY item_id, score) AS place
+    FROM usable GROUP BY user_id, item_id, score)
+SELECT user_id, ceil(place / 1000)::INT AS block_no, list(entry ORDER BY place) AS entries
+FROM numbered GROUP BY ALL
+"""

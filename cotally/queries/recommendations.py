@@ -1,4 +1,9 @@
-"""Recommendations by item co-occurrence, and how good they are."""
+"""Recommendations by item co-occurrence, and how good they are.
+
+A user's score for an item sums, over the items they rated in `ratings`, their highest rating times
+that item's co-occurrence with it. Requests and their candidates come from `score_requests`. Lists
+break ties by the smaller id.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,80 +26,150 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
 
+def recommend_all_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's score for every item that they have not rated, straight from the log.
+
+    Returns `user_id`, `item_id` and `score`, which is zero for an unrelated item. The result has
+    about users times items rows.
+    """
+    return scoring.recommend(read_table(spark, data_dir, "ratings"))
+
+
 def recommend_top_n(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the ten best unrated items of every user."""
+    """Publish the ten best unrated items of every user.
+
+    Returns `user_id`, `rank`, `item_id` and `score`. Only positive scores are listed.
+    """
     return publish_table(_model(spark, data_dir).top_items(), output or scratch_path(spark))
 
 
 def recommend_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores of all related unrated items, for the users who made a request."""
+    """The scores of all related unrated items, for the users who made a request.
+
+    Returns `user_id`, `item_id` and `score`, which may be zero or negative. The matrix still comes
+    from everyone's ratings.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return scoring.recommend(ratings, users=_requests(spark, data_dir), include_zero=False)
 
 
 def recommend_time_decayed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten items per user, with a rating's weight halving for every two weeks of its age."""
+    """Ten items per user, with a rating's weight halving for every two weeks of its age.
+
+    Returns `user_id`, `rank`, `item_id` and `score`. Age is measured from the newest arrival, and
+    the matrix itself does not decay.
+    """
     return CooccurrenceModel.fit(decayed_pairs(read_table(spark, data_dir, "ratings"))).top_items()
 
 
 def recommend_pruned_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten products per customer from their purchases, through each product's 50 best neighbours."""
+    """Ten products per customer from their purchases, through each product's 50 best neighbours.
+
+    Returns `user_id`, `rank`, `item_id` and `score`. It reads `orders` and `lineitem`, with the
+    quantity as the rating; pruning keeps the matrix of such a wide catalog linear in size.
+    """
     orders, lineitem = (read_table(spark, data_dir, name) for name in ("orders", "lineitem"))
     pairs = materialize(rated_pairs(purchases_as_ratings(orders, lineitem)))
     return scoring.top_items(pairs, materialize(strongest_neighbours(pairs, 50)))
 
 
 def random_walk_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten items per requesting user, reached through chains of up to five similar items."""
+    """Ten items per requesting user, reached through chains of up to five similar items.
+
+    Returns `user_id`, `rank`, `item_id` and the `mass` that a walk from the user's items leaves
+    there. It finds items that share no user with theirs.
+    """
     return item_graph.random_walk_lists(logged_pairs(spark, data_dir), _requests(spark, data_dir))
 
 
 def popular_unrated_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fallback list for every user, newcomers included: the ten most popular unrated items."""
+    """A fallback list for every user, newcomers included: the ten most popular unrated items.
+
+    Returns `user_id`, `rank`, `item_id` and the item's `n_users`, for everyone who rated or made a
+    request.
+    """
     pairs = logged_pairs(spark, data_dir)
     return popularity.popular_unrated_items(pairs, _requests(spark, data_dir))
 
 
 def item_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each item, the hundred users most likely to want it who have not rated it."""
+    """For each item, the hundred users most likely to want it who have not rated it.
+
+    Returns `item_id`, `rank`, `user_id` and `score`: whom to tell about an item.
+    """
     model = _model(spark, data_dir)
     return scoring.top_users(model.pairs, model.matrix)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each top-ten recommendation with the rated item that contributed most to it."""
+    """Each top-ten recommendation with the rated item that contributed most to it.
+
+    Returns `user_id`, `item_id`, `score`, that `because_item`, its `contribution`, and `n_reasons`,
+    the number of the user's items that contributed at all.
+    """
     model = _model(spark, data_dir)
     return candidates.explain(model.top_items(), model.pairs, model.matrix)
 
 
+def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every requested candidate that its user has not rated.
+
+    Returns `user_id`, `item_id` and `score`, once per distinct candidate. The score is zero for an
+    unknown user or an unknown or unrelated item.
+    """
+    model = _model(spark, data_dir)
+    asked = candidates.unrated_candidates(_requests(spark, data_dir), model.pairs)
+    return candidates.candidate_scores(asked, model.pairs, model.matrix)
+
+
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score of every requested candidate, broken down by the user's rated items."""
+    """The score of every requested candidate, broken down by the user's rated items.
+
+    Returns `user_id`, the candidate `item_id`, a `rated_item`, their `co`, the `rating`, and the
+    product of the two as `contribution`.
+    """
     model = _model(spark, data_dir)
     asked = candidates.unrated_candidates(_requests(spark, data_dir), model.pairs)
     return candidates.contributions(asked, model.pairs, model.matrix)
 
 
 def predict_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted rating, on the user's own scale, for every requested candidate."""
+    """A predicted rating, on the user's own scale, for every requested candidate.
+
+    Returns `user_id`, `item_id`, the total co-occurrence `weight` with the user's items, and the
+    `prediction`, which is null if that weight is zero.
+    """
     model = _model(spark, data_dir)
     asked = candidates.unrated_candidates(_requests(spark, data_dir), model.pairs)
     return candidates.weighted_means(asked, model.pairs, model.matrix)
 
 
 def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's candidates in the order to show them, without those already rated."""
+    """Each request's candidates in the order to show them, without those already rated.
+
+    Returns `request_id`, `rank`, `item_id` and `score`. Ties, as for an unknown user, keep the
+    order of the request.
+    """
     model = _model(spark, data_dir)
     return candidates.rerank(_requests(spark, data_dir), model.pairs, model.matrix)
 
 
 def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often lists of one to ten items find a user's newest item when it is hidden from them."""
+    """How often lists of one to ten items find a user's newest item when it is hidden from them.
+
+    Returns, per list length `k`, the `n_users` tested, `hits`, `hit_rate` and `ndcg`. Users with
+    fewer than five items are not tested.
+    """
     training, hidden = evaluation.hide_newest_items(read_table(spark, data_dir, "ratings"))
     lists = scoring.top_items(training, materialize(cooccurrence(training)))
     return evaluation.hit_rates(lists, hidden)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each item is recommended against how often it is rated: coverage and bias."""
+    """How often each item is recommended against how often it is rated: coverage and bias.
+
+    Returns `item_id`, `n_users`, the `n_lists` that hold it, the `n_first` that it leads, and
+    `exposure`, its share of the users who have not rated it.
+    """
     model = _model(spark, data_dir)
     return evaluation.exposure(model.top_items(), model.pairs)

@@ -135,3 +135,16 @@ SELECT item_id, n_users, count(rank) AS n_lists, count(*) FILTER (rank = 1) AS n
        n_lists / nullif((SELECT count(DISTINCT user_id) FROM pairs) - n_users, 0) AS exposure
 FROM audiences LEFT JOIN lists USING (item_id) GROUP BY item_id, n_users
 """
+
+RECOMMEND_ALL_ITEMS = f"""
+WITH {RATINGS}
+SELECT user_id, item_id, coalesce(score, 0) AS score
+FROM (FROM (SELECT DISTINCT user_id FROM pairs), audiences)
+ANTI JOIN pairs USING (user_id, item_id) LEFT JOIN scores USING (user_id, item_id)
+"""
+
+CANDIDATE_SCORES = f"""
+WITH {RATINGS}, {OFFERS}
+SELECT DISTINCT user_id, item_id, coalesce(score, 0) AS score
+FROM open_offers LEFT JOIN scores USING (user_id, item_id) WHERE user_id IS NOT NULL
+"""

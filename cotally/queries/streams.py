@@ -1,6 +1,7 @@
 """The streaming jobs, run until they have caught up with a data folder.
 
-Run again on the same `output`, each resumes and reads only the files added since.
+Run again on the same `output`, each resumes and reads only the files added since. With an interval
+as `every`, such as "1 minute", it keeps running instead of returning.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,70 +14,109 @@ from cotally.sources.tables import read_table, stream_table
 from cotally.streaming import ratings, requests, words
 
 
-def stream_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Word counts kept current as lines arrive."""
-    job = words.WordCounts(spark, output or scratch_path(spark))
+def stream_word_count(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Word counts kept current as lines arrive.
+
+    Returns `word`, `cnt` and the arrival times `first_seen` and `last_seen`.
+    """
+    job = words.WordCounts(spark, output or scratch_path(spark), every)
     return job.run(stream_table(spark, data_dir, "corpus_lines"))
 
 
 def stream_top_common_words(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """The top twenty common words of corpora `a` and `b`, kept current as they grow."""
-    job = words.TopCommonWords(spark, output or scratch_path(spark))
+    """The top twenty common words of corpora `a` and `b`, kept current as they grow.
+
+    Returns `rank`, `word`, `cnt`, `cnt_a` and `cnt_b`, without stop words.
+    """
+    job = words.TopCommonWords(spark, output or scratch_path(spark), every)
     stop = read_table(spark, data_dir, "stop_words")
     return job.run(stream_table(spark, data_dir, "corpus_lines"), stop)
 
 
 def stream_daily_top_words(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Each day's twenty commonest unlisted words, with lines that come too late set aside."""
-    job = words.DailyTopWords(spark, output or scratch_path(spark))
+    """Each day's twenty commonest unlisted words, with lines that come too late set aside.
+
+    Returns the UTC date `written_on`, `rank`, `word` and `cnt`. A line is too late after 01:00 on
+    the next day, and is kept in the table `set_aside`.
+    """
+    job = words.DailyTopWords(spark, output or scratch_path(spark), every)
     stop = read_table(spark, data_dir, "stop_words")
     return job.run(stream_table(spark, data_dir, "corpus_lines"), stop)
 
 
 def stream_rating_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load raw rating lines into a typed table, each record once, and account for every file."""
-    job = ratings.RatingIngest(spark, output or scratch_path(spark))
+    """Load raw rating lines into a typed table, each record once, and account for every file.
+
+    Returns `file_name`, `n_lines`, `n_valid`, `n_rejected` and `score_sum`, counted from the stored
+    tables so that they can be reconciled with the source.
+    """
+    job = ratings.RatingIngest(spark, output or scratch_path(spark), every)
     return job.run(stream_table(spark, data_dir, "rating_lines"))
 
 
 def stream_latest_ratings(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Current ratings from a change stream that delivers late, twice and out of order."""
-    job = ratings.LatestRatings(spark, output or scratch_path(spark))
+    """Current ratings from a change stream that delivers late, twice and out of order.
+
+    Returns `user_id`, `item_id`, `score` and the winning `change_id` and `changed_at`. A withdrawn
+    pair stays out even if an older change arrives later.
+    """
+    job = ratings.LatestRatings(spark, output or scratch_path(spark), every)
     return job.run(stream_table(spark, data_dir, "rating_changes"))
 
 
-def stream_cooccurrence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The co-occurrence matrix kept current as ratings arrive."""
-    job = ratings.Cooccurrence(spark, output or scratch_path(spark))
+def stream_cooccurrence(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """The co-occurrence matrix kept current as ratings arrive.
+
+    Returns `item_a` < `item_b` and `co`. A new rating is matched with all of its user's earlier
+    ones.
+    """
+    job = ratings.Cooccurrence(spark, output or scratch_path(spark), every)
     return job.run(stream_table(spark, data_dir, "ratings"))
 
 
-def stream_item_trends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The ten items with the most raters in each sliding 24-hour window."""
-    job = ratings.ItemTrends(spark, output or scratch_path(spark))
+def stream_item_trends(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """The ten items with the most raters in each sliding 24-hour window.
+
+    Returns `window_start`, `rank`, `item_id` and `n_users`. Windows start every six hours from
+    midnight UTC and go by `rated_at`.
+    """
+    job = ratings.ItemTrends(spark, output or scratch_path(spark), every)
     return job.run(stream_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Each user's ratings grouped into visits, which a pause of over 30 minutes separates."""
-    job = ratings.RatingSessions(spark, output or scratch_path(spark))
+    """Each user's ratings grouped into visits, which a pause of over 30 minutes separates.
+
+    Returns `user_id`, `first_at`, `last_at`, `n_ratings` and `n_items`, open visits included.
+    """
+    job = ratings.RatingSessions(spark, output or scratch_path(spark), every)
     return job.run(stream_table(spark, data_dir, "ratings"))
 
 
 def stream_serve_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Answer each request with its best candidate, from a model saved before the first request."""
+    """Answer each request with its best candidate, from a model saved before the first request.
+
+    Returns `request_id`, `user_id`, `item_id` and `score`. Popularity breaks ties, and so decides
+    for unknown users. The answer is null if no unrated candidate is left.
+    """
     folder = output or scratch_path(spark)
     saved = f"{folder}/model"
     if files.exists(spark, saved):
@@ -84,13 +124,16 @@ def stream_serve_requests(
     else:
         pairs = rated_pairs(read_table(spark, data_dir, "ratings"))
         model = CooccurrenceModel.fit(pairs).save(saved)
-    job = requests.RequestAnswers(spark, folder)
+    job = requests.RequestAnswers(spark, folder, every)
     return job.run(stream_table(spark, data_dir, "score_requests"), model)
 
 
 def stream_request_conversions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """For each request, how many of its candidates the user went on to rate within an hour."""
-    job = requests.RequestConversions(spark, output or scratch_path(spark))
+    """For each request, how many of its candidates the user went on to rate within an hour.
+
+    Returns `request_id`, `n_converted` and `first_rated_at`. Either stream may be late.
+    """
+    job = requests.RequestConversions(spark, output or scratch_path(spark), every)
     return job.run(*(stream_table(spark, data_dir, name) for name in ("score_requests", "ratings")))

@@ -16,7 +16,11 @@ FIRST_UPDATE = "update-1"
 def merge_word_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, batch: str = FIRST_UPDATE
 ) -> DataFrame:
-    """The saved counts of `count_lines` after adding the words of `corpus_lines`."""
+    """The saved counts of `count_lines` after adding the words of `corpus_lines`.
+
+    Returns `corpus`, `word`, `saved_cnt`, `new_cnt` and their sum `cnt`. A side that lacks the word
+    is null. Malformed count lines go to the table `quarantine`.
+    """
     store = WordCountStore(spark, output or scratch_path(spark))
     store.load(read_table(spark, data_dir, "count_lines"))
     store.apply(read_table(spark, data_dir, "corpus_lines"), batch)
@@ -26,7 +30,11 @@ def merge_word_counts(
 def upsert_ratings(
     spark: SparkSession, data_dir: str, output: str | None = None, batch: str = FIRST_UPDATE
 ) -> DataFrame:
-    """The current ratings after the corrections, additions and withdrawals of `rating_changes`."""
+    """The current ratings after the corrections, additions and withdrawals of `rating_changes`.
+
+    Returns `user_id`, `item_id`, `score` and `status`: `kept`, `updated` or `inserted`. The latest
+    change to a pair wins, and unusable changes go to the table `quarantine`.
+    """
     store = RatingStore(spark, output or scratch_path(spark))
     store.load(read_table(spark, data_dir, "ratings"))
     store.apply(read_table(spark, data_dir, "rating_changes"), batch)
@@ -36,7 +44,11 @@ def upsert_ratings(
 def update_cooccurrence(
     spark: SparkSession, data_dir: str, output: str | None = None, batch: str = FIRST_UPDATE
 ) -> DataFrame:
-    """Apply `rating_changes` to the stored matrix and report the cells that moved."""
+    """Apply `rating_changes` to the stored matrix and report the cells that moved.
+
+    Returns `item_a` < `item_b`, `old_co` and `new_co`. Only the baskets of the users with a change
+    are read back.
+    """
     store = MatrixStore(spark, output or scratch_path(spark))
     store.load(read_table(spark, data_dir, "ratings"))
     store.apply(read_table(spark, data_dir, "rating_changes"), batch)
@@ -46,7 +58,10 @@ def update_cooccurrence(
 def refresh_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, batch: str = FIRST_UPDATE
 ) -> DataFrame:
-    """The published top-ten lists after `rating_changes`, with where each item stood before."""
+    """The published top-ten lists after `rating_changes`, with where each item stood before.
+
+    Returns `user_id`, `rank`, `item_id`, `score` and `old_rank`, which is null for a new entry.
+    """
     store = ListStore(spark, output or scratch_path(spark))
     store.load(read_table(spark, data_dir, "ratings"))
     store.apply(read_table(spark, data_dir, "rating_changes"), batch)

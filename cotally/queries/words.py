@@ -1,8 +1,11 @@
-"""The words of `corpus_lines`."""
+"""The words of `corpus_lines`.
+
+Words are compared exactly, case and punctuation included. The stop list is the table `stop_words`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotally.operators import phrases, postings, stop_words, words
+from cotally.operators import phrases, postings, ranking, stop_words, words
 from cotally.plans.scratch import scratch_path
 from cotally.queries.inputs import content_word_counts, lines_and_stop_list, masked_lines
 from cotally.sources.sinks import publish_table
@@ -10,71 +13,134 @@ from cotally.sources.tables import read_table
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every occurrence of a word, with its line and its position there."""
+    """Every occurrence of a word, with its line and its position there.
+
+    Returns `line_id`, `pos` from 1 and `word`. Null and blank lines give no rows.
+    """
     return words.tokenize_with_positions(read_table(spark, data_dir, "corpus_lines"), "line_id")
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word occurs, case and punctuation kept."""
+    """How often each word occurs, case and punctuation kept.
+
+    Returns `word` and `cnt`. No stop list applies.
+    """
     return words.word_count(read_table(spark, data_dir, "corpus_lines"))
 
 
+def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent words that are not on the stop list.
+
+    Returns `rank`, `cnt` and `word`. Ties go by word, also at the twentieth place.
+    """
+    lines, stop = lines_and_stop_list(spark, data_dir)
+    return ranking.top_k(stop_words.remove_stop_words(words.word_count(lines), stop))
+
+
 def folded_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts regardless of case and surrounding punctuation, with the spellings each one merges."""
+    """Counts regardless of case and surrounding punctuation, with the spellings each one merges.
+
+    Returns the lower-case `term`, its `cnt`, its number of spellings `n_forms` and the commonest of
+    them, `top_form`. Words made of punctuation alone are left out.
+    """
     return words.fold_counts(word_count(spark, data_dir))
 
 
 def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary by frequency, to see how many words it takes to cover a share of the text."""
+    """The vocabulary by frequency, to see how many words it takes to cover a share of the text.
+
+    Returns `rank`, `word`, `cnt`, the running total `cum_cnt` and `coverage`, which is that total
+    as a share of all occurrences. Ties go by word.
+    """
     return words.rank_coverage(word_count(spark, data_dir))
 
 
 def file_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every file: lines, blank lines, characters, words and vocabulary."""
+    """A profile of every file: lines, blank lines, characters, words and vocabulary.
+
+    Returns `file_name`, `n_lines`, `n_blank`, `n_chars` in code points, `n_words` and `n_distinct`.
+    Use it to spot empty, truncated or repetitive files.
+    """
     return words.file_stats(read_table(spark, data_dir, "corpus_lines"))
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many new words each day's load brings to each corpus."""
+    """How many new words each day's load brings to each corpus.
+
+    Returns `corpus`, the UTC `load_date`, its `n_words`, the `new_words` that the corpus never had
+    before, and the `vocabulary` so far. A day with only blank lines has a row too.
+    """
     return words.vocabulary_growth(read_table(spark, data_dir, "corpus_lines"))
 
 
 def strip_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line without its stop words, the rest in their order."""
+    """Every line without its stop words, the rest in their order.
+
+    Returns `line_id`, `kept_text` joined by single spaces, `n_kept` and `n_dropped`. Null text
+    stays null.
+    """
     return stop_words.strip_stop_words(*lines_and_stop_list(spark, data_dir))
 
 
 def stop_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each entry of the stop list removes, and which entries can never match."""
+    """What each entry of the stop list removes, and which entries can never match.
+
+    Returns each distinct `word`, how often it is listed (`n_listed`), whether it is `matchable`,
+    and the `n_removed` occurrences in `n_files` files. An entry that is empty or holds a separator
+    is not matchable.
+    """
     return stop_words.audit_stop_list(*lines_and_stop_list(spark, data_dir))
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the stop list lacks although they occur in at least half of the files."""
+    """Words that the stop list lacks although they occur in at least half of the files.
+
+    Returns `word`, `n_files`, `cnt` and `file_share`, out of the files that have any word. Counting
+    files keeps one huge file from nominating its own jargon.
+    """
     return stop_words.propose_stop_words(*lines_and_stop_list(spark, data_dir))
 
 
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-word phrases seen five times or more, and how far they exceed chance."""
+    """Two-word phrases seen five times or more, and how far they exceed chance.
+
+    Returns `first_word`, `second_word`, `cnt` and `lift`, the count over what independent words
+    would give. A phrase never spans a stop word or two lines.
+    """
     return phrases.collocations(masked_lines(spark, data_dir))
 
 
 def word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of words that stand within five places of each other five times or more."""
+    """Pairs of words that stand within five places of each other five times or more.
+
+    Returns `word_a` < `word_b` and their count `co`. Stop words are not paired but count as
+    distance.
+    """
     return phrases.word_cooccurrence(masked_lines(spark, data_dir))
 
 
 def word_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each word is in its corpus's graph of neighbouring words, after ten steps."""
+    """How central each word is in its corpus's graph of neighbouring words, after ten steps.
+
+    Returns `corpus`, `word`, `n_links` and `centrality`, which averages 1 per corpus. Two words are
+    linked if they stand side by side once the stop words are taken out.
+    """
     return phrases.word_centrality(masked_lines(spark, data_dir))
 
 
 def inverted_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store an index from each unlisted word to its files, in blocks of 1,000 postings."""
+    """Store an index from each unlisted word to its files, in blocks of 1,000 postings.
+
+    Returns `word`, `block_no` from 1, the word's `n_files` and the block's `postings`, each a
+    `file_name` and `cnt`, in order of file name.
+    """
     index = postings.inverted_index(content_word_counts(spark, data_dir, "file_name"))
     return publish_table(index, output or scratch_path(spark))
 
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five words most characteristic of each file: frequent there and rare elsewhere."""
+    """The five words most characteristic of each file: frequent there and rare elsewhere.
+
+    Returns `file_name`, `rank`, `word`, `cnt`, `n_files` and the tf-idf `weight`. Ties go by word.
+    """
     return postings.file_keywords(content_word_counts(spark, data_dir, "file_name"))

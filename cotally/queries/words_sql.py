@@ -119,3 +119,9 @@ SELECT file_name,
        word, cnt, n_files, weight
 FROM weighted QUALIFY rank <= 5
 """
+
+TOP_WORDS = f"""
+WITH {WORDS}
+SELECT row_number() OVER (ORDER BY count(*) DESC, word)::INT AS rank, count(*) AS cnt, word
+FROM content GROUP BY word QUALIFY rank <= 20
+"""

@@ -4,25 +4,29 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Results never depend on these. They keep skewed joins split and stream state off the heap.
+# Results never depend on these. They keep skewed joins split, well-compressed tables from passing
+# for small, and stream state off the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def submitted_session() -> SparkSession:
-    """The session of a submitted job. Settings given at submission win over the recommended."""
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        spark = SparkSession.builder.appName("cotally").getOrCreate()
-        given = spark.sparkContext.getConf()
-        for name, value in RECOMMENDED_SETTINGS.items():
-            if not given.contains(name):
-                spark.conf.set(name, value)
+def submitted_session(web_ui: bool = False) -> SparkSession:
+    """The session of a command. Settings given at submission win over the recommended ones."""
+    if spark := SparkSession.getActiveSession():
+        return spark
+    spark = SparkSession.builder.appName("cotally").config("spark.ui.enabled", web_ui).getOrCreate()
+    context, settings = spark.sparkContext, dict(RECOMMENDED_SETTINGS)
+    if context.master.startswith("local["):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in settings.items():
+        if not context.getConf().contains(name):
+            spark.conf.set(name, value)
     return spark
 
 

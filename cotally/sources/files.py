@@ -1,11 +1,14 @@
 """Folders on whichever file system Spark can reach: local, HDFS or an object store."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -82,3 +85,4 @@ def publishing(spark: SparkSession, output: str) -> Iterator[str]:
             raise FileExistsError(f"another run has published {output}")
         if not system.rename(_locate(spark, staging)[1], target):
             raise OSError(f"could not publish {output}")
+    log.info("published %s", output)

@@ -6,6 +6,7 @@ table, and a batch that has a marker is never applied again. Nothing is renamed,
 deleted, which also makes this safe on object stores. A table takes one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cotally.plans.joins import side_table
 from cotally.plans.scratch import materialize
 from cotally.sources import files
 
+log = logging.getLogger(__name__)
+
 MERGES_BETWEEN_REWRITES = 16
 
 _REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
@@ -54,27 +58,36 @@ class StoredTable:
         """The names of the batches applied so far, oldest first."""
         return [commit.batch for commit in self._commits()]
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later batches do not change the returned frame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as of now. Later batches do not change the returned frame.
+
+        `only` has some of the key's columns and selects the rows that match one of its own. It is
+        applied before the pending merges, so a small selection never shuffles the whole table.
+        """
         live = self._live(self._commits())
-        rows = self._scan([commit for commit in live if commit.kind != _MERGE], self.schema)
+        selection = side_table(only.distinct()) if live and only is not None else None
+
+        def scan(commits: list[_Commit], schema: str) -> DataFrame:
+            rows = self._scan(commits, schema)
+            if selection is None:
+                return rows
+            return rows.join(selection, selection.columns, "left_semi").select(*rows.columns)
+
+        rows = scan([commit for commit in live if commit.kind != _MERGE], self.schema)
+        change_schema = f"{self.schema}, _deleted boolean"
         merges = [
-            self._scan([commit], f"{self.schema}, _deleted boolean").withColumn(
-                "_number", F.lit(commit.number)
-            )
+            scan([commit], change_schema).withColumn("_number", F.lit(commit.number))
             for commit in live
             if commit.kind == _MERGE
         ]
         return self._with_changes(rows, self._newest(merges)) if merges else rows
 
     def stored_beside(self, rows: DataFrame) -> DataFrame:
-        """`rows`, with the columns stored under their key, or nulls if it is not stored.
-
-        A batch small enough to broadcast filters the table during its scan, so only the matching
-        rows are shuffled.
-        """
-        rows, key = materialize(rows), list(self.key)
-        return rows.join(self.read().join(rows, key, "left_semi"), key, "left")
+        """`rows`, with the columns stored under their key, or nulls if it is not stored."""
+        key = list(self.key)
+        if self._commits():
+            rows = materialize(rows)
+        return rows.join(self.read(only=rows.select(*key)), key, "left")
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole content of the table."""
@@ -127,10 +140,12 @@ class StoredTable:
     def _commit(self, kind: str, rows: DataFrame, batch: str) -> None:
         applied = self.batches()
         if batch in applied:
+            log.info("%s already holds batch %s", self.path, batch)
             return
         commit = _Commit(len(applied) + 1, kind, uuid4().hex, batch)
         rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
         files.create_marker(self.spark, f"{self._marker_folder}/{commit.marker()}")
+        log.info("%s: committed batch %s (%s)", self.path, batch, kind)
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         fields = StructType.fromDDL(self.schema).fields

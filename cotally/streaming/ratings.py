@@ -9,7 +9,6 @@ from cotally.operators.changes import changed_baskets, ignored_changes, winning_
 from cotally.operators.cooccurrence import CELL, cooccurrence_shift
 from cotally.operators.ratings import PAIR, rated_pairs, usable_ratings
 from cotally.operators.records import accepted, parse_rating_lines, rejected
-from cotally.operators.scoring import pairs_of
 from cotally.plans.partitions import use_all_cores, without_copies
 from cotally.plans.scratch import materialize
 from cotally.sources.stored import StoredTable
@@ -102,8 +101,8 @@ class Cooccurrence(StreamJob):
 
     def _apply(self, ratings: DataFrame, batch: str) -> None:
         """The pairs are stored last, so a repeated batch starts from the same baskets."""
-        arrivals = rated_pairs(ratings)
-        baskets = changed_baskets(self.pairs.read(), arrivals, F.expr("old + n_ratings"))
+        stored = self.pairs.read(only=ratings.select("user_id"))
+        baskets = changed_baskets(stored, rated_pairs(ratings), F.expr("old + n_ratings"))
         cells = self.matrix.stored_beside(cooccurrence_shift(baskets))
         self.matrix.merge(cells.withColumn("co", F.expr("coalesce(co, 0) + shift")), batch)
         self.pairs.merge(baskets.where("old != new").withColumnRenamed("new", "n_ratings"), batch)
@@ -159,7 +158,8 @@ class RatingSessions(StreamJob):
     def _apply(self, ratings: DataFrame, batch: str) -> None:
         """The baskets are stored last, so a repeated batch starts from the same sessions."""
         new = materialize(sessions.activity(ratings))
-        extended = materialize(sessions.extend_sessions(pairs_of(self.baskets.read(), new), new))
+        known = self.baskets.read(only=new.select("user_id"))
+        extended = materialize(sessions.extend_sessions(known, new))
         baskets = sessions.session_baskets(extended)
         absorbed = extended.where("NOT is_new AND first_at != opened_at")
         updates = (self.sessions, sessions.summarize_sessions(baskets)), (self.baskets, baskets)

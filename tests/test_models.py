@@ -7,6 +7,7 @@ from math import log
 import numpy as np
 import pytest
 
+from cotally.models import segments
 from cotally.models.biases import BiasModel
 from cotally.models.factors import RatingFactorModel
 from cotally.queries import learning
@@ -88,7 +89,11 @@ def test_factor_lists_are_full_and_hold_only_unseen_training_items(spark, odd_ta
         assert ranks[user] == list(range(1, 11))[: open_to[row].sum()]
 
 
-def test_segments_are_stable_and_tighter_than_one_centre(spark, medium_tables):
+@pytest.mark.parametrize("searched_items", [segments.MAX_CENTRE_ITEMS, 100])
+def test_segments_are_stable_and_tighter_than_one_centre(
+    spark, medium_tables, monkeypatch, searched_items
+):
+    monkeypatch.setattr(segments, "MAX_CENTRE_ITEMS", searched_items)
     users, _, _, counts = rating_matrix(medium_tables)
     sizes = np.count_nonzero(counts, axis=1)
     vectors = np.sign(counts) / np.sqrt(sizes)[:, None]

@@ -29,8 +29,9 @@ def test_a_grid_join_equals_a_plain_join(spark):
 def test_combinations_equal_a_filtered_self_join(spark, tile_edge):
     facts = spark.range(90).selectExpr("if(id % 3 = 0, 0, id % 40) AS key", "id", "-id AS x")
     side_a, side_b = facts.toDF("key", "id_a", "x_a"), facts.toDF("key", "id_b", "x_b")
+    expected = side_a.join(side_b, "key").where("id_a < id_b")
     found = joins.combinations(facts, "key", tile_edge)
-    assert rows(found) == rows(side_a.join(side_b, "key").where("id_a < id_b").select(found.columns))
+    assert rows(found) == rows(expected.select(found.columns))
 
 
 def test_combinations_spread_one_heavy_key_over_all_tasks(spark):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cotally.functions.text import words_of
 from cotally.operators import corpora, postings, ranking, stop_words, words
+from cotally.plans import blocks
 from cotally.queries.inputs import lines_and_stop_list
 from tests.support import executed_plan, rows
 
@@ -93,7 +94,7 @@ def test_keywords_survive_counts_whose_products_exceed_64_bits(spark):
 
 @pytest.mark.parametrize("sortable", [4, 1000])
 def test_postings_are_cut_into_ordered_blocks(spark, configure, monkeypatch, sortable):
-    monkeypatch.setattr(postings, "MAX_POSTINGS_PER_SORT", sortable)
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_SORT", sortable)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     files = {"hot": [f"f{number}" for number in range(23)], "full": list("edcba"), "rare": ["z"]}
     entries = [(file, word, 1) for word, names in files.items() for file in names]
