@@ -30,7 +30,7 @@ def parse_decimal(text: Column) -> Column:
 
 
 def wide(count: str) -> Column:
-    """A 64-bit count in a type where sums and products of two such counts cannot overflow."""
+    """A 64-bit count in a type whose sums cannot overflow."""
     return F.col(count).cast("decimal(19, 0)")
 
 
@@ -40,9 +40,14 @@ def or_zero(name: str) -> Column:
 
 
 def log_likelihood_ratio(*cells: tuple[Column, Column]) -> Column:
-    """How far counts depart from chance, from (observed, expected) per cell (Dunning, 1993)."""
-    terms = (
-        F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0)
-        for observed, expected in cells
-    )
-    return 2 * sum(terms)
+    """How far counts depart from chance, from (observed, expected) per cell (Dunning, 1993).
+
+    This is twice the sum of observed * ln(observed / expected). The cells' excesses add up to zero,
+    and taking each from its own term keeps the rounding errors of huge counts out of the result.
+    """
+    ratio = F.lit(0.0)
+    for observed, expected in cells:
+        excess = observed - expected
+        logarithm = F.coalesce(F.log1p(F.try_divide(excess, expected)), F.lit(0.0))
+        ratio += 2 * (observed * logarithm - excess)
+    return ratio

@@ -1,7 +1,7 @@
 """One tile of a `TiledProduct`: a band of sparse rows times a stripe that is held densely."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice, pairwise
+from itertools import islice, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from cotally.kernels.arrays import best_cells, best_per_group, encode, run_start
 Batches = Iterator[pa.RecordBatch]
 
 BATCHES_PER_BLOCK = 100
+ROWS_PER_BATCH = 5_000
 STRIP_CELLS = 250_000
 
 # Rounding a few places further first keeps noise from sending equal sums to either side of a half.
@@ -56,12 +57,15 @@ def _unpack_stripe(packed: pa.ChunkedArray) -> tuple[pa.Array, pa.Array, np.ndar
 
 
 class Tile:
-    """The entries (`row`, `inner`, `weight`) of one band and the packed blocks of one stripe."""
+    """The entries (`row`, `inner`, `weight`) of one band and the packed blocks of one stripe.
+
+    An entry without a weight is no part of the matrix. It names a cell for `chosen_cells`.
+    """
 
     def __init__(self, entries: pa.Table, blocks: pa.ChunkedArray):
-        inner_keys, self.columns, self._stripe = _unpack_stripe(blocks)
+        self.inner_keys, self.columns, self.stripe = _unpack_stripe(blocks)
         self.rows, row = encode(entries["row"])
-        inner = pc.index_in(entries["inner"], inner_keys).fill_null(len(inner_keys)).to_numpy()
+        inner = pc.index_in(entries["inner"], self.inner_keys).fill_null(-1).to_numpy()
         held_column = pc.index_in(entries["inner"], self.columns).fill_null(-1).to_numpy()
 
         order = np.lexsort((inner, row))
@@ -80,7 +84,7 @@ class Tile:
             scores = np.empty((len(starts) - 1, len(self.columns)))
             wanted = np.ones(scores.shape, bool)
             for row, (first, end) in enumerate(pairwise(starts)):
-                terms = self._stripe[self._inner[first:end]]
+                terms = self.stripe[self._inner[first:end]]
                 # Unlike BLAS, einsum adds up every column in the same order, so ties stay ties.
                 np.einsum("i,ij->j", self._weight[first:end], terms, out=scores[row])
                 if reached_only:
@@ -91,6 +95,15 @@ class Tile:
             scores[~wanted] = -np.inf
             yield top, scores, wanted
 
+    def chosen_terms(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per row that has both: its chosen columns, and its entries' inner keys and weights."""
+        is_chosen = np.isnan(self._weight) & (self._held_column >= 0)
+        is_entry = ~np.isnan(self._weight) & (self._inner >= 0)
+        for row, span in enumerate(starmap(slice, pairwise(self._row_starts))):
+            columns, entries = self._held_column[span][is_chosen[span]], is_entry[span]
+            if len(columns) and entries.any():
+                yield row, columns, self._inner[span][entries], self._weight[span][entries]
+
     def cells(self, rows: np.ndarray, columns: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
         """Cells of the product under their original ids."""
         ids = {"row": self.rows.take(rows), "column": self.columns.take(columns)}
@@ -101,7 +114,7 @@ def multiply_tile(batches: Batches, keep: Callable[[Tile], Batches]) -> Batches:
     """Assemble a tile from its partition, whose rows hold either an entry or a `block`."""
     if batches := list(batches):
         both = pa.Table.from_batches(batches)
-        entries, blocks = both.drop_columns("block").drop_null(), both["block"].drop_null()
+        entries, blocks = both.filter(both["row"].is_valid()), both["block"].drop_null()
         if len(entries) and len(blocks):
             yield from keep(Tile(entries, blocks))
 
@@ -139,3 +152,27 @@ def best_per_column(tile: Tile, n: int, floor: float) -> Batches:
     best, rank = best_per_group(columns[unbeaten], score[unbeaten], rows[unbeaten], n)
     kept = unbeaten[best]
     yield tile.cells(rows[kept], columns[kept], score=score[kept], rank=rank)
+
+
+def chosen_cells(tile: Tile) -> Batches:
+    """The chosen cells that have a term, with the columns of `TiledProduct.chosen_cells`."""
+
+    def summarize(row: int, columns: np.ndarray, inner: np.ndarray, weight: np.ndarray) -> dict:
+        factors = tile.stripe[inner[:, None], columns]
+        terms, present = weight[:, None] * factors, factors != 0
+        top = np.where(present, terms, -np.inf).argmax(axis=0)
+        return {
+            "rows": np.full(len(columns), row),
+            "columns": columns,
+            "score": terms.sum(axis=0),
+            "right_sum": factors.sum(axis=0),
+            "n_terms": present.sum(axis=0),
+            "top_term": terms[top, np.arange(len(columns))],
+            "top_inner": inner[top],
+        }
+
+    summaries = starmap(summarize, tile.chosen_terms())
+    while some := list(islice(summaries, ROWS_PER_BATCH)):
+        found = {name: np.concatenate([summary[name] for summary in some]) for name in some[0]}
+        found["top_inner"] = tile.inner_keys.take(found["top_inner"])
+        yield tile.cells(**found).filter(found["n_terms"] > 0)

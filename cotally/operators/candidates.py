@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cotally.functions.numbers import or_zero
 from cotally.operators.ratings import PAIR
-from cotally.operators.scoring import exclude_rated, sum_scores
-from cotally.plans.joins import grid_join, lookup, side_table
+from cotally.operators.scoring import exclude_rated, pairs_of, score_product
+from cotally.plans.joins import grid_join, lookup
 from cotally.plans.ordering import first_per_group
 from cotally.plans.scratch import materialize
 
@@ -40,41 +40,58 @@ def contributions(candidates: DataFrame, pairs: DataFrame, matrix: DataFrame) ->
     )
 
 
+def score_summaries(candidates: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The `contributions` to each distinct candidate that has any, summed up.
+
+    Returns its `score`, the total co-occurrence `weight`, the number of terms `n_reasons`, and the
+    largest `contribution` with its `because_item`, the first on a tie. Over a narrow catalog the
+    terms are added up in tiles and never shuffled.
+    """
+    product = score_product(pairs, matrix)
+    if product.too_wide:
+        strongest = F.min(F.struct((-F.col("contribution")).alias("deficit"), "rated_item"))
+        per_candidate = contributions(candidates, pairs, matrix).groupBy(*PAIR)
+        return per_candidate.agg(
+            F.sum("contribution").alias("score"),
+            F.sum("co").alias("weight"),
+            F.count("*").alias("n_reasons"),
+            F.max("contribution").alias("contribution"),
+            strongest["rated_item"].alias("because_item"),
+        )
+    return product.chosen_cells(candidates.select(*PAIR)).select(
+        *PAIR,
+        "score",
+        F.col("right_sum").cast(matrix.schema["co"].dataType).alias("weight"),
+        F.col("n_terms").alias("n_reasons"),
+        F.col("top_term").alias("contribution"),
+        F.col("top_inner").alias("because_item"),
+    )
+
+
 def candidate_scores(candidates: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Each distinct candidate's `score`, zero if it co-occurs with none of the user's items."""
-    scores = sum_scores(contributions(candidates, pairs, matrix))
-    return candidates.join(scores, PAIR, "left").select(*PAIR, or_zero("score"))
+    """Each distinct candidate's `score` and `weight`, both zero if nothing contributes to it."""
+    summaries = score_summaries(candidates, pairs_of(pairs, candidates), matrix)
+    scored = candidates.join(summaries, PAIR, "left")
+    return scored.select(*PAIR, or_zero("score"), or_zero("weight"))
 
 
 def weighted_means(candidates: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """Predict each candidate's rating as the mean of the user's own, weighted by co-occurrence."""
-    sums = contributions(candidates, pairs, matrix).groupBy(*PAIR)
-    means = sums.agg(F.expr("sum(co) AS weight"), F.expr("sum(contribution) AS weighted"))
-    return candidates.join(means, PAIR, "left").select(
-        *PAIR, or_zero("weight"), F.try_divide("weighted", "weight").alias("prediction")
-    )
+    prediction = F.try_divide("score", "weight").alias("prediction")
+    return candidate_scores(candidates, pairs, matrix).select(*PAIR, "weight", prediction)
 
 
 def explain(lists: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """Give each recommendation its reason, the rated item that contributed most to its score."""
-    strongest = F.min(F.struct((-F.col("contribution")).alias("deficit"), "rated_item"))
-    listed = materialize(lists.select(*PAIR))
-    # The lists name only a small part of the catalog, so most of the matrix is not needed.
-    items = listed.select(F.col("item_id").alias("item_b")).distinct()
-    cells = side_table(lookup(matrix, items, "item_b", "left_semi"))
-    terms = contributions(listed, pairs, cells)
-    return terms.groupBy(*PAIR).agg(
-        F.sum("contribution").alias("score"),
-        strongest["rated_item"].alias("because_item"),
-        F.max("contribution").alias("contribution"),
-        F.count("*").alias("n_reasons"),
-    )
+    summaries = score_summaries(materialize(lists.select(*PAIR)), pairs, matrix)
+    return summaries.select(*PAIR, "score", "because_item", "contribution", "n_reasons")
 
 
 def _scored_offers(requests: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
+    pairs = pairs_of(pairs, requests)
     unrated = materialize(exclude_rated(offers(requests), pairs))
-    scores = sum_scores(contributions(unrated.select(*PAIR).distinct(), pairs, matrix))
-    return lookup(unrated, scores, PAIR, "left").fillna({"score": 0.0})
+    summaries = score_summaries(unrated.select(*PAIR).dropna().distinct(), pairs, matrix)
+    return lookup(unrated, summaries.select(*PAIR, "score"), PAIR, "left").fillna({"score": 0.0})
 
 
 def rerank(requests: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:

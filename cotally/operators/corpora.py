@@ -110,8 +110,9 @@ def keywords(corpus_counts: DataFrame, min_keyness: float = SIGNIFICANT_RATIO) -
     `keyness` is the log-likelihood ratio of Rayson and Garside (2000).
     """
     counts = materialize(corpus_counts)
-    sizes = counts.groupBy("corpus").agg(F.sum("cnt").alias("size"))
-    sizes = sizes.withColumn("other_size", total(counts, F.sum("cnt")) - F.col("size"))
+    size = F.sum(wide("cnt"))
+    sizes = counts.groupBy("corpus").agg(size.alias("size")).withColumn("n", total(counts, size))
+    sizes = sizes.selectExpr("corpus", "double(size) AS size", "double(n - size) AS other_size")
     other_cnt = F.sum("cnt").over(Window.partitionBy("word")) - F.col("cnt")
     compared = lookup(counts.withColumn("other_cnt", other_cnt), sizes, "corpus")
 
@@ -122,7 +123,7 @@ def keywords(corpus_counts: DataFrame, min_keyness: float = SIGNIFICANT_RATIO) -
     return (
         compared.withColumn("keyness", keyness)
         .where(F.col("keyness") >= min_keyness)
-        .where(wide("cnt") * wide("other_size") > wide("other_cnt") * wide("size"))
+        .where("cnt * other_size > other_cnt * size")
         .select("corpus", "word", "cnt", "other_cnt", "keyness")
     )
 

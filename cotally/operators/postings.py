@@ -21,7 +21,7 @@ def file_keywords(postings: DataFrame, k: int = 5) -> DataFrame:
     rarity = F.ln(total(postings, F.count_distinct("file_name")) / F.col("n_files"))
     spread = postings.groupBy("word").agg(F.count("*").alias("n_files"))
     weighted = lookup(postings, spread, "word").withColumn("weight", F.col("cnt") * rarity)
-    # Weights that differ only by floating-point noise count as tied.
-    order = [F.round("weight", 9).desc(), "word"]
+    # Weights that agree to nine decimals count as tied; `round` would go through slow decimals.
+    order = [F.rint(F.col("weight") * 1e9).desc(), "word"]
     ranked = first_per_group(weighted, ["file_name"], order, k)
     return ranked.select("file_name", "rank", "word", "cnt", "n_files", "weight")

@@ -44,7 +44,8 @@ def exclude_rated(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
     return candidates.join(ratings.select(*PAIR), PAIR, "left_anti").select(*candidates.columns)
 
 
-def _tiled(pairs: DataFrame, matrix: DataFrame) -> TiledProduct:
+def score_product(pairs: DataFrame, matrix: DataFrame) -> TiledProduct:
+    """The ratings times the matrix, measured and ready to be computed in tiles."""
     return TiledProduct(pairs.select(*PAIR, "score"), matrix.select(*CELL, "co"))
 
 
@@ -62,12 +63,12 @@ def all_scores(pairs: DataFrame, matrix: DataFrame, in_order: bool = False) -> D
 
     `in_order` sorts by user and item, at far less cost than sorting the result afterwards.
     """
-    return _tiled(pairs, matrix).cells(reached_only=False, in_order=in_order)
+    return score_product(pairs, matrix).cells(reached_only=False, in_order=in_order)
 
 
 def related_scores(pairs: DataFrame, matrix: DataFrame, in_order: bool = False) -> DataFrame:
     """Like `all_scores`, for the items that co-occur with at least one of the user's."""
-    product = _tiled(pairs, matrix)
+    product = score_product(pairs, matrix)
     if product.too_sparse:
         scores = _joined(pairs, matrix.where("co != 0"))
         return sort_by_key(scores, PAIR) if in_order else scores
@@ -81,7 +82,7 @@ def top_items(
 
     With `decimals`, scores that agree to so many places count as tied.
     """
-    product = _tiled(pairs, matrix)
+    product = score_product(pairs, matrix)
     if product.too_sparse:
         scores = _contenders(pairs, matrix, n) if decimals is None else _joined(pairs, matrix)
         order = [highest_score(decimals), "item_id"]
@@ -103,7 +104,7 @@ def _best_by_shortlist(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame
     peaks = matrix.groupBy("item_b").agg(F.max("co").alias("peak"))
     shortlist = side_table(peaks.orderBy(F.desc("peak"), "item_b").limit(SHORTLIST_ITEMS))
     leading_cells = materialize(matrix.join(shortlist, "item_b", "left_semi"))
-    lists = materialize(_tiled(pairs, leading_cells).best_per_row(n))
+    lists = materialize(score_product(pairs, leading_cells).best_per_row(n))
 
     remaining = matrix.join(shortlist, "item_b", "left_anti").groupBy(F.expr("item_a AS item_id"))
     extremes = remaining.agg(F.min("co").alias("low"), F.max("co").alias("high"))
@@ -114,13 +115,13 @@ def _best_by_shortlist(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame
     in_doubt = last_listed.where("ceiling * (1 + 1e-9) > coalesce(score, 0)")
     in_doubt = side_table(in_doubt.select("user_id"))
 
-    rescored = _tiled(materialize(pairs.join(in_doubt, "user_id", "left_semi")), matrix)
+    rescored = score_product(materialize(pairs.join(in_doubt, "user_id", "left_semi")), matrix)
     return lists.join(in_doubt, "user_id", "left_anti").unionByName(rescored.best_per_row(n))
 
 
 def top_users(pairs: DataFrame, matrix: DataFrame, n: int = 100) -> DataFrame:
     """Each item's n users with the highest positive score for it, ties by `user_id`."""
-    product = _tiled(pairs, matrix)
+    product = score_product(pairs, matrix)
     if product.too_sparse:
         positive = _joined(pairs, matrix).where("score > 0")
         best = first_per_group(positive, ["item_id"], [highest_score(), "user_id"], n)

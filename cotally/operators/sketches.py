@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cotally.operators.corpora import common_words
 from cotally.operators.ranking import TOP_WORDS, top_k
+from cotally.operators.words import count_words
 from cotally.plans.joins import comparison_table
 from cotally.plans.scratch import materialize
 
@@ -102,7 +103,9 @@ def _counters_of_word() -> Column:
 
 def frequency_summary(tokens: DataFrame) -> DataFrame:
     """A count-min sketch as a table of at most DEPTH * WIDTH rows: `counter`, `cnt`."""
-    return tokens.select(_counters_of_word()).groupBy("counter").agg(F.count("*").alias("cnt"))
+    # Counting first hashes each word once, and shuffles fewer rows than the counters of every task.
+    counters = count_words(tokens).select(_counters_of_word(), "cnt")
+    return counters.groupBy("counter").agg(F.sum("cnt").alias("cnt"))
 
 
 def estimate_counts(summary: DataFrame, words: DataFrame) -> DataFrame:

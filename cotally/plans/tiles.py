@@ -12,7 +12,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StructType
 
 from cotally.kernels import dense
 from cotally.plans.ordering import first_per_group
@@ -32,6 +32,10 @@ MIN_BAND_ENTRIES = 5_000
 COPIED_ENTRY_COST = 750
 SPARSE_CELL_COST = 200
 
+# With more stripes than this, copying the left matrix to all of them for the sake of a few chosen
+# cells costs more than joining those cells' terms.
+MAX_STRIPES_FOR_CHOSEN_CELLS = 16
+
 
 class TiledProduct:
     """`left` (row, inner key, weight) times `right` (inner key, column, weight).
@@ -69,6 +73,11 @@ class TiledProduct:
         cells_per_entry = self._size.right_cells / max(self._size.right_rows, 1)
         return SPARSE_CELL_COST * cells_per_entry < self.width + COPIED_ENTRY_COST * self._stripes
 
+    @property
+    def too_wide(self) -> bool:
+        """Whether `chosen_cells` would cost more than a join."""
+        return self._stripes > MAX_STRIPES_FOR_CHOSEN_CELLS
+
     def cells(self, reached_only: bool, in_order: bool = False) -> DataFrame:
         """Every cell, zeros included, or only those reached through a non-zero cell of `right`.
 
@@ -79,7 +88,7 @@ class TiledProduct:
         keep = partial(dense.every_cell, reached_only=reached_only)
         bands = self._band_count(self._size.left_rows * self.width)
         sorted_by_bands = in_order and self._stripes == 1
-        cells = self._multiply(self._tiles(bands, sorted_by_bands), keep, ranked=False)
+        cells = self._multiply(self._tiles(self._left, bands, sorted_by_bands), keep)
         if in_order and not sorted_by_bands:
             return cells.orderBy(self._row_name, self._column_name)
         return cells
@@ -87,7 +96,7 @@ class TiledProduct:
     def best_per_row(self, n: int, floor: float = 0.0, decimals: int | None = None) -> DataFrame:
         """Each row's n highest scores above `floor`, with `rank`; ties go to the smaller column."""
         keep = partial(dense.best_per_row, n=n, floor=floor, decimals=decimals)
-        best = self._multiply(self._tiles(self._band_count()), keep)
+        best = self._multiply(self._tiles(self._left, self._band_count()), keep, rank=IntegerType())
         if self._stripes == 1:
             return best
         order = [highest_score(decimals), self._column_name]
@@ -96,9 +105,25 @@ class TiledProduct:
     def best_per_column(self, n: int, floor: float = 0.0) -> DataFrame:
         """Each column's n highest scores above `floor`, with `rank`; ties go to the smaller row."""
         keep = partial(dense.best_per_column, n=n, floor=floor)
-        best = self._multiply(self._tiles(self._band_count()), keep)
+        best = self._multiply(self._tiles(self._left, self._band_count()), keep, rank=IntegerType())
         return first_per_group(best, [self._column_name], [highest_score(), self._row_name], n)
 
+    def chosen_cells(self, chosen: DataFrame) -> DataFrame:
+        """Those of the distinct (row, column) in `chosen` that a non-zero cell of `right` reaches.
+
+        Next to `score` come the sum of those cells (`right_sum`), their number (`n_terms`), the
+        largest product (`top_term`) and its inner key (`top_inner`), the smallest on a tie.
+        """
+        entries = self._left.union(chosen.select("*", F.lit(None)))
+        return self._multiply(
+            self._tiles(entries, self._band_count()),
+            dense.chosen_cells,
+            right_sum=DoubleType(),
+            n_terms=LongType(),
+            top_term=DoubleType(),
+            top_inner=self._left.schema["inner"].dataType,
+        )
+
     def _band_count(self, output_cells: int = 0) -> int:
         """Enough bands to keep every tile within the limits, and to fill the cores if that pays."""
         entries = self._size.left_entries
@@ -113,13 +138,13 @@ class TiledProduct:
             )
         )
 
-    def _tiles(self, bands: int, ranges: bool = False) -> DataFrame:
+    def _tiles(self, left: DataFrame, bands: int, ranges: bool = False) -> DataFrame:
         """Both matrices in one frame, partitioned so that each partition is one tile."""
         stripes = self._stripes
         if ranges:
-            left, band = self._left.repartitionByRange(bands, "row"), F.spark_partition_id()
+            left, band = left.repartitionByRange(bands, "row"), F.spark_partition_id()
         else:
-            left, band = self._left, bucket_of(["row"], bands)
+            band = bucket_of(["row"], bands)
         left = left.withColumn("band", band).withColumn("stripe", each_bucket(stripes))
         right = (
             self._right.withColumn("stripe", bucket_of(["column"], stripes))
@@ -130,11 +155,10 @@ class TiledProduct:
         both = left.unionByName(right, allowMissingColumns=True)
         return both.repartitionById(bands * stripes, tile).drop("band", "stripe")
 
-    def _multiply(self, tiles: DataFrame, keep: Callable, ranked: bool = True) -> DataFrame:
+    def _multiply(self, tiles: DataFrame, keep: Callable, **more: DataType) -> DataFrame:
         schema = StructType([self._left.schema["row"], self._right.schema["column"]])
-        schema.add("score", "double")
-        if ranked:
-            schema.add("rank", "integer")
+        for name, data_type in {"score": DoubleType(), **more}.items():
+            schema.add(name, data_type)
         product = tiles.mapInArrow(partial(dense.multiply_tile, keep=keep), schema.toNullable())
         return product.toDF(self._row_name, self._column_name, *schema.names[2:])
 

@@ -86,13 +86,18 @@ later AS (SELECT word, count(*) AS n FROM tokens GROUP BY word),
 counts AS (
     SELECT word, coalesce(earlier.n, 0) AS earlier_cnt, coalesce(later.n, 0) AS cnt
     FROM earlier FULL JOIN later USING (word)),
-expected AS (
-    SELECT *, (earlier_cnt + cnt) / sum(earlier_cnt + cnt) OVER () AS rate,
-           sum(earlier_cnt) OVER () AS earlier_size, sum(cnt) OVER () AS size
-    FROM counts)
-SELECT word, earlier_cnt, cnt, cnt > size * rate AS rising,
-       2 * (if(cnt > 0, cnt * ln(cnt / (size * rate)), 0)
-            + if(earlier_cnt > 0, earlier_cnt * ln(earlier_cnt / (earlier_size * rate)), 0)
-       ) AS keyness
-FROM expected WHERE keyness >= 10.83
+sized AS (
+    SELECT *, sum(earlier_cnt) OVER () AS earlier_size, sum(cnt) OVER () AS size,
+           cnt * earlier_size - earlier_cnt * size AS lead
+    FROM counts),
+-- ratio = 1 + excess is a count over its expected value. Near 1, its logarithm needs the series.
+cells AS (
+    SELECT *, unnest([cnt, earlier_cnt]) AS seen,
+           unnest([lead / size, -lead / earlier_size]) / (cnt + earlier_cnt) AS excess,
+           unnest([cnt / size, earlier_cnt / earlier_size])
+               * (size + earlier_size) / (cnt + earlier_cnt) AS ratio
+    FROM sized WHERE lead != 0)
+SELECT word, earlier_cnt, cnt, lead > 0 AS rising,
+       2 * sum(seen * if(abs(excess) < 1e-5, excess - excess ** 2 / 2, ln(ratio))) AS keyness
+FROM cells WHERE seen > 0 GROUP BY ALL HAVING keyness >= 10.83
 """

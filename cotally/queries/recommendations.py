@@ -119,7 +119,7 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = _model(spark, data_dir)
     asked = candidates.unrated_candidates(_requests(spark, data_dir), model.pairs)
-    return candidates.candidate_scores(asked, model.pairs, model.matrix)
+    return candidates.candidate_scores(asked, model.pairs, model.matrix).drop("weight")
 
 
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from cotally.models.cooccurrence import CooccurrenceModel
 from cotally.operators.candidates import best_candidates, offers
 from cotally.operators.conversions import CONVERSION_WINDOW, conversion_summary, first_conversions
 from cotally.operators.ratings import PAIR, usable_ratings
-from cotally.operators.scoring import pairs_of
 from cotally.plans.joins import side_table
 from cotally.plans.partitions import without_copies
 from cotally.plans.scratch import materialize
@@ -26,8 +25,8 @@ class RequestAnswers(StreamJob):
 
     def start(self, requests: DataFrame, model: CooccurrenceModel) -> list[StreamingQuery]:
         def answer(new: DataFrame, batch: str) -> None:
-            pairs = materialize(pairs_of(model.pairs, new))
-            self.answers.append(best_candidates(new, pairs, model.matrix, model.audiences), batch)
+            best = best_candidates(new, model.pairs, model.matrix, model.audiences)
+            self.answers.append(best, batch)
 
         return [self._for_each_update(without_copies(requests, ["request_id"]), answer)]
 

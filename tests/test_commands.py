@@ -155,6 +155,17 @@ def test_baskets_keep_repeats_in_order(spark, put, out):
     assert rows(spark.read.parquet(str(out))) == [(1, 4, entries)]
 
 
+def test_baskets_in_blocks_count_their_repeats(spark, put, out):
+    assert run("baskets", put("ratings.csv", "1,20,3 01,104,2 1,20,3"), out, "--in-blocks") == 0
+    assert rows(spark.read.parquet(str(out))) == [(1, 1, [("104", 2.0, 1), ("20", 3.0, 2)])]
+
+
+def test_a_negative_rating_gives_unrelated_items_a_plain_zero(put, out, caplog):
+    assert run("recommend", put("ratings.csv", "1,a,-2 2,b,1 broken"), out) == 0
+    assert written_lines(out) == ["1\tb,0.0", "2\ta,0.0"]
+    assert "1 malformed records" in caplog.text
+
+
 def test_the_dense_matrix_has_explicit_zeros(spark, put, out):
     assert run("dense-matrix", put("ratings.csv", RATINGS), out) == 0
     items = ["20", "101", "102", "103", "104"]
@@ -186,6 +197,8 @@ def test_only_a_complete_matrix_is_used_and_reused(spark, put, out, tmp_path):
 def test_ready_made_queries_are_listed_and_run(spark, small_tables, out, capsys):
     assert run("list-queries") == 0
     assert "top_k_common_words" in capsys.readouterr().out
+    assert run("list-queries", "word_count") == 0
+    assert "Returns `word` and `cnt`" in capsys.readouterr().out
     assert run("query", "no_such_query", small_tables) == 1
     assert run("query", "top_k_common_words", small_tables, "--batch", "x") == 1
     assert run("query", "top_k_common_words", small_tables, "--result", out) == 0

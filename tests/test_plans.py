@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cotally.plans import joins, ordering, scratch
+from cotally.plans import joins, ordering, partitions, scratch
 from cotally.plans.solver import solve_symmetric
 from cotally.queries import corpora
 from tests.support import executed_plan, rows
@@ -80,6 +80,12 @@ def test_pieces_bound_the_size_of_a_hot_group(spark):
     assert pieces.where("piece > 0").select("key").distinct().collect() == [(0,)]
 
 
+def test_copies_are_dropped_whatever_their_other_columns_hold(spark):
+    key = "if(id % 3 = 0, 9007199254740993, nullif(id % 5, 4)) AS key"
+    facts = spark.range(900).selectExpr(key).withColumn("listed", F.array("key"))
+    assert rows(partitions.without_copies(facts, ["key"])) == rows(facts.distinct())
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     facts = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", "id")
     plan = executed_plan(ordering.first_per_group(facts, ["key"], ["id"], 3))

@@ -8,7 +8,7 @@ import pytest
 
 from cotally.kernels import dense
 from cotally.models.cooccurrence import CooccurrenceModel
-from cotally.operators import cooccurrence, itemsets, neighbours, popularity, scoring
+from cotally.operators import candidates, cooccurrence, itemsets, neighbours, popularity, scoring
 from cotally.operators.ratings import rated_pairs
 from cotally.plans import row_sums, tiles
 from tests.support import executed_plan, rows
@@ -130,6 +130,21 @@ def test_top_items_through_a_shortlist(model, monkeypatch, shortlisted):
     assert rows(model.top_items(3)) == best_of(brute_force_scores(True), 3)
 
 
+@pytest.mark.parametrize("stripe_cells", [10_000, 500, 10], ids=["one tile", "many tiles", "join"])
+def test_score_summaries(spark, model, monkeypatch, stripe_cells):
+    monkeypatch.setattr(tiles, "MAX_STRIPE_CELLS", stripe_cells)
+    matrix, ratings = brute_force_matrix(), {rating[:2]: rating[2] for rating in sorted(RATINGS)}
+    expected = []
+    for user, item, score in brute_force_scores(True):
+        reasons = [rated for rater, rated in ratings if rater == user and matrix[rated, item]]
+        terms = {rated: ratings[user, rated] * matrix[rated, item] for rated in reasons}
+        weight, best = sum(matrix[rated, item] for rated in reasons), max(terms, key=terms.get)
+        expected.append((user, item, score, weight, len(reasons), terms[best], best))
+    asked = [cell[:2] for cell in brute_force_scores(False)] + [(0, "unknown"), (-1, "7")]
+    asked = spark.createDataFrame(asked, "user_id long, item_id string")
+    assert rows(candidates.score_summaries(asked, model.pairs, model.matrix)) == expected
+
+
 def test_top_users(model, strategy):
     by_item = [(item, user, score) for user, item, score in brute_force_scores(True)]
     assert rows(scoring.top_users(model.pairs, model.matrix, 4)) == best_of(by_item, 4)

@@ -34,6 +34,14 @@ def test_merges_insert_update_and_delete(table, frame):
     assert rows(table.read()) == [("a", 10), ("b", 20), ("c", 3)]
 
 
+def test_a_selection_sees_the_pending_merges(table, frame):
+    table.replace(frame(a=1, b=2, c=3), "load")
+    table.merge(frame(a=10, b=None, d=4), "first", delete_when="value IS NULL")
+    keys = frame(a=0, b=0, never_stored=0).select("key")
+    assert rows(table.read(only=keys.union(keys))) == [("a", 10)]
+    assert rows(table.stored_beside(keys)) == [("a", 10), ("b", None), ("never_stored", None)]
+
+
 def test_a_row_on_which_the_delete_condition_is_null_is_kept(table, frame):
     table.merge(frame(a=None, b=0), "first", delete_when="value = 0")
     assert rows(table.read()) == [("a", None)]
