@@ -7,17 +7,19 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotally.functions.dates import shifted
+from cotally.functions.dates import micros
 from cotally.models.base import TableModel
 from cotally.operators.words import tokenize, word_count
-from cotally.plans.joins import total
+from cotally.plans.joins import lookup, total
 from cotally.plans.ordering import first_per_group
 from cotally.plans.scratch import materialize
 
 
 def split_by_arrival(lines: DataFrame, recent: timedelta) -> tuple[DataFrame, DataFrame]:
     """The older lines, and those that arrived less than `recent` before the last."""
-    is_recent = shifted("arrived_at", recent) > total(lines, F.max("arrived_at"))
+    # As a constant, the cut-off is found once and reaches the scan as a filter.
+    (cut_off,) = lines.agg(F.max(F.unix_micros("arrived_at")) - micros(recent)).first()
+    is_recent = F.col("arrived_at") > F.timestamp_micros(F.lit(cut_off or 0))
     return lines.where(~is_recent), lines.where(is_recent)
 
 
@@ -60,7 +62,7 @@ class CorpusClassifier(TableModel):
             .join(self.evidence, "word")
             .groupBy("line_id", "corpus")
             .agg(F.sum("weight").alias("support"), F.count("*").alias("n_seen"))
-            .join(self.corpora, "corpus")
+            .transform(lookup, self.corpora, "corpus")
         )
         n_known = F.max("n_seen").over(Window.partitionBy("line_id"))
         fit = F.col("log_prior") + F.col("support") - n_known * F.col("log_size")

@@ -1,10 +1,18 @@
-"""Bundles of items that many users rated together."""
+"""Bundles of items that many users rated together.
+
+Sets grow by one item per pass, and only by items that already extend their prefix to a frequent set
+(Zaki, 2000). MLlib's FP-growth is not used because it cannot stop at a size: a few users who share
+thirty items would give it a billion sets.
+
+`holdings` has a row for each user and prefix that they hold: the prefix's items in one column each,
+and the array `rest` of their later items that could still extend it.
+"""
 
 from fractions import Fraction
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally.operators.ratings import audience_sizes
@@ -18,39 +26,28 @@ def frequent_itemsets(
 ) -> DataFrame:
     """The sets of 2 to `max_size` items held by `min_users` and by `min_share` of all users.
 
-    Sets grow by one item per pass, and only by items that already extend their prefix to a frequent
-    set (Zaki, 2000). MLlib's FP-growth is not used because it cannot stop at a size: a few users
-    who share thirty items would give it a billion sets.
-
     Only frequent items are numbered and put in baskets. There are at most
     (mean basket size / `min_share`) of those, however large the catalog or the heaviest user.
     """
     n_users = pairs.select("user_id").distinct().count()
     is_frequent = F.col("n_users") >= max(min_users, ceil(n_users * min_share))
-    frequent = audience_sizes(pairs).where(is_frequent)
-    codes = side_table(frequent.selectExpr("item_id", "row_number() OVER (ORDER BY item_id) code"))
-    holdings = (
-        pairs.join(codes, "item_id")
-        .transform(spread_by, "user_id")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
-    )
-    holdings = materialize(holdings.select("rest"))
+    code = F.row_number().over(Window.orderBy("item_id")).alias("code")
+    codes = side_table(audience_sizes(pairs).where(is_frequent).select("item_id", code))
+    baskets = spread_by(pairs.join(codes, "item_id"), "user_id").groupBy("user_id")
+    holdings = baskets.agg(F.sort_array(F.collect_list("code")).alias("rest")).select("rest")
+    holdings = materialize(holdings)
 
-    prefix, levels = [], []
+    levels = []
     for size in range(2, max_size + 1):
-        holdings = _extend(holdings, prefix, f"item_{size - 1}")
-        prefix = holdings.columns[:-1]
-        grown = holdings.select(*prefix, F.explode_outer("rest").alias("last")).dropna()
-        sets = grown.groupBy(*prefix, "last").agg(F.count("*").alias("n_users"))
-        sets = materialize(sets.where(is_frequent))
-        levels.append(sets.select(F.array(*prefix, "last").alias("codes"), "n_users"))
-        viable = sets.groupBy(*prefix).agg(F.collect_list("last").alias("viable"))
-        holdings = lookup(holdings, viable.where(F.size("viable") > 1), prefix)
-        holdings = holdings.select(*prefix, F.array_intersect("rest", "viable").alias("rest"))
+        holdings = _lengthen_prefixes(holdings)
+        sets = materialize(_count_extensions(holdings).where(is_frequent))
+        levels.append(sets.selectExpr("array_append(prefix, last) AS codes", "n_users"))
+        if size < max_size:
+            holdings = _keep_frequent_extensions(holdings, sets)
 
     ids = total(codes, F.sort_array(F.collect_list("item_id")))
-    return reduce(DataFrame.union, levels).withColumn("ids", ids).select(
+    found = reduce(DataFrame.union, levels).withColumn("ids", ids)
+    return found.select(
         F.transform("codes", lambda code: F.element_at("ids", code)).alias("item_ids"),
         F.size("codes").alias("n_items"),
         "n_users",
@@ -58,7 +55,32 @@ def frequent_itemsets(
     )
 
 
-def _extend(holdings: DataFrame, prefix: list[str], name: str) -> DataFrame:
+def _prefix(holdings: DataFrame) -> list[str]:
+    return [name for name in holdings.columns if name != "rest"]
+
+
+def _lengthen_prefixes(holdings: DataFrame) -> DataFrame:
     """Move each item of `rest` in turn onto the prefix, keeping only the items after it."""
-    moved = holdings.select("*", F.posexplode_outer("rest").alias("at", name))
-    return moved.select(*prefix, name, F.expr("slice(rest, at + 2, size(rest)) AS rest"))
+    prefix = _prefix(holdings)
+    added = f"item_{len(prefix) + 1}"
+    moved = holdings.select("*", F.posexplode_outer("rest").alias("at", added))
+    return moved.select(*prefix, added, F.expr("slice(rest, at + 2, size(rest)) AS rest"))
+
+
+def _count_extensions(holdings: DataFrame) -> DataFrame:
+    """The `n_users` who hold each `prefix` together with a `last` item."""
+    prefix = _prefix(holdings)
+    grown = holdings.select(*prefix, F.explode_outer("rest").alias("last")).dropna()
+    counted = grown.groupBy(*prefix, "last").agg(F.count("*").alias("n_users"))
+    return counted.select(F.array(*prefix).alias("prefix"), "last", "n_users")
+
+
+def _keep_frequent_extensions(holdings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Narrow `rest` to the items that made a frequent set, where at least two of them did."""
+    prefix = _prefix(holdings)
+    viable = sets.groupBy("prefix").agg(F.collect_list("last").alias("viable"))
+    # The next count groups by the prefix's columns. Joining on those too would make Spark keep a
+    # popular prefix in one task to save a shuffle, instead of splitting it.
+    keyed = holdings.withColumn("prefix", F.array(*prefix))
+    narrowed = lookup(keyed, viable.where(F.size("viable") > 1), "prefix")
+    return narrowed.select(*prefix, F.array_intersect("rest", "viable").alias("rest"))

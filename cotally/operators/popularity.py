@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cotally.operators.ratings import audience_sizes
 from cotally.operators.scoring import LIST_LENGTH
+from cotally.plans.joins import side_table
 from cotally.plans.ordering import first_per_group, with_position
-from cotally.plans.scratch import materialize
 
 PAGE_PLACES = 1024
 
@@ -18,7 +18,7 @@ def popular_unrated_items(pairs: DataFrame, users: DataFrame, n: int = LIST_LENG
     first n places that their own ratings leave free.
     """
     order = [F.desc("n_users"), "item_id"]
-    chart = materialize(with_position(audience_sizes(pairs), "place", order))
+    chart = side_table(with_position(audience_sizes(pairs), "place", order))
     taken = pairs.join(chart, "item_id").select("user_id", "place")
     everyone = pairs.select("user_id").union(users.select("user_id")).dropna().distinct()
     free = _free_places(taken.union(everyone.withColumn("place", F.lit(0))), n)

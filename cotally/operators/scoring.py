@@ -53,11 +53,6 @@ def _joined(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     return exclude_rated(sum_scores(score_contributions(pairs, matrix)), pairs)
 
 
-def _contenders(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
-    sides = pairs.select(*PAIR, "score"), matrix.select(*CELL, "co")
-    return exclude_rated(contending_cells(*sides, n, spare_per_entry=1).toDF(*PAIR, "score"), pairs)
-
-
 def all_scores(pairs: DataFrame, matrix: DataFrame, in_order: bool = False) -> DataFrame:
     """Each user's score for every item of the matrix that they have not rated, zeros included.
 
@@ -83,17 +78,30 @@ def top_items(
     With `decimals`, scores that agree to so many places count as tied.
     """
     product = score_product(pairs, matrix)
-    if product.too_sparse:
-        scores = _contenders(pairs, matrix, n) if decimals is None else _joined(pairs, matrix)
-        order = [highest_score(decimals), "item_id"]
-        best = first_per_group(scores.where("score > 0"), ["user_id"], order, n)
-    elif product.width > SHORTLIST_FROM_ITEMS and decimals is None:
+    is_wide = decimals is None and product.width > SHORTLIST_FROM_ITEMS
+    if is_wide and product.terms_per_entry > SHORTLIST_ITEMS:
         best = _best_by_shortlist(pairs, matrix.where("item_a != item_b"), n)
     else:
-        best = product.best_per_row(n, decimals=decimals)
+        best = _best_of_all(product, pairs, matrix, n, decimals)
     return best.select("user_id", "rank", "item_id", "score")
 
 
+def _best_of_all(
+    product: TiledProduct, pairs: DataFrame, matrix: DataFrame, n: int, decimals: int | None = None
+) -> DataFrame:
+    """The lists from scoring the whole catalog."""
+    if not product.too_sparse:
+        return product.best_per_row(n, decimals=decimals)
+    if decimals is None:
+        sides = pairs.select(*PAIR, "score"), matrix.select(*CELL, "co")
+        contenders = contending_cells(*sides, n, spare_per_entry=1).toDF(*PAIR, "score")
+        scores = exclude_rated(contenders, pairs)
+    else:
+        scores = _joined(pairs, matrix)
+    order = [highest_score(decimals), "item_id"]
+    return first_per_group(scores.where("score > 0"), ["user_id"], order, n)
+
+
 def _best_by_shortlist(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
     """Exact lists at a cost that, for most users, does not grow with the catalog.
 
@@ -115,8 +123,9 @@ def _best_by_shortlist(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame
     in_doubt = last_listed.where("ceiling * (1 + 1e-9) > coalesce(score, 0)")
     in_doubt = side_table(in_doubt.select("user_id"))
 
-    rescored = score_product(materialize(pairs.join(in_doubt, "user_id", "left_semi")), matrix)
-    return lists.join(in_doubt, "user_id", "left_anti").unionByName(rescored.best_per_row(n))
+    their_pairs = materialize(pairs.join(in_doubt, "user_id", "left_semi"))
+    rescored = _best_of_all(score_product(their_pairs, matrix), their_pairs, matrix, n)
+    return lists.join(in_doubt, "user_id", "left_anti").unionByName(rescored)
 
 
 def top_users(pairs: DataFrame, matrix: DataFrame, n: int = 100) -> DataFrame:

@@ -14,17 +14,18 @@ from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import materialize
 
 
-def _with_audience_of(pairs: DataFrame, min_users: int) -> DataFrame:
-    """Leave out the long tail of items too rare to share `min_users` with any other."""
-    enough = audience_sizes(pairs).where(F.col("n_users") >= min_users)
-    return lookup(pairs, enough, "item_id", "left_semi")
+def _audiences_of_at_least(pairs: DataFrame, min_users: int) -> DataFrame:
+    """Leaves out the long tail of items too rare to share `min_users` with any other."""
+    return side_table(audience_sizes(pairs).where(F.col("n_users") >= min_users))
 
 
-def _shared_audiences(pairs: DataFrame) -> DataFrame:
+def _shared_audiences(pairs: DataFrame, min_shared: int = 1) -> DataFrame:
     """Both directions of two items with `n_shared` users, out of `n_a` and `n_b`."""
+    audiences = _audiences_of_at_least(pairs, min_shared)
+    if min_shared > 1:
+        pairs = pairs.join(audiences, "item_id", "left_semi")
     cells = item_pairs(pairs).groupBy(*CELL).agg(F.count("*").alias("n_shared"))
-    cells = both_ways(cells, *CELL)
-    audiences = side_table(audience_sizes(pairs))
+    cells = both_ways(cells.where(F.col("n_shared") >= min_shared), *CELL)
     for side in "ab":
         cells = cells.join(audiences.toDF(f"item_{side}", f"n_{side}"), f"item_{side}")
     return cells
@@ -47,8 +48,7 @@ def association_rules(
 ) -> DataFrame:
     """Rules "who rated the antecedent also rated the consequent": support, confidence and lift."""
     return (
-        _shared_audiences(_with_audience_of(pairs, min_users))
-        .where(F.col("n_shared") >= min_users)
+        _shared_audiences(pairs, min_users)
         .withColumn("n_users", total(pairs, F.count_distinct("user_id")))
         .selectExpr(
             "item_a AS antecedent",
@@ -92,9 +92,10 @@ def adjusted_cosine(pairs: DataFrame, min_shared: int = 5) -> DataFrame:
     """
     means = pairs.groupBy("user_id").agg(F.avg("score").alias("mean"))
     centred = lookup(pairs, means, "user_id").selectExpr("user_id", "item_id", "score - mean AS d")
+    centred = centred.join(_audiences_of_at_least(pairs, min_shared), "item_id", "left_semi")
     cosine = F.expr("try_divide(sum(d_a * d_b), sqrt(sum(d_a * d_a) * sum(d_b * d_b)))")
     return (
-        item_pairs(_with_audience_of(materialize(centred), min_shared), "d")
+        item_pairs(materialize(centred), "d")
         .groupBy(*CELL)
         .agg(F.count("*").alias("n_shared"), F.round(cosine, 12).alias("similarity"))
         .where(F.col("n_shared") >= min_shared)

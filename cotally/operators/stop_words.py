@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cotally.functions.numbers import or_zero
 from cotally.functions.text import has_words, is_word, words_of
-from cotally.operators.words import count_words, tokenize, word_count
+from cotally.operators.words import word_count
 from cotally.plans.joins import lookup, total
 
 MAX_INLINE_ENTRIES = 10_000
@@ -65,10 +65,8 @@ def strip_stop_words(lines: DataFrame, stop: DataFrame) -> DataFrame:
 def audit_stop_list(lines: DataFrame, stop: DataFrame) -> DataFrame:
     """Per entry: how often it is listed, whether it can match, and what it removes from where."""
     entries = stop.where(F.col("word").isNotNull()).groupBy("word")
-    hits = count_words(tokenize(lines, "file_name")).join(stop, "word", "left_semi")
-    effect = hits.groupBy("word").agg(
-        F.sum("cnt").alias("n_removed"), F.count("*").alias("n_files")
-    )
+    effect = _spread_over_files(lines).join(stop, "word", "left_semi")
+    effect = effect.withColumnRenamed("cnt", "n_removed")
     return (
         entries.agg(F.count("*").alias("n_listed"))
         .withColumn("matchable", is_word(F.col("word")))
@@ -79,11 +77,14 @@ def audit_stop_list(lines: DataFrame, stop: DataFrame) -> DataFrame:
 
 def propose_stop_words(lines: DataFrame, stop: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Unlisted words that occur in at least `min_share` of the files that have any word."""
-    postings = remove_stop_words(word_count(lines, "file_name"), stop)
     all_files = total(lines.where(has_words(F.col("text"))), F.count_distinct("file_name"))
     return (
-        postings.groupBy("word")
-        .agg(F.count("*").alias("n_files"), F.sum("cnt").alias("cnt"))
+        remove_stop_words(_spread_over_files(lines), stop)
         .withColumn("file_share", F.col("n_files") / all_files)
         .where(F.col("file_share") >= min_share)
     )
+
+
+def _spread_over_files(lines: DataFrame) -> DataFrame:
+    per_word = word_count(lines, "file_name").groupBy("word")
+    return per_word.agg(F.count("*").alias("n_files"), F.sum("cnt").alias("cnt"))

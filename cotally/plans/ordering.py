@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cotally.plans.joins import side_table
 from cotally.plans.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -62,5 +63,15 @@ def with_running_totals(
 def with_position(
     frame: DataFrame, name: str, order: Order, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each row's 64-bit position, from 1, within its group or the whole frame."""
-    return with_running_totals(frame, order, {name: F.lit(1)}, group)
+    """Add each row's 64-bit position, from 1, within its non-null group or the whole frame.
+
+    The rows are sorted across tasks and written out with consecutive ids per task. One offset per
+    task and group turns those into positions, so reading the result shuffles nothing again.
+    """
+    ids = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranges = materialize(frame.orderBy(*group, *order).withColumns(ids | {"_all": F.lit(0)}))
+    piece = ["_all", *group, "_range"]
+    last_position = F.sum(F.count("*")).over(Window.partitionBy("_all", *group).orderBy("_range"))
+    offsets = ranges.groupBy(*piece).agg((last_position - F.max("_id")).alias("_offset"))
+    offsets = side_table(offsets) if group else F.broadcast(offsets)
+    return ranges.join(offsets, piece).select(*frame.columns, F.expr("_id + _offset").alias(name))

@@ -7,7 +7,7 @@ shuffled. The number of tiles grows with both matrices, and nothing is broadcast
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -67,11 +67,27 @@ class TiledProduct:
         """About how many columns the product has."""
         return self._size.width
 
+    @cached_property
+    def terms_per_entry(self) -> float:
+        """How many cells of `right` an entry of `left` meets on average. Takes a pass over both.
+
+        In a long-tailed catalog that is far more than the average row holds, because most entries
+        are for the few popular items whose rows are nearly full.
+        """
+        both = self._left.select("inner", F.lit(True).alias("is_left"))
+        both = both.union(self._right.select("inner", F.lit(False)))
+        terms = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+        (n_terms,) = both.groupBy("inner").agg(terms.alias("terms")).agg(F.sum("terms")).first()
+        return (n_terms or 0.0) / max(self._size.left_entries, 1)
+
     @property
     def too_sparse(self) -> bool:
         """Whether tiles would mostly multiply zeros, so that going cell by cell is cheaper."""
-        cells_per_entry = self._size.right_cells / max(self._size.right_rows, 1)
-        return SPARSE_CELL_COST * cells_per_entry < self.width + COPIED_ENTRY_COST * self._stripes
+        tile_cost = self.width + COPIED_ENTRY_COST * self._stripes
+        cells_per_row = self._size.right_cells / max(self._size.right_rows, 1)
+        if SPARSE_CELL_COST * cells_per_row >= tile_cost:
+            return False
+        return SPARSE_CELL_COST * self.terms_per_entry < tile_cost
 
     @property
     def too_wide(self) -> bool:

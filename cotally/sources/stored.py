@@ -61,8 +61,8 @@ class StoredTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as of now. Later batches do not change the returned frame.
 
-        `only` has some of the key's columns and selects the rows that match one of its own. It is
-        applied before the pending merges, so a small selection never shuffles the whole table.
+        `only` selects the rows that match one of its own, by key columns if the table has a key. It
+        is applied before the pending merges, so a small selection never shuffles the whole table.
         """
         live = self._live(self._commits())
         selection = side_table(only.distinct()) if live and only is not None else None

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cotally.plans.ordering import Order, first_per_group
-from cotally.plans.scratch import materialize, scratch_scope
+from cotally.plans.scratch import scratch_path, scratch_scope
 from cotally.sources.stored import StoredTable
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -68,7 +68,14 @@ class StreamJob(ABC):
         Each batch is written out first. The state advances only if the batch is computed, even one
         that `apply` has already seen, and computing it twice would repeat all the work on it.
         """
-        return self._for_each_batch(stream, lambda rows, batch: apply(materialize(rows), batch))
+
+        def handle(rows: DataFrame, batch: str) -> None:
+            copy = scratch_path(self.spark)
+            rows.write.parquet(copy)
+            # A stateful stream's own session has adaptive execution off and would not split skew.
+            apply(self.spark.read.schema(rows.schema).parquet(copy), batch)
+
+        return self._for_each_batch(stream, handle)
 
     def _set_aside(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append a stream to the Parquet table `name` in the job's folder."""

@@ -71,6 +71,16 @@ class RequestConversions(StreamJob):
         self.offers.append(new_offers, batch)
         self.ratings.append(new_ratings, batch)
 
+        matches = materialize(self._matches_around(events, new_offers, new_ratings))
+        self.matches.append(matches, batch)
+
+        changed = requests.select("request_id").union(matches.select("request_id"))
+        self.summary.merge(conversion_summary(changed, self.matches.read(only=changed)), batch)
+
+    def _matches_around(
+        self, events: DataFrame, new_offers: DataFrame, new_ratings: DataFrame
+    ) -> DataFrame:
+        """The conversions among the stored rows that share a batch's time, users and items."""
         touched = side_table(new_offers.select(*PAIR).union(new_ratings.select(*PAIR)).distinct())
         at = F.unix_micros(F.coalesce("requested_at", "rated_at"))
         margin = micros(CONVERSION_WINDOW)
@@ -80,11 +90,7 @@ class RequestConversions(StreamJob):
             table.read().where(F.col(time).between(*stretch)).join(touched, PAIR, "left_semi")
             for table, time in ((self.offers, "requested_at"), (self.ratings, "rated_at"))
         )
-        matches = materialize(first_conversions(near_offers, near_ratings))
-        self.matches.append(matches, batch)
-
-        changed = requests.select("request_id").union(matches.select("request_id"))
-        self.summary.merge(conversion_summary(changed, self.matches.read()), batch)
+        return first_conversions(near_offers, near_ratings)
 
     def result(self) -> DataFrame:
         return self.summary.read()

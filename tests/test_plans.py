@@ -102,6 +102,16 @@ def test_running_totals_carry_over_between_ranges(spark, configure, group):
     assert rows(totals) == rows(facts.withColumn("total", in_one_task))
 
 
+@pytest.mark.parametrize("group", [[], ["key"]])
+def test_positions_carry_over_between_ranges(spark, configure, group):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    facts = spark.range(500).selectExpr("if(id % 3 > 0, 2, id % 5) AS key", "hash(id) AS id")
+    order = [F.desc("id")]
+    in_one_task = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    numbered = ordering.with_position(facts, "place", order, group)
+    assert rows(numbered) == rows(facts.withColumn("place", in_one_task))
+
+
 def test_the_solver_agrees_with_a_direct_solution(spark):
     rng = np.random.default_rng(0)
     weights = np.triu(rng.normal(size=(8, 8)), 1)

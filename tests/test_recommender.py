@@ -127,9 +127,20 @@ def test_top_items(model, strategy):
 def test_top_items_through_a_shortlist(model, monkeypatch, shortlisted):
     monkeypatch.setattr(scoring, "SHORTLIST_FROM_ITEMS", 0)
     monkeypatch.setattr(scoring, "SHORTLIST_ITEMS", shortlisted)
+    monkeypatch.setattr(tiles.TiledProduct, "terms_per_entry", shortlisted + 1)
     assert rows(model.top_items(3)) == best_of(brute_force_scores(True), 3)
 
 
+def test_a_sparse_matrix_with_one_full_row_is_judged_by_the_rows_in_use(spark):
+    tail = spark.range(1, 5000).selectExpr("id AS item_a", "0L AS item_b", "1L AS co")
+    matrix = tail.union(tail.select("item_b", "item_a", "co"))
+    users = spark.range(1, 100).selectExpr("id AS user_id", "1D AS score")
+    mainstream = scoring.score_product(users.selectExpr("*", "0L AS item_id"), matrix)
+    niche = scoring.score_product(users.selectExpr("*", "user_id AS item_id"), matrix)
+    assert (mainstream.terms_per_entry, mainstream.too_sparse) == (4999, False)
+    assert (niche.terms_per_entry, niche.too_sparse) == (1, True)
+
+
 @pytest.mark.parametrize("stripe_cells", [10_000, 500, 10], ids=["one tile", "many tiles", "join"])
 def test_score_summaries(spark, model, monkeypatch, stripe_cells):
     monkeypatch.setattr(tiles, "MAX_STRIPE_CELLS", stripe_cells)

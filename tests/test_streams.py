@@ -6,9 +6,10 @@ import pytest
 
 from cotally.queries import streams, streams_sql
 from cotally.sources.tables import stream_table
+from cotally.streaming.ratings import Cooccurrence, LatestRatings
 from cotally.streaming.words import WordCounts
 from tests.odd_tables import START, odd_rows, write_table
-from tests.support import assert_matches_sql, fetch, rows, stop_before_commit
+from tests.support import assert_matches_sql, executed_plan, fetch, rows, stop_before_commit
 
 # Each stream's inputs, and the last table that it writes in a batch.
 STREAMS = {
@@ -64,6 +65,22 @@ def test_a_running_job_updates_its_table_as_files_arrive(spark, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize(
+    ("job_class", "table"), [(LatestRatings, "rating_changes"), (Cooccurrence, "ratings")]
+)
+def test_batches_are_handled_with_adaptive_execution(
+    spark, odd_tables, tmp_path, monkeypatch, job_class, table
+):
+    plans = []
+
+    def record_plan(job, batch_rows, batch):
+        plans.append(executed_plan(batch_rows.groupBy("user_id").count()))
+
+    monkeypatch.setattr(job_class, "_apply", record_plan)
+    job_class(spark, str(tmp_path)).run(stream_table(spark, odd_tables, table))
+    assert plans and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_late_lines_are_set_aside_and_lists_are_stored_by_date(spark, odd_tables, tmp_path):
     streams.stream_daily_top_words(spark, odd_tables, str(tmp_path))
     late = """SELECT line_id FROM corpus_lines
