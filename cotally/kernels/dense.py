@@ -65,6 +65,7 @@ class Tile:
     def __init__(self, entries: pa.Table, blocks: pa.ChunkedArray):
         self.inner_keys, self.columns, self.stripe = _unpack_stripe(blocks)
         self.rows, row = encode(entries["row"])
+        # As an inner key, -1 is the stripe's row of zeros. As a column, it is none of this tile's.
         inner = pc.index_in(entries["inner"], self.inner_keys).fill_null(-1).to_numpy()
         held_column = pc.index_in(entries["inner"], self.columns).fill_null(-1).to_numpy()
 

@@ -1,4 +1,14 @@
-"""Large sparse linear systems, solved with one join and one aggregation per step."""
+"""Large sparse linear systems, solved with one join and one aggregation per step.
+
+This is the conjugate gradient method, scaled by the diagonal, in the arrangement of Chronopoulos
+and Gear (1989), where the inner products of a step can be taken while its state is written. The
+state has a row per node, with its entry of each of these vectors:
+
+- `solution`: the current x;
+- `residual`: b - A x;
+- `direction`: the direction of the last move, and `direction_image`: A times that;
+- `image`: A times the scaled residual.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +26,6 @@ def solve_symmetric(nodes: DataFrame, edges: DataFrame, max_residual: float) ->
     `nodes` has `node`, `diagonal` (of A) and `target` (b). `edges` has the other cells of A as
     `source`, `target` and `weight`, in both directions, and is read once per step. Stops when no
     equation is off by more than `max_residual`.
-
-    This is the conjugate gradient method, scaled by the diagonal, in the arrangement of
-    Chronopoulos and Gear (1989): the inner products of a step are taken while its state is written.
     """
     state = LoopState(
         progress=F.expr("sum(residual * residual / diagonal)"),

@@ -7,6 +7,7 @@ import pytest
 from cotally.cli import main
 from cotally.jobs import ratings
 from cotally.jobs.output import QUARANTINE_FOLDER
+from cotally.plans import tiles
 from cotally.plans.scratch import shared_folder
 from cotally.sources import files
 from tests.support import rows, written_lines
@@ -113,6 +114,15 @@ def test_recommend_writes_every_unrated_item_in_text_order(spark, put, out, conf
     assert quarantined(spark, out) == [("user,item,score", "user")]
 
 
+@pytest.mark.parametrize("limit", ["MAX_TILE_OUTPUT", "MAX_STRIPE_CELLS"])
+def test_recommend_keeps_its_order_across_many_tiles(put, out, configure, monkeypatch, limit):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(tiles, limit, 7)
+    assert run("recommend", put("ratings.csv", RATINGS), out) == 0
+    assert written_lines(out) == SCORE_LINES
+    assert len(list(out.glob("part-*"))) > 1
+
+
 def test_recommend_can_leave_out_unrelated_items(put, out):
     source = put("ratings.csv", RATINGS)
     assert run("recommend", source, out, "--related-only", "--single-file") == 0
