@@ -1,9 +1,11 @@
-"""Vectors, as arrays and as MLlib values."""
+"""Short dense vectors, held as arrays of doubles."""
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
@@ -12,18 +14,44 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 
-def collect_sparse_vector(size: int, index: Column, value: Column) -> Column:
-    """Aggregate distinct indices below `size`, and their values, into an MLlib sparse vector.
+def per_dimension(template: str, size: int) -> Column:
+    """An array of one SQL expression for each `{i}` below `size`.
 
-    Spark cannot cast a struct to a vector but can parse one from JSON, which avoids a Python UDF.
+    Written out like this, the elements are compiled, and aggregates among them run partially before
+    the shuffle.
     """
-    entry = F.struct(index.alias("index"), value.cast("double").alias("value"))
-    entries = F.sort_array(F.collect_list(entry))
-    vector = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        entries["index"].alias("indices"),
-        entries["value"].alias("values"),
-    )
-    wrapped = F.to_json(F.struct(vector.alias("vector")))
-    return F.from_json(wrapped, StructType([StructField("vector", VectorUDT())]))["vector"]
+    return F.expr(f"array({', '.join(template.format(i=i) for i in range(size))})")
+
+
+def random_vector(name: str, size: int) -> Column:
+    """Numbers between -1 and 1 that depend only on the named column, and not on the cluster."""
+    return per_dimension(f"xxhash64(`{name}`, {{i}}) / pow(2, 63)", size)
+
+
+def map_vectors(vectors: Column, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a function from matrices to matrices to batches of equally long vectors."""
+
+    @F.arrow_udf("array<double>")
+    def mapped(batch: pa.Array) -> pa.Array:
+        result = compute(batch.flatten().to_numpy().reshape(len(batch), -1))
+        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
+        return pa.ListArray.from_arrays(offsets, result.ravel())
+
+    return mapped(vectors)
+
+
+def gram_matrix(frame: DataFrame, name: str, size: int) -> np.ndarray:
+    """The sum of the outer products of all vectors in a column with themselves."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((size, size))
+        for batch in batches:
+            vectors = batch[0].flatten().to_numpy().reshape(-1, size)
+            gram += vectors.T @ vectors
+        yield pa.record_batch({"cell": np.arange(gram.size), "part": gram.ravel()})
+
+    parts = frame.select(name).mapInArrow(partial_sums, "cell long, part double")
+    gram = np.zeros((size, size))
+    for cell, value in parts.groupBy("cell").sum("part").collect():
+        gram.flat[cell] = value
+    return gram

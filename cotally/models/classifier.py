@@ -59,7 +59,7 @@ class CorpusClassifier(TableModel):
         """
         supported = (
             tokenize(lines, "line_id")
-            .join(self.evidence, "word")
+            .transform(lookup, self.evidence, "word")
             .groupBy("line_id", "corpus")
             .agg(F.sum("weight").alias("support"), F.count("*").alias("n_seen"))
             .transform(lookup, self.corpora, "corpus")

@@ -1,20 +1,30 @@
 """Word vectors: a factorisation of how much more often than chance words stand near each other."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.functions.vectors import dot
+from cotally.functions.vectors import dot, gram_matrix, map_vectors, per_dimension, random_vector
+from cotally.kernels.nearest import nearest_in_block, sides_of_planes
 from cotally.models.base import TableModel
-from cotally.models.factors import factorize, top_dot_products
 from cotally.operators.graphs import both_ways
 from cotally.operators.phrases import word_cooccurrence
 from cotally.operators.words import count_words
-from cotally.plans.joins import total
+from cotally.plans.joins import lookup, side_table, total
+from cotally.plans.ordering import first_per_group, with_position
+from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import materialize
 
+# Neighbours are sought among this many words at a time, in each of so many orders.
+BLOCK_WORDS = 2048
+N_ORDERS = 8
+
+_PLANES_PER_ORDER = 52
+
 
 @dataclass(frozen=True)
 class WordVectors(TableModel):
@@ -24,45 +34,70 @@ class WordVectors(TableModel):
 
     @classmethod
     def fit(
-        cls,
-        masked: DataFrame,
-        dimensions: int = 16,
-        steps: int = 5,
-        min_count: int = 5,
-        min_share: float = 2e-5,
+        cls, masked: DataFrame, dimensions: int = 16, steps: int = 4, min_count: int = 5
     ) -> Self:
         """Train on the output of `mask_stop_words`.
 
         Factorises positive pointwise mutual information, which is what skip-gram training does
-        implicitly (Levy and Goldberg, 2014), so the text is only counted and not visited in every
-        step. Frequent words make up `min_share` of the text, so there are at most 1 / `min_share`.
+        implicitly (Levy and Goldberg, 2014), by subspace iteration (Halko and others, 2011): each
+        step is one join and one partial aggregate. All words serve as contexts, and every word that
+        occurs `min_count` times and has a context gets a vector, whatever the size of the text.
         """
-        tokens = masked.select(F.explode_outer("words").alias("word")).dropna()
-        counts = materialize(count_words(tokens))
-        threshold = F.greatest(F.lit(min_count), total(counts, F.sum("cnt")) * min_share)
-        frequent = materialize(counts.where(F.col("cnt") >= threshold).select("word"))
-        near = word_cooccurrence(masked, min_count=1)
-        for side in ("word_a", "word_b"):
-            near = near.join(F.broadcast(frequent.toDF(side)), side, "left_semi")
-        near = both_ways(materialize(near), "word_a", "word_b")
-
+        near = both_ways(materialize(word_cooccurrence(masked, min_count=1)), "word_a", "word_b")
         surprises = materialize(_positive_mutual_information(near))
-        words, _ = factorize(surprises, rank=dimensions, maxIter=steps, implicitPrefs=True)
+        summed = per_dimension("sum(surprise * factors[{i}])", dimensions).alias("factors")
+
+        basis = surprises.select("word_b").distinct()
+        basis = basis.withColumn("factors", random_vector("word_b", dimensions))
+        for _ in range(steps):
+            product = materialize(lookup(surprises, basis, "word_b").groupBy("word_a").agg(summed))
+            basis = _orthonormal(product, dimensions)
+
+        counts = count_words(masked.select(F.explode_outer("words").alias("word")).dropna())
+        frequent = counts.where(F.col("cnt") >= min_count)
+        words = product.toDF("word", "factors").join(frequent, "word", "left_semi")
         sized = words.withColumn("length", F.sqrt(dot("factors", "factors"))).where("length > 0")
-        unit = F.transform("factors", lambda factor: factor / F.col("length"))
-        return cls(sized.select(F.col("word_a").alias("word"), unit.alias("factors")))
+        unit = per_dimension("factors[{i}] / length", dimensions)
+        return cls(sized.select("word", unit.alias("factors")))
 
     def neighbours(self, k: int = 10) -> DataFrame:
-        """Each word's k nearest others by cosine: `word`, `rank`, `neighbour`, `similarity`."""
-        others = self.vectors.withColumnRenamed("word", "neighbour")
-        itself = self.vectors.selectExpr("word", "word AS neighbour")
-        nearest = top_dot_products(self.vectors, others, itself, k)
-        return nearest.withColumnRenamed("score", "similarity")
+        """Each word's k nearest others by cosine: `word`, `rank`, `neighbour`, `similarity`.
+
+        The words are sorted by the sides of random planes that they lie on, which brings similar
+        ones together (Charikar, 2002), and compared within blocks of each such order. So the work
+        per word is constant. A true neighbour can be missed, but the stated similarities are exact.
+        """
+        size = self.vectors.agg(F.max(F.size("factors"))).first()[0] or 1
+        planes = np.random.default_rng(0).normal(size=(N_ORDERS, size, _PLANES_PER_ORDER))
+        sides = map_vectors(F.col("factors"), partial(sides_of_planes, planes=planes))
+        listed = self.vectors.select("*", F.posexplode(sides).alias("order", "sides"))
+        placed = with_position(materialize(listed), "place", ["sides", "word"], ["order"])
+        blocks = placed.withColumn("block", F.ceil(F.col("place") / BLOCK_WORDS))
+        found = (
+            spread_by(blocks, "order", "block")
+            .groupBy("order", "block")
+            .applyInArrow(
+                lambda block: nearest_in_block(block, k),
+                "word string, neighbour string, similarity double",
+            )
+        )
+        found = found.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
+        nearest = first_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], k)
+        return nearest.select("word", "rank", "neighbour", "similarity")
+
+
+def _orthonormal(product: DataFrame, size: int) -> DataFrame:
+    """A basis of the space that the product's columns span, as the next step's right side."""
+    strengths, axes = np.linalg.eigh(gram_matrix(product, "factors", size))
+    rotation = axes / np.sqrt(np.where(strengths > 1e-12 * strengths.max(), strengths, np.inf))
+    rotated = map_vectors(F.col("factors"), lambda vectors: vectors @ rotation)
+    return product.select(F.col("word_a").alias("word_b"), rotated.alias("factors"))
 
 
 def _positive_mutual_information(near: DataFrame) -> DataFrame:
-    margins = materialize(near.groupBy("word_a").agg(F.sum("co").cast("double").alias("margin")))
+    margins = side_table(near.groupBy("word_a").agg(F.sum("co").cast("double").alias("margin")))
+    n_pairs = total(near, F.sum("co"))
     for side in "ab":
         near = near.join(margins.toDF(f"word_{side}", f"margin_{side}"), f"word_{side}")
-    ratio = F.col("co") * total(margins, F.sum("margin")) / (F.col("margin_a") * F.col("margin_b"))
+    ratio = F.col("co") / F.col("margin_a") * n_pairs / F.col("margin_b")
     return near.select("word_a", "word_b", F.ln(ratio).alias("surprise")).where("surprise > 0")

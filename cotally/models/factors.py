@@ -1,56 +1,74 @@
-"""Latent factor models, trained by MLlib's alternating least squares."""
+"""Latent factor models, trained by alternating least squares.
+
+Each half-step joins the cells to one side's factors and sums the other side's normal equations with
+a partial aggregate. An item with half of all users is thus spread over all tasks, and only its
+small system of equations is solved in one.
+"""
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import Self
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotally.functions.vectors import dot
+from cotally.functions.vectors import dot, gram_matrix, map_vectors, per_dimension, random_vector
 from cotally.models.base import TableModel
 from cotally.operators.ratings import PAIR
 from cotally.operators.scoring import LIST_LENGTH
-from cotally.plans.joins import total
-from cotally.plans.ordering import with_position
+from cotally.plans.joins import side_table, total
 from cotally.plans.scratch import materialize
 from cotally.plans.tiles import TiledProduct
 
-CELLS_PER_BLOCK = 5_000_000
-MIN_CELLS_PER_BLOCK = 25_000
-
 
-def factorize(cells: DataFrame, **settings) -> tuple[DataFrame, DataFrame]:
-    """Factorise a sparse matrix given as (row id, column id, value), with `ALS` settings.
+def factorize(
+    cells: DataFrame, rank: int, steps: int, damping: float, implicit: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Factorise a sparse matrix given as (row id, column id, value).
 
     Returns a frame of row ids and one of column ids, each with an array of `factors`. The ids may
-    have any type. ALS needs them numbered in 32 bits, and more ids than that fail the job.
+    have any type, and the start depends on them alone. `damping` is the ridge penalty per cell. If
+    `implicit`, every given cell is a 1 with a weight of 1 + value, and all others are 0.
     """
-    row, column, value = cells.columns
-    ids = cells.select(row).unionByName(cells.select(column), allowMissingColumns=True).distinct()
-    too_many = F.raise_error(F.lit("more rows and columns than ALS can number"))
-    number = F.coalesce(F.col("position").try_cast("int"), too_many)
-    numbered = materialize(with_position(ids, "position", [row, column]).withColumn("id", number))
-    rows, columns = (numbered.select(name, "id").dropna() for name in (row, column))
-
-    n_cells = cells.count()
-    if n_cells == 0:
-        nothing = F.lit(None).cast("array<float>").alias("factors")
-        return rows.select(row, nothing), columns.select(column, nothing)
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    blocks = 1 + max(n_cells // CELLS_PER_BLOCK, min(n_cells // MIN_CELLS_PER_BLOCK, cores - 1))
-    training = cells.join(rows.toDF(row, "user"), row).join(columns.toDF(column, "item"), column)
-    model = ALS(ratingCol=value, seed=0, **settings).setNumBlocks(blocks).fit(training)
-    factors = materialize(model.userFactors.union(model.itemFactors).toDF("id", "factors"))
-    return rows.join(factors, "id").drop("id"), columns.join(factors, "id").drop("id")
+    row, column, _ = cells.columns
+    cells = cells.toDF(row, column, "value")
+    columns = cells.select(column).distinct().withColumn("factors", random_vector(column, rank))
+    columns = side_table(columns)
+    for _ in range(steps):
+        rows = side_table(_best_response(cells, columns, row, rank, damping, implicit))
+        columns = side_table(_best_response(cells, rows, column, rank, damping, implicit))
+    return rows, columns
+
+
+def _best_response(
+    cells: DataFrame, fixed: DataFrame, side: str, rank: int, damping: float, implicit: bool
+) -> DataFrame:
+    """The least-squares `factors` of one side, given those of the other."""
+    weight, target = ("value", "1 + value") if implicit else ("1", "value")
+    everyone = gram_matrix(fixed, "factors", rank) if implicit else 0
+    upper = (
+        f"sum({weight} * factors[{i}] * factors[{j}] + {damping if i == j else 0})"
+        for i, j in combinations_with_replacement(range(rank), 2)
+    )
+    targets = per_dimension(f"sum(({target}) * factors[{{i}}])", rank)
+    equations = F.concat(targets, F.expr(f"array({', '.join(upper)})"))
+
+    def solve(sums: np.ndarray) -> np.ndarray:
+        systems, (i, j) = np.empty((len(sums), rank, rank)), np.triu_indices(rank)
+        systems[:, i, j] = systems[:, j, i] = sums[:, rank:]
+        return np.linalg.solve(systems + everyone, sums[:, :rank, None])[..., 0]
+
+    summed = cells.join(fixed, fixed.columns[0]).groupBy(side).agg(equations.alias("sums"))
+    return summed.select(side, map_vectors(F.col("sums"), solve).alias("factors"))
 
 
 def top_dot_products(rows: DataFrame, columns: DataFrame, skip: DataFrame, n: int) -> DataFrame:
     """For each row id, the n column ids with the largest dot product of `factors`.
 
     `skip` holds the (row id, column id) to leave out and names the result's ids, which come with
-    `score` and `rank`. Each factor is an inner key of a tiled product, and so is each skipped
-    column, with no weight.
+    `score` and `rank`. Each factor is an inner key of a tiled product, which masks the skipped
+    columns without multiplying anything for them.
     """
     row, column = skip.columns
 
@@ -87,7 +105,7 @@ class RatingFactorModel(TableModel):
             biases.append(materialize(left_over.groupBy(side).agg(damped_mean.alias("bias"))))
             left_over = left_over.join(biases[-1], side).selectExpr(*PAIR, "rest - bias AS rest")
         item_biases, user_biases = biases
-        users, items = factorize(materialize(left_over), rank=rank, maxIter=steps, regParam=0.12)
+        users, items = factorize(materialize(left_over), rank, steps, damping=0.12)
         return cls(overall, users.join(user_biases, "user_id"), items.join(item_biases, "item_id"))
 
     def predict(self, candidates: DataFrame) -> DataFrame:
@@ -114,7 +132,7 @@ class ChoiceFactorModel(TableModel):
         """Train on distinct pairs of `user_id` and `item_id`."""
         seen = pairs.select(*PAIR)
         choices = seen.withColumn("chosen", F.lit(1.0))
-        return cls(*factorize(choices, rank=rank, maxIter=steps, implicitPrefs=True), seen)
+        return cls(*factorize(choices, rank, steps, damping=0.1, implicit=True), seen)
 
     def top_items(self, n: int = LIST_LENGTH) -> DataFrame:
         """Each user's n best items among those they have not seen: `user_id`, `rank`, `item_id`."""

@@ -1,26 +1,23 @@
-"""Taste segments: k-means over users, each a unit vector spread evenly over their items."""
+"""Taste segments: k-means over users, each a unit vector spread evenly over their items.
+
+The centres are a table with a row per item, and both halves of a step are a join and a partial
+aggregate over all pairs. Only a few numbers per segment are collected.
+"""
 
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotally.functions.vectors import collect_sparse_vector
+from cotally.functions.vectors import per_dimension
 from cotally.models.base import TableModel
-from cotally.operators.ratings import audience_sizes, basket_sizes
-from cotally.plans.joins import lookup, side_table
-from cotally.plans.ordering import first_rows
-from cotally.plans.partitions import spread_by
-from cotally.plans.scratch import materialize
+from cotally.operators.ratings import basket_sizes
+from cotally.plans.partitions import bucket_of
+from cotally.plans.scratch import LoopState
 
-# MLlib broadcasts the centres, so it searches for them among this many of the most popular items.
-# Any others are brought in afterwards, by steps that join instead of broadcasting.
-MAX_CENTRE_ITEMS = 2**17
-STEPS_OVER_ALL_ITEMS = 3
+# The fit has converged when a step moves no more than this share of the users.
+SETTLED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -31,54 +28,76 @@ class SegmentModel(TableModel):
 
     @classmethod
     def fit(cls, pairs: DataFrame, segments: int = 8, max_steps: int = 30) -> Self:
-        """Find the centres from distinct pairs of `user_id` and `item_id`."""
-        spark = pairs.sparkSession
-        order = [F.desc("n_users"), "item_id"]
-        axes = materialize(first_rows(audience_sizes(pairs), order, MAX_CENTRE_ITEMS))
-        n_axes = axes.count()
-        if n_axes == 0:
-            return cls(axes.select("item_id", F.array().cast("array<double>").alias("weights")))
-
-        vector = collect_sparse_vector(n_axes, F.col("rank") - 1, 1 / F.sqrt("n_items"))
-        users = (
-            lookup(pairs.join(axes, "item_id"), basket_sizes(pairs), "user_id")
-            .transform(spread_by, "user_id")
-            .groupBy("user_id")
-            .agg(vector.alias("features"))
-        )
-        model = KMeans(k=segments, maxIter=max_steps, tol=1e-3, seed=0).fit(materialize(users))
-        ranks, weights = range(1, n_axes + 1), np.transpose(model.clusterCenters()).tolist()
-        centres = spark.createDataFrame(pa.table({"rank": ranks, "weights": weights}))
-        fitted = cls(axes.join(centres, "rank").select("item_id", "weights"))
-        if n_axes == MAX_CENTRE_ITEMS:
-            for _ in range(STEPS_OVER_ALL_ITEMS):
-                fitted = fitted.recentred(pairs)
-        return fitted
-
-    def recentred(self, pairs: DataFrame) -> Self:
-        """One k-means step over all items: each centre moves to the mean of its nearest users."""
-        users = side_table(self.assign(pairs))
+        """Find the centres from distinct pairs of `user_id` and `item_id`.
+
+        Users start in segments by a hash of their id. A segment that empties starts again from the
+        user who fits worst, so there are fewer centres only if there are fewer different baskets.
+        """
+        users = basket_sizes(pairs).withColumn("segment", bucket_of(["user_id"], segments))
         sizes = dict(users.groupBy("segment").count().collect())
-        weight = 1 / F.sqrt("n_items")
-        means = (
-            F.sum(F.when(F.col("segment") == segment, weight).otherwise(0)) / size
-            for segment, size in sorted(sizes.items())
+        assigned = LoopState(
+            n_moved=F.expr("count_if(segment != earlier)"),
+            sizes=per_dimension("count_if(segment = {i})", segments),
         )
-        by_item = pairs.join(users, "user_id").groupBy("item_id")
-        return type(self)(materialize(by_item.agg(F.array(*means).alias("weights"))))
+        centred = LoopState(lengths=_squared_lengths(segments))
+        centres = centred.advance(_means(pairs, users, sizes))
+        for _ in range(max_steps if sizes else 0):
+            lengths = dict(zip(sorted(sizes), centred.measured["lengths"]))
+            earlier = users.selectExpr("user_id", "segment AS earlier")
+            users = assigned.advance(_nearest(pairs, centres, lengths).join(earlier, "user_id"))
+            sizes = {number: size for number, size in enumerate(assigned.measured["sizes"]) if size}
+            settled = assigned.measured["n_moved"] <= SETTLED_SHARE * sum(sizes.values())
+            if reseeded := _reseeded(users, sorted(set(range(segments)) - sizes.keys())):
+                users, settled = reseeded, False
+                sizes = dict(users.groupBy("segment").count().collect())
+            centres = centred.advance(_means(pairs, users, sizes))
+            if settled:
+                break
+        return cls(centres)
 
     def assign(self, pairs: DataFrame) -> DataFrame:
         """Each user's `n_items` and the `segment` with the nearest centre."""
-        segments = range(self.centres.agg(F.max(F.size("weights"))).first()[0] or 1)
-        weights = [F.col("weights")[segment] for segment in segments]
-        squared_lengths = self.centres.agg(*(F.sum(weight * weight) for weight in weights)).first()
-        # The squared distance, less the user's own squared length, which is the same for all.
-        distances = F.array(
-            *(
-                (length or 0.0) - 2 * F.sum(F.coalesce(weight, F.lit(0.0))) / F.sqrt(F.count("*"))
-                for weight, length in zip(weights, squared_lengths, strict=True)
-            )
+        segments = self.centres.agg(F.max(F.size("weights"))).first()[0] or 1
+        (lengths,) = self.centres.agg(_squared_lengths(segments)).first()
+        return _nearest(pairs, self.centres, dict(enumerate(lengths))).drop("distance")
+
+
+def _squared_lengths(segments: int) -> Column:
+    return per_dimension("coalesce(sum(pow(get(weights, {i}), 2)), 0)", segments)
+
+
+def _means(pairs: DataFrame, users: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The centres of the segments that have users, in order of their numbers."""
+    means = (
+        F.expr(f"sum(IF(segment = {segment}, 1 / sqrt(n_items), 0)) / {size}")
+        for segment, size in sorted(sizes.items())
+    )
+    by_item = pairs.join(users, "user_id").groupBy("item_id")
+    return by_item.agg(F.array(*means).cast("array<double>").alias("weights"))
+
+
+def _nearest(pairs: DataFrame, centres: DataFrame, squared_lengths: dict[int, float]) -> DataFrame:
+    """Each user's `n_items`, nearest `segment`, and squared `distance` to its centre."""
+    overlap = "sum(coalesce(weights[{}], 0)) / sqrt(count(*))"
+    choices = (
+        F.struct(
+            (1 + length - 2 * F.expr(overlap.format(at))).alias("distance"),
+            F.lit(segment).alias("segment"),
         )
-        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        users = pairs.join(self.centres, "item_id", "left").groupBy("user_id")
-        return users.agg(F.count("*").alias("n_items"), nearest.alias("segment"))
+        for at, (segment, length) in enumerate(squared_lengths.items())
+    )
+    users = pairs.join(centres, "item_id", "left").groupBy("user_id")
+    users = users.agg(F.count("*").alias("n_items"), F.array_min(F.array(*choices)).alias("best"))
+    return users.select("user_id", "n_items", "best.segment", "best.distance")
+
+
+def _reseeded(users: DataFrame, empty: list[int]) -> DataFrame | None:
+    """The users with the worst-fitting moved to the empty segments; None if nobody moves."""
+    if not empty:
+        return None
+    misfits = users.groupBy(F.round("distance", 9).alias("distance")).agg(F.min("user_id"))
+    seeds = misfits.where("distance > 0").orderBy(F.desc("distance")).take(len(empty))
+    segment = F.col("segment")
+    for number, (_, user) in zip(empty, seeds):
+        segment = F.when(F.col("user_id") == user, number).otherwise(segment)
+    return users.withColumn("segment", segment) if seeds else None

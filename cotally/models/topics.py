@@ -1,89 +1,86 @@
-"""Topics of files, by MLlib's online latent Dirichlet allocation."""
+"""Topics of files: smoothed probabilistic latent semantic analysis (Hofmann, 1999), fitted by EM.
+
+The model is two tables, of expected topic counts per word and per file. A step joins both to all
+postings and adds the new counts up with partial aggregates, so no word or file is left out, a huge
+file or common word is no hot key, and only one total per topic is collected.
+"""
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotally.functions.vectors import collect_sparse_vector
+from cotally.functions.vectors import per_dimension
 from cotally.models.base import TableModel
-from cotally.plans.joins import total
-from cotally.plans.ordering import first_rows
+from cotally.plans.ordering import first_per_group
 from cotally.plans.partitions import spread_by
-from cotally.plans.scratch import materialize
-
-MIN_FILES_PER_STEP = 1000
+from cotally.plans.scratch import LoopState, materialize
 
-
-def _vocabulary(postings: DataFrame, size: int) -> DataFrame:
-    """The words that the topics span, each with its number as `term`."""
-    is_everywhere = 2 * F.col("count") > total(postings, F.count_distinct("file_name"))
-    spread = postings.groupBy("word").count().withColumn("is_everywhere", is_everywhere)
-    chosen = first_rows(spread, ["is_everywhere", F.desc("count"), "word"], size)
-    return chosen.selectExpr("word", "rank - 1 AS term")
+# Pseudo-counts that keep every topic possible for every word and file.
+WORD_PRIOR = 0.01
+FILE_PRIOR = 0.1
 
 
 @dataclass(frozen=True)
 class TopicModel(TableModel):
-    """`topics` has each `topic` and its `top_words`; `mixtures` a `share` per file and topic."""
+    """`words` has each `word` and `files` each `file_name`, with an array of `counts` per topic."""
 
-    topics: DataFrame
-    mixtures: DataFrame
+    words: DataFrame
+    files: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        postings: DataFrame,
-        n_topics: int = 10,
-        vocabulary_size: int = 10_000,
-        steps: int = 15,
-        n_top_words: int = 10,
-    ) -> Self:
-        """Train on word counts per `file_name`.
-
-        The topics span the `vocabulary_size` words that occur in most files, which bounds both the
-        broadcast model and the vector of the largest file. Words in over half of the files would
-        lead every topic alike, so they are taken last. A file with none of the chosen words gets an
-        even mixture.
-        """
-        spark = postings.sparkSession
-        vocabulary = materialize(_vocabulary(postings, vocabulary_size))
-        n_terms = vocabulary.count()
-        if n_terms == 0:
-            return cls(
-                spark.createDataFrame([], "topic int, top_words array<string>"),
-                spark.createDataFrame([], "file_name string, topic int, share double"),
-            )
-
-        files = materialize(
-            postings.join(F.broadcast(vocabulary), "word")
-            .transform(spread_by, "file_name")
-            .groupBy("file_name")
-            .agg(collect_sparse_vector(n_terms, F.col("term"), F.col("cnt")).alias("features"))
+    def fit(cls, postings: DataFrame, n_topics: int = 10, steps: int = 20) -> Self:
+        """Train on rows of `file_name`, `word` and `cnt`."""
+        postings = materialize(spread_by(postings, "file_name", "word"))
+        state = LoopState(
+            sizes=per_dimension("sum(IF(word IS NULL, 0, counts[{i}]))", n_topics),
+            n_words=F.count("word"),
         )
-        # The steps together pass over the files once, or more often if there are few.
-        per_step = min(max(1 / steps, MIN_FILES_PER_STEP / files.count()), 1.0)
-        lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=per_step, learningOffset=1.0, seed=0)
-        model = lda.fit(files)
+        at_random = per_dimension("2 + xxhash64(file_name, word, {i}) / pow(2, 63)", n_topics)
+        weighted = postings.withColumn("weights", at_random)
+        for step in range(steps):
+            counts = state.advance(_expected_counts(weighted, n_topics))
+            model = cls(*(counts.select(key, "counts").dropna() for key in ("word", "file_name")))
+            if not state.measured["n_words"]:
+                break
+            prior = WORD_PRIOR * state.measured["n_words"]
+            sizes = [size + prior for size in state.measured["sizes"]]
+            weighted = model._weigh(postings, sizes)
+        return model
 
-        leading = model.describeTopics(n_top_words).select(
-            "topic", F.posexplode("termIndices").alias("place", "term")
+    def _weigh(self, postings: DataFrame, sizes: list[float]) -> DataFrame:
+        """Add `weights`, in proportion to the chance that each topic gave a posting."""
+        shares = per_dimension(f"counts[{{i}}] + {FILE_PRIOR}", len(sizes))
+        chances = (F.expr(f"counts[{at}] + {WORD_PRIOR}") / size for at, size in enumerate(sizes))
+        return (
+            postings.join(self.words.select("word", F.array(*chances).alias("chances")), "word")
+            .join(self.files.select("file_name", shares.alias("shares")), "file_name")
+            .withColumn("weights", per_dimension("shares[{i}] * chances[{i}]", len(sizes)))
         )
-        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-        topics = leading.join(vocabulary, "term").groupBy("topic").agg(in_order.alias("top_words"))
 
-        inferred = model.transform(files).select(
-            "file_name", vector_to_array(F.col("topicDistribution")).alias("shares")
-        )
-        shares = F.coalesce("shares", F.array_repeat(F.lit(1 / n_topics), n_topics))
-        every_file = postings.select("file_name").distinct().join(inferred, "file_name", "left")
-        mixtures = every_file.select("file_name", F.posexplode(shares).alias("topic", "share"))
-        return cls(topics, mixtures)
+    def topics(self, n_top_words: int = 10) -> DataFrame:
+        """Each `topic` with its `top_words`: those that are both frequent in it and its own."""
+        counts = self.words.select("word", _total(), F.posexplode("counts").alias("topic", "own"))
+        order = [F.expr("own * own / total").desc(), "word"]
+        leading = first_per_group(counts, ["topic"], order, n_top_words)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+        return leading.groupBy("topic").agg(in_order.alias("top_words"))
 
     def described_mixtures(self) -> DataFrame:
         """Each file's share of each topic, next to the topic's leading words."""
-        described = self.mixtures.join(F.broadcast(self.topics), "topic")
-        return described.select("file_name", "topic", "share", "top_words")
+        counts = self.files.select("*", _total(), F.posexplode("counts").alias("topic", "own"))
+        described = counts.join(F.broadcast(self.topics()), "topic")
+        return described.selectExpr("file_name", "topic", "own / total AS share", "top_words")
+
+
+def _total() -> Column:
+    return F.expr("aggregate(counts, 0D, (so_far, own) -> so_far + own) AS total")
+
+
+def _expected_counts(weighted: DataFrame, n_topics: int) -> DataFrame:
+    """Share each posting among the topics: `counts` per `word` and per `file_name`, in one pass."""
+    whole = " + ".join(f"weights[{topic}]" for topic in range(n_topics))
+    scaled = weighted.withColumn("scale", F.expr(f"cnt / ({whole})"))
+    by_either = scaled.groupingSets([["word"], ["file_name"]], "word", "file_name")
+    return by_either.agg(per_dimension("sum(scale * weights[{i}])", n_topics).alias("counts"))

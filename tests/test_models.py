@@ -7,9 +7,11 @@ from math import log
 import numpy as np
 import pytest
 
-from cotally.models import segments
+from cotally.models import embeddings
 from cotally.models.biases import BiasModel
-from cotally.models.factors import RatingFactorModel
+from cotally.models.factors import RatingFactorModel, factorize
+from cotally.models.segments import SegmentModel
+from cotally.models.topics import TopicModel
 from cotally.queries import learning
 from cotally.queries.inputs_sql import RATINGS, WORDS
 from cotally.queries.recommendations_sql import HIDDEN_PAIRS
@@ -89,11 +91,7 @@ def test_factor_lists_are_full_and_hold_only_unseen_training_items(spark, odd_ta
         assert ranks[user] == list(range(1, 11))[: open_to[row].sum()]
 
 
-@pytest.mark.parametrize("searched_items", [segments.MAX_CENTRE_ITEMS, 100])
-def test_segments_are_stable_and_tighter_than_one_centre(
-    spark, medium_tables, monkeypatch, searched_items
-):
-    monkeypatch.setattr(segments, "MAX_CENTRE_ITEMS", searched_items)
+def test_segments_are_stable_and_tighter_than_one_centre(spark, medium_tables):
     users, _, _, counts = rating_matrix(medium_tables)
     sizes = np.count_nonzero(counts, axis=1)
     vectors = np.sign(counts) / np.sqrt(sizes)[:, None]
@@ -168,3 +166,57 @@ def test_a_words_nearest_neighbours_share_its_theme(spark, themed_tables):
     assert len(found) == 60 * 10
     for word, _, neighbour, similarity in found:
         assert neighbour != word and neighbour[0] == word[0] and 0 < similarity < 1 + 1e-6
+
+
+def test_a_segment_is_found_among_the_rarest_of_very_many_items(spark):
+    # Three users share 140,000 items, and each two of the others share three of their own.
+    common = spark.range(420_000).selectExpr("id % 3 AS user_id", "id DIV 3 AS item_id")
+    rare = spark.range(42).selectExpr("10 + id DIV 3", "-1 - 3 * (id DIV 6) - id % 3")
+    model = SegmentModel.fit(pairs := common.union(rare))
+    members = defaultdict(list)
+    for user, _, segment in rows(model.assign(pairs)):
+        members[segment].append(user)
+    assert sorted(members.values()) == [[0, 1, 2], *([n, n + 1] for n in range(10, 24, 2))]
+    assert model.centres.count() == 140_021
+
+
+def test_a_topic_is_found_among_the_rarest_of_very_many_words(spark):
+    # 12,000 words are in three files each, and two more files share thirty words of their own.
+    common = spark.range(36_000).selectExpr(
+        "string(3 * (id DIV 6000) + id % 3) AS file_name", "string(id DIV 3) AS word", "1L AS cnt"
+    )
+    rare = spark.range(60).selectExpr("concat('tail', id % 2)", "concat('rare', id DIV 2)", "50L")
+    model = TopicModel.fit(common.union(rare))
+    assert model.words.count() == 12_030
+    tail = model.described_mixtures().where("file_name = 'tail0'").collect()
+    assert sum(row.share for row in tail if row.top_words[0].startswith("rare")) > 0.9
+
+
+def test_a_rare_word_keeps_its_vector_in_a_large_text(spark):
+    bulk = spark.range(150_000).selectExpr("array(string(id % 7), string(7 + id % 7)) AS words")
+    rare = spark.range(10).selectExpr("array(concat('rare', id % 2), concat('context', id DIV 2))")
+    model = embeddings.WordVectors.fit(bulk.union(rare))
+    nearest = model.neighbours(1).where("word LIKE 'rare%'").select("word", "neighbour")
+    assert rows(nearest) == [("rare0", "rare1"), ("rare1", "rare0")]
+
+
+def test_neighbours_in_blocks_are_nearly_all_the_true_ones(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_WORDS", 256)
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(40, 16)).repeat(50, axis=0) + draw.normal(0, 0.4, (2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    truth = np.argsort(-vectors @ vectors.T)[:, 1:11]
+    named = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    model = embeddings.WordVectors(spark.createDataFrame(named, ["word", "factors"]))
+    found = rows(model.neighbours().selectExpr("int(word)", "int(neighbour)"))
+    assert sum(neighbour in truth[word] for word, neighbour in found) >= 0.9 * truth.size
+
+
+def test_factors_do_not_depend_on_the_partitioning(spark, configure):
+    cells = spark.range(600).selectExpr("id % 101 + 5000000000 AS a", "id % 13 AS b", "sin(id)")
+    fits = []
+    for n_partitions in (1, 7):
+        configure({"spark.sql.shuffle.partitions": str(n_partitions)})
+        _, columns = factorize(cells.repartition(n_partitions), rank=3, steps=2, damping=0.1)
+        fits.append([factors for _, factors in rows(columns)])
+    np.testing.assert_allclose(*fits, atol=1e-9)
