@@ -2,18 +2,19 @@
 
 Every batch has a name, and applying a name again changes nothing. Readers see the earlier table
 until the new one is complete. After a stop, apply the interrupted batch again before the next.
+How rating changes are ordered, repeated or cut into batches makes no difference to the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotally.models.cooccurrence import CooccurrenceModel
 from cotally.operators.changes import changed_baskets, ignored_changes, winning_changes
 from cotally.operators.cooccurrence import CELL, cooccurrence_shift, upper_triangle
 from cotally.operators.ratings import PAIR, rated_pairs
 from cotally.operators.records import accepted, parse_count_lines, rejected
+from cotally.operators.scoring import best_lists
 from cotally.operators.words import add_up_counts, word_count
-from cotally.plans.scratch import scratch_scope
+from cotally.plans.scratch import materialize, scratch_scope
 from cotally.sources.stored import StoredTable
 from cotally.sources.tables import MATRIX_SCHEMA, SCHEMAS
 
@@ -50,6 +51,30 @@ class WordCountStore:
             self.counts.merge(self.counts.stored_beside(added).withColumns(raised), batch)
 
 
+class _Ledger:
+    """Every pair's winning change so far, withdrawals included, so that older ones stay beaten."""
+
+    def __init__(self, spark: SparkSession, folder: str, *flags: str):
+        schema = ", ".join([SCHEMAS["rating_changes"], *(f"{flag} boolean" for flag in flags)])
+        self._flags = flags
+        self._winners = StoredTable(spark, f"{folder}/winners", schema, PAIR)
+
+    def record(self, changes: DataFrame, batch: str, finished: StoredTable) -> DataFrame:
+        """The all-time winners of the pairs that a batch names; the same again after a stop.
+
+        `finished` is the table that the store writes last.
+        """
+        started = self._winners.batches()
+        if interrupted := set(started) - set(finished.batches()) - {batch}:
+            raise RuntimeError(f"apply the interrupted batch {interrupted.pop()!r} again first")
+        if started:
+            earlier = self._winners.read(only=changes.select(*PAIR))
+            changes = changes.select(*earlier.columns).union(earlier)
+        winners = materialize(winning_changes(changes, *self._flags))
+        self._winners.merge(winners, batch)
+        return winners
+
+
 class RatingStore:
     """Each user's current `score` for an item, and a `status`: kept, updated or inserted."""
 
@@ -59,6 +84,7 @@ class RatingStore:
         self.spark = spark
         self.ratings = StoredTable(spark, f"{folder}/ratings", schema, PAIR)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", ignored)
+        self._ledger = _Ledger(spark, folder, "was_loaded")
 
     def load(self, ratings: DataFrame) -> None:
         """Start from the highest score of each user and item."""
@@ -69,12 +95,14 @@ class RatingStore:
         """Set or withdraw scores, keeping the changes that cannot be applied in the quarantine."""
         if batch in self.ratings.batches():
             return
-        self.quarantine.append(ignored_changes(changes), batch)
-        winners = winning_changes(changes).withColumnRenamed("score", "new_score")
-        status = F.when(F.col("status").isNull(), "inserted").otherwise("updated")
         with scratch_scope(self.spark):
-            rows = self.ratings.stored_beside(winners)
-            rows = rows.withColumns({"score": F.col("new_score"), "status": status})
+            arrived = winning_changes(changes)
+            stored = self.ratings.read(only=arrived.select(*PAIR)).select(*PAIR, "status")
+            was_loaded = F.expr("status IN ('kept', 'updated')")
+            arrived = arrived.join(stored, PAIR, "left").withColumn("was_loaded", was_loaded)
+            winners = self._ledger.record(arrived, batch, finished=self.ratings)
+            self.quarantine.append(ignored_changes(changes), batch)
+            rows = winners.withColumn("status", F.expr("if(was_loaded, 'updated', 'inserted')"))
             self.ratings.merge(rows, batch, delete_when="withdrawn")
 
 
@@ -87,6 +115,7 @@ class MatrixStore:
         self.pairs = StoredTable(spark, f"{folder}/pairs", _PAIRS_SCHEMA, PAIR)
         self.matrix = StoredTable(spark, f"{folder}/matrix", MATRIX_SCHEMA, CELL)
         self.moved = StoredTable(spark, f"{folder}/moved", moved)
+        self._ledger = _Ledger(spark, folder)
 
     def load(self, ratings: DataFrame) -> None:
         """Build the matrix of the ratings."""
@@ -101,17 +130,16 @@ class MatrixStore:
         """
         if batch in self.pairs.batches():
             return
-        _require_no_other_open(batch, started=self.moved, finished=self.pairs)
-        winners = winning_changes(changes)
         with scratch_scope(self.spark):
+            winners = self._ledger.record(changes, batch, finished=self.pairs)
             stored = self.pairs.read(only=winners.select("user_id"))
             baskets = changed_baskets(stored, winners, F.expr("if(withdrawn, 0, 1)"))
             shifts = self.matrix.stored_beside(cooccurrence_shift(baskets)).fillna({"co": 0})
             moves = shifts.selectExpr(*CELL, "co AS old_co", "co + shift AS new_co")
             self.moved.replace(moves, batch)
-        cells = self.moved.read().withColumnRenamed("new_co", "co")
-        self.matrix.merge(cells, batch, delete_when="co = 0")
-        _replace_pairs(self.pairs, winners, batch)
+            cells = self.moved.read().withColumnRenamed("new_co", "co")
+            self.matrix.merge(cells, batch, delete_when="co = 0")
+            _replace_pairs(self.pairs, winners, batch)
 
 
 class ListStore:
@@ -122,6 +150,7 @@ class ListStore:
         self.spark = spark
         self.pairs = StoredTable(spark, f"{folder}/pairs", _PAIRS_SCHEMA, PAIR)
         self.lists = StoredTable(spark, f"{folder}/lists", lists)
+        self._ledger = _Ledger(spark, folder)
 
     def load(self, ratings: DataFrame) -> None:
         """Publish the first lists."""
@@ -130,7 +159,10 @@ class ListStore:
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Replace all lists: through the matrix, one user's change can move anyone's scores."""
-        _replace_pairs(self.pairs, winning_changes(changes), batch)
+        if batch not in self.pairs.batches():
+            with scratch_scope(self.spark):
+                winners = self._ledger.record(changes, batch, finished=self.lists)
+                _replace_pairs(self.pairs, winners, batch)
         self._publish(batch)
 
     def _publish(self, batch: str) -> None:
@@ -138,14 +170,9 @@ class ListStore:
             return
         earlier = self.lists.read().select(*PAIR, F.col("rank").alias("old_rank"))
         with scratch_scope(self.spark):
-            lists = CooccurrenceModel.fit(self.pairs.read()).top_items()
+            lists = best_lists(self.pairs.read())
             self.lists.replace(lists.join(earlier, PAIR, "left"), batch)
 
 
 def _replace_pairs(pairs: StoredTable, winners: DataFrame, batch: str) -> None:
     pairs.merge(winners.withColumn("n_ratings", F.lit(1)), batch, delete_when="withdrawn")
-
-
-def _require_no_other_open(batch: str, started: StoredTable, finished: StoredTable) -> None:
-    if interrupted := set(started.batches()) - set(finished.batches()) - {batch}:
-        raise RuntimeError(f"apply the interrupted batch {interrupted.pop()!r} again first")

@@ -19,15 +19,25 @@ def _fault() -> Column:
     )
 
 
+def usable_changes(changes: DataFrame) -> DataFrame:
+    """The changes that name a user and an item, and either withdraw or give a finite score."""
+    return changes.where(_fault().isNull())
+
+
 def ignored_changes(changes: DataFrame) -> DataFrame:
     """The changes that cannot be applied, with the `reason`: `user`, `item` or `score`."""
     return changes.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """The usable change that counts for each user and item: the latest, then the highest id."""
+def winning_changes(changes: DataFrame, *flags: str) -> DataFrame:
+    """The usable change that counts for each user and item: the latest, then the highest id.
+
+    Each of `flags` is kept, as true if it is true for any of the pair's changes.
+    """
     winner = F.max(F.struct("changed_at", "change_id", "withdrawn", "score")).alias("winner")
-    return changes.where(_fault().isNull()).groupBy(*PAIR).agg(winner).select(*PAIR, "winner.*")
+    by_pair = usable_changes(changes).groupBy(*PAIR)
+    winners = by_pair.agg(winner, *(F.bool_or(flag).alias(flag) for flag in flags))
+    return winners.select(*PAIR, "winner.*", *flags)
 
 
 def changed_baskets(stored: DataFrame, arrivals: DataFrame, new_count: Column) -> DataFrame:

@@ -10,14 +10,16 @@ RATING_FIELDS = ("user_id", "item_id", "score")
 COUNT_FIELDS = ("word", "cnt")
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """One row per `user,item,score` record in `text`; white space separates records.
 
     Replaces `text` by `pos` (from 1), `record`, the three typed fields and `reason`, which names
     the first fault: `short`, `user`, `item` or `score`. The fields are null where there is a
-    fault. Fields after the third are ignored.
+    fault. Fields after the third are ignored. With `keep_blank`, a line without records gives one
+    row with a null `pos`.
     """
-    records = lines.select("*", F.posexplode(words_of("text")).alias("pos", "record")).drop("text")
+    each = F.posexplode_outer if keep_blank else F.posexplode
+    records = lines.select("*", each(words_of("text")).alias("pos", "record")).drop("text")
     records = records.withColumns({"pos": F.col("pos") + 1, "parts": F.split("record", ",", 4)})
     user, item, score = (F.get("parts", index) for index in range(3))
     fields = {"user_id": parse_integer(user), "item_id": item, "score": parse_decimal(score)}

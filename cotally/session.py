@@ -2,20 +2,31 @@
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_OFF_HEAP_STATE = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # Results never depend on these. They keep skewed joins split, well-compressed tables from passing
 # for small, and stream state off the heap.
-RECOMMENDED_SETTINGS = {
+RECOMMENDED_SETTINGS = _OFF_HEAP_STATE | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.fileCompressionFactor": "4",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def keep_state_off_heap(spark: SparkSession) -> None:
+    """Have streams that start from now on use RocksDB, unless the session has chosen otherwise."""
+    for name, value in _OFF_HEAP_STATE.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def submitted_session(web_ui: bool = False) -> SparkSession:
     """The session of a command. Settings given at submission win over the recommended ones."""
     if spark := SparkSession.getActiveSession():
@@ -31,13 +42,13 @@ def submitted_session(web_ui: bool = False) -> SparkSession:
 
 
 def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:
-    """A quiet session on this machine, without the web UI."""
+    """A quiet session on this machine, with the recommended settings and without the web UI."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("cotally")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
-        .config("spark.sql.session.timeZone", "UTC")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -2,8 +2,12 @@
 
 Every batch is written to a folder of its own and becomes visible when an empty marker file is
 created for it. A write that stops halfway leaves no marker, so readers keep seeing the earlier
-table, and a batch that has a marker is never applied again. Nothing is renamed, overwritten or
-deleted, which also makes this safe on object stores. A table takes one writer at a time.
+table, and a batch that has a marker is never applied again. Nothing visible is renamed, overwritten
+or deleted, which also makes this safe on object stores. A table takes one writer at a time.
+
+The cost of a batch follows its own size and not the table's. Large folders are partitioned by a
+hash, so that a selection opens only its own buckets, and folders are folded together only with
+newer ones of about their size.
 """
 
 import logging
@@ -14,45 +18,55 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotally.plans.joins import side_table
+from cotally.plans.partitions import bucket_of
 from cotally.plans.scratch import materialize
 from cotally.sources import files
 
 log = logging.getLogger(__name__)
 
 MERGES_BETWEEN_REWRITES = 16
+BUCKET_BYTES = 128 * 2**20
 
-_REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
+_ROWS, _CHANGES = "rows", "changes"
 
 
 class _Commit(NamedTuple):
+    """A folder that holds all batches from number `since` to its own."""
+
     number: int
+    since: int
+    n_buckets: int
     kind: str
     folder: str
     batch: str
 
     def marker(self) -> str:
-        return f"{self.number:012d}.{self.kind}.{self.folder}.{quote(self.batch, safe='')}"
+        return ".".join([f"{self.number:012d}", *map(str, self[1:-1]), quote(self.batch, safe="")])
 
     @classmethod
     def parse(cls, marker: str) -> "_Commit":
-        number, kind, folder, batch = marker.split(".", 3)
-        return cls(int(number), kind, folder, unquote(batch))
+        *numbers, kind, folder, batch = marker.split(".", 5)
+        return cls(*map(int, numbers), kind, folder, unquote(batch))
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at `path` with the given DDL schema. With a `key` it is merged, without appended."""
+    """A table at `path` with the given DDL schema. With a `key` it is merged, without appended.
+
+    `bucket_by` is the column that selections name; by default the first of the key.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
@@ -65,22 +79,7 @@ class StoredTable:
         is applied before the pending merges, so a small selection never shuffles the whole table.
         """
         live = self._live(self._commits())
-        selection = side_table(only.distinct()) if live and only is not None else None
-
-        def scan(commits: list[_Commit], schema: str) -> DataFrame:
-            rows = self._scan(commits, schema)
-            if selection is None:
-                return rows
-            return rows.join(selection, selection.columns, "left_semi").select(*rows.columns)
-
-        rows = scan([commit for commit in live if commit.kind != _MERGE], self.schema)
-        change_schema = f"{self.schema}, _deleted boolean"
-        merges = [
-            scan([commit], change_schema).withColumn("_number", F.lit(commit.number))
-            for commit in live
-            if commit.kind == _MERGE
-        ]
-        return self._with_changes(rows, self._newest(merges)) if merges else rows
+        return self._rows(live, side_table(only.distinct()) if live and only is not None else None)
 
     def stored_beside(self, rows: DataFrame) -> DataFrame:
         """`rows`, with the columns stored under their key, or nulls if it is not stored."""
@@ -91,78 +90,130 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(_REPLACE, self._conform(rows), batch)
+        self._commit(_ROWS, self._conform(rows), batch, self._live(self._commits()))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows to a table that has no key."""
         if self.key:
             raise ValueError("a table with a key is changed with merge()")
-        self._commit(_APPEND, self._conform(rows), batch)
+        rows, folded = self._conform(rows), self._to_fold(self._live(self._commits()))
+        if folded:
+            rows = rows.union(self._rows(folded)).hint("rebalance")
+        self._commit(_ROWS, rows, batch, folded)
 
     def merge(self, rows: DataFrame, batch: str, delete_when: str = "false") -> None:
         """Insert or update rows by key, or delete the key where a row meets the SQL condition.
 
-        A key may occur once in `rows`. Only the changes are written; every so often they are
-        folded into a fresh copy of the table, so that reading stays cheap.
+        A key may occur once in `rows`.
         """
         if not self.key:
             raise ValueError("a table without a key is changed with append()")
         deleted = F.expr(f"({delete_when}) IS TRUE")
         changes = self._conform(rows.withColumn("_deleted", deleted), "_deleted")
         live = self._live(self._commits())
-        if not live:
-            self.replace(changes.where(~F.col("_deleted")), batch)
-        elif len(live) > MERGES_BETWEEN_REWRITES:
-            self.replace(self._with_changes(self.read(), changes), batch)
+        folded = self._to_fold(live)
+        if folded == live:
+            self.replace(self._with_changes(self._rows(live), changes), batch)
         else:
-            self._commit(_MERGE, changes, batch)
+            self._commit(_CHANGES, self._newest([*map(self._scan, folded), changes]), batch, folded)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions, which the owner may delete once nobody reads them."""
         commits = self._commits()
-        return [self._folder(old) for old in commits[: len(commits) - len(self._live(commits))]]
+        return [self._folder(old) for old in sorted(set(commits) - set(self._live(commits)))]
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in files.list_names(self.spark, self._marker_folder)]
-
-    @property
-    def _marker_folder(self) -> str:
-        return f"{self.path}/_commits"
+        return list(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.folder}"
 
     @staticmethod
     def _live(commits: list[_Commit]) -> list[_Commit]:
-        replaced_at = [index for index, commit in enumerate(commits) if commit.kind == _REPLACE]
-        return commits[max(replaced_at, default=0) :]
-
-    def _commit(self, kind: str, rows: DataFrame, batch: str) -> None:
+        live = []
+        for commit in commits:
+            live = [*(older for older in live if older.number < commit.since), commit]
+        return live
+
+    def _to_fold(self, live: list[_Commit]) -> list[_Commit]:
+        """Once there are many folders: those from the first that is outweighed by the newer."""
+        if len(live) <= MERGES_BETWEEN_REWRITES:
+            return []
+        sizes = [files.size_in_bytes(self.spark, self._folder(commit)) for commit in live]
+        return live[next((at for at, own in enumerate(sizes) if own <= sum(sizes[at + 1 :])), -1) :]
+
+    def _commit(self, kind: str, rows: DataFrame, batch: str, folded: list[_Commit]) -> None:
         applied = self.batches()
         if batch in applied:
             log.info("%s already holds batch %s", self.path, batch)
             return
-        commit = _Commit(len(applied) + 1, kind, uuid4().hex, batch)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
-        files.create_marker(self.spark, f"{self._marker_folder}/{commit.marker()}")
-        log.info("%s: committed batch %s (%s)", self.path, batch, kind)
+        number, (folder, n_buckets) = len(applied) + 1, self._write(rows)
+        since = folded[0].since if folded else number
+        commit = _Commit(number, since, n_buckets, kind, folder.rpartition("/")[2], batch)
+        files.create_marker(self.spark, f"{self.path}/_commits/{commit.marker()}")
+        log.info("%s: committed batch %s", self.path, batch)
+
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        """A new folder with the rows, and its number of buckets: a power of two, by its size."""
+        draft = files.TemporaryFolder(self.spark, self.path, "")
+        rows.write.partitionBy(*self.partition_by).parquet(draft.path)
+        n_buckets = 2 ** (files.size_in_bytes(self.spark, draft.path) // BUCKET_BYTES).bit_length()
+        if n_buckets == 1 or self.partition_by or not self._bucket_column:
+            return draft.path, 1
+        with draft:
+            rows = self.spark.read.schema(rows.schema).parquet(draft.path)
+            rows = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
+            rows.write.partitionBy("_bucket").parquet(folder := f"{self.path}/{uuid4().hex}")
+        return folder, n_buckets
+
+    @property
+    def _bucket_column(self) -> str | None:
+        return self.bucket_by or next(iter(self.key), None)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        field = StructType.fromDDL(self.schema)[self._bucket_column]
+        return bucket_of([F.col(field.name).cast(field.dataType)], n_buckets)
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         fields = StructType.fromDDL(self.schema).fields
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields), *extra)
 
-    def _scan(self, commits: list[_Commit], schema: str) -> DataFrame:
-        if self.partition_by and len(commits) > 1:
-            return reduce(DataFrame.union, (self._scan([commit], schema) for commit in commits))
-        scan = self.spark.read.schema(schema).parquet(*map(self._folder, commits))
+    def _rows(self, commits: list[_Commit], selection: DataFrame | None = None) -> DataFrame:
+        finest, buckets = max((commit.n_buckets for commit in commits), default=1), None
+        if finest > 1 and selection is not None and self._bucket_column in selection.columns:
+            touched = selection.select(self._bucket(finest)).distinct()
+            buckets = [bucket for (bucket,) in touched.collect()]
+        parts = {_ROWS: [], _CHANGES: []}
+        for commit in commits:
+            rows = self._scan(commit, buckets)
+            if selection is not None:
+                rows = rows.join(selection, selection.columns, "left_semi").select(*rows.columns)
+            parts[commit.kind].append(rows)
+        rows = reduce(DataFrame.union, parts[_ROWS] or [self._parquet(self.schema, [])])
+        return self._with_changes(rows, self._newest(parts[_CHANGES])) if parts[_CHANGES] else rows
+
+    def _scan(self, commit: _Commit, buckets: list[int] | None = None) -> DataFrame:
+        paths = [folder := self._folder(commit)]
+        if buckets is not None and commit.n_buckets > 1:
+            wanted = {f"_bucket={bucket % commit.n_buckets}" for bucket in buckets}
+            names = wanted.intersection(files.list_names(self.spark, folder))
+            paths = [f"{folder}/{name}" for name in names]
+        return self._parquet(self.schema + ", _deleted boolean" * (commit.kind == _CHANGES), paths)
+
+    def _parquet(self, schema: str, paths: list[str]) -> DataFrame:
+        scan = self.spark.read.schema(schema).parquet(*paths)
         return scan.select(*StructType.fromDDL(schema).names)
 
-    def _newest(self, merges: list[DataFrame]) -> DataFrame:
-        if len(merges) == 1:
-            return merges[0]
-        changes = reduce(DataFrame.union, merges).select(*self.key, F.struct("*").alias("_row"))
-        newest = changes.groupBy(*self.key).agg(F.max_by("_row", "_row._number").alias("_row"))
-        return newest.select("_row.*")
+    def _newest(self, changes: list[DataFrame]) -> DataFrame:
+        """The last change to each key, of frames that are given oldest first."""
+        if len(changes) == 1:
+            return changes[0]
+        numbered = (
+            frame.select(*self.key, F.struct("*").alias("_row"), F.lit(age).alias("_number"))
+            for age, frame in enumerate(changes)
+        )
+        by_key = reduce(DataFrame.union, numbered).groupBy(*self.key)
+        return by_key.agg(F.max_by("_row", "_number").alias("_row")).select("_row.*")
 
     def _with_changes(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, list(self.key), "left_anti").select(*rows.columns)

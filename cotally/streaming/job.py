@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cotally.plans.ordering import Order, first_per_group
 from cotally.plans.scratch import scratch_path, scratch_scope
+from cotally.session import keep_state_off_heap
 from cotally.sources.stored import StoredTable
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -21,7 +22,7 @@ class StreamJob(ABC):
     input that is available and ends; with an interval such as "1 minute" it keeps running.
 
     No job sets a watermark, because a row counts however late it is. Their state therefore grows
-    with the number of keys, which calls for the RocksDB state store on large inputs.
+    with the number of keys, so it is kept in RocksDB unless the session names another store.
     """
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
@@ -48,10 +49,8 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
-    def _table(
-        self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
+    def _table(self, name: str, schema: str, key: Sequence[str] = (), **layout) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, **layout)
 
     def _for_each_batch(self, stream: DataFrame, apply: BatchHandler) -> StreamingQuery:
         """Call `apply` with the rows of each batch of a stateless stream, and the batch's name."""
@@ -83,6 +82,7 @@ class StreamJob(ABC):
         return self._launch(writer, name)
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        keep_state_off_heap(self.spark)
         checkpoint = f"{self.folder}/_checkpoints/{name}"
         return writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
 

@@ -37,10 +37,13 @@ class RatingIngest(StreamJob):
         return [self._for_each_batch(lines, self._load)]
 
     def _load(self, lines: DataFrame, batch: str) -> None:
-        records = parse_rating_lines(use_all_cores(lines, "line_id"))
+        """The batch is read and parsed once. A line without records leaves a row to be counted."""
+        parsed = materialize(parse_rating_lines(use_all_cores(lines, "line_id"), keep_blank=True))
+        records = parsed.where("pos IS NOT NULL")
         self.ratings.append(accepted(records), batch)
         self.quarantine.append(rejected(records), batch)
-        self.lines_read.append(lines.groupBy("file_name").agg(F.count("*").alias("n_lines")), batch)
+        n_lines = F.expr("count_if(pos IS NULL OR pos = 1) AS n_lines")
+        self.lines_read.append(parsed.groupBy("file_name").agg(n_lines), batch)
 
     def result(self) -> DataFrame:
         """Per file, the lines read and the records that the two tables really hold."""

@@ -9,7 +9,6 @@ from cotally.models.cooccurrence import CooccurrenceModel
 from cotally.operators.candidates import best_candidates, offers
 from cotally.operators.conversions import CONVERSION_WINDOW, conversion_summary, first_conversions
 from cotally.operators.ratings import PAIR, usable_ratings
-from cotally.plans.joins import side_table
 from cotally.plans.partitions import without_copies
 from cotally.plans.scratch import materialize
 from cotally.sources.stored import StoredTable
@@ -44,15 +43,17 @@ class RequestConversions(StreamJob):
     @property
     def offers(self) -> StoredTable:
         schema = "request_id long, user_id long, item_id string, requested_at timestamp"
-        return self._table("offers", schema)
+        return self._table("offers", schema, bucket_by="user_id")
 
     @property
     def ratings(self) -> StoredTable:
-        return self._table("ratings", "user_id long, item_id string, rated_at timestamp")
+        schema = "user_id long, item_id string, rated_at timestamp"
+        return self._table("ratings", schema, bucket_by="user_id")
 
     @property
     def matches(self) -> StoredTable:
-        return self._table("matches", "request_id long, item_id string, rated_at timestamp")
+        schema = "request_id long, item_id string, rated_at timestamp"
+        return self._table("matches", schema, bucket_by="request_id")
 
     @property
     def summary(self) -> StoredTable:
@@ -65,6 +66,7 @@ class RequestConversions(StreamJob):
         return [self._for_each_batch(events, self._apply)]
 
     def _apply(self, events: DataFrame, batch: str) -> None:
+        events = materialize(events)
         requests = events.where("request_id IS NOT NULL")
         new_offers = offers(requests.where("user_id IS NOT NULL"), "requested_at")
         new_ratings = events.where("request_id IS NULL")
@@ -81,13 +83,13 @@ class RequestConversions(StreamJob):
         self, events: DataFrame, new_offers: DataFrame, new_ratings: DataFrame
     ) -> DataFrame:
         """The conversions among the stored rows that share a batch's time, users and items."""
-        touched = side_table(new_offers.select(*PAIR).union(new_ratings.select(*PAIR)).distinct())
+        touched = new_offers.select(*PAIR).union(new_ratings.select(*PAIR))
         at = F.unix_micros(F.coalesce("requested_at", "rated_at"))
         margin = micros(CONVERSION_WINDOW)
         bounds = events.agg(F.min(at) - margin, F.max(at) + margin).first()
         stretch = [F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds]
         near_offers, near_ratings = (
-            table.read().where(F.col(time).between(*stretch)).join(touched, PAIR, "left_semi")
+            table.read(only=touched).where(F.col(time).between(*stretch))
             for table, time in ((self.offers, "requested_at"), (self.ratings, "rated_at"))
         )
         return first_conversions(near_offers, near_ratings)

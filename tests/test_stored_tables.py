@@ -1,16 +1,18 @@
 """Stored tables, and the stores that apply batches of changes to them."""
 
+import random
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from cotally.jobs.updates import MatrixStore, RatingStore, WordCountStore
+from cotally.jobs.updates import ListStore, MatrixStore, RatingStore, WordCountStore
 from cotally.operators.cooccurrence import upper_triangle
 from cotally.queries import updates, updates_sql
 from cotally.sources import stored
 from cotally.sources.stored import StoredTable
-from cotally.sources.tables import read_table
+from cotally.sources.tables import SCHEMAS, read_table
+from tests.odd_tables import odd_rows
 from tests.support import assert_matches_sql, rows, stop_before_commit
 
 SCHEMA = "key string, value long"
@@ -111,3 +113,54 @@ def test_unusable_input_is_quarantined_with_a_reason(spark, odd_tables, tmp_path
     ratings.apply(read_table(spark, odd_tables, "rating_changes"), "week")
     assert {row.reason for row in counts.quarantine.read().collect()} == {"short", "word", "count"}
     assert {row.reason for row in ratings.quarantine.read().collect()} == {"user", "item", "score"}
+
+
+@pytest.mark.parametrize(
+    ("store_class", "result"),
+    [(RatingStore, "ratings"), (MatrixStore, "matrix"), (ListStore, "lists")],
+)
+def test_shuffled_batches_with_repeats_end_like_one_batch(
+    spark, odd_tables, tmp_path, store_class, result
+):
+    changes = odd_rows()["rating_changes"]
+    random.Random(4).shuffle(changes)
+    outcomes = []
+    for batches in ([changes], [changes[third::3] + changes[:25] for third in range(3)]):
+        store = store_class(spark, str(tmp_path / str(len(batches))))
+        store.load(read_table(spark, odd_tables, "ratings"))
+        for number, batch in enumerate(batches):
+            store.apply(spark.createDataFrame(batch, SCHEMAS["rating_changes"]), str(number))
+        outcomes.append(rows(getattr(store, result).read().drop("old_rank")))
+    assert outcomes[0] == outcomes[1]
+
+
+def test_one_users_selection_opens_only_that_users_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BUCKET_BYTES", 4000)
+    pairs = StoredTable(spark, str(tmp_path), "user long, item long, n long", ["user", "item"])
+    everyone = spark.range(6000).selectExpr("id % 500 AS user", "id AS item", "1 AS n")
+    pairs.replace(everyone, "load")
+    pairs.merge(everyone.where("item < 2000").withColumn("n", F.lit(2)), "change")
+    selected = pairs.read(only=spark.createDataFrame([(7,)], "user int"))
+    assert rows(selected) == [(7, item, 1 + (item < 2000)) for item in range(7, 6000, 500)]
+    opened = {path.rpartition("/")[0] for path in selected.inputFiles() if str(tmp_path) in path}
+    assert len(opened) == 2 and len(list(tmp_path.glob("*/_bucket=*"))) >= 12
+    assert pairs.read().agg(F.sum("n")).first()[0] == 8000
+
+
+def test_small_merges_never_rewrite_a_large_table(spark, table, frame, monkeypatch):
+    monkeypatch.setattr(stored, "MERGES_BETWEEN_REWRITES", 2)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"), "load")
+    loaded = set(table.read().inputFiles())
+    for number in range(6):
+        table.merge(frame(latest=number, **{str(number): None}), str(number), "value IS NULL")
+    assert loaded < set(table.read().inputFiles())
+    assert rows(table.read().where("value < 7")) == [("6", 6), ("latest", 5)]
+
+
+def test_the_folders_of_an_appended_table_stay_few(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(stored, "MERGES_BETWEEN_REWRITES", 3)
+    log = StoredTable(spark, str(tmp_path), SCHEMA)
+    for number in range(12):
+        log.append(frame(a=number), str(number))
+        assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) <= 4
+    assert rows(log.read()) == [("a", number) for number in range(12)]

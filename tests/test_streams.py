@@ -94,3 +94,12 @@ def test_unusable_changes_are_quarantined(spark, odd_tables, tmp_path):
     streams.stream_latest_ratings(spark, odd_tables, str(tmp_path))
     reasons = spark.read.parquet(str(tmp_path / "quarantine")).select("reason").distinct()
     assert rows(reasons) == [("item",), ("score",), ("user",)]
+
+
+def test_state_is_kept_in_rocksdb_in_a_plain_session(spark, odd_tables, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    lines = stream_table(plain, odd_tables, "corpus_lines")
+    (query,) = WordCounts(plain, str(tmp_path)).start(lines)
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
