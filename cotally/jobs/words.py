@@ -4,11 +4,12 @@ Each job refuses an existing output folder and publishes its own only when it is
 """
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cotally.jobs.output import publishing_with_quarantine
 from cotally.operators.corpora import common_words, top_k_common_words
-from cotally.operators.ranking import TOP_WORDS, count_order
-from cotally.operators.records import accepted
+from cotally.operators.ranking import TOP_WORDS, sort_by_count
+from cotally.operators.ratings import union_sources
 from cotally.operators.stop_words import remove_stop_words
 from cotally.operators.words import add_up_counts, word_count
 from cotally.sources.files import publishing
@@ -16,10 +17,18 @@ from cotally.sources.sinks import write_key_values
 from cotally.sources.text import read_corpora, read_count_records, read_lines, read_word_list
 
 
-def count_words(spark: SparkSession, text: str, output: str, single_file: bool = False) -> None:
-    """Count every word of the text and write `word<TAB>count` lines in order of word."""
+def count_words(
+    spark: SparkSession,
+    text: str,
+    output: str,
+    single_file: bool = False,
+    stop_list: str | None = None,
+) -> None:
+    """Count every unlisted word of the text and write `word<TAB>count` lines in order of word."""
     with publishing(spark, output) as staging:
         counts = word_count(read_lines(spark, text))
+        if stop_list is not None:
+            counts = remove_stop_words(counts, read_word_list(spark, stop_list))
         write_key_values(counts, staging, "word", "cnt", ["word"], single_file)
 
 
@@ -45,14 +54,15 @@ def join_saved_counts(
     spark: SparkSession, counts_a: str, counts_b: str, output: str, strict: bool = False
 ) -> None:
     """Write each word of both saved count tables with its smaller count, as `word<TAB>count`."""
-    records = read_count_records(spark, counts_a), read_count_records(spark, counts_b)
-    with publishing_with_quarantine(records[0].union(records[1]), output, strict) as staging:
-        common = common_words(*(add_up_counts(accepted(side)) for side in records))
+    sides = {"a": read_count_records(spark, counts_a), "b": read_count_records(spark, counts_b)}
+    with publishing_with_quarantine(union_sources(sides), output, strict) as (valid, staging):
+        totals = (add_up_counts(valid.where(F.col("source") == side)) for side in sides)
+        common = common_words(*totals)
         write_key_values(common, staging, "word", "cnt", ["word"])
 
 
 def rank_saved_counts(spark: SparkSession, counts: str, output: str, strict: bool = False) -> None:
     """Add up saved count files and write all words, commonest first, as `count<TAB>word`."""
     records = read_count_records(spark, counts)
-    with publishing_with_quarantine(records, output, strict) as staging:
-        write_key_values(add_up_counts(accepted(records)), staging, "cnt", "word", count_order())
+    with publishing_with_quarantine(records, output, strict) as (valid, staging):
+        write_key_values(sort_by_count(add_up_counts(valid)), staging, "cnt", "word")

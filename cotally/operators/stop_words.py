@@ -11,6 +11,7 @@ from cotally.functions.numbers import or_zero
 from cotally.functions.text import has_words, is_word, words_of
 from cotally.operators.words import word_count
 from cotally.plans.joins import lookup, total
+from cotally.plans.scratch import materialize
 
 MAX_INLINE_ENTRIES = 10_000
 
@@ -28,7 +29,7 @@ def mask_stop_words(lines: DataFrame, stop: DataFrame) -> DataFrame:
     """Add `words`, the line's words in order with null in place of each stop word.
 
     A list of ordinary length becomes a set inside the plan, and the text is not shuffled. A longer
-    one is joined to the words, which are then regrouped by the unique `line_id`.
+    one is joined to the words, which are then regrouped into their lines.
     """
     entries = stop.select("word").where(is_word(F.col("word")))
     head = entries.take(MAX_INLINE_ENTRIES + 1)
@@ -42,13 +43,13 @@ def mask_stop_words(lines: DataFrame, stop: DataFrame) -> DataFrame:
 
 
 def _mask_by_join(lines: DataFrame, entries: DataFrame) -> DataFrame:
-    tokens = lines.select("line_id", F.posexplode(words_of("text")).alias("pos", "word"))
+    lines = materialize(lines.withColumn("_line", F.monotonically_increasing_id()))
+    tokens = lines.select("_line", F.posexplode(words_of("text")).alias("pos", "word"))
     flagged = lookup(tokens, entries.distinct().withColumn("listed", F.lit(True)), "word", "left")
     slot = F.struct("pos", F.when(F.col("listed").isNull(), F.col("word")).alias("word"))
-    masked = flagged.groupBy("line_id").agg(
-        F.sort_array(F.collect_list(slot))["word"].alias("words")
-    )
-    return lines.join(masked, "line_id", "left").withColumn("words", F.coalesce("words", F.array()))
+    masked = flagged.groupBy("_line").agg(F.sort_array(F.collect_list(slot))["word"].alias("words"))
+    whole = lines.join(masked, "_line", "left").drop("_line")
+    return whole.withColumn("words", F.coalesce("words", F.array()))
 
 
 def strip_stop_words(lines: DataFrame, stop: DataFrame) -> DataFrame:

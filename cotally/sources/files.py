@@ -42,6 +42,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def name_only_part(spark: SparkSession, folder: str, name: str) -> None:
+    """Give a fixed name to the one file that Spark has just written to a folder."""
+    (written,) = (part for part in list_names(spark, folder) if part.startswith("part-"))
+    system, source = _locate(spark, f"{folder}/{written}")
+    if not system.rename(source, _locate(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"could not name the file in {folder}")
+
+
 class TemporaryFolder:
     """A new, uniquely named path under `parent`: the only kind that this library ever removes.
 

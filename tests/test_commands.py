@@ -6,10 +6,11 @@ import pytest
 
 from cotally.cli import main
 from cotally.jobs import ratings
-from cotally.jobs.output import QUARANTINE_FOLDER
+from cotally.jobs.output import QUARANTINE_FOLDER, publishing_with_quarantine
 from cotally.plans import tiles
 from cotally.plans.scratch import shared_folder
 from cotally.sources import files
+from cotally.sources.text import read_rating_records
 from tests.support import rows, written_lines
 
 RATINGS = """1,101,5.0
@@ -66,6 +67,25 @@ def test_word_count_of_a_folder(put, out, configure, options, one_file):
     assert (len(list(out.glob("part-*"))) == 1) == one_file
 
 
+@pytest.mark.parametrize(
+    ("listed", "expected"), [("the\n\nthe", "The\t1\ncat\t2\n"), ("the\nThe\ncat", "")]
+)
+def test_word_count_with_a_stop_list_into_a_file_of_fixed_name(put, out, listed, expected):
+    text, stop = put("text.txt", "the cat The cat"), put("stop.txt", listed)
+    assert run("word-count", text, out, "--single-file", "--stop-list", f"{stop}.missing") == 1
+    assert run("word-count", text, out, "--single-file", "--stop-list", stop) == 0
+    assert (out / "part-r-00000").read_text() == expected
+
+
+def test_the_input_is_not_read_again_once_it_is_parsed(spark, put, out):
+    records = read_rating_records(spark, str(put("ratings.csv", "1,a,2 broken")))
+    with publishing_with_quarantine(records, str(out), strict=False) as (valid, staging):
+        put("ratings.csv", "9,z,9 edited")
+        valid.write.parquet(staging)
+    assert rows(spark.read.parquet(str(out)).select("user_id")) == [(1,)]
+    assert quarantined(spark, out) == [("broken", "short")]
+
+
 def test_an_existing_output_is_refused_and_left_alone(put, out, capsys):
     precious = put("results/out/precious.txt", "keep me")
     assert run("word-count", put("text.txt", "a b"), out) == 1
