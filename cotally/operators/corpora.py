@@ -4,6 +4,10 @@ A word's count *in common* is the smaller of its counts in the corpora compared.
 a frame with one row per `corpus` and `word`, and its `cnt`.
 """
 
+from bisect import bisect_left
+from itertools import accumulate
+from math import exp
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,25 +132,39 @@ def keywords(corpus_counts: DataFrame, min_keyness: float = SIGNIFICANT_RATIO) -
     )
 
 
-def drifting_words(earlier: DataFrame, current: DataFrame) -> DataFrame:
-    """The words whose share of the text differs significantly between two count tables.
+def drifting_words(earlier: DataFrame, current: DataFrame, min_factor: float = 2.0) -> DataFrame:
+    """The words whose count has moved significantly, and by over `min_factor`, against the others.
 
     Returns `word`, `earlier_cnt`, `cnt`, whether it is `rising`, and its `keyness`. A count of zero
-    or below means that the word was not used.
+    or below means that the word was not used. The tables are put on one scale by the typical word's
+    ratio and not by their totals, so one absurd count marks only its own word.
     """
-    both = earlier.select(F.lit("earlier").alias("corpus"), "word", "cnt").union(
-        current.select(F.lit("current"), "word", "cnt")
-    )
-    shifts = keywords(both.where("cnt > 0")).withColumn("rising", F.col("corpus") == "current")
-    return shifts.selectExpr(
-        "word",
-        "if(rising, other_cnt, cnt) AS earlier_cnt",
-        "if(rising, cnt, other_cnt) AS cnt",
-        "rising",
-        "keyness",
+    earlier = earlier.where("cnt > 0").selectExpr("word", "cnt AS earlier_cnt")
+    both = earlier.join(current.where("cnt > 0").select("word", "cnt"), "word", "full")
+    both = materialize(both.fillna(0))
+    growth = _typical_growth(both)
+    then, now = F.col("earlier_cnt").cast("double"), F.col("cnt").cast("double")
+    expected_then = (then + now) / (1 + growth)
+    keyness = log_likelihood_ratio((then, expected_then), (now, expected_then * growth))
+    return (
+        both.where((now > min_factor * growth * then) | (min_factor * now < growth * then))
+        .withColumns({"rising": now > growth * then, "keyness": keyness})
+        .where(F.col("keyness") >= SIGNIFICANT_RATIO)
     )
 
 
+def _typical_growth(both: DataFrame) -> float:
+    """The median of `cnt` / `earlier_cnt`, weighted by the smaller; 1 if no word has both.
+
+    Ratios are binned to a per cent, so 64-bit counts give a histogram of under 9,000 rows.
+    """
+    shared = both.where("earlier_cnt > 0 AND cnt > 0")
+    bins = shared.groupBy(F.expr("floor(100 * ln(cnt / earlier_cnt) + 0.5)"))
+    bins = sorted(bins.agg(F.expr("sum(double(least(cnt, earlier_cnt)))")).collect())
+    reached = list(accumulate(weight for _, weight in bins))
+    return exp(bins[bisect_left(reached, reached[-1] / 2)][0] / 100) if bins else 1.0
+
+
 def rising_words(weekly_counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     """Per `week_start`, the k words whose count grew most against the week before.
 

@@ -1,5 +1,7 @@
 """How alike two items, or two users, are. `pairs` has one row per user and item."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,10 +90,13 @@ def significant_pairs(pairs: DataFrame, min_ratio: float = SIGNIFICANT_RATIO) ->
 def adjusted_cosine(pairs: DataFrame, min_shared: int = 5) -> DataFrame:
     """The cosine of two items over their shared users, after taking out each user's mean score.
 
-    It is null where one item's shared users all gave it exactly their mean.
+    It is null where one item's shared users all gave it their mean. A deviation within the rounding
+    error of that mean counts as none, or else users who score everything 3.3 would seem to agree.
     """
-    means = pairs.groupBy("user_id").agg(F.avg("score").alias("mean"))
-    centred = lookup(pairs, means, "user_id").selectExpr("user_id", "item_id", "score - mean AS d")
+    error = (F.count("*") + 1) * F.max(F.abs("score")) * sys.float_info.epsilon
+    means = pairs.groupBy("user_id").agg(F.avg("score").alias("mean"), error.alias("error"))
+    deviation = "IF(abs(score - mean) > error, score - mean, 0) AS d"
+    centred = lookup(pairs, means, "user_id").selectExpr("user_id", "item_id", deviation)
     centred = centred.join(_audiences_of_at_least(pairs, min_shared), "item_id", "left_semi")
     cosine = F.expr("try_divide(sum(d_a * d_b), sqrt(sum(d_a * d_a) * sum(d_b * d_b)))")
     return (

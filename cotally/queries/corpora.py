@@ -99,7 +99,7 @@ def weekly_rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words used significantly more or less now than in the saved counts of older text.
+    """The words used over twice or under half as much now as in the saved counts of older text.
 
     Returns `word`, its `earlier_cnt` in `count_lines`, its `cnt` in `corpus_lines`, whether it is
     `rising`, and the log-likelihood ratio `keyness`. Stop words count. Many rows mean that the

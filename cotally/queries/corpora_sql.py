@@ -86,18 +86,21 @@ later AS (SELECT word, count(*) AS n FROM tokens GROUP BY word),
 counts AS (
     SELECT word, coalesce(earlier.n, 0) AS earlier_cnt, coalesce(later.n, 0) AS cnt
     FROM earlier FULL JOIN later USING (word)),
-sized AS (
-    SELECT *, sum(earlier_cnt) OVER () AS earlier_size, sum(cnt) OVER () AS size,
-           cnt * earlier_size - earlier_cnt * size AS lead
-    FROM counts),
--- ratio = 1 + excess is a count over its expected value. Near 1, its logarithm needs the series.
+bins AS (
+    SELECT floor(100 * ln(cnt / earlier_cnt) + 0.5) AS bin, sum(least(cnt, earlier_cnt)) AS weight
+    FROM counts WHERE earlier_cnt > 0 AND cnt > 0 GROUP BY bin),
+upper_half AS (
+    SELECT bin FROM bins QUALIFY 2 * sum(weight) OVER (ORDER BY bin) >= sum(weight) OVER ()),
+typical AS (SELECT exp(coalesce(min(bin), 0) / 100) AS growth FROM upper_half),
 cells AS (
-    SELECT *, unnest([cnt, earlier_cnt]) AS seen,
-           unnest([lead / size, -lead / earlier_size]) / (cnt + earlier_cnt) AS excess,
-           unnest([cnt / size, earlier_cnt / earlier_size])
-               * (size + earlier_size) / (cnt + earlier_cnt) AS ratio
-    FROM sized WHERE lead != 0)
-SELECT word, earlier_cnt, cnt, lead > 0 AS rising,
-       2 * sum(seen * if(abs(excess) < 1e-5, excess - excess ** 2 / 2, ln(ratio))) AS keyness
-FROM cells WHERE seen > 0 GROUP BY ALL HAVING keyness >= 10.83
+    SELECT *, unnest([earlier_cnt, cnt]) AS seen,
+           unnest([1, growth]) * (earlier_cnt::DOUBLE + cnt) / (1 + growth) AS expected,
+           unnest([1, -1]) * (growth * earlier_cnt - cnt) / (1 + growth) AS surplus
+    FROM counts, typical WHERE cnt > 2 * growth * earlier_cnt OR 2 * cnt < growth * earlier_cnt)
+-- Near its expected value, the logarithm of a count's ratio to it needs the series.
+SELECT word, earlier_cnt, cnt, cnt > growth * earlier_cnt AS rising,
+       2 * sum(seen * if(abs(excess) < 1e-5, excess - excess ** 2 / 2, ln(seen / expected)))
+           AS keyness
+FROM (SELECT *, surplus / expected AS excess FROM cells)
+WHERE seen > 0 GROUP BY ALL HAVING keyness >= 10.83
 """
