@@ -1,7 +1,7 @@
 """One tile of a `TiledProduct`: a band of sparse rows times a stripe that is held densely."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice, pairwise, starmap
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,9 @@ from cotally.kernels.arrays import best_cells, best_per_group, encode, run_start
 Batches = Iterator[pa.RecordBatch]
 
 BATCHES_PER_BLOCK = 100
-ROWS_PER_BATCH = 5_000
 STRIP_CELLS = 250_000
+# A strip takes this many entries of each row at a time, so a row of any length needs no more room.
+ENTRIES_PER_STEP = 16
 
 # Rounding a few places further first keeps noise from sending equal sums to either side of a half.
 GUARD_DIGITS = 3
@@ -36,10 +37,7 @@ def pack_blocks(batches: Batches) -> Batches:
 
 
 def _unpack_stripe(packed: pa.ChunkedArray) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The sorted inner keys, the sorted columns, and the cells between them.
-
-    An extra last row of zeros stands for every inner key that the stripe lacks.
-    """
+    """The sorted inner keys, the sorted columns, and the cells between them."""
     blocks = [pa.ipc.open_stream(block.as_buffer()).read_next_batch() for block in packed]
     inner_keys, columns = (
         pa.chunked_array([block[name].dictionary for block in blocks]).unique().sort()
@@ -49,7 +47,7 @@ def _unpack_stripe(packed: pa.ChunkedArray) -> tuple[pa.Array, pa.Array, np.ndar
     def positions(ids: pa.DictionaryArray, among: pa.Array) -> np.ndarray:
         return pc.index_in(ids.dictionary, among).take(ids.indices).to_numpy()
 
-    cells = np.zeros((len(inner_keys) + 1, len(columns)))
+    cells = np.zeros((len(inner_keys), len(columns)))
     for block in blocks:
         at = positions(block["inner"], inner_keys), positions(block["column"], columns)
         cells[at] = block["weight"].to_numpy()
@@ -65,14 +63,16 @@ class Tile:
     def __init__(self, entries: pa.Table, blocks: pa.ChunkedArray):
         self.inner_keys, self.columns, self.stripe = _unpack_stripe(blocks)
         self.rows, row = encode(entries["row"])
-        # As an inner key, -1 is the stripe's row of zeros. As a column, it is none of this tile's.
         inner = pc.index_in(entries["inner"], self.inner_keys).fill_null(-1).to_numpy()
-        held_column = pc.index_in(entries["inner"], self.columns).fill_null(-1).to_numpy()
+        column = pc.index_in(entries["inner"], self.columns).fill_null(-1).to_numpy()
+        weight, order = entries["weight"].to_numpy(), np.lexsort((inner, row))
 
-        order = np.lexsort((inner, row))
-        self._inner, self._held_column = inner[order], held_column[order]
-        self._weight = entries["weight"].to_numpy()[order]
-        self._row_starts = np.searchsorted(row[order], np.arange(len(self.rows) + 1))
+        factors = order[(inner[order] >= 0) & ~np.isnan(weight[order])]
+        self.inner, self.weight = inner[factors], weight[factors]
+        self.row_starts = np.searchsorted(row[factors], np.arange(len(self.rows) + 1))
+        held = order[column[order] >= 0]
+        chosen = held[np.isnan(weight[held])]
+        self._held, self.chosen = (row[held], column[held]), (row[chosen], column[chosen])
 
     def strips(self, reached_only: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The product, a few rows at a time: the first row, the scores, and which cells are wanted.
@@ -81,30 +81,26 @@ class Tile:
         """
         height = max(1, STRIP_CELLS // len(self.columns))
         for top in range(0, len(self.rows), height):
-            starts = self._row_starts[top : top + height + 1]
-            scores = np.empty((len(starts) - 1, len(self.columns)))
-            wanted = np.ones(scores.shape, bool)
-            for row, (first, end) in enumerate(pairwise(starts)):
-                terms = self.stripe[self._inner[first:end]]
-                # Unlike BLAS, einsum adds up every column in the same order, so ties stay ties.
-                np.einsum("i,ij->j", self._weight[first:end], terms, out=scores[row])
-                if reached_only:
-                    wanted[row] = terms.any(axis=0)
-            held = self._held_column[starts[0] : starts[-1]]
-            holder = np.arange(len(scores)).repeat(np.diff(starts))
-            wanted[holder[held >= 0], held[held >= 0]] = False
+            starts = self.row_starts[top : top + height + 1]
+            lengths = np.diff(starts)
+            scores = np.zeros((len(lengths), len(self.columns)))
+            wanted = np.full(scores.shape, not reached_only)
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
+                for first in range(0, length, ENTRIES_PER_STEP):
+                    steps = np.arange(first, min(first + ENTRIES_PER_STEP, length))
+                    at = starts[rows, None] + steps
+                    terms = self.stripe[self.inner[at]]
+                    # Unlike BLAS, einsum adds up every column in the same order, so ties stay ties.
+                    scores[rows] += np.einsum("ri,rij->rj", self.weight[at], terms)
+                    if reached_only:
+                        wanted[rows] |= terms.any(axis=1)
+            holders, columns = self._held
+            held = slice(*np.searchsorted(holders, np.int32([top, top + height])))
+            wanted[holders[held] - top, columns[held]] = False
             scores[~wanted] = -np.inf
             yield top, scores, wanted
 
-    def chosen_terms(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per row that has both: its chosen columns, and its entries' inner keys and weights."""
-        is_chosen = np.isnan(self._weight) & (self._held_column >= 0)
-        is_entry = ~np.isnan(self._weight) & (self._inner >= 0)
-        for row, span in enumerate(starmap(slice, pairwise(self._row_starts))):
-            columns, entries = self._held_column[span][is_chosen[span]], is_entry[span]
-            if len(columns) and entries.any():
-                yield row, columns, self._inner[span][entries], self._weight[span][entries]
-
     def cells(self, rows: np.ndarray, columns: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
         """Cells of the product under their original ids."""
         ids = {"row": self.rows.take(rows), "column": self.columns.take(columns)}
@@ -157,23 +153,27 @@ def best_per_column(tile: Tile, n: int, floor: float) -> Batches:
 
 def chosen_cells(tile: Tile) -> Batches:
     """The chosen cells that have a term, with the columns of `TiledProduct.chosen_cells`."""
-
-    def summarize(row: int, columns: np.ndarray, inner: np.ndarray, weight: np.ndarray) -> dict:
-        factors = tile.stripe[inner[:, None], columns]
-        terms, present = weight[:, None] * factors, factors != 0
-        top = np.where(present, terms, -np.inf).argmax(axis=0)
-        return {
-            "rows": np.full(len(columns), row),
-            "columns": columns,
-            "score": terms.sum(axis=0),
-            "right_sum": factors.sum(axis=0),
-            "n_terms": present.sum(axis=0),
-            "top_term": terms[top, np.arange(len(columns))],
-            "top_inner": inner[top],
-        }
-
-    summaries = starmap(summarize, tile.chosen_terms())
-    while some := list(islice(summaries, ROWS_PER_BATCH)):
-        found = {name: np.concatenate([summary[name] for summary in some]) for name in some[0]}
-        found["top_inner"] = tile.inner_keys.take(found["top_inner"])
-        yield tile.cells(**found).filter(found["n_terms"] > 0)
+    lengths = np.diff(tile.row_starts)
+    rows, columns = (ids[lengths[tile.chosen[0]] > 0] for ids in tile.chosen)
+    if not len(rows):
+        return
+    for first, end in pairwise([*run_starts(lengths[rows].cumsum() // STRIP_CELLS), len(rows)]):
+        row, column = rows[first:end], columns[first:end]
+        sizes = lengths[row]
+        starts = sizes.cumsum() - sizes
+        at = np.arange(sizes.sum()) + (tile.row_starts[row] - starts).repeat(sizes)
+        factors = tile.stripe[tile.inner[at], column.repeat(sizes)]
+        terms, present = tile.weight[at] * factors, factors != 0
+        contenders = np.where(present, terms, -np.inf)
+        top_term = np.maximum.reduceat(contenders, starts)
+        tops = np.flatnonzero(contenders == top_term.repeat(sizes))
+        summaries = tile.cells(
+            row,
+            column,
+            score=np.add.reduceat(terms, starts),
+            right_sum=np.add.reduceat(factors, starts),
+            n_terms=np.add.reduceat(present, starts, dtype=np.int64),
+            top_term=top_term,
+            top_inner=tile.inner_keys.take(tile.inner[at[tops[np.searchsorted(tops, starts)]]]),
+        )
+        yield summaries.filter(pc.greater(summaries["n_terms"], 0))

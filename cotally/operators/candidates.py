@@ -88,14 +88,16 @@ def explain(lists: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
 
 
 def _scored_offers(requests: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
-    pairs = pairs_of(pairs, requests)
     unrated = materialize(exclude_rated(offers(requests), pairs))
     summaries = score_summaries(unrated.select(*PAIR).dropna().distinct(), pairs, matrix)
     return lookup(unrated, summaries.select(*PAIR, "score"), PAIR, "left").fillna({"score": 0.0})
 
 
 def rerank(requests: DataFrame, pairs: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Each request's unrated candidates by score. Ties, as for a new user, keep the given order."""
+    """Each request's unrated candidates by score. Ties, as for a new user, keep the given order.
+
+    `pairs` need only hold those of the requesting users.
+    """
     order = Window.partitionBy("request_id").orderBy(F.desc("score"), "position")
     return _scored_offers(requests, pairs, matrix).select(
         "request_id", F.row_number().over(order).alias("rank"), "item_id", "score"
@@ -106,7 +108,8 @@ def best_candidates(
     requests: DataFrame, pairs: DataFrame, matrix: DataFrame, audiences: DataFrame
 ) -> DataFrame:
     """One answer per request: its best unrated candidate by score, then popularity, or null."""
-    scored = _scored_offers(requests, pairs, matrix).join(audiences, "item_id", "left")
+    scored = _scored_offers(requests, pairs_of(pairs, requests), matrix)
+    scored = scored.join(audiences, "item_id", "left")
     order = [F.desc("score"), F.desc_nulls_last("n_users"), "item_id"]
     best = first_per_group(scored, ["request_id"], order, 1)
     asked = requests.select("request_id", "user_id").distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cotally.functions.numbers import or_zero
 from cotally.operators.graphs import both_ways
-from cotally.plans.joins import combinations, grid_join, lookup
+from cotally.plans.joins import combinations, grid_join, lookup, total
 from cotally.plans.partitions import bucket_of, each_bucket, spread_by
 
 CELL = ["item_a", "item_b"]
@@ -58,6 +58,20 @@ def cooccurrence(pairs: DataFrame) -> DataFrame:
     return off_diagonal.union(diagonal.select("item_id", "item_id", "co"))
 
 
+def cooccurrence_for(pairs: DataFrame, some_pairs: DataFrame) -> DataFrame:
+    """The off-diagonal cells that scoring `some_pairs` needs: at least their items' rows.
+
+    If those items have under half of all pairs, one side is restricted to them before the pairing.
+    Otherwise the symmetry of the whole matrix saves more.
+    """
+    wanted = some_pairs.select("item_id").distinct().withColumn("wanted", F.lit(True))
+    marked = lookup(pairs, wanted, "item_id", "left")
+    if marked.selectExpr("2 * count(wanted) >= count(*)").first()[0]:
+        return both_ways(upper_triangle(pairs), *CELL)
+    terms = matched_items(marked.where("wanted"), pairs, "n_ratings")
+    return sum_cells(terms.where("item_a != item_b"))
+
+
 def densify(matrix: DataFrame, items: DataFrame) -> DataFrame:
     """The matrix with a cell for each two of its distinct `items`, zero where it had none.
 
@@ -97,3 +111,27 @@ def cooccurrence_shift(baskets: DataFrame) -> DataFrame:
     cell = F.least(*CELL).alias("item_a"), F.greatest(*CELL).alias("item_b")
     shifts = counted_once.groupBy(*cell).agg(F.expr("sum(new_a * new_b - old_a * old_b) AS shift"))
     return shifts.where("shift != 0")
+
+
+def account_influence(pairs: DataFrame, min_users: int = 5) -> DataFrame:
+    """Each user's `weight` in the upper triangle, and its `weight_share` of the whole.
+
+    `n_sole` counts the cells that only this user fills, and `n_dominated` those of at least
+    `min_users` users in which this one's part is over half.
+    """
+    part = F.expr("n_ratings_a * n_ratings_b")
+    is_dominated = (F.count("*") >= min_users) & (2 * F.max(part) > F.sum(part))
+    led = (
+        item_pairs(pairs, "n_ratings")
+        .groupBy(*CELL)
+        .agg(F.max_by("user_id", part), F.count("*") == 1, is_dominated)
+        .toDF(*CELL, "user_id", "is_sole", "is_dominated")
+        .groupBy("user_id")
+        .agg(F.expr("count_if(is_sole) AS n_sole"), F.expr("count_if(is_dominated) AS n_dominated"))
+    )
+    weight = "(sum(n_ratings) * sum(n_ratings) - sum(n_ratings * n_ratings)) DIV 2 AS weight"
+    users = pairs.groupBy("user_id").agg(F.expr(weight))
+    share = F.try_divide("weight", total(users, F.sum(F.col("weight").cast("double"))))
+    return users.join(led, "user_id", "left").select(
+        "user_id", "weight", share.alias("weight_share"), or_zero("n_sole"), or_zero("n_dominated")
+    )

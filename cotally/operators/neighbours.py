@@ -20,15 +20,20 @@ GIANT_BASKET_ITEMS = 1_000
 MAX_GIANT_BASKETS = 32
 
 
+def giant_baskets(pairs: DataFrame) -> list:
+    """The users whose baskets are too large to multiply out."""
+    oversized = basket_sizes(pairs).where(F.col("n_items") > GIANT_BASKET_ITEMS)
+    largest = oversized.orderBy(F.desc("n_items"), "user_id").take(MAX_GIANT_BASKETS)
+    return [row.user_id for row in largest]
+
+
 def strongest_neighbours(pairs: DataFrame, k: int) -> DataFrame:
     """Each item's k strongest off-diagonal cells: `item_a`, `item_b`, `co`, `rank`.
 
     `pairs` has `user_id`, `item_id` and `n_ratings`. Ties go to the smaller `item_b`.
     """
-    oversized = basket_sizes(pairs).where(F.col("n_items") > GIANT_BASKET_ITEMS)
-    largest = oversized.orderBy(F.desc("n_items"), "user_id").take(MAX_GIANT_BASKETS)
-    if largest:
-        return _strongest(_cells_despite_giants(pairs, [row.user_id for row in largest], k), k)
+    if giants := giant_baskets(pairs):
+        return _strongest(_cells_despite_giants(pairs, giants, k), k)
     baskets = pairs.select("user_id", "item_id", "n_ratings")
     audiences = pairs.select("item_id", "user_id", "n_ratings")
     cells = contending_cells(audiences, baskets, k + 1, spare_per_entry=0).toDF(*CELL, "co")

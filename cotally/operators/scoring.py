@@ -8,10 +8,13 @@ and `co`. Both are read more than once, so pass stored or materialized frames. A
 is multiplied in tiles and a very sparse one cell by cell, with the same result.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import CELL, cooccurrence
+from cotally.operators.cooccurrence import CELL, cooccurrence, cooccurrence_for
+from cotally.operators.neighbours import giant_baskets
 from cotally.operators.ranking import sort_by_key
 from cotally.operators.ratings import PAIR, rated_pairs
 from cotally.plans.joins import grid_join, lookup, side_table
@@ -86,6 +89,39 @@ def top_items(
     return best.select("user_id", "rank", "item_id", "score")
 
 
+def best_lists(pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """The `top_items` by the matrix of the pairs themselves, which must have `n_ratings`."""
+    return top_items(*_without_giant_cells(pairs), n)
+
+
+def good_lists(pairs: DataFrame, n: int = LIST_LENGTH, min_quality: float = 0.95) -> DataFrame:
+    """Like `best_lists`, but each list is only sure to have `min_quality` of the best total score.
+
+    The more a few items dominate the catalog, the fewer users are scored for any others.
+    """
+    pairs, matrix = _without_giant_cells(pairs)
+    lists = _best_by_shortlist(pairs, matrix.where("item_a != item_b"), n, min_quality)
+    return lists.select("user_id", "rank", "item_id", "score")
+
+
+def _without_giant_cells(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs and a matrix with the usual product, in which a giant basket of n items has n cells.
+
+    A giant's n * n cells are its counts times themselves. So it becomes a made-up item, whose row
+    holds the counts, and which each user rates with their own ratings times those counts.
+    """
+    pairs = materialize(pairs)
+    giants = giant_baskets(pairs) if dict(pairs.dtypes)["item_id"] == "string" else []
+    if not giants:
+        return pairs, materialize(cooccurrence(pairs))
+    is_giant = F.col("user_id").isin(giants)
+    made_up = F.concat(F.lit(uuid4().hex), F.col("user_id").cast("string")).alias("giant")
+    rows = pairs.where(is_giant).select(made_up, "item_id", F.col("n_ratings").alias("co"))
+    overlaps = lookup(pairs, rows, "item_id").groupBy("user_id", "giant")
+    ratings = pairs.select(*PAIR, "score").union(overlaps.agg(F.expr("sum(score * co)")))
+    return materialize(ratings), materialize(cooccurrence(pairs.where(~is_giant)).union(rows))
+
+
 def _best_of_all(
     product: TiledProduct, pairs: DataFrame, matrix: DataFrame, n: int, decimals: int | None = None
 ) -> DataFrame:
@@ -102,12 +138,15 @@ def _best_of_all(
     return first_per_group(scores.where("score > 0"), ["user_id"], order, n)
 
 
-def _best_by_shortlist(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
-    """Exact lists at a cost that, for most users, does not grow with the catalog.
+def _best_by_shortlist(
+    pairs: DataFrame, matrix: DataFrame, n: int, min_quality: float = 1.0
+) -> DataFrame:
+    """Lists at a cost that, for most users, does not grow with the catalog.
 
     Everyone is first scored for the items with the highest cells. No other item can score more than
-    the sum of the user's ratings times the best of their remaining cells. Only the few users whose
-    list does not beat that ceiling are scored for the whole catalog.
+    the sum of the user's ratings times the best of their remaining cells. Only the users whose list
+    does not beat that ceiling are scored for the whole catalog. Below a `min_quality` of 1, neither
+    are those whose list would gain too little even if every place rose to the ceiling.
     """
     peaks = matrix.groupBy("item_b").agg(F.max("co").alias("peak"))
     shortlist = side_table(peaks.orderBy(F.desc("peak"), "item_b").limit(SHORTLIST_ITEMS))
@@ -118,9 +157,15 @@ def _best_by_shortlist(pairs: DataFrame, matrix: DataFrame, n: int) -> DataFrame
     extremes = remaining.agg(F.min("co").alias("low"), F.max("co").alias("high"))
     ceiling = F.expr("sum(greatest(score * low, score * high, 0)) AS ceiling")
     ceilings = lookup(pairs, extremes, "item_id").groupBy("user_id").agg(ceiling)
-    last_listed = ceilings.join(lists.where(F.col("rank") == n), "user_id", "left")
-    # The margin covers floating-point error in the two sums.
-    in_doubt = last_listed.where("ceiling * (1 + 1e-9) > coalesce(score, 0)")
+    outlook = ceilings.join(lists, "user_id", "left").groupBy("user_id", "ceiling")
+    outlook = outlook.agg(
+        F.expr(f"IF(count(score) = {n}, min(score), 0) AS last"),
+        F.expr("coalesce(sum(score), 0) AS reached"),
+        F.expr(f"{n} * ceiling + sum(greatest(score - ceiling, 0)) AS possible"),
+    )
+    # The margin covers floating-point error in the sums.
+    in_doubt = outlook.where("ceiling * (1 + 1e-9) > last")
+    in_doubt = in_doubt.where(F.expr("possible * (1 + 1e-9)") * min_quality > F.col("reached"))
     in_doubt = side_table(in_doubt.select("user_id"))
 
     their_pairs = materialize(pairs.join(in_doubt, "user_id", "left_semi"))
@@ -157,7 +202,9 @@ def recommend(
     co-occur with none of the user's are left out. `in_order` sorts by user and item.
     """
     pairs = materialize(rated_pairs(ratings))
-    matrix = materialize(cooccurrence(pairs))
     scored = pairs if users is None else materialize(pairs_of(pairs, users))
+    # Zero scores take their items from the whole matrix.
+    needs_all = users is None or include_zero
+    matrix = materialize(cooccurrence(pairs) if needs_all else cooccurrence_for(pairs, scored))
     score = all_scores if include_zero else related_scores
     return score(scored, matrix, in_order)

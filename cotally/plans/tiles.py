@@ -97,17 +97,22 @@ class TiledProduct:
     def cells(self, reached_only: bool, in_order: bool = False) -> DataFrame:
         """Every cell, zeros included, or only those reached through a non-zero cell of `right`.
 
-        `in_order` sorts them by row and column. While one stripe holds all columns, that takes no
-        shuffle of the result: the bands are consecutive ranges of rows, and a tile is emitted in
-        order.
+        `in_order` sorts them by row and column. The bands are then consecutive ranges of rows, so
+        the product never has to be sampled for a range partition. A tile is emitted in order, and
+        only if there are several stripes are the tiles of each band brought together and sorted.
         """
         keep = partial(dense.every_cell, reached_only=reached_only)
-        bands = self._band_count(self._size.left_rows * self.width)
-        sorted_by_bands = in_order and self._stripes == 1
-        cells = self._multiply(self._tiles(self._left, bands, sorted_by_bands), keep)
-        if in_order and not sorted_by_bands:
-            return cells.orderBy(self._row_name, self._column_name)
-        return cells
+        n_cells = self._size.left_rows * self.width
+        if self._stripes == 1 or not in_order:
+            tiles = self._tiles(self._left, self._band_count(n_cells), ranges=in_order)
+            return self._multiply(tiles, keep)
+        # One task sorts a whole band, so bands must be as small as tiles and fill the cores.
+        cores = self._left.sparkSession.sparkContext.defaultParallelism
+        bands = max(self._band_count(n_cells * self._stripes), cores)
+        cells = self._multiply(self._tiles(self._left, bands, ranges=True), keep)
+        banded = cells.withColumn("_band", (F.spark_partition_id() / self._stripes).cast("int"))
+        together = banded.repartitionById(bands, "_band").drop("_band")
+        return together.sortWithinPartitions(self._row_name, self._column_name)
 
     def best_per_row(self, n: int, floor: float = 0.0, decimals: int | None = None) -> DataFrame:
         """Each row's n highest scores above `floor`, with `rank`; ties go to the smaller column."""

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotally.functions.dates import utc_date, utc_week_start
 from cotally.operators import ratings, scoring, similarity, sketches
-from cotally.operators.neighbours import strongest_neighbours
 from cotally.operators.records import split_key_values
 from cotally.operators.stop_words import remove_stop_words
 from cotally.operators.words import tokenize
-from cotally.plans.scratch import materialize, scratch_path
+from cotally.plans.scratch import scratch_path
 from cotally.queries.inputs import lines_and_stop_list, logged_pairs
 from cotally.sources.sinks import publish_table
 from cotally.sources.tables import read_table
@@ -113,10 +112,10 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-ten lists through each item's twenty strongest neighbours, not the whole matrix.
+    """Top-ten lists from a shortlist of items, widened only for the users whom it could fail.
 
-    Returns `user_id`, `rank` and `item_id`. The lists reach nearly the total score of the exact
-    ones.
+    Returns `user_id`, `rank` and `item_id`. Every list is proved to reach 95% of the total score of
+    the exact one, whatever the shape of the catalog.
     """
-    pairs = logged_pairs(spark, data_dir)
-    return scoring.top_items(pairs, materialize(strongest_neighbours(pairs, 20))).drop("score")
+    pairs = ratings.rated_pairs(read_table(spark, data_dir, "ratings"))
+    return scoring.good_lists(pairs).drop("score")

@@ -1,9 +1,12 @@
 """The matrix and the scores against brute force, through every way of computing them."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cotally.kernels import dense
@@ -202,3 +205,63 @@ def test_itemsets_stop_at_four_items_when_users_share_thirty(spark):
     pairs = spark.range(5 * 30).selectExpr("id div 30 AS user_id", "string(id % 30) AS item_id")
     sizes = itemsets.frequent_itemsets(pairs).groupBy("n_items", "n_users").count()
     assert rows(sizes) == [(2, 5, 435), (3, 5, 4060), (4, 5, 27405)]
+
+
+def test_ordered_scores_over_several_stripes_are_computed_once(spark, model, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_STRIPE_CELLS", 500)
+    monkeypatch.setattr(tiles, "MAX_TILE_OUTPUT", 400)
+    computed, every_cell = spark.sparkContext.accumulator(0), dense.every_cell
+
+    def counted(tile, reached_only):
+        for cells in every_cell(tile, reached_only):
+            computed.add(len(cells))
+            yield cells
+
+    monkeypatch.setattr(dense, "every_cell", counted)
+    found = scoring.all_scores(model.pairs, model.matrix, in_order=True).collect()
+    assert found == brute_force_scores(False) and computed.value == len(found)
+
+
+def test_fifty_thousand_seen_items_are_masked_in_little_memory():
+    columns = np.arange(100_000)
+    cells = {"stripe": 0 * columns, "inner": 0 * columns - 1, "column": columns, "weight": columns}
+    (blocks,) = dense.pack_blocks(iter([pa.record_batch(cells)]))
+    seen = np.arange(-1, 100_000, 2)
+    entries = pa.table({"row": 0 * seen, "inner": seen, "weight": 1.0 * (seen < 0)})
+    tracemalloc.start()
+    (best,) = dense.best_per_row(dense.Tile(entries, blocks["block"]), 2, 0.0, None)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert best["column"].to_pylist() == [99_998, 99_996] and peak < 16 * 2**20
+
+
+def test_giant_baskets_are_added_without_their_cells(model, monkeypatch, strategy):
+    monkeypatch.setattr(neighbours, "GIANT_BASKET_ITEMS", 20)
+    assert rows(scoring.best_lists(model.pairs, 3)) == best_of(brute_force_scores(True), 3)
+
+
+def test_lists_next_to_a_basket_of_ten_billion_cells(spark):
+    giant = spark.range(100_000).selectExpr("0L", "string(id)", "1 + int(id = 77)", "1D")
+    other = spark.createDataFrame([(1, "5", 1, 3.0)], ["user_id", "item_id", "n_ratings", "score"])
+    assert rows(scoring.best_lists(other.union(giant), 2)) == [(1, 1, "77", 6.0), (1, 2, "0", 3.0)]
+
+
+@pytest.mark.parametrize("shortlisted", [2, 25])
+def test_good_lists_keep_their_quality_on_a_flat_catalog(model, monkeypatch, shortlisted):
+    monkeypatch.setattr(scoring, "SHORTLIST_ITEMS", shortlisted)
+    best, reached = Counter(), Counter()
+    for totals, lists in (
+        (best, best_of(brute_force_scores(True), 3)),
+        (reached, rows(scoring.good_lists(model.pairs, 3))),
+    ):
+        for user, _, _, score in lists:
+            totals[user] += score
+    assert all(0.95 * total <= reached[user] <= total for user, total in best.items())
+
+
+def test_scoring_one_user_pairs_only_that_users_items(spark, model):
+    theirs = model.pairs.where("user_id = 5")
+    cells = cooccurrence.cooccurrence_for(model.pairs, theirs)
+    assert rows(cells.select("item_a").distinct()) == rows(theirs.select("item_id"))
+    found = scoring.recommend(spark.createDataFrame(RATINGS, SCHEMA), theirs, include_zero=False)
+    assert rows(found) == [cell for cell in brute_force_scores(True) if cell[0] == 5]
