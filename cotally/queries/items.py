@@ -113,3 +113,12 @@ def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     labels spread between items and their ten most similar others.
     """
     return item_graph.item_communities(logged_pairs(spark, data_dir))
+
+
+def account_influence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each account steers the matrix, to find shared or abusive ones.
+
+    Returns `user_id`, its `weight` and `weight_share` in all cells, the `n_sole` item pairs that it
+    alone creates, and the `n_dominated` pairs of five or more users in which it has over half.
+    """
+    return cooccurrence.account_influence(logged_pairs(spark, data_dir))

@@ -18,7 +18,10 @@ FROM ratios QUALIFY rank <= 10
 
 ITEM_ADJUSTED_COSINE = f"""
 WITH {RATINGS},
-centred AS (SELECT *, r - avg(r) OVER (PARTITION BY user_id) AS d FROM pairs)
+centred AS (
+    SELECT *, (count(*) OVER own * r::DECIMAL(18, 9) - sum(r::DECIMAL(18, 9)) OVER own)::DOUBLE
+              / count(*) OVER own AS d
+    FROM pairs WINDOW own AS (PARTITION BY user_id))
 SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n_shared,
        round(sum(a.d * b.d) / nullif(sqrt(sum(a.d ** 2) * sum(b.d ** 2)), 0), 12) AS similarity
 FROM centred a JOIN centred b USING (user_id) WHERE a.item_id < b.item_id
@@ -136,3 +139,15 @@ SELECT item_a, item_b, n_shared, n_a * n_b / n AS expected,
        2 * sum(seen * ln(seen / due)) AS surprise
 FROM cells WHERE seen > 0 GROUP BY ALL HAVING surprise >= 10.83
 """
+
+ACCOUNT_INFLUENCE_AUDIT = f"""
+WITH {RATINGS},
+parts AS (
+    SELECT user_id, a.m * b.m AS part, count(*) OVER cell AS n, sum(a.m * b.m) OVER cell AS co
+    FROM pairs a JOIN pairs b USING (user_id) WHERE a.item_id < b.item_id
+    WINDOW cell AS (PARTITION BY a.item_id, b.item_id))
+SELECT user_id, coalesce(sum(part), 0)::BIGINT AS weight,
+       weight / (SELECT sum(part) FROM parts) AS weight_share, count(*) FILTER (n = 1) AS n_sole,
+       count(*) FILTER (n >= 5 AND 2 * part > co) AS n_dominated
+FROM (SELECT DISTINCT user_id FROM pairs) LEFT JOIN parts USING (user_id) GROUP BY user_id
+"""

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cotally.jobs.output import QUARANTINE_FOLDER
 from cotally.jobs.ratings import publish_records
 from cotally.operators import item_graph, ratings
+from cotally.operators.history import rating_periods
 from cotally.operators.records import RATING_FIELDS, accepted, parse_rating_lines
 from cotally.plans.scratch import scratch_path
 from cotally.queries.inputs import logged_pairs
+from cotally.sources.sinks import publish_table
 from cotally.sources.tables import read_table
 
 
@@ -91,3 +93,13 @@ def next_item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     the user's first `rated_at` for it.
     """
     return ratings.next_item_transitions(read_table(spark, data_dir, "ratings"))
+
+
+def rating_history_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the history of every rating, so that those of any past moment can be read back.
+
+    Returns `user_id`, `item_id`, `version`, `score`, `valid_from`, `valid_to` and `ended_by`: one
+    row per period in which `ratings` and `rating_changes` leave a pair the same score.
+    """
+    logged, changes = (read_table(spark, data_dir, name) for name in ("ratings", "rating_changes"))
+    return publish_table(rating_periods(logged, changes), output or scratch_path(spark))

@@ -71,3 +71,22 @@ numbered AS (
 SELECT user_id, ceil(place / 1000)::INT AS block_no, list(entry ORDER BY place) AS entries
 FROM numbered GROUP BY ALL
 """
+
+RATING_HISTORY_JOB = f"""
+WITH {RATINGS},
+events AS (
+    SELECT user_id, item_id, arrived_at AS moment, NULL AS change_id, score FROM usable
+    UNION ALL SELECT user_id, item_id, changed_at, change_id, if(withdrawn, NULL, score)
+    FROM rating_changes
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND (withdrawn OR isfinite(score))),
+states AS (
+    SELECT * FROM events QUALIFY row_number() OVER (
+        PARTITION BY user_id, item_id, moment ORDER BY change_id DESC NULLS LAST, score DESC) = 1),
+turns AS (
+    SELECT * FROM states
+    QUALIFY score IS DISTINCT FROM lag(score) OVER (PARTITION BY user_id, item_id ORDER BY moment))
+SELECT user_id, item_id, count(score) OVER pair::INT AS version, score, moment AS valid_from,
+       lead(moment) OVER pair AS valid_to,
+       lead(if(score IS NULL, 'withdrawn', 'replaced')) OVER pair AS ended_by
+FROM turns WINDOW pair AS (PARTITION BY user_id, item_id ORDER BY moment) QUALIFY score IS NOT NULL
+"""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotally.models.cooccurrence import CooccurrenceModel
 from cotally.operators import candidates, evaluation, item_graph, popularity, scoring
-from cotally.operators.cooccurrence import cooccurrence
+from cotally.operators.backtest import replay_requests
+from cotally.operators.cooccurrence import cooccurrence_for
 from cotally.operators.neighbours import strongest_neighbours
 from cotally.operators.ratings import decayed_pairs, purchases_as_ratings, rated_pairs
 from cotally.plans.scratch import materialize, scratch_path
@@ -26,6 +27,13 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
 
+def _for_requesters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The pairs of the users who made a request, and the part of the matrix that they need."""
+    pairs = logged_pairs(spark, data_dir)
+    theirs = scoring.pairs_of(pairs, _requests(spark, data_dir))
+    return theirs, materialize(cooccurrence_for(pairs, theirs))
+
+
 def recommend_all_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's score for every item that they have not rated, straight from the log.
 
@@ -40,7 +48,8 @@ def recommend_top_n(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Returns `user_id`, `rank`, `item_id` and `score`. Only positive scores are listed.
     """
-    return publish_table(_model(spark, data_dir).top_items(), output or scratch_path(spark))
+    lists = scoring.best_lists(rated_pairs(read_table(spark, data_dir, "ratings")))
+    return publish_table(lists, output or scratch_path(spark))
 
 
 def recommend_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +68,7 @@ def recommend_time_decayed(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns `user_id`, `rank`, `item_id` and `score`. Age is measured from the newest arrival, and
     the matrix itself does not decay.
     """
-    return CooccurrenceModel.fit(decayed_pairs(read_table(spark, data_dir, "ratings"))).top_items()
+    return scoring.best_lists(decayed_pairs(read_table(spark, data_dir, "ratings")))
 
 
 def recommend_pruned_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +126,9 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns `user_id`, `item_id` and `score`, once per distinct candidate. The score is zero for an
     unknown user or an unknown or unrelated item.
     """
-    model = _model(spark, data_dir)
-    asked = candidates.unrated_candidates(_requests(spark, data_dir), model.pairs)
-    return candidates.candidate_scores(asked, model.pairs, model.matrix).drop("weight")
+    pairs, matrix = _for_requesters(spark, data_dir)
+    asked = candidates.unrated_candidates(_requests(spark, data_dir), pairs)
+    return candidates.candidate_scores(asked, pairs, matrix).drop("weight")
 
 
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +137,9 @@ def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns `user_id`, the candidate `item_id`, a `rated_item`, their `co`, the `rating`, and the
     product of the two as `contribution`.
     """
-    model = _model(spark, data_dir)
-    asked = candidates.unrated_candidates(_requests(spark, data_dir), model.pairs)
-    return candidates.contributions(asked, model.pairs, model.matrix)
+    pairs, matrix = _for_requesters(spark, data_dir)
+    asked = candidates.unrated_candidates(_requests(spark, data_dir), pairs)
+    return candidates.contributions(asked, pairs, matrix)
 
 
 def predict_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +148,9 @@ def predict_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns `user_id`, `item_id`, the total co-occurrence `weight` with the user's items, and the
     `prediction`, which is null if that weight is zero.
     """
-    model = _model(spark, data_dir)
-    asked = candidates.unrated_candidates(_requests(spark, data_dir), model.pairs)
-    return candidates.weighted_means(asked, model.pairs, model.matrix)
+    pairs, matrix = _for_requesters(spark, data_dir)
+    asked = candidates.unrated_candidates(_requests(spark, data_dir), pairs)
+    return candidates.weighted_means(asked, pairs, matrix)
 
 
 def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +159,7 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns `request_id`, `rank`, `item_id` and `score`. Ties, as for an unknown user, keep the
     order of the request.
     """
-    model = _model(spark, data_dir)
-    return candidates.rerank(_requests(spark, data_dir), model.pairs, model.matrix)
+    return candidates.rerank(_requests(spark, data_dir), *_for_requesters(spark, data_dir))
 
 
 def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +169,7 @@ def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     fewer than five items are not tested.
     """
     training, hidden = evaluation.hide_newest_items(read_table(spark, data_dir, "ratings"))
-    lists = scoring.top_items(training, materialize(cooccurrence(training)))
-    return evaluation.hit_rates(lists, hidden)
+    return evaluation.hit_rates(scoring.best_lists(training), hidden)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +180,16 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = _model(spark, data_dir)
     return evaluation.exposure(model.top_items(), model.pairs)
+
+
+def request_backtest_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish what the recommender and popularity would each have picked for every past request.
+
+    Returns `request_id`, the recommender's `item_id`, `score` and `hit`, and the `popular_item`
+    with its `popular_hit`. A pick knows only the ratings that arrived before the request's UTC
+    date, and is a hit if the user rated it within the hour.
+    """
+    picks = replay_requests(_requests(spark, data_dir), read_table(spark, data_dir, "ratings"))
+    return publish_table(picks, output or scratch_path(spark))

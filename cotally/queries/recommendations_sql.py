@@ -148,3 +148,33 @@ WITH {RATINGS}, {OFFERS}
 SELECT DISTINCT user_id, item_id, coalesce(score, 0) AS score
 FROM open_offers LEFT JOIN scores USING (user_id, item_id) WHERE user_id IS NOT NULL
 """
+
+REQUEST_BACKTEST_JOB = f"""
+WITH {RATINGS}, {OFFERS},
+known AS (
+    SELECT asked_on, user_id, item_id, count(*) AS m, max(score) AS r
+    FROM (SELECT DISTINCT requested_at::DATE AS asked_on FROM offers)
+    JOIN usable ON arrived_at::DATE < asked_on GROUP BY ALL),
+cells AS (
+    SELECT asked_on, a.item_id, b.item_id AS rated, sum(a.m * b.m) AS co
+    FROM known a JOIN known b USING (asked_on, user_id) GROUP BY ALL),
+choices AS (
+    SELECT * FROM (SELECT *, requested_at::DATE AS asked_on FROM offers WHERE user_id IS NOT NULL)
+    ANTI JOIN known USING (asked_on, user_id, item_id)),
+sums AS (
+    SELECT request_id, item_id, sum(r * co) AS score
+    FROM choices JOIN (SELECT * RENAME (item_id AS rated) FROM known) USING (asked_on, user_id)
+    JOIN cells USING (asked_on, item_id, rated) GROUP BY ALL),
+fans AS (SELECT asked_on, item_id, count(*) AS n FROM known GROUP BY ALL),
+judged AS (
+    SELECT request_id, item_id, place, coalesce(score, 0) AS points, coalesce(n, 0) AS n,
+           EXISTS (FROM usable u WHERE u.user_id = choices.user_id AND u.item_id = choices.item_id
+                   AND rated_at BETWEEN requested_at AND requested_at + INTERVAL 1 HOUR) AS rated
+    FROM choices LEFT JOIN sums USING (request_id, item_id)
+    LEFT JOIN fans USING (asked_on, item_id))
+SELECT request_id, first(item_id ORDER BY points DESC, place) AS item_id, max(points) AS score,
+       first(rated ORDER BY points DESC, place) AS hit,
+       first(item_id ORDER BY n DESC, place) AS popular_item,
+       first(rated ORDER BY n DESC, place) AS popular_hit
+FROM judged GROUP BY request_id
+"""

@@ -5,7 +5,8 @@ Words are compared exactly, case and punctuation included. The stop list is the
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotally.operators import phrases, postings, ranking, stop_words, words
+from cotally.models.search import SearchIndex
+from cotally.operators import phrases, postings, ranking, spelling, stop_words, words
 from cotally.plans.scratch import scratch_path
 from cotally.queries.inputs import content_word_counts, lines_and_stop_list, masked_lines
 from cotally.sources.sinks import publish_table
@@ -144,3 +145,23 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns `file_name`, `rank`, `word`, `cnt`, `n_files` and the tf-idf `weight`. Ties go by word.
     """
     return postings.file_keywords(content_word_counts(spark, data_dir, "file_name"))
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely misspellings that split the counts: words one edit from a ten times commoner word.
+
+    Returns `word`, `cnt`, the commonest such `suggestion`, its `suggestion_cnt`, and the number of
+    such words, `n_corrections`.
+    """
+    return spelling.spelling_suggestions(word_count(spark, data_dir))
+
+
+def document_search_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the word counts of `documents`, and search them for every text of `benchmark`.
+
+    Returns `search_id`, `rank`, `doc_id`, `n_matched` and the BM25 `score` of the ten best
+    documents. The stored index answers later searches without the texts.
+    """
+    index = SearchIndex.fit(read_table(spark, data_dir, "documents"))
+    searches = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "search_id")
+    return index.save(output or scratch_path(spark)).search(searches)

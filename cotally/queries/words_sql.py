@@ -125,3 +125,44 @@ WITH {WORDS}
 SELECT row_number() OVER (ORDER BY count(*) DESC, word)::INT AS rank, count(*) AS cnt, word
 FROM content GROUP BY word QUALIFY rank <= 20
 """
+
+SPELLING_SUGGESTIONS = f"""
+WITH {WORDS}, counts AS (SELECT word, count(*) AS cnt FROM tokens GROUP BY word),
+cuts AS (
+    SELECT word, word[:i - 1] AS head, word[i] AS letter, word[i + 1:] AS tail
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS i FROM counts)),
+edits AS (
+    SELECT word, head || tail AS other FROM cuts
+    UNION SELECT head || tail, word FROM cuts
+    UNION SELECT word, head || tail[:1] || letter || tail[2:] FROM cuts
+    UNION SELECT a.word, b.word FROM cuts a JOIN cuts b USING (head, tail))
+SELECT a.word, a.cnt, first(other ORDER BY b.cnt DESC, other) AS suggestion,
+       max(b.cnt) AS suggestion_cnt, count(*) AS n_corrections
+FROM edits JOIN counts a USING (word) JOIN counts b ON b.word = other
+WHERE b.cnt >= 10 * a.cnt GROUP BY a.word, a.cnt
+"""
+
+DOCUMENT_SEARCH_JOB = r"""
+WITH postings AS (
+    SELECT doc_id, word, count(*) AS f
+    FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents)
+    GROUP BY ALL),
+terms AS (
+    SELECT DISTINCT item_id AS search_id, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word
+    FROM benchmark),
+lengths AS (SELECT doc_id, sum(f) AS d FROM postings GROUP BY doc_id),
+spread AS (SELECT word, count(*) AS n FROM postings GROUP BY word),
+sizes AS (SELECT count(*) AS docs, avg(d) AS mean FROM lengths),
+scores AS (
+    SELECT search_id, doc_id, count(*)::INT AS n_matched,
+           sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * 2.2 * f
+               / (f + 1.2 * (0.25 + 0.75 * d / mean))) AS score
+    FROM terms JOIN postings USING (word) JOIN spread USING (word) JOIN lengths USING (doc_id),
+         sizes
+    GROUP BY ALL)
+SELECT search_id,
+       row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, doc_id)::INT
+           AS rank,
+       doc_id, n_matched, score
+FROM scores QUALIFY rank <= 10
+"""

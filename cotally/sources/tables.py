@@ -24,6 +24,7 @@ SCHEMAS = {
         "request_id long, user_id long, candidates array<string>, requested_at timestamp"
     ),
     "documents": "doc_id long, text string, source string",
+    "benchmark": "item_id long, text string",
     "orders": "o_orderkey long, o_custkey long",
     "lineitem": "l_orderkey long, l_partkey long, l_quantity double",
 }

@@ -59,6 +59,7 @@ def odd_rows() -> dict[str, list[tuple]]:
             for product in [rng.choice([None, *range(70)])]
             for quantity in [rng.choice([None, NAN, *SCORES])]
         ],
+        "benchmark": list(enumerate([None, "", "unknown", *(_text(rng, 6) for _ in range(8))])),
     }
 
 
