@@ -15,7 +15,7 @@ from cotally.operators.ratings import PAIR, usable_ratings
 from cotally.plans.joins import combinations, grid_join, lookup
 from cotally.plans.scratch import materialize
 
-_CHOICE = [*PAIR, "day"]
+CHOICE = [*PAIR, "day"]
 
 
 def replay_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -28,18 +28,17 @@ def replay_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     ratings = usable_ratings(ratings)
     daily = ratings.groupBy(*PAIR, utc_date("arrived_at").alias("day"))
     daily = materialize(daily.agg(F.count("*").alias("n_ratings"), F.max("score").alias("rating")))
-    firsts = materialize(daily.groupBy(*PAIR).agg(F.min("day").alias("first_day")))
+    firsts = daily.groupBy(*PAIR).agg(F.min("day").alias("first_day"))
 
     asked = offers(requests.where("user_id IS NOT NULL"), "requested_at")
     asked = asked.withColumn("day", utc_date("requested_at")).join(firsts, PAIR, "left")
     choices = materialize(asked.where("first_day IS NULL OR first_day >= day"))
 
-    joined = firsts.groupBy("item_id", F.col("first_day").alias("day")).count()
-    audiences = _known_before(choices, joined, ["item_id"], F.sum("count"), "n_users")
+    scores = known_terms(choices, daily).groupBy(*CHOICE).agg(F.expr("sum(rating * co) AS score"))
     hits = first_conversions(choices, ratings.where("rated_at IS NOT NULL"))
     judged = (
-        lookup(choices, _scores(choices, daily), _CHOICE, "left")
-        .transform(lookup, audiences, ["item_id", "day"], "left")
+        lookup(choices, scores, CHOICE, "left")
+        .transform(lookup, known_audiences(choices, daily), ["item_id", "day"], "left")
         .join(hits, ["request_id", "item_id"], "left")
         .fillna(0, ["score", "n_users"])
     )
@@ -56,15 +55,26 @@ def replay_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def _scores(choices: DataFrame, daily: DataFrame) -> DataFrame:
-    """The `score` of each distinct user, candidate and day that has any term."""
+def known_audiences(asked: DataFrame, daily: DataFrame) -> DataFrame:
+    """For each `item_id` and `day` in `asked`, the `n_users` who had rated it before, if any."""
+    firsts = daily.groupBy(*PAIR).agg(F.min("day").alias("day"))
+    joined = firsts.groupBy("item_id", "day").count()
+    return _known_before(asked, joined, ["item_id"], F.sum("count"), "n_users")
+
+
+def known_terms(choices: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each distinct `CHOICE` with every `rated_item` and `rating` of its user before that day.
+
+    `daily` has the `n_ratings` and highest `rating` per pair and `day`. `co` is the two items' cell
+    as it then stood, or null.
+    """
     visits = choices.selectExpr("user_id", "day AS asked_on").distinct()
     known = grid_join(visits, daily, ["user_id"]).where("day < asked_on")
     known = known.groupBy("user_id", F.expr("asked_on AS day"), F.expr("item_id AS rated_item"))
     known = materialize(known.agg(F.max("rating").alias("rating")))
-    terms = grid_join(choices.select(*_CHOICE).distinct(), known, ["user_id", "day"])
+    terms = grid_join(choices.select(*CHOICE).distinct(), known, ["user_id", "day"])
     cell = "least(item_id, rated_item) AS item_a", "greatest(item_id, rated_item) AS item_b"
-    terms = materialize(terms.selectExpr(*_CHOICE, "rating", *cell))
+    terms = materialize(terms.selectExpr(*CHOICE, "rated_item", "rating", *cell))
 
     # Two ratings start to co-occur on the day that the later one arrives.
     entries = daily.select("user_id", F.struct("item_id", "day").alias("entry"), "n_ratings")
@@ -76,8 +86,7 @@ def _scores(choices: DataFrame, daily: DataFrame) -> DataFrame:
     )
     growth = met.groupBy(*CELL, "day").agg(F.sum("added").alias("added"))
     cells = _known_before(terms, growth, CELL, F.sum("added"), "co")
-    scored = lookup(terms, cells, [*CELL, "day"]).groupBy(*_CHOICE)
-    return scored.agg(F.expr("sum(rating * co) AS score"))
+    return lookup(terms, cells, [*CELL, "day"], "left")
 
 
 def _known_before(

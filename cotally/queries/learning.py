@@ -3,15 +3,19 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cotally.functions.dates import shifted
 from cotally.models.biases import BiasModel
 from cotally.models.classifier import CorpusClassifier, split_by_arrival
+from cotally.models.conversion import ConversionModel, conversion_cases
 from cotally.models.embeddings import WordVectors
 from cotally.models.factors import ChoiceFactorModel, RatingFactorModel
 from cotally.models.segments import SegmentModel
 from cotally.models.topics import TopicModel
 from cotally.operators.evaluation import hide_newest_items
 from cotally.operators.ratings import rated_pairs
+from cotally.plans.joins import total
 from cotally.plans.scratch import materialize, scratch_path
 from cotally.queries.inputs import content_word_counts, logged_pairs, masked_lines
 from cotally.sources.tables import read_table
@@ -88,3 +92,18 @@ def word_embedding_neighbours(
     """
     model = WordVectors.fit(masked_lines(spark, data_dir)).save(output or scratch_path(spark))
     return model.neighbours()
+
+
+def conversion_model_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The chance that each candidate of the last two weeks' requests is rated within the hour.
+
+    Returns `request_id`, `item_id`, whether it was `converted`, and the `probability` by a model of
+    the earlier requests, which is null if there are none.
+    """
+    requests = read_table(spark, data_dir, "score_requests")
+    cases = conversion_cases(requests, read_table(spark, data_dir, "ratings"))
+    is_recent = shifted("requested_at", timedelta(days=14)) > total(cases, F.max("requested_at"))
+    model = ConversionModel.fit(cases.where(~is_recent)).save(output or scratch_path(spark))
+    return model.predict(cases.where(is_recent)).drop("requested_at", "features")

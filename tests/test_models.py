@@ -9,12 +9,14 @@ import pytest
 
 from cotally.models import embeddings
 from cotally.models.biases import BiasModel
+from cotally.models.conversion import conversion_cases
 from cotally.models.factors import RatingFactorModel, factorize
 from cotally.models.segments import SegmentModel
 from cotally.models.topics import TopicModel
 from cotally.queries import learning
-from cotally.queries.inputs_sql import RATINGS, WORDS
+from cotally.queries.inputs_sql import OFFERS, RATINGS, WORDS
 from cotally.queries.recommendations_sql import HIDDEN_PAIRS
+from cotally.sources.tables import read_table
 from tests.odd_tables import START, write_table
 from tests.support import fetch, rating_matrix, rows
 
@@ -220,3 +222,32 @@ def test_factors_do_not_depend_on_the_partitioning(spark, configure):
         _, columns = factorize(cells.repartition(n_partitions), rank=3, steps=2, damping=0.1)
         fits.append([factors for _, factors in rows(columns)])
     np.testing.assert_allclose(*fits, atol=1e-9)
+
+
+def test_conversion_chances_beat_the_base_rate(spark, large_tables):
+    select = f"""
+        WITH {RATINGS}, {OFFERS}
+        SELECT requested_at > max(requested_at) OVER () - INTERVAL 14 DAYS, request_id, item_id,
+               EXISTS (FROM usable u WHERE (u.user_id, u.item_id) = (o.user_id, o.item_id)
+                       AND rated_at BETWEEN requested_at AND requested_at + INTERVAL 1 HOUR)
+        FROM offers o WHERE user_id IS NOT NULL"""
+    cases = fetch(select, large_tables)
+    found = rows(learning.conversion_model_job(spark, large_tables))
+    assert [row[:3] for row in found] == sorted(case[1:] for case in cases if case[0])
+
+    converted, chances = np.array([row[2:] for row in found]).T
+    base_rate = np.mean([case[-1] for case in cases if not case[0]])
+    own, base = (-np.log(np.where(converted, p, 1 - p)).mean() for p in (chances, base_rate))
+    assert own <= 0.92 * base
+
+
+def test_a_cases_features_ignore_whatever_arrives_after_its_request(spark, small_tables):
+    requests, ratings = (read_table(spark, small_tables, n) for n in ("score_requests", "ratings"))
+    (moment,) = sorted(requests.select("requested_at").collect())[requests.count() // 2]
+    whole = conversion_cases(requests, ratings)
+    then = conversion_cases(
+        requests.where(requests.requested_at <= moment), ratings.where(ratings.arrived_at <= moment)
+    )
+    earlier = (cases.where(cases.requested_at <= moment) for cases in (whole, then))
+    features = ([row[3] for row in rows(cases)] for cases in earlier)
+    np.testing.assert_allclose(*features, atol=1e-12)
