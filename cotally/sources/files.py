@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,10 +36,16 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, failing if the path is taken."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if the path is taken."""
-    system, location = _locate(spark, path)
-    system.create(location, False).close()
+    create_file(spark, path, b"")
 
 
 def name_only_part(spark: SparkSession, folder: str, name: str) -> None:
