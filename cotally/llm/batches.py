@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cotally.llm.arrays import offsets_of, run_starts
+from cotally.llm.shipping import ship_library
 
 # The working arrays of a slice take some tens of times this much memory.
 SLICE_BYTES = 2 * 2**20
@@ -36,6 +37,7 @@ def map_texts(
     text: Column, compute: Callable[[pa.Array], pa.Array], kind: str, limit: int = SLICE_BYTES
 ) -> Column:
     """A column of type `kind`, computed from slices of whole texts given as `utf8` bytes."""
+    ship_library()
 
     @F.arrow_udf(kind)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

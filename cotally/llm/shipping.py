@@ -1,0 +1,35 @@
+"""Making this library importable in the executors' Python workers."""
+
+import io
+import zipfile
+from functools import cache
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+import cotally
+from cotally.plans.scratch import shared_folder
+from cotally.sources import files
+
+
+def ship_library() -> None:
+    """Add the library's source to the running application, once. Call it before defining a UDF.
+
+    A library that is itself imported from an archive was already submitted with the application.
+    """
+    _ship(SparkSession.active().sparkContext.applicationId)
+
+
+@cache
+def _ship(application: str) -> None:
+    spark, package, content = SparkSession.active(), Path(cotally.__file__).parent, io.BytesIO()
+    if not package.is_dir():
+        return
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = files.TemporaryFolder(spark, shared_folder(spark), "cotally-")
+    folder.remove_at_exit()
+    path = f"{folder.path}/cotally-{application}.zip"
+    files.create_file(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
