@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.llm.arrays import flat_bytes, flat_values, offsets_of, ranges, row_sums
-from cotally.llm.batches import map_texts
-from cotally.llm.corpus import distinct_texts, releasing_shuffles, result_only, text_key
+from cotally.llm.batches import map_texts, utf8
+from cotally.llm.corpus import distinct_texts, result_only, text_key
 from cotally.llm.partenum import PartEnum
 from cotally.llm.sieve import recurring
 from cotally.operators.graphs import component_labels
@@ -53,7 +53,7 @@ def near_duplicate_groups(
     smallest.
     """
     rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
-    grouped = rows.join(_groups(docs, PartEnum(shingle_words, percent)), "text_key")
+    grouped = lookup(rows, _groups(docs, PartEnum(shingle_words, percent)), "text_key")
     own_or_group = "IF(n_shingles = 0, doc_id, component_id) AS component_id"
     return grouped.selectExpr("doc_id", "n_shingles", own_or_group)
 
@@ -66,15 +66,20 @@ def drop_near_duplicates(
     If ids tie, the text with the smallest digest wins, and a repeated row stays once. Wordless
     texts are groups of their own, so they all stay.
     """
-    key = text_key(F.col("text")).alias("text_key")
-    rows = docs.select("doc_id", key, F.struct("*").alias("row"))
-    staying = rows.join(_groups(docs, PartEnum(shingle_words, percent)), "text_key")
-    staying = staying.where("n_shingles = 0 OR (is_first AND doc_id <=> component_id)")
-    return staying.dropDuplicates(["text_key", "doc_id"]).select("row.*")
+
+    def row_key(text: Column, doc_id: str) -> Column:
+        """With the id in the key, the copies of one text do not all meet in one task."""
+        return F.concat(text, utf8(F.col(doc_id))).alias("key")
+
+    firsts = _groups(docs, PartEnum(shingle_words, percent)).where("is_first")
+    firsts = firsts.select(row_key(F.col("text_key"), "component_id"), "is_first")
+    rows = docs.select(row_key(text_key(F.col("text")), "doc_id"), F.struct("*").alias("row"))
+    rows = lookup(rows.dropDuplicates(["key"]), firsts, "key", "left")
+    return rows.where(r"is_first OR (row.text RLIKE '\\S') IS NOT TRUE").select("row.*")
 
 
 def _groups(docs: DataFrame, scheme: PartEnum) -> DataFrame:
-    """A side table by `text_key`: `n_shingles`, `component_id`, and whether the text `is_first`."""
+    """Per `text_key`: `n_shingles`, `component_id`, and whether it `is_first` in its group."""
     spark = docs.sparkSession
 
     def steps() -> DataFrame:
@@ -94,8 +99,7 @@ def _groups(docs: DataFrame, scheme: PartEnum) -> DataFrame:
             "first.text_key = text_key AS is_first",
         )
 
-    with releasing_shuffles(spark):
-        return side_table(result_only(spark, steps))
+    return result_only(spark, steps)
 
 
 def _candidates(texts: DataFrame, scheme: PartEnum) -> DataFrame:
