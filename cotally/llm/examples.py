@@ -33,17 +33,17 @@ def training_set(
     """
     texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("lot"), "text")
     grades = labels.groupBy("doc_id").agg(F.max(grade.cast("int")).alias("grade")).dropna()
-    drawn = texts.select("doc_id", "lot").distinct().join(grades, "doc_id")
-    drawn = drawn.groupBy("lot").agg(F.max("grade").alias("grade")).orderBy("lot")
-    sample = texts.drop("doc_id").join(F.broadcast(drawn.limit(max_examples)), "lot")
+    labelled = texts.select("doc_id", "lot").distinct().join(grades, "doc_id")
+    labelled = labelled.groupBy("lot").agg(F.max("grade").alias("grade"))
 
     def entries_of(batch: pa.Array) -> pa.Array:
         rows = features_of(batch)
         return lists(records(feature=rows.features, value=rows.values), rows.offsets)
 
     entries = map_texts(F.col("text"), entries_of, "array<struct<feature: int, value: float>>")
-    sample = spread_by(sample.dropDuplicates(["lot"]), "lot")
     with scratch_scope(docs.sparkSession):
+        sample = texts.drop("doc_id").join(F.broadcast(_lowest_lots(labelled, max_examples)), "lot")
+        sample = spread_by(sample.dropDuplicates(["lot"]), "lot")
         examples = materialize(sample.select("lot", "grade", entries.alias("entries")))
         telling = ", ".join(map(str, _telling_features(examples, max_features))) or "NULL"
         kept = F.expr(f"filter(entries, entry -> entry.feature IN ({telling}))")
@@ -54,6 +54,16 @@ def training_set(
     return SparseRows(features, values, offsets), table["grade"].to_numpy()
 
 
+def _lowest_lots(rows: DataFrame, n: int) -> DataFrame:
+    """The n rows with the lowest `lot`, an evenly spread hash.
+
+    A generous threshold comes first, or else each of thousands of tasks would hand on its own n.
+    """
+    rows = materialize(rows)
+    share = (1.1 * n + 500) / max(rows.count(), 1)
+    return rows.where(F.col("lot") / 2.0**64 + 0.5 <= share).orderBy("lot").limit(n)
+
+
 def _telling_features(examples: DataFrame, limit: int) -> list[int]:
     """The features whose values correlate most with the grade."""
     n_examples, mean_grade = examples.agg(F.count("*"), F.avg("grade")).first()
