@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. Phrases
-times log2 of the reference's length, per byte, estimate the cross-entropy, and the lowest wins. A
-suffix automaton of the reference finds the phrases with one table lookup per byte.
+A text is cut greedily into the longest phrases that occur in a language's exemplar text. Phrases
+times log2 of the exemplar's length, per byte, estimate the cross-entropy, and the lowest wins. A
+suffix automaton of the exemplar finds the phrases with one table lookup per byte.
 """
 
 from dataclasses import dataclass
@@ -20,10 +20,10 @@ from cotally.plans.ordering import first_per_group
 
 UNDETERMINED = "und"
 
-# The bounds on what is learned: the size of one reference and of all together, and the number of
-# labelled documents that a reference is drawn from.
-REFERENCE_BYTES = 64 * 2**10
-ALL_REFERENCES_BYTES = 512 * 2**10
+# The bounds on what is learned: the size of one exemplar and of all together, and the number of
+# labelled documents that an exemplar is drawn from.
+EXEMPLAR_BYTES = 64 * 2**10
+ALL_EXEMPLARS_BYTES = 512 * 2**10
 DOCUMENTS_PER_LANGUAGE = 1000
 
 # Texts are parsed in stretches of this length, side by side, so a long text costs no more per byte.
@@ -45,7 +45,7 @@ def letters_only(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return folded[stays], offsets_of(row_sums(stays, bounds))
 
 
-def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
+def suffix_automaton(exemplar: bytes) -> list[dict[int, int]]:
     """The transitions of the automaton that accepts all substrings (Blumer and others, 1985)."""
     moves, links, lengths, last = [{}], [-1], [0], 0
 
@@ -55,7 +55,7 @@ def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
         lengths.append(length)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, add_state({}, 0, lengths[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -78,10 +78,10 @@ class CrossParser:
     An entry is twice the place of the next state's row, plus 1 if the step opens a phrase.
     """
 
-    def __init__(self, reference: bytes):
-        moves = suffix_automaton(reference)
-        self.bits_per_phrase = np.log2(len(reference) + 1)
-        # Column 0 is for padding, and column 1 for bytes that the reference lacks.
+    def __init__(self, exemplar: bytes):
+        moves = suffix_automaton(exemplar)
+        self.bits_per_phrase = np.log2(len(exemplar) + 1)
+        # Column 0 is for padding, and column 1 for bytes that the exemplar lacks.
         self._columns = np.ones(256, np.uint8)
         self._columns[[_PADDING, *moves[0]]] = [0, *range(2, len(moves[0]) + 2)]
         width = len(moves[0]) + 2
@@ -112,20 +112,20 @@ class LanguageModel:
     def fit(
         cls,
         labelled: DataFrame,
-        reference_bytes: int = REFERENCE_BYTES,
-        all_references_bytes: int = ALL_REFERENCES_BYTES,
+        exemplar_bytes: int = EXEMPLAR_BYTES,
+        all_exemplars_bytes: int = ALL_EXEMPLARS_BYTES,
     ) -> "LanguageModel":
         """Learn from rows of `text` and `lang`; rows without a language or a letter are skipped.
 
-        A language's reference is made of distinct passages, drawn by hash from its documents, up to
-        `reference_bytes` or its equal share of `all_references_bytes`. These bound the model.
+        A language's exemplar is made of distinct passages, drawn by hash from its documents, up to
+        `exemplar_bytes` or its equal share of `all_exemplars_bytes`. These bound the model.
         """
         texts = labelled.selectExpr("CAST(lang AS string)", "make_valid_utf8(text) AS text")
         texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         n_languages = labelled.select("lang").dropna().distinct().count()
-        size = min(reference_bytes, all_references_bytes // max(n_languages, 1))
+        size = min(exemplar_bytes, all_exemplars_bytes // max(n_languages, 1))
         if size < _PASSAGE_CHARACTERS:
-            raise ValueError(f"{n_languages} languages need more room for their references")
+            raise ValueError(f"{n_languages} languages need more room for their exemplars")
 
         def drawn(rows: DataFrame, n: int) -> DataFrame:
             return first_per_group(rows, ["lang"], ["lot"], n).drop("rank")
@@ -141,11 +141,11 @@ class LanguageModel:
         passages = drawn(passages, 2 * size // _PASSAGE_CHARACTERS)
         in_order = F.sort_array(F.collect_list(F.struct("lot", "text")))["text"]
         joined = passages.groupBy("lang").agg(F.array_join(in_order, " ").cast("binary"))
-        references = {
+        exemplars = {
             lang: letters_only(pa.array([text]))[0][:size].tobytes()
             for lang, text in sorted(joined.collect())
         }
-        return cls({lang: CrossParser(reference) for lang, reference in references.items()})
+        return cls({lang: CrossParser(exemplar) for lang, exemplar in exemplars.items()})
 
     def cross_entropies(self, texts: pa.Array) -> np.ndarray:
         """The estimated bits per byte of each text (rows) under each language (columns)."""

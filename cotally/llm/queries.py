@@ -154,3 +154,17 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text's number of five-word shingles, and the smallest id among its near copies."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+REPORTS = (
+    language_report,
+    quality_report,
+    toxicity_report,
+    license_report,
+    secret_report,
+    near_duplicate_report,
+    repeated_passage_report,
+    contamination_report,
+    bpe_round_trip,
+    token_file_index,
+)

@@ -22,13 +22,13 @@ def labelled(spark, pairs):
 
 @settings(max_examples=200, deadline=None)
 @given(st.text("abc", min_size=1, max_size=60), st.text("abcd", min_size=1, max_size=60))
-def test_the_automaton_counts_the_greedy_phrases(reference, text):
+def test_the_automaton_counts_the_greedy_phrases(exemplar, text):
     n_phrases, rest = 0, text
     while rest:
-        longest = max(n for n in range(len(rest) + 1) if rest[:n] in reference)
+        longest = max(n for n in range(len(rest) + 1) if rest[:n] in exemplar)
         n_phrases, rest = n_phrases + 1, rest[max(longest, 1) :]
     steps = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert CrossParser(reference.encode()).count_phrases(steps).tolist() == [n_phrases]
+    assert CrossParser(exemplar.encode()).count_phrases(steps).tolist() == [n_phrases]
 
 
 def test_held_out_texts_and_odd_rows(spark):

@@ -1,7 +1,11 @@
 """The ready-made reports and the pipeline on the sample tables."""
 
+import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -103,6 +107,15 @@ def test_near_duplicate_report(spark, medium_tables, texts):
     assert rows(queries.near_duplicate_report(spark, medium_tables)) == expected
 
 
+def test_the_command_works_where_the_executors_lack_the_library(spark, small_tables, tmp_path):
+    root = Path(corpus_pipeline.__file__).parent
+    start = f"import sys; sys.path.append('{root}'); from cotally.llm.__main__ import main; main()"
+    command = [sys.executable, "-c", start, "license_report", small_tables, "report"]
+    subprocess.run(command, cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)
+    saved = spark.read.parquet(str(tmp_path / "report"))
+    assert rows(saved) == rows(queries.license_report(spark, small_tables))
+
+
 def write_folder(spark, folder, docs: list, flags: list, items: list) -> str:
     documents(spark, docs).write.parquet(str(folder / "documents.parquet"))
     for name, made, schema in [
