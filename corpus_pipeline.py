@@ -5,6 +5,7 @@ last return the columns that they were given. A null or empty text passes every
 no ids, a repeated row stays once, and an empty table gives an empty result.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from cotally.llm.queries import TOKENIZER, toxicity_model
 from cotally.llm.secrets import redact_secrets
 from cotally.llm.tokenizing import tokenizer_file
 from cotally.llm.toxicity import drop_toxic
+from cotally.session import submitted_session
+from cotally.sources.sinks import publish_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = result_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("result", help="the new folder for the token ids")
+    options = parser.parse_args()
+    publish_table(run(submitted_session(), options.data_dir), options.result)
