@@ -17,6 +17,7 @@ from cotally.functions.numbers import or_zero
 from cotally.operators.graphs import both_ways
 from cotally.plans.joins import combinations, grid_join, lookup, total
 from cotally.plans.partitions import bucket_of, each_bucket, spread_by
+from cotally.plans.scratch import LoopState
 
 CELL = ["item_a", "item_b"]
 
@@ -64,11 +65,16 @@ def cooccurrence_for(pairs: DataFrame, some_pairs: DataFrame) -> DataFrame:
     If those items have under half of all pairs, one side is restricted to them before the pairing.
     Otherwise the symmetry of the whole matrix saves more.
     """
-    wanted = some_pairs.select("item_id").distinct().withColumn("wanted", F.lit(True))
-    marked = lookup(pairs, wanted, "item_id", "left")
-    if marked.selectExpr("2 * count(wanted) >= count(*)").first()[0]:
+    both = pairs.selectExpr("item_id", "false AS wanted")
+    both = both.union(some_pairs.selectExpr("item_id", "true")).groupBy("item_id")
+    tally = LoopState(is_most=F.expr("2 * sum(IF(wanted, n_users, 0)) >= sum(n_users)"))
+    items = tally.advance(
+        both.agg(F.expr("count_if(NOT wanted) AS n_users"), F.expr("bool_or(wanted) AS wanted"))
+    )
+    if tally.measured["is_most"]:
         return both_ways(upper_triangle(pairs), *CELL)
-    terms = matched_items(marked.where("wanted"), pairs, "n_ratings")
+    rows = pairs.join(items.where("wanted"), "item_id", "left_semi")
+    terms = matched_items(rows, pairs, "n_ratings")
     return sum_cells(terms.where("item_a != item_b"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotally.models.cooccurrence import CooccurrenceModel
 from cotally.operators import candidates, evaluation, item_graph, popularity, scoring
+from cotally.operators.allocation import allocate
 from cotally.operators.backtest import replay_requests
 from cotally.operators.cooccurrence import cooccurrence_for
 from cotally.operators.neighbours import strongest_neighbours
@@ -193,3 +194,12 @@ def request_backtest_job(
     """
     picks = replay_requests(_requests(spark, data_dir), read_table(spark, data_dir, "ratings"))
     return publish_table(picks, output or scratch_path(spark))
+
+
+def allocate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A campaign that offers each user one unrated item, where an item may go to 2% of the users.
+
+    Returns `user_id`, `item_id`, `score`, and which `choice` of the user's it is. Higher scores are
+    served first, so a user may get none.
+    """
+    return allocate(logged_pairs(spark, data_dir))

@@ -178,3 +178,21 @@ SELECT request_id, first(item_id ORDER BY points DESC, place) AS item_id, max(po
        first(rated ORDER BY n DESC, place) AS popular_hit
 FROM judged GROUP BY request_id
 """
+
+ALLOCATE_OFFERS = f"""
+WITH RECURSIVE {RATINGS},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS choice,
+           row_number() OVER (ORDER BY score DESC, user_id, item_id) AS turn
+    FROM scores WHERE score > 0),
+quota AS (SELECT ceil(count(DISTINCT user_id) / 50) AS most FROM pairs),
+made(turn, users, items) AS (
+    SELECT 0::BIGINT, []::BIGINT[], []::VARCHAR[]
+    UNION ALL (
+        SELECT ranked.turn, list_append(users, user_id), list_append(items, item_id)
+        FROM made, ranked, quota
+        WHERE ranked.turn > made.turn AND NOT list_contains(users, user_id)
+          AND len(list_filter(items, lambda item: item = item_id)) < most
+        QUALIFY ranked.turn = min(ranked.turn) OVER ()))
+SELECT user_id, item_id, score, choice FROM ranked SEMI JOIN made USING (turn)
+"""

@@ -12,6 +12,7 @@ import pytest
 from cotally.kernels import dense
 from cotally.models.cooccurrence import CooccurrenceModel
 from cotally.operators import candidates, cooccurrence, itemsets, neighbours, popularity, scoring
+from cotally.operators.allocation import allocate
 from cotally.operators.ratings import rated_pairs
 from cotally.plans import row_sums, tiles
 from tests.support import executed_plan, rows
@@ -265,3 +266,13 @@ def test_scoring_one_user_pairs_only_that_users_items(spark, model):
     assert rows(cells.select("item_a").distinct()) == rows(theirs.select("item_id"))
     found = scoring.recommend(spark.createDataFrame(RATINGS, SCHEMA), theirs, include_zero=False)
     assert rows(found) == [cell for cell in brute_force_scores(True) if cell[0] == 5]
+
+
+def test_offers_are_those_of_one_greedy_pass(model):
+    quota, offers, taken = -(-len({user for user, _, _ in RATINGS}) // 8), {}, Counter()
+    options = best_of(brute_force_scores(True), len(ITEMS))
+    for user, choice, item, score in sorted(options, key=lambda option: -option[3]):
+        if user not in offers and taken[item] < quota:
+            offers[user] = user, item, score, choice
+            taken[item] += 1
+    assert rows(allocate(model.pairs, users_per_offer=8)) == sorted(offers.values())
