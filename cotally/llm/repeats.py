@@ -8,24 +8,35 @@ parsed into overlapping phrases at cuts that depend only on the bytes ahead (Kem
 2. The difference-cover algorithm sorts the remaining suffixes, and adjacent prefixes give the run
    of phrases that is repeated from each cut on.
 3. That settles every window of the minimum length except those that begin or end in the phrase just
-   outside a run. These are compared one by one with the windows at the same cuts of other texts.
+   outside a run, and those in text so monotonous that they hold no whole phrase. These few are
+   compared one by one.
 
-Phrases and windows are compared by 64-bit hashes, but only in an otherwise equal context.
+Phrases are compared by 64-bit hashes, in an otherwise equal context, and windows by 96-bit hashes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotally.llm.arrays import flat_bytes, mix, owners, ranges, run_starts
-from cotally.llm.batches import SLICE_BYTES, text_slices, utf8
-from cotally.llm.corpus import distinct_texts, releasing_shuffles, result_only, text_key
+from cotally.llm.arrays import (
+    flat_bytes,
+    lists,
+    mix,
+    offsets_by_owner,
+    offsets_of,
+    owners,
+    ranges,
+    records,
+    run_starts,
+)
+from cotally.llm.batches import SLICE_BYTES, bounded_slices, map_texts, text_slices, utf8
+from cotally.llm.corpus import distinct_texts, result_only, text_key
 from cotally.llm.sieve import Entries, recurring
 from cotally.llm.spans import covered, merged, without_spans
 from cotally.llm.suffix_array import PLACE, longest_repeats
@@ -34,15 +45,19 @@ from cotally.plans.scratch import materialize
 
 MIN_BYTES = 400
 
-# Suffixes are sorted by this many phrases. A window spans about six; where it spans more than this,
-# as in very monotonous text, it is compared on its own.
+# Suffixes are sorted by this many phrases. A window spans about six; one that spans more than this
+# is compared on its own.
 DEPTH = 27
 
 _GRAM = 8
 _PHRASE_COLUMNS = {"symbol": np.int64, "text_id": np.int64} | dict.fromkeys(
     ("number", "cut", "stop", "next_stop", "first_start", "last_start"), np.int32
 )
-_WINDOW_COLUMNS = {"content": np.int64, "symbol": np.int64, "text_id": np.int64, "start": np.int32}
+_WINDOW_COLUMNS = {"content": np.int64, "check": np.int32, "text_id": np.int64, "start": np.int32}
+
+# The odd bases of the two rolling hashes, and the most windows that are rolled over in one go.
+_BASES = 0xD6E8FEB86659FD93, 0xA0761D6478BD642B
+_ROLL = 2**16
 
 
 @dataclass(frozen=True)
@@ -50,8 +65,9 @@ class Parsing:
     """The phrases and windows for repeats of `length` bytes.
 
     A position is a cut if, of the 8-byte grams from it to `gap` further on, the first or the last
-    has the smallest hash. Cuts are thus at most `gap` apart. A phrase runs from one cut to the end
-    of the `context` that decides the next, so every window holds a whole phrase.
+    has a smaller hash than all others. Cuts are thus at most `gap` apart, except that text with a
+    short period has none. A phrase runs from one cut to the end of the `context` that decides the
+    next, so every window of ordinary text holds a whole phrase.
     """
 
     length: int
@@ -62,7 +78,7 @@ class Parsing:
 
     @property
     def gap(self) -> int:
-        """The largest distance between two cuts."""
+        """The largest distance between two cuts of ordinary text."""
         return (self.length - _GRAM + 1) // 3
 
     @property
@@ -77,10 +93,32 @@ class Parsing:
         grams = np.ndarray(len(data) - _GRAM + 1, "<u8", data, strides=1)
         lowest = values = (grams * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.uint32)
         width = 1
-        while width <= self.gap:
-            step = min(width, self.gap + 1 - width)
+        while width < self.gap:
+            step = min(width, self.gap - width)
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-        return np.flatnonzero((lowest == values[: -self.gap]) | (lowest == values[self.gap :]))
+        first, last = values[: -self.gap], values[self.gap :]
+        return np.flatnonzero((first < lowest[1:]) | (last < lowest[:-1]))
+
+    def _cuts_by_text(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cuts of texts that lie end to end, and the text of each."""
+        cuts = self.cuts(data)
+        text = np.searchsorted(bounds, cuts, "right") - 1
+        inside = cuts + self.context <= bounds[text + 1]
+        return cuts[inside], text[inside]
+
+    def bare_starts(self, texts: pa.Array) -> pa.Array:
+        """Per text, spans of the starts of the windows that hold no whole phrase."""
+        data, bounds = flat_bytes(texts)
+        cuts, text = self._cuts_by_text(data, bounds)
+        # A window that starts after one cut, or at the very start, must reach the second next.
+        firsts = np.searchsorted(text, np.arange(len(texts)))
+        cuts = np.insert(cuts, firsts, bounds[:-1] - 1)
+        text = np.insert(text, firsts, np.arange(len(texts)))
+        has_phrase = np.append(text, [-1, -1])[2:] == text
+        needed = np.where(has_phrase, np.roll(cuts, -2) + self.context, bounds[text + 1] + 1)
+        starts, stops = cuts + 1 - bounds[text], needed - self.length - bounds[text]
+        spans = records(start=starts, stop=stops).filter(starts < stops)
+        return lists(spans, offsets_by_owner(text[starts < stops], len(texts)))
 
     def phrases(self, batch: pa.RecordBatch) -> Iterator[Entries]:
         """Every phrase: its hash as `symbol`, its `number` in the text, its `cut` and its `stop`.
@@ -90,10 +128,7 @@ class Parsing:
         """
         for rows in text_slices(batch["text"]):
             data, bounds = flat_bytes(batch["text"][rows])
-            cuts = self.cuts(data)
-            text = np.searchsorted(bounds, cuts, "right") - 1
-            inside = cuts + self.context <= bounds[text + 1]
-            cuts, text = cuts[inside], text[inside]
+            cuts, text = self._cuts_by_text(data, bounds)
             base, end, opens = bounds[text], bounds[text + 1], run_starts(text)
             is_last = np.roll(opens, -1)
             stops = np.where(is_last, end + 1, np.roll(cuts, -1) + self.context)
@@ -112,32 +147,40 @@ class Parsing:
             yield {name: values[~is_last] for name, values in entries.items()}
 
     def windows(self, batch: pa.RecordBatch) -> Iterator[Entries]:
-        """A hash of the `content` of each window that the `anchors` of a text name.
+        """Two hashes, `content` and `check`, of the windows at each text's disjoint `starts`."""
+        data, bounds = flat_bytes(batch["text"])
+        first, stop = (field.to_numpy() for field in batch["starts"].flatten().flatten())
+        n_rolls = -((first - stop) // _ROLL)
+        text = np.repeat(owners(batch["starts"].offsets.to_numpy()), n_rolls)
+        first = np.repeat(first, n_rolls) + _ROLL * ranges(0, n_rolls)
+        counts = np.minimum(np.repeat(stop, n_rolls) - first, _ROLL)
+        for some in bounded_slices(counts + self.length, SLICE_BYTES // 4):
+            sizes = counts[some] + self.length - 1
+            values = mix(np.arange(1, 257))[data[ranges(bounds[text[some]] + first[some], sizes)]]
+            at = ranges(offsets_of(sizes)[:-1], counts[some])
+            content, check = (_rolling_hashes(values, at, self.length, base) for base in _BASES)
+            entries = {
+                "content": content,
+                "check": check,
+                "text_id": np.repeat(batch["text_id"].to_numpy()[text[some]], counts[some]),
+                "start": ranges(first[some], counts[some]),
+            }
+            needed = self._needed(content, at)
+            yield {name: column[needed] for name, column in entries.items()}
 
-        Equal windows have their first cut at the same offset. So bytes are weighted by their
-        distance from the cut, and all windows of an anchor come from one running sum.
-        """
-        width = self.gap + self.length
-        weights = mix(np.arange(1, width + 1)) | 1
-        for rows in text_slices(batch["text"]):
-            data, bounds = flat_bytes(batch["text"][rows])
-            around = sliding_window_view(np.pad(data, (self.gap, self.length)), width)
-            per_text = batch["anchors"][rows]
-            anchors = pa.Table.from_struct_array(per_text.flatten())
-            anchors = anchors.append_column("text", [owners(per_text.offsets.to_numpy())])
-            for some in anchors.to_batches(SLICE_BYTES // width):
-                symbol, cut, first, last, text = (column.to_numpy() for column in some.columns)
-                sums = np.cumsum(around[bounds[text] + cut] * weights, axis=1)
-                anchor = np.repeat(np.arange(len(some)), last - first + 1)
-                starts = ranges(first, last - first + 1)
-                before = starts - cut[anchor] + self.gap - 1
-                content = sums[anchor, before + self.length] - sums[anchor, before]
-                yield {
-                    "content": content + mix(~before),
-                    "symbol": symbol[anchor],
-                    "text_id": batch["text_id"][rows].to_numpy()[text[anchor]],
-                    "start": starts,
-                }
+    def _needed(self, content: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Of a stretch of windows that repeat earlier ones, just enough to cover the same bytes."""
+        repeats = np.zeros(at[-1] + 3, bool)
+        repeats[at + 1] = pd.Series(content).duplicated().to_numpy()
+        return ~(repeats[at] & repeats[at + 1] & repeats[at + 2]) | (at % self.length == 0)
+
+
+def _rolling_hashes(values: np.ndarray, at: np.ndarray, length: int, base: int) -> np.ndarray:
+    """The polynomial hashes, modulo 2 ** 64, of the `length` values from each place on."""
+    factors = base, pow(base, -1, 2**64)
+    rising, falling = (np.cumprod(np.full(len(values), factor, np.uint64)) for factor in factors)
+    sums = np.insert(np.cumsum(values * rising), 0, 0)
+    return mix((sums[at + length] - sums[at]) * falling[at])
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -151,8 +194,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     spark, parsing = docs.sparkSession, Parsing(min_bytes)
     spans = result_only(spark, lambda: _spans_by_text(docs, parsing))
     rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-    with releasing_shuffles(spark):
-        rows = lookup(rows, spans, "text_key", "left")
+    rows = lookup(rows, spans, "text_key", "left")
     text, spans = utf8(F.col("text")), F.col("spans")
     return rows.withColumn("spans", F.coalesce(spans, F.array())).select(
         "doc_id",
@@ -167,7 +209,8 @@ def _spans_by_text(docs: DataFrame, parsing: Parsing) -> DataFrame:
     """The merged `spans` of each `text_key` that has any."""
     spark = docs.sparkSession
     texts = distinct_texts(docs.where(F.octet_length("text") >= parsing.length))
-    texts = materialize(texts.withColumn("n_bytes", F.length("text")))
+    bare = map_texts(F.col("text"), parsing.bare_starts, "array<struct<start: int, stop: int>>")
+    texts = materialize(texts.withColumns({"n_bytes": F.length("text"), "bare": bare}))
     runs = result_only(spark, lambda: _repeated_runs(texts, parsing))
     spans = (
         runs.where(F.col("reach") - F.col("cut") >= parsing.length)
@@ -176,9 +219,13 @@ def _spans_by_text(docs: DataFrame, parsing: Parsing) -> DataFrame:
         .union(result_only(spark, lambda: _repeated_edges(texts, runs, parsing)))
         .union(texts.where("copies > 1").selectExpr("text_id", "0", "n_bytes"))
     )
-    spans = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    keyed = spans.join(texts.select("text_id", "text_key"), "text_id")
-    return keyed.select("text_key", merged(F.col("spans")).alias("spans"))
+    keys = texts.select("text_id", "text_key")
+    return _merged_by_text(spans).join(keys, "text_id").drop("text_id")
+
+
+def _merged_by_text(spans: DataFrame) -> DataFrame:
+    by_text = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return by_text.withColumn("spans", merged(F.col("spans")))
 
 
 def _repeated_runs(texts: DataFrame, parsing: Parsing) -> DataFrame:
@@ -221,17 +268,20 @@ def _repeated_runs(texts: DataFrame, parsing: Parsing) -> DataFrame:
 
 
 def _repeated_edges(texts: DataFrame, runs: DataFrame, parsing: Parsing) -> DataFrame:
-    """The spans of repeated windows that stick out of a run: `text_id`, `start`, `stop`."""
+    """The spans of the repeated windows that no run settles: `text_id`, `start`, `stop`.
+
+    A window in doubt can only equal one with the same first phrase, whether in doubt or not.
+    """
     possible = runs.where("first_start <= last_start")
     in_doubt = possible.where(F.col("last_start") + parsing.length > F.col("reach_before"))
-    anchors = lookup(possible, in_doubt.select("symbol").distinct(), "symbol", "left_semi")
-    anchors = anchors.groupBy("text_id").agg(
-        F.collect_list(F.struct("symbol", "cut", "first_start", "last_start")).alias("anchors"),
-        F.sum(F.expr("last_start - first_start + 1")).alias("n_windows"),
-    )
-    anchors = materialize(lookup(texts.select("text_id", "text"), anchors, "text_id"))
-    n_windows = anchors.agg(F.sum("n_windows")).first()[0] or 0
-    windows = recurring(anchors, parsing.windows, _WINDOW_COLUMNS, ["content", "symbol"], n_windows)
+    edges = lookup(possible, in_doubt.select("symbol").distinct(), "symbol", "left_semi")
+    starts = texts.select("text_id", F.inline("bare"))
+    starts = starts.union(edges.selectExpr("text_id", "first_start", "last_start + 1"))
+    starts = _merged_by_text(starts).toDF("text_id", "starts")
+    unsettled = materialize(lookup(texts.select("text_id", "text"), starts, "text_id"))
+    n_windows = unsettled.agg(F.sum(covered(F.col("starts")))).first()[0] or 0
+    key = ["content", "check"]
+    windows = recurring(unsettled, parsing.windows, _WINDOW_COLUMNS, key, n_windows)
     # Windows that start less than their length apart overlap, so their span has no holes.
     near = windows.groupBy("text_id", F.expr(f"start DIV {parsing.length}"))
     near = near.agg(F.min("start").alias("start"), (F.max("start") + parsing.length).alias("stop"))

@@ -4,6 +4,7 @@ import random
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,15 +53,24 @@ def test_neighbours_give_the_longest_repeat_up_to_the_depth(spark):
 
 @settings(max_examples=100, deadline=None)
 @given(st.binary(min_size=60, max_size=200) | st.text("ab", min_size=60).map(str.encode))
-def test_every_window_holds_two_cuts_that_depend_on_it_alone(data):
-    parsing, data = Parsing(40), np.frombuffer(data, np.uint8)
-    cuts = parsing.cuts(data)
+def test_a_window_is_bare_or_holds_two_cuts_that_depend_on_it_alone(text):
+    parsing, data = Parsing(40), np.frombuffer(text, np.uint8)
+    cuts, bare = parsing.cuts(data), parsing.bare_starts(pa.array([b"a" * 50, text]))[1].as_py()
     for start in range(len(data) - 39):
         own = parsing.cuts(data[start : start + 40]) + start
-        assert len(own) >= 2 and own[0] - start < parsing.gap
+        assert (len(own) < 2) == any(span["start"] <= start < span["stop"] for span in bare)
         assert own.tolist() == [cut for cut in cuts if 0 <= cut - start <= 40 - parsing.context]
 
 
+def test_prose_has_no_bare_windows_and_a_long_run_costs_few():
+    parsing, texts = Parsing(400), pa.array([prose(1, 5000), "ha " * 100_000], pa.binary())
+    starts = parsing.bare_starts(texts)
+    batch = pa.record_batch({"text_id": [1, 2], "text": texts, "starts": starts})
+    assert batch["starts"].to_pylist() == [[], [{"start": 0, "stop": 299_601}]]
+    assert {text for phrases in parsing.phrases(batch) for text in phrases["text_id"]} == {1}
+    assert sum(len(windows["start"]) for windows in parsing.windows(batch)) < 800
+
+
 def test_a_hot_key_spreads_over_buckets_but_is_never_alone_in_one():
     keys = np.array([7] * 3001 + [8] * 2 + [9] * 3 + [10])
     buckets = buckets_of(keys, 50)
@@ -84,6 +94,9 @@ def test_overlapping_excerpts_of_all_lengths_are_cut_to_the_byte(spark, length):
     made += [(20, f"<{exact}>"), (21, f"[{exact}]"), (22, f"<{short}>"), (23, f"[{short}]")]
     made += [(24, f"{long}1"), (25, f"2{long}"), (26, f"2{long}"), (27, long[length : 2 * length])]
     made += [(28, "q" * length), (29, "w" * (length + 1)), (30, "xy" * length + "!"), (31, short)]
+    for n in range(40, 55):
+        runs = (draw.choice(["a", "ab ", "xyzü "]) * draw.randrange(length) for _ in range(4))
+        made.append((n, "".join(runs) + source[: draw.randrange(length)]))
     made += odd_rows()
     assert removed(spark, made, length) == plain.without_repeats(made, length)
 
