@@ -9,6 +9,7 @@
    link would join two groups. Candidate pairs never become rows.
 """
 
+import sys
 from itertools import count
 
 import numpy as np
@@ -52,8 +53,7 @@ def near_duplicate_groups(
     Rows that share an id are still judged each by its own text, and a null id is never the
     smallest.
     """
-    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
-    grouped = lookup(rows, _groups(docs, PartEnum(shingle_words, percent)), "text_key")
+    grouped = lookup(_keyed(docs), _groups(docs, PartEnum(shingle_words, percent)), "text_key")
     own_or_group = "IF(n_shingles = 0, doc_id, component_id) AS component_id"
     return grouped.selectExpr("doc_id", "n_shingles", own_or_group)
 
@@ -78,15 +78,50 @@ def drop_near_duplicates(
     return rows.where(r"is_first OR (row.text RLIKE '\\S') IS NOT TRUE").select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
+) -> DataFrame:
+    """The links behind `near_duplicate_groups`: `doc_a` < `doc_b` and their `similarity`.
+
+    Each text is represented by its smallest id. Every link between two different texts is listed,
+    and a text's other copies are linked to its representative only. Rows without an id are ignored.
+    A group of n near copies can have n * n / 2 links, so prefer the groups where they suffice.
+    """
+    spark, scheme = docs.sparkSession, PartEnum(shingle_words, percent)
+    docs = docs.where("doc_id IS NOT NULL")
+
+    def steps() -> DataFrame:
+        texts, sets = _texts_and_candidates(docs, scheme)
+        seats = _seats(_open_groups(_members(sets).withColumn("label", F.col("text_id"))))
+        links = _verify(sets, seats, percent, every_link=True)
+        for end in ("source", "target"):
+            ids = texts.selectExpr(f"text_id AS {end}", f"first_doc AS {end}_doc")
+            links = lookup(links, ids, end)
+        ends = "least(source_doc, target_doc) AS doc_a", "greatest(source_doc, target_doc) AS doc_b"
+        copied = texts.where("copies > 1 AND n_shingles > 0").select("text_key", "first_doc")
+        copies = lookup(_keyed(docs), copied, "text_key").selectExpr("first_doc", "doc_id", "1D")
+        return links.selectExpr(*ends, "similarity").union(copies).where("doc_a < doc_b").distinct()
+
+    return result_only(spark, steps)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
+
+
+def _texts_and_candidates(docs: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
+    profile = map_texts(F.col("text"), scheme.profile, "n_shingles long, min_shared long")
+    texts = distinct_texts(docs).withColumn("profile", profile)
+    texts = materialize(texts.select("*", "profile.*").drop("profile"))
+    return texts, result_only(docs.sparkSession, lambda: _candidates(texts, scheme))
+
+
 def _groups(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     """Per `text_key`: `n_shingles`, `component_id`, and whether it `is_first` in its group."""
     spark = docs.sparkSession
 
     def steps() -> DataFrame:
-        profile = map_texts(F.col("text"), scheme.profile, "n_shingles long, min_shared long")
-        texts = distinct_texts(docs).withColumn("profile", profile)
-        texts = materialize(texts.select("*", "profile.*").drop("profile"))
-        sets = result_only(spark, lambda: _candidates(texts, scheme))
+        texts, sets = _texts_and_candidates(docs, scheme)
         texts = texts.select("text_id", "text_key", "n_shingles", "first_doc")
         labelled = texts.join(_labels(sets, scheme.percent), "text_id", "left")
         labelled = materialize(labelled.withColumn("label", F.coalesce("label", "text_id")))
@@ -131,7 +166,7 @@ def _candidates(texts: DataFrame, scheme: PartEnum) -> DataFrame:
 
 def _labels(sets: DataFrame, percent: int) -> DataFrame:
     """A `label` for each candidate `text_id`: the id of one text of its group."""
-    members = sets.selectExpr("text_id", "oddness", "weight", "explode(signatures) AS signature")
+    members = _members(sets)
     labels = materialize(_follow_leaders(sets, members, percent))
     for step in count():
         reach = _WIDENING**step
@@ -146,6 +181,10 @@ def _labels(sets: DataFrame, percent: int) -> DataFrame:
             return labels
 
 
+def _members(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("text_id", "oddness", "weight", "explode(signatures) AS signature")
+
+
 def _most_typical() -> Column:
     return F.min(F.struct("oddness", "text_id"))
 
@@ -164,7 +203,7 @@ def _follow_leaders(sets: DataFrame, members: DataFrame, percent: int) -> DataFr
     probes = probes.withColumn("block", each_bucket(F.col("n_blocks")))
     seats = _both_sides(probes, targets, ["leader", "block", "text_id"])
     seats = seats.withColumns({"label": F.col("text_id"), "probe_block": F.lit(0)})
-    links = _verify(sets, seats, percent).toDF("leader", "text_id")
+    links = _verify(sets, seats, percent).selectExpr("source AS leader", "target AS text_id")
     labels = sets.select("text_id").join(links, "text_id", "left")
     return labels.selectExpr("text_id", "coalesce(leader, text_id) AS label")
 
@@ -189,7 +228,7 @@ def _open_groups(members: DataFrame) -> DataFrame:
     return lookup(pooled, pools, "leader")
 
 
-def _seats(roster: DataFrame, reach: int) -> DataFrame:
+def _seats(roster: DataFrame, reach: int = sys.maxsize) -> DataFrame:
     """Let the texts outside each pool's main label meet all texts of its first `reach` blocks."""
     probes = roster.where("label != main").withColumn("probe_block", _own_block("n_probe_blocks"))
     probes = probes.withColumn("block", each_bucket(F.least("n_blocks", F.lit(reach)).cast("int")))
@@ -211,13 +250,16 @@ def _both_sides(probes: DataFrame, targets: DataFrame, columns: list[str]) -> Da
     return probes.union(targets.select(*columns, F.lit(False)))
 
 
-def _verify(sets: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
-    """The labels that links between the probes and targets of a tile join: `source`, `target`."""
+def _verify(sets: DataFrame, seats: DataFrame, percent: int, every_link: bool = False) -> DataFrame:
+    """The links between the probes and targets of each tile, by label: `source`, `target`."""
     tiles = seats.join(sets.select("text_id", "shingles", "signatures").hint("merge"), "text_id")
     return (
         spread_by(tiles, *_TILE)
         .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _links_in_tile(tile, percent), "source long, target long")
+        .applyInArrow(
+            lambda tile: _links_in_tile(tile, percent, every_link),
+            "source long, target long, similarity double",
+        )
     )
 
 
@@ -230,6 +272,7 @@ class _Sets:
         self._marks = np.zeros(len(distinct), bool)
 
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many members one set shares with each of some others."""
         own = self._codes[self._offsets[one] : self._offsets[one + 1]]
         self._marks[own] = True
         marked = self._marks[self._codes[ranges(self._offsets[others], self.sizes[others])]]
@@ -237,20 +280,25 @@ class _Sets:
         return row_sums(marked, offsets_of(self.sizes[others]))
 
 
-def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Verify each probe against the targets that share a signature and are not yet in its group."""
+def _links_in_tile(tile: pa.Table, percent: int, every_link: bool) -> pa.Table:
+    """Verify each probe against the targets that share a signature and have another label.
+
+    Unless `every_link` is wanted, linked texts take the probe's label and are not compared again.
+    """
     data, offsets = flat_bytes(tile["shingles"].combine_chunks())
     shingles = _Sets(data.view(np.uint64), offsets // 8)
     signatures = _Sets(*flat_values(tile["signatures"].combine_chunks()))
     labels, is_probe = tile["label"].to_numpy().copy(), tile["is_probe"].to_numpy()
-    links = []
+    links = [(labels[:0], labels[:0], np.zeros(0))]
     for probe in np.flatnonzero(is_probe):
         others = np.flatnonzero(~is_probe & (labels != labels[probe]))
         others = others[signatures.overlaps(probe, others) > 0]
         common = shingles.overlaps(probe, others)
         union = shingles.sizes[probe] + shingles.sizes[others] - common
-        if linked := set(labels[others[100 * common >= percent * union]].tolist()):
-            links += [(labels[probe], label) for label in linked]
-            labels[np.isin(labels, list(linked))] = labels[probe]
-    sources, targets = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"source": sources, "target": targets})
+        is_link = 100 * common >= percent * union
+        linked, firsts = np.unique(labels[others[is_link]], return_index=True)
+        similarities = (common / union)[is_link][firsts]
+        links.append((np.full_like(linked, labels[probe]), linked, similarities))
+        if not every_link:
+            labels[np.isin(labels, linked)] = labels[probe]
+    return pa.table(list(map(np.concatenate, zip(*links))), ["source", "target", "similarity"])

@@ -1,14 +1,16 @@
 """PartEnum's guarantee, and near-duplicate groups against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cotally.llm import near_duplicates
-from cotally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from cotally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from cotally.llm.partenum import PartEnum
 from tests.llm import plain
 from tests.llm.support import documents, odd_rows, prose
@@ -65,6 +67,37 @@ def test_groups_match_all_pairs(spark, monkeypatch, width, percent, block):
     assert rows(groups) == plain.near_duplicate_groups(made, width, percent)
 
 
+def test_every_link_between_different_texts_is_listed(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 4000)
+    named = sorted((doc_id, text) for doc_id, text in tangled_rows() if doc_id is not None and text)
+    firsts = {text: doc_id for doc_id, text in reversed(named)}
+    expected = {(firsts[text], doc_id, 1.0) for doc_id, text in named if firsts[text] < doc_id}
+    sets = [(doc_id, plain.shingle_set(text, 5)) for text, doc_id in firsts.items()]
+    for (a, one), (b, other) in combinations(sets, 2):
+        common = len(one & other)
+        if 100 * common >= 80 * (union := len(one) + len(other) - common) > 0:
+            expected.add((min(a, b), max(a, b), common / union))
+    assert rows(similar_pairs(documents(spark, tangled_rows()))) == sorted(expected)
+
+
+def test_a_large_group_of_near_copies_takes_about_one_comparison_each(spark, monkeypatch):
+    compared, verify = [], near_duplicates._verify
+
+    def counted(sets, seats, percent):
+        by_tile = seats.groupBy("leader", "probe_block", "block")
+        n_pairs = by_tile.agg(F.expr("count_if(is_probe) * count_if(NOT is_probe) AS n"))
+        compared.extend(row.n for row in n_pairs.collect())
+        return verify(sets, seats, percent)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counted)
+    draw, text, passage = random.Random(1), prose(1, 150), prose(2, 50)
+    made = [(n, edited(text, 1, draw)) for n in range(0, 3000, 2)]
+    made += [(n, f"{passage} {prose(10 + n, 90)}") for n in range(1, 3000, 2)]
+    groups = near_duplicate_groups(documents(spark, made)).select("doc_id", "component_id")
+    assert rows(groups) == [(n, n * (n % 2)) for n in range(3000)]
+    assert sum(compared) < 3000
+
+
 def test_one_row_of_each_group_stays_whole(spark):
     text = prose(1, 200)
     kept = [(1, text + " more"), (4, None), (5, None), (6, ""), (7, "a b"), (7, "c d"), (None, "e")]
@@ -76,3 +109,4 @@ def test_one_row_of_each_group_stays_whole(spark):
 
 def test_an_empty_table(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
+    assert rows(similar_pairs(documents(spark, []))) == []
