@@ -48,7 +48,6 @@ class SpeculativeEncoder(WordEncoder):
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._added = {token["content"]: token["id"] for token in file["added_tokens"]}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).reshape(-1, 3)
 
@@ -64,9 +63,9 @@ class SpeculativeEncoder(WordEncoder):
         spelled = {
             number: token.translate(as_latin).encode("latin-1") if decoder else token.encode()
             for token, number in ids.items()
-            if token not in self._added
+            if token not in self.added
         }
-        spelled |= {number: token.encode() for token, number in self._added.items()}
+        spelled |= {number: token.encode() for token, number in self.added.items()}
         self._spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
 
     @cached_property
@@ -78,7 +77,7 @@ class SpeculativeEncoder(WordEncoder):
     def encode_words(self, words: list[str]) -> pa.Array:
         normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
         normalize = normalizer.normalize_str if normalizer else str
-        added = sorted(self._added, key=len, reverse=True)
+        added = sorted(self.added, key=len, reverse=True)
         around_added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})").split
 
         # Added tokens take the first numbers, and distinct pieces the following.
@@ -91,7 +90,7 @@ class SpeculativeEncoder(WordEncoder):
                 for piece, _ in cut(normalize(part)):
                     parts.append(pieces.setdefault(piece, len(added) + len(pieces)))
             offsets.append(len(parts))
-        added_ids = pa.array([[self._added[token]] for token in added], IDS)
+        added_ids = pa.array([[self.added[token]] for token in added], IDS)
         ids = pa.concat_arrays([added_ids, self._encode_pieces(list(pieces))])
         return concatenated(ids.take(np.array(parts, np.int64)), np.array(offsets))
 

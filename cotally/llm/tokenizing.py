@@ -2,8 +2,9 @@
 
 import json
 import os
+import string
 from abc import ABC, abstractmethod
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +27,10 @@ CACHE_SLOTS = 2**22
 
 # The first bytes of all characters that some regex engine takes for white space.
 _MAY_START_SPACE = WHITE_SPACE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
+_LETTERS = string.ascii_letters.encode()
+_TRAILING_MARKS = b'.,:;!?)"'
 
-_SPACING_PROBE = "One  two's\n\n3 , \tfour  five\n"
+_PROBE = "One,  two's.\n\n3 , \tfour  (five):six\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -72,7 +75,7 @@ class WordCache:
 
 
 class WordEncoder(ABC):
-    """A tokenizer file whose tokens never reach across the start of a word.
+    """A tokenizer file whose tokens never reach across the edge of a word.
 
     Only the file's content travels to the executors. Tables and cache are built on first use and
     last as long as the broadcast that holds the encoder.
@@ -80,16 +83,14 @@ class WordEncoder(ABC):
 
     def __init__(self, path: str):
         self.definition = Path(path).read_text("utf-8")
-        tokenizer = self._load()
-        words = _cut_before_words(pa.array([_SPACING_PROBE.encode()]))[0].cast(pa.string())
+        tokenizer, added = self._load(), json.loads(self.definition)["added_tokens"]
+        self.added = {token["content"]: token["id"] for token in added}
+        probe = _PROBE + " ".join(self.added)
+        words = _cut_into_words(pa.array([probe.encode()]))[0].cast(pa.string()).to_pylist()
         whole, *parts = (
-            tokenizer.encode(text, add_special_tokens=False).ids
-            for text in [_SPACING_PROBE, *words.to_pylist()]
-        )
-        takes_space = any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in json.loads(self.definition)["added_tokens"]
+            tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *words]
         )
+        takes_space = any(token["lstrip"] or token["rstrip"] for token in added)
         if takes_space or whole != [token for part in parts for token in part]:
             raise ValueError(f"the tokens of {path} depend on more than single words")
 
@@ -115,7 +116,7 @@ class WordEncoder(ABC):
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, given as UTF-8 bytes. No special tokens are added."""
-        words, offsets = _cut_before_words(texts)
+        words, offsets = _cut_into_words(texts)
         words = words.dictionary_encode()
         return concatenated(self._cache.ids(words.dictionary, self).take(words.indices), offsets)
 
@@ -126,19 +127,26 @@ class LibraryEncoder(WordEncoder):
     _WORDS_PER_CALL = 256
 
     def encode_words(self, words: list[str]) -> pa.Array:
-        ids = []
-        for first in range(0, len(words), self._WORDS_PER_CALL):
-            batch = words[first : first + self._WORDS_PER_CALL]
-            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], IDS))
-        return pa.concat_arrays(ids)
-
-
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before the last white-space character ahead of each word, and their offsets."""
+        step = self._WORDS_PER_CALL
+        calls = (words[first : first + step] for first in range(0, len(words), step))
+        return pa.concat_arrays([self._encode_together(some) for some in calls])
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Encode the words as one text with an added token after each, which costs less."""
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        for separator, separator_id in self.added.items():
+            ids = np.array(encode([separator.join([*words, ""])])[0].ids, np.int32)
+            if len(ends := np.flatnonzero(ids == separator_id)) == len(words):
+                return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(words))))
+        return pa.array([encoding.ids for encoding in encode(words)], IDS)
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before the space ahead of each word and the mark after it, and the offsets."""
     data, bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = is_one_of(data[:-1], WHITE_SPACE) & ~is_one_of(data[1:], _MAY_START_SPACE)
+    is_cut[1:-1] |= is_one_of(data[:-1], _LETTERS) & is_one_of(data[1:], _TRAILING_MARKS)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binaries(data, cuts), np.searchsorted(cuts, bounds)

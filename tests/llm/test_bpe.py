@@ -28,11 +28,17 @@ def encoder(name: str) -> SpeculativeEncoder:
     return SpeculativeEncoder(tokenizer_file(name))
 
 
+@cache
+def library_encoder(name: str) -> LibraryEncoder:
+    return LibraryEncoder(tokenizer_file(name))
+
+
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=150, deadline=None)
 @given(st.lists(TEXTS, min_size=1))
 def test_any_text_encodes_and_decodes_as_in_the_library(name, texts):
     ids = encoder(name).encode(pa.array(texts, pa.binary()))
+    assert library_encoder(name).encode(pa.array(texts, pa.binary())) == ids
     results = list(zip(ids.to_pylist(), encoder(name).decode(ids).to_pylist()))
     assert results == [plain.round_trip(encoder(name).tokenizer, text) for text in texts]
 
