@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cotally.llm.arrays import offsets_of, run_starts
-from cotally.llm.shipping import ship_library
+from cotally.llm.workers import prepare_workers
 
 # The working arrays of a slice take some tens of times this much memory.
 SLICE_BYTES = 2 * 2**20
@@ -29,15 +29,17 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about `limit` bytes."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
+    """Runs of whole texts of about `limit` bytes. Arrow's spare memory is returned after each."""
+    for rows in bounded_slices(pc.binary_length(texts).to_numpy(), limit):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
     text: Column, compute: Callable[[pa.Array], pa.Array], kind: str, limit: int = SLICE_BYTES
 ) -> Column:
     """A column of type `kind`, computed from slices of whole texts given as `utf8` bytes."""
-    ship_library()
+    prepare_workers()
 
     @F.arrow_udf(kind)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from cotally.llm.arrays import lists, offsets_of, row_sums
 from cotally.llm.batches import SLICE_BYTES, bounded_slices, map_texts
 from cotally.llm.merges import MergeTable
-from cotally.llm.shipping import ship_library
 from cotally.llm.tokenizing import IDS, WordEncoder, concatenated, valid_text
+from cotally.llm.workers import prepare_workers
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 
@@ -119,7 +119,7 @@ class BpeCodec:
     """Encoding and decoding as column expressions."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str):
-        ship_library()
+        prepare_workers()
         self._shared = spark.sparkContext.broadcast(SpeculativeEncoder(tokenizer_path))
 
     def encode(self, text: Column) -> Column:

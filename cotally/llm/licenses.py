@@ -26,8 +26,8 @@ from cotally.llm.arrays import (
 )
 from cotally.llm.batches import map_texts, text_slices, utf8
 from cotally.llm.license_templates import TEMPLATES, Template
-from cotally.llm.shipping import ship_library
 from cotally.llm.words import NOT_ALPHANUMERIC, Words, codes_in, split_words
+from cotally.llm.workers import prepare_workers
 
 MIN_MATCHING_PERCENT = 80
 
@@ -125,7 +125,7 @@ class RareWordIndex:
 
 def inverse_document_frequencies(docs: DataFrame, catalog: Catalog) -> np.ndarray:
     """The smoothed IDF of each licence word over all documents."""
-    ship_library()
+    prepare_workers()
     n_codes = len(catalog.vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

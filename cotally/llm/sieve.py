@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cotally.llm.arrays import binaries, flat_bytes, mix, offsets_by_owner, run_starts
 from cotally.llm.corpus import task_count
-from cotally.llm.shipping import ship_library
+from cotally.llm.workers import prepare_workers
 
 # The entries that one task compares.
 BUCKET_ENTRIES = 1_000_000
@@ -33,7 +33,7 @@ def recurring(
     cross the shuffle packed into one row per batch and bucket. The number of buckets follows from
     the `expected` number of entries, so that a task's share stays the same at any size.
     """
-    ship_library()
+    prepare_workers()
     n_buckets = max(task_count(rows.sparkSession), ceil(expected / BUCKET_ENTRIES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,8 +22,8 @@ from cotally.llm.arrays import binaries, flat_values, lists, offsets_of
 from cotally.llm.batches import text_slices, utf8
 from cotally.llm.corpus import releasing_shuffles, task_count
 from cotally.llm.rans import RansCoder, scaled_frequencies
-from cotally.llm.shipping import ship_library
 from cotally.llm.tokenizing import WordEncoder, valid_text
+from cotally.llm.workers import prepare_workers
 from cotally.plans.scratch import materialize, scratch_scope
 from cotally.sources.files import publishing
 
@@ -55,7 +55,7 @@ def write_token_files(
     The texts are shuffled once and tokenized once. The frequencies are counted over all tokens;
     only they, one row per vocabulary entry, and one total per task leave the executors.
     """
-    ship_library()
+    prepare_workers()
     spark = docs.sparkSession
     with publishing(spark, path) as folder, releasing_shuffles(spark), scratch_scope(spark):
         raw = materialize(_raw_blocks(docs, encoder, end_id, block_text_bytes))
@@ -84,7 +84,7 @@ def read_token_files(
     starts at the nearest checkpoint. `packed` gives the ids as little-endian 32-bit integers in one
     byte string instead of an array. A damaged block fails the read.
     """
-    ship_library()
+    prepare_workers()
     table = spark.read.parquet(f"{path}/frequencies").toArrow()
     coder = RansCoder(table["token"].to_numpy(), table["frequency"].to_numpy())
     shared = spark.sparkContext.broadcast(coder)

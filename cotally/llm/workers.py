@@ -1,4 +1,4 @@
-"""Making this library importable in the executors' Python workers."""
+"""What the executors' Python workers need: this library, and their input in small portions."""
 
 import io
 import zipfile
@@ -11,17 +11,21 @@ import cotally
 from cotally.plans.scratch import shared_folder
 from cotally.sources import files
 
+# Spark's default of 64 MB is buffered several times over, outside the heap, by every running task.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
-def ship_library() -> None:
-    """Add the library's source to the running application, once. Call it before defining a UDF.
 
-    A library that is itself imported from an archive was already submitted with the application.
-    """
-    _ship(SparkSession.active().sparkContext.applicationId)
+def prepare_workers() -> None:
+    """Call before defining a UDF. A batch size that the session has chosen is left alone."""
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark.sparkContext.applicationId)
 
 
 @cache
-def _ship(application: str) -> None:
+def _ship_library(application: str) -> None:
+    """Add the library's source to an application, unless it was submitted with it as an archive."""
     spark, package, content = SparkSession.active(), Path(cotally.__file__).parent, io.BytesIO()
     if not package.is_dir():
         return
