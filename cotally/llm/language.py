@@ -17,6 +17,7 @@ from cotally.llm.arrays import flat_bytes, offsets_of, ranges, records, row_sums
 from cotally.llm.batches import map_texts
 from cotally.llm.words import is_one_of
 from cotally.plans.ordering import first_per_group
+from cotally.plans.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -122,7 +123,8 @@ class LanguageModel:
         """
         texts = labelled.selectExpr("CAST(lang AS string)", "make_valid_utf8(text) AS text")
         texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        n_languages = labelled.select("lang").dropna().distinct().count()
+        sizes = materialize(texts.groupBy("lang").agg(F.count("*").alias("n_texts")))
+        n_languages = sizes.count()
         size = min(exemplar_bytes, all_exemplars_bytes // max(n_languages, 1))
         if size < _PASSAGE_CHARACTERS:
             raise ValueError(f"{n_languages} languages need more room for their exemplars")
@@ -130,9 +132,12 @@ class LanguageModel:
         def drawn(rows: DataFrame, n: int) -> DataFrame:
             return first_per_group(rows, ["lang"], ["lot"], n).drop("rank")
 
-        # Only hashes compete, so no text is sorted, and copies of one cannot crowd out the others.
+        # Only low hashes compete, so no text is sorted, a common language is no hot key, and the
+        # copies of one text cannot crowd out the others.
         texts = texts.withColumn("lot", F.xxhash64("text"))
-        lots = drawn(texts.select("lang", "lot").distinct(), DOCUMENTS_PER_LANGUAGE)
+        is_low = F.col("lot") / 2.0**64 + 0.5 <= 4 * DOCUMENTS_PER_LANGUAGE / F.col("n_texts")
+        lots = texts.join(F.broadcast(sizes), "lang").where(is_low).select("lang", "lot")
+        lots = drawn(lots.distinct(), DOCUMENTS_PER_LANGUAGE)
         pattern = F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARACTERS - 1}}}")
         passages = texts.join(F.broadcast(lots), ["lang", "lot"]).select(
             "lang", F.explode(F.regexp_extract_all("text", pattern, 0)).alias("text")
