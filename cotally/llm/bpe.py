@@ -1,13 +1,12 @@
 """Byte-level BPE encoding and decoding of a corpus, with the results of the tokenizers library.
 
 The library only normalizes words and cuts them into pieces, so that its Unicode tables apply.
-`MergeTable` finds the tokens. Nothing is shuffled, and the one broadcast is the tokenizer file.
+`MergeTable` finds the tokens. Nothing is shuffled, and the one broadcast is the vocabulary.
 """
 
 import json
 import re
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -17,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotally.llm.arrays import lists, offsets_of, row_sums
-from cotally.llm.batches import SLICE_BYTES, bounded_slices, map_texts
+from cotally.llm.batches import bounded_slices, map_texts
 from cotally.llm.merges import MergeTable
 from cotally.llm.tokenizing import IDS, WordEncoder, concatenated, valid_text
 from cotally.llm.workers import prepare_workers
 
+# Ids and decoded text are several times the size of the text, so slices are smaller than usual.
+SLICE_BYTES = 2**20
+
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 
 
@@ -35,8 +37,8 @@ def _byte_characters() -> list[str]:
 class SpeculativeEncoder(WordEncoder):
     """A byte-level BPE tokenizer file, with or without a suffix on the last symbol of a word."""
 
-    def __init__(self, path: str):
-        super().__init__(path)
+    def __init__(self, path: str, cache_bytes: int = 20 * 2**20):
+        super().__init__(path, cache_bytes)
         file = json.loads(self.definition)
         model, decoder = file["model"], file["decoder"] and file["decoder"]["type"]
         if (
@@ -49,7 +51,7 @@ class SpeculativeEncoder(WordEncoder):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).reshape(-1, 3)
+        merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).reshape(-1, 3)
 
         # The token of each character by code point: within a word, and at its end.
         characters = _byte_characters()
@@ -68,11 +70,10 @@ class SpeculativeEncoder(WordEncoder):
         spelled |= {number: token.encode() for token, number in self.added.items()}
         self._spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
 
-    @cached_property
-    def table(self) -> MergeTable:
-        """The merges, indexed for encoding."""
         alphabet = self._symbols[self._symbols >= 0].tolist()
-        return MergeTable(self._merges, alphabet, len(self._spellings))
+        self.table = MergeTable(merges, alphabet, len(self._spellings))
+        # Workers need the library only to cut words up, so they do without its vocabulary.
+        self.definition = json.dumps(file | {"model": model | {"vocab": {}, "merges": []}})
 
     def encode_words(self, words: list[str]) -> pa.Array:
         normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -125,7 +126,9 @@ class BpeCodec:
     def encode(self, text: Column) -> Column:
         """The ids of a whole text; none for null. Special tokens written in it are recognised."""
         shared = self._shared
-        return map_texts(valid_text(text), lambda texts: shared.value.encode(texts), "array<int>")
+        return map_texts(
+            valid_text(text), lambda texts: shared.value.encode(texts), "array<int>", SLICE_BYTES
+        )
 
     def decode(self, ids: Column) -> Column:
         """The text of an id array; empty for null."""
@@ -148,7 +151,7 @@ class BpeCodec:
             ids = shared.value.encode(texts)
             return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
-        return map_texts(valid_text(text), both_ways, "ids array<int>, decoded string")
+        return map_texts(valid_text(text), both_ways, "ids array<int>, decoded string", SLICE_BYTES)
 
 
 def round_trip_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:

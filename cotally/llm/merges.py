@@ -6,6 +6,7 @@ right without replaying the merges.
 """
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,6 @@ class MergeTable:
         if (self._born[self._merged] != ranks).any() or (parts_born >= ranks).any():
             raise ValueError("each token must come from one merge of earlier tokens")
         self._pairs = pd.Index(_pair_keys(self._left, self._right))
-        self._rank_by_key = dict(zip(self._pairs.tolist(), ranks.tolist()))
         self._build_trie(merges[self.compatible(self._left, self._right, ranks)], alphabet)
 
     def _build_trie(self, merges: np.ndarray, alphabet: list[int]) -> None:
@@ -131,6 +131,10 @@ class MergeTable:
             at = at[goes_on[np.cumsum(is_first) - 1] & (placed[at] >= 0)]
         return placed
 
+    @cached_property
+    def _rank_by_key(self) -> dict[int, int]:
+        return {key: rank for rank, key in enumerate(self._pairs.tolist())}
+
     def _merge_by_heap(self, tokens: list[int]) -> list[int]:
         """Exact merging of one word of any length, over a linked list of its tokens."""
         end, queue = len(tokens), []

@@ -21,10 +21,6 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 IDS = pa.list_(pa.int32())
 
-# The cache of a worker starts afresh when its words and ids exceed this size.
-CACHE_BYTES = 64 * 2**20
-CACHE_SLOTS = 2**22
-
 # The first bytes of all characters that some regex engine takes for white space.
 _MAY_START_SPACE = WHITE_SPACE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 _LETTERS = string.ascii_letters.encode()
@@ -50,20 +46,24 @@ def concatenated(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 class WordCache:
-    """The ids of words seen before, in a direct-mapped table over Arrow arrays."""
+    """The ids of words seen before, in a direct-mapped table over Arrow arrays.
+
+    It starts afresh when its words and ids exceed `max_bytes`.
+    """
 
-    def __init__(self):
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
         self._clear()
 
     def _clear(self) -> None:
-        self._slots = np.zeros(CACHE_SLOTS, np.int32)
+        self._slots = np.zeros(self._max_bytes // 12, np.int32)
         self._words, self._ids = pa.array([b""]), pa.array([[]], IDS)
 
     def ids(self, words: pa.Array, encoder: "WordEncoder") -> pa.Array:
         """The ids of distinct words. The encoder is asked only for those that are new."""
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._clear()
-        slots = hashes(words) % CACHE_SLOTS
+        slots = hashes(words) % len(self._slots)
         entries = self._slots[slots]
         is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
         if len(new := words.filter(is_new)):
@@ -77,12 +77,11 @@ class WordCache:
 class WordEncoder(ABC):
     """A tokenizer file whose tokens never reach across the edge of a word.
 
-    Only the file's content travels to the executors. Tables and cache are built on first use and
-    last as long as the broadcast that holds the encoder.
+    Each worker keeps a cache of `cache_bytes` for as long as the broadcast that holds the encoder.
     """
 
-    def __init__(self, path: str):
-        self.definition = Path(path).read_text("utf-8")
+    def __init__(self, path: str, cache_bytes: int = 48 * 2**20):
+        self.definition, self._cache_bytes = Path(path).read_text("utf-8"), cache_bytes
         tokenizer, added = self._load(), json.loads(self.definition)["added_tokens"]
         self.added = {token["content"]: token["id"] for token in added}
         probe = _PROBE + " ".join(self.added)
@@ -108,7 +107,7 @@ class WordEncoder(ABC):
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache()
+        return WordCache(self._cache_bytes)
 
     @abstractmethod
     def encode_words(self, words: list[str]) -> pa.Array:

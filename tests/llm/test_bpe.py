@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from cotally.llm import tokenizing
 from cotally.llm.bpe import BpeCodec, SpeculativeEncoder, round_trip_documents
 from cotally.llm.merges import MergeTable
 from cotally.llm.tokenizing import LibraryEncoder, tokenizer_file
@@ -28,6 +28,11 @@ def encoder(name: str) -> SpeculativeEncoder:
     return SpeculativeEncoder(tokenizer_file(name))
 
 
+@cache
+def library(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 @cache
 def library_encoder(name: str) -> LibraryEncoder:
     return LibraryEncoder(tokenizer_file(name))
@@ -40,7 +45,7 @@ def test_any_text_encodes_and_decodes_as_in_the_library(name, texts):
     ids = encoder(name).encode(pa.array(texts, pa.binary()))
     assert library_encoder(name).encode(pa.array(texts, pa.binary())) == ids
     results = list(zip(ids.to_pylist(), encoder(name).decode(ids).to_pylist()))
-    assert results == [plain.round_trip(encoder(name).tokenizer, text) for text in texts]
+    assert results == [plain.round_trip(library(name), text) for text in texts]
 
 
 def test_a_wrong_guess_is_caught_and_only_its_word_is_merged(monkeypatch):
@@ -59,21 +64,19 @@ def test_a_wrong_guess_is_caught_and_only_its_word_is_merged(monkeypatch):
 def test_runs_of_one_symbol_and_long_words(name):
     texts = [symbol * n for symbol in ("a", "!", "ha", "é") for n in range(1, 130)]
     texts.append(prose(1, 3000).replace(" ", ""))
-    expected = [plain.round_trip(encoder(name).tokenizer, text)[0] for text in texts]
+    expected = [plain.round_trip(library(name), text)[0] for text in texts]
     assert encoder(name).encode(pa.array(texts, pa.binary())).to_pylist() == expected
 
 
-def test_a_full_or_colliding_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 9000)
-    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 64)
-    library = LibraryEncoder(tokenizer_file(FILES[0]))
+def test_a_full_or_colliding_cache_changes_nothing():
+    cramped = LibraryEncoder(tokenizer_file(FILES[0]), cache_bytes=9000)
     for text in (prose(seed, 200) for seed in range(8)):
-        expected = plain.round_trip(library.tokenizer, text)[0]
-        assert library.encode(pa.array([text], pa.binary())).to_pylist() == [expected]
+        expected = plain.round_trip(library(FILES[0]), text)[0]
+        assert cramped.encode(pa.array([text], pa.binary())).to_pylist() == [expected]
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    path, tokenizer = tokenizer_file(FILES[0]), encoder(FILES[0]).tokenizer
+    path, tokenizer = tokenizer_file(FILES[0]), library(FILES[0])
     expected = per_text(odd_rows(), lambda text: plain.round_trip(tokenizer, text))
     assert rows(round_trip_documents(documents(spark, odd_rows()), path)) == expected
     assert rows(round_trip_documents(documents(spark, []), path)) == []
@@ -89,7 +92,7 @@ def test_encoding_and_decoding_as_columns(spark):
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused(tmp_path):
-    definition = json.loads(encoder(FILES[1]).definition)
+    definition = json.loads(library(FILES[1]).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     (tmp_path / "prefixing.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="more than single words"):
