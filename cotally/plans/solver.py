@@ -8,35 +8,43 @@ state has a row per node, with its entry of each of these vectors:
 - `residual`: b - A x;
 - `direction`: the direction of the last move, and `direction_image`: A times that;
 - `image`: A times the scaled residual.
+
+A node's edges are packed once into `n_pieces` rows of bounded length, and each step sends the
+node's value to every piece. So a hub spreads over many tasks, whichever way the join is planned.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.plans.scratch import LoopState
+from cotally.plans.joins import with_pieces
+from cotally.plans.partitions import each_bucket, spread_by
+from cotally.plans.scratch import LoopState, materialize
 
 MAX_STEPS = 500
+EDGES_PER_PIECE = 1_000
 
 _VECTORS = ("diagonal", "solution", "residual", "direction", "direction_image")
+_STATE = ("n_pieces", *_VECTORS)
+_PIECE = ["source", "piece"]
 
 
 def solve_symmetric(nodes: DataFrame, edges: DataFrame, max_residual: float) -> DataFrame:
     """Solve A x = b for a symmetric positive definite A: `node`, `solution`.
 
     `nodes` has `node`, `diagonal` (of A) and `target` (b). `edges` has the other cells of A as
-    `source`, `target` and `weight`, in both directions, and is read once per step. Stops when no
-    equation is off by more than `max_residual`.
+    `source`, `target` and `weight`, in both directions, and is read twice. Stops when no equation
+    is off by more than `max_residual`.
     """
     state = LoopState(
         progress=F.expr("sum(residual * residual / diagonal)"),
         curvature=F.expr("sum(image * residual / diagonal)"),
         worst=F.expr("coalesce(max(abs(residual)), 0)"),
     )
-    start = nodes.selectExpr("node", "double(diagonal)", "0D", "double(target)", "0D", "0D")
-    vectors = start.toDF("node", *_VECTORS)
+    packs = _packed(edges)
+    vectors = _at_zero(nodes, packs)
     last_progress, stride = float("inf"), 1.0
     for _ in range(MAX_STEPS):
-        vectors = state.advance(_with_image(vectors, edges))
+        vectors = state.advance(_with_image(vectors, packs))
         if state.measured["worst"] <= max_residual:
             return vectors.select("node", "solution")
         progress = state.measured["progress"]
@@ -46,13 +54,37 @@ def solve_symmetric(nodes: DataFrame, edges: DataFrame, max_residual: float) ->
     raise ArithmeticError(f"no solution within {max_residual} after {MAX_STEPS} steps")
 
 
-def _with_image(vectors: DataFrame, edges: DataFrame) -> DataFrame:
+def _packed(edges: DataFrame) -> DataFrame:
+    """The `cells` of each `source` and `piece`, with the source's `n_pieces`."""
+    pieces = with_pieces(edges.select("source", "target", "weight"), "source", EDGES_PER_PIECE)
+    cells = F.collect_list(F.struct("target", "weight")).alias("cells")
+    return materialize(spread_by(pieces, *_PIECE).groupBy(*_PIECE, "n_pieces").agg(cells))
+
+
+def _at_zero(nodes: DataFrame, packs: DataFrame) -> DataFrame:
+    """The state for x = 0."""
+    hubs = packs.where("n_pieces > 1").selectExpr("source AS node", "n_pieces").distinct()
+    sized = nodes.join(hubs, "node", "left").fillna({"n_pieces": 1})
+    vectors = "double(diagonal)", "0D", "double(target)", "0D", "0D"
+    return sized.selectExpr("node", "n_pieces", *vectors).toDF("node", *_STATE)
+
+
+def _received(vectors: DataFrame, packs: DataFrame) -> DataFrame:
+    """What each edge adds to the `image` of the `node` that it leads to."""
+    scaled = vectors.select(
+        F.col("node").alias("source"),
+        each_bucket(F.col("n_pieces").cast("int")).alias("piece"),
+        F.expr("residual / diagonal AS scaled"),
+    )
+    terms = packs.join(scaled, _PIECE).select("scaled", F.inline("cells"))
+    return terms.selectExpr("target AS node", "weight * scaled AS image")
+
+
+def _with_image(vectors: DataFrame, packs: DataFrame) -> DataFrame:
     """Add `image`, the product of A and the scaled residual."""
-    scaled = vectors.selectExpr("node AS source", "residual / diagonal AS scaled")
-    received = edges.join(scaled, "source").selectExpr("target AS node", "weight * scaled AS image")
     own = vectors.withColumn("image", F.col("residual"))
-    sums = own.unionByName(received, allowMissingColumns=True).groupBy("node")
-    return sums.sum(*_VECTORS, "image").toDF("node", *_VECTORS, "image")
+    sums = own.unionByName(_received(vectors, packs), allowMissingColumns=True).groupBy("node")
+    return sums.sum(*_STATE, "image").toDF("node", *_STATE, "image")
 
 
 def _moved(vectors: DataFrame, momentum: float, stride: float) -> DataFrame:
@@ -60,5 +92,5 @@ def _moved(vectors: DataFrame, momentum: float, stride: float) -> DataFrame:
     direction_image = F.col("image") + F.col("direction_image") * momentum
     solution = F.col("solution") + direction * stride
     residual = F.col("residual") - direction_image * stride
-    moved = vectors.select("node", "diagonal", solution, residual, direction, direction_image)
-    return moved.toDF("node", *_VECTORS)
+    moved = "diagonal", solution, residual, direction, direction_image
+    return vectors.select("node", "n_pieces", *moved).toDF("node", *_STATE)

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cotally.plans import joins, ordering, partitions, scratch
-from cotally.plans.solver import solve_symmetric
+from cotally.plans import joins, ordering, partitions, scratch, solver
 from cotally.queries import corpora
 from tests.support import executed_plan, rows
 
@@ -112,14 +111,16 @@ def test_positions_carry_over_between_ranges(spark, configure, group):
     assert rows(numbered) == rows(facts.withColumn("place", in_one_task))
 
 
-def test_the_solver_agrees_with_a_direct_solution(spark):
+@pytest.mark.parametrize("edges_per_piece", [2, 1000])
+def test_the_solver_agrees_with_a_direct_solution(spark, monkeypatch, edges_per_piece):
+    monkeypatch.setattr(solver, "EDGES_PER_PIECE", edges_per_piece)
     rng = np.random.default_rng(0)
     weights = np.triu(rng.normal(size=(8, 8)), 1)
     weights += weights.T
     diagonal, target = np.abs(weights).sum(axis=1) + 0.5, rng.normal(size=8)
     nodes = [(node, float(diagonal[node]), float(target[node])) for node in range(8)]
     edges = [(*map(int, cell), float(weight)) for cell, weight in np.ndenumerate(weights)]
-    solved = solve_symmetric(
+    solved = solver.solve_symmetric(
         scratch.materialize(spark.createDataFrame(nodes, ["node", "diagonal", "target"])),
         scratch.materialize(spark.createDataFrame(edges, ["source", "target", "weight"])),
         max_residual=1e-10,
@@ -128,6 +129,17 @@ def test_the_solver_agrees_with_a_direct_solution(spark):
     assert [value for _, value in rows(solved)] == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_solver_spreads_a_hub_without_broadcasts_or_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    nodes = spark.range(200_001).selectExpr("id AS node", "1 AS diagonal", "1 AS target")
+    spokes = spark.range(1, 200_001).selectExpr("0L AS source", "id AS target", "1D AS weight")
+    packs = solver._packed(spokes)
+    terms = solver._received(solver._at_zero(nodes, packs), packs)
+    loads = [load for _, load in terms.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 200_000
+    assert len(loads) == 4 and max(loads) < 0.35 * sum(loads)
+
+
 def test_a_scope_removes_only_its_own_intermediate_results(spark):
     outside = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
