@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally.operators.ratings import audience_sizes
-from cotally.plans.joins import lookup, side_table, total
-from cotally.plans.partitions import spread_by
+from cotally.plans.joins import lookup, side_table, total, with_pieces
+from cotally.plans.partitions import each_bucket, spread_by
 from cotally.plans.scratch import materialize
 
+# One task grows a user's sets from about this many of their items. Other tasks take the others.
+FIRST_ITEMS_PER_SHARE = 128
+
 
 def frequent_itemsets(
     pairs: DataFrame, max_size: int = 4, min_users: int = 5, min_share: Fraction = Fraction(1, 100)
@@ -33,17 +36,14 @@ def frequent_itemsets(
     is_frequent = F.col("n_users") >= max(min_users, ceil(n_users * min_share))
     code = F.row_number().over(Window.orderBy("item_id")).alias("code")
     codes = side_table(audience_sizes(pairs).where(is_frequent).select("item_id", code))
-    baskets = spread_by(pairs.join(codes, "item_id"), "user_id").groupBy("user_id")
-    holdings = baskets.agg(F.sort_array(F.collect_list("code")).alias("rest")).select("rest")
-    holdings = materialize(holdings)
+    holdings = _first_holdings(pairs.join(codes, "item_id").select("user_id", "code"))
 
     levels = []
     for size in range(2, max_size + 1):
-        holdings = _lengthen_prefixes(holdings)
         sets = materialize(_count_extensions(holdings).where(is_frequent))
         levels.append(sets.selectExpr("array_append(prefix, last) AS codes", "n_users"))
         if size < max_size:
-            holdings = _keep_frequent_extensions(holdings, sets)
+            holdings = _lengthen_prefixes(_keep_frequent_extensions(holdings, sets))
 
     ids = total(codes, F.sort_array(F.collect_list("item_id")))
     found = reduce(DataFrame.union, levels).withColumn("ids", ids)
@@ -55,6 +55,20 @@ def frequent_itemsets(
     )
 
 
+def _first_holdings(coded: DataFrame) -> DataFrame:
+    """The holdings with a prefix of one item. Those of a large basket are dealt over many tasks."""
+    copies = with_pieces(coded, "user_id", FIRST_ITEMS_PER_SHARE)
+    copies = copies.withColumn("share", each_bucket(F.col("n_pieces")))
+    shares = spread_by(copies, "user_id", "share").groupBy("user_id", "share")
+    shares = shares.agg(
+        F.expr("sort_array(collect_list(code)) AS basket"),
+        F.expr("collect_list(IF(piece = share, code, NULL)) AS firsts"),
+    )
+    shares = materialize(shares.select("basket", "firsts"))
+    later = "slice(basket, array_position(basket, item_1) + 1, size(basket)) AS rest"
+    return shares.withColumn("item_1", F.explode("firsts")).selectExpr("item_1", later)
+
+
 def _prefix(holdings: DataFrame) -> list[str]:
     return [name for name in holdings.columns if name != "rest"]
 
