@@ -71,8 +71,20 @@ def _first_difference(actual: pa.Table, expected: pa.Table, name: str) -> str:
 
 def rows(frame: DataFrame) -> list[tuple]:
     """The rows of a frame as plain tuples, sorted with nulls first."""
-    collected = [tuple(row) for row in frame.collect()]
-    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+    return sorted(map(tuple, frame.collect()), key=_nulls_first)
+
+
+def _nulls_first(row: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in row]
+
+
+def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
+    """The same rows in any order, and at least one; doubles may differ by one part in 10^9."""
+    assert expected
+    assert rows(frame) == [
+        tuple(pytest.approx(value, 1e-9) if isinstance(value, float) else value for value in row)
+        for row in sorted(expected, key=_nulls_first)
+    ]
 
 
 def executed_plan(frame: DataFrame) -> str:
