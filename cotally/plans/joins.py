@@ -22,10 +22,16 @@ def side_table(frame: DataFrame) -> DataFrame:
     merges, and adaptive execution splits the hot partitions of the other side, which it cannot do
     in a join that reads straight from an aggregation.
     """
+    table, strategy = write_and_measure(frame)
+    return table.hint(strategy)
+
+
+def write_and_measure(frame: DataFrame) -> tuple[DataFrame, str]:
+    """A scan of the written frame, and the join hint that the size of its files allows."""
     spark = frame.sparkSession
     path = scratch_path(spark)
     table = write_and_scan(frame, path)
-    return table.hint("broadcast" if size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES else "merge")
+    return table, "broadcast" if size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES else "merge"
 
 
 def lookup(

@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotally.plans.joins import side_table
+from cotally.plans.joins import side_table, write_and_measure
 from cotally.plans.partitions import bucket_of
-from cotally.plans.scratch import materialize
 from cotally.sources import files
 
 log = logging.getLogger(__name__)
@@ -82,11 +81,12 @@ class StoredTable:
         return self._rows(live, side_table(only.distinct()) if live and only is not None else None)
 
     def stored_beside(self, rows: DataFrame) -> DataFrame:
-        """`rows`, with the columns stored under their key, or nulls if it is not stored."""
-        key = list(self.key)
-        if self._commits():
-            rows = materialize(rows)
-        return rows.join(self.read(only=rows.select(*key)), key, "left")
+        """`rows`, one per key, with the columns stored under it, or nulls if it is not stored."""
+        key, live, selection = list(self.key), self._live(self._commits()), None
+        if live:
+            rows, strategy = write_and_measure(rows)
+            selection = rows.select(*key).hint(strategy)
+        return rows.join(self._rows(live, selection), key, "left")
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole content of the table."""
@@ -112,7 +112,9 @@ class StoredTable:
         changes = self._conform(rows.withColumn("_deleted", deleted), "_deleted")
         live = self._live(self._commits())
         folded = self._to_fold(live)
-        if folded == live:
+        if not live:
+            self.replace(changes.where(~F.col("_deleted")), batch)
+        elif folded == live:
             self.replace(self._with_changes(self._rows(live), changes), batch)
         else:
             self._commit(_CHANGES, self._newest([*map(self._scan, folded), changes]), batch, folded)
