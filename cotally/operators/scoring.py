@@ -189,6 +189,13 @@ def pairs_of(pairs: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(pairs, users.select("user_id").distinct(), "user_id", "left_semi")
 
 
+def all_and_chosen_pairs(pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs and the `pairs_of` some users, as scans of one table, so that they join once."""
+    chosen = users.select("user_id").distinct().withColumn("_chosen", F.lit(True))
+    marked = materialize(lookup(pairs, chosen, "user_id", "left"))
+    return marked.drop("_chosen"), marked.where("_chosen").drop("_chosen")
+
+
 def recommend(
     ratings: DataFrame,
     users: DataFrame | None = None,

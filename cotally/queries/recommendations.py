@@ -30,8 +30,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _for_requesters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The pairs of the users who made a request, and the part of the matrix that they need."""
-    pairs = logged_pairs(spark, data_dir)
-    theirs = scoring.pairs_of(pairs, _requests(spark, data_dir))
+    pairs = rated_pairs(read_table(spark, data_dir, "ratings"))
+    pairs, theirs = scoring.all_and_chosen_pairs(pairs, _requests(spark, data_dir))
     return theirs, materialize(cooccurrence_for(pairs, theirs))
 
 
