@@ -1,22 +1,43 @@
-"""Nearest neighbours within one block of word vectors; see `cotally.models.embeddings`."""
+"""Nearest neighbours between blocks of word vectors; see `cotally.models.embeddings`."""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 
-from cotally.kernels.arrays import best_cells
+from cotally.kernels.arrays import best_cells, best_per_group, encode
+
+
+def nearest_in_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Each `word` with the k others whose `factors` have the largest dot product with its own.
+
+    A tile is a block's number, its words and those of any one block, both in order of word. Only
+    the best so far are held from one tile of a block to the next.
+    """
+    tiles = (tile for batch in batches for tile in zip(*batch.columns))
+    for _, run in groupby(tiles, key=lambda tile: tile[0].as_py()):
+        found = (_nearest_in_tile(own.values, others.values, k) for _, own, others in run)
+        yield reduce(partial(_best_of_both, k=k), found).drop_columns("row")
+
+
+def _nearest_in_tile(own: pa.StructArray, others: pa.StructArray, k: int) -> pa.RecordBatch:
+    words, candidates = own.field("word"), others.field("word")
+    products = _vectors(own) @ _vectors(others).T
+    if words.equals(candidates):
+        np.fill_diagonal(products, -np.inf)
+    rows, columns, _ = best_cells(products, k, -np.inf)
+    pairs = {"row": rows, "word": words.take(rows), "neighbour": candidates.take(columns)}
+    return pa.record_batch(pairs | {"similarity": products[rows, columns]})
 
 
-def sides_of_planes(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """Per vector and set of at most 52 planes, a number with one bit for its side of each."""
-    return ((vectors @ planes > 0) @ 2.0 ** np.arange(planes.shape[-1])).T
+def _best_of_both(earlier: pa.RecordBatch, later: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    both = pa.concat_batches([earlier, later])
+    rows, similarities = both["row"].to_numpy(), both["similarity"].to_numpy()
+    kept, _ = best_per_group(rows, similarities, encode(both["neighbour"])[1], k)
+    return both.take(kept)
 
 
-def nearest_in_block(block: pa.Table, k: int) -> pa.Table:
-    """Each `word` with the k others whose `factors` have the largest dot product with its own."""
-    block = block.sort_by("word")
-    vectors = block["factors"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-    products = vectors @ vectors.T
-    np.fill_diagonal(products, -np.inf)
-    own, other, _ = best_cells(products, k, -np.inf)
-    words = {"word": block["word"].take(own), "neighbour": block["word"].take(other)}
-    return pa.table(words | {"similarity": products[own, other]})
+def _vectors(block: pa.StructArray) -> np.ndarray:
+    return block.field("factors").flatten().to_numpy().reshape(len(block), -1)

@@ -9,21 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.vectors import dot, gram_matrix, map_vectors, per_dimension, random_vector
-from cotally.kernels.nearest import nearest_in_block, sides_of_planes
+from cotally.kernels.nearest import nearest_in_tiles
 from cotally.models.base import TableModel
 from cotally.operators.graphs import both_ways
 from cotally.operators.phrases import word_cooccurrence
 from cotally.operators.words import count_words
-from cotally.plans.joins import lookup, side_table, total
-from cotally.plans.ordering import first_per_group, with_position
-from cotally.plans.partitions import spread_by
+from cotally.plans.joins import lookup, side_table, total, write_and_measure
+from cotally.plans.ordering import first_per_group
+from cotally.plans.partitions import bucket_of
 from cotally.plans.scratch import materialize
 
-# Neighbours are sought among this many words at a time, in each of so many orders.
+# About this many words are compared with as many at a time. It bounds memory, not the search.
 BLOCK_WORDS = 2048
-N_ORDERS = 8
-
-_PLANES_PER_ORDER = 52
 
 
 @dataclass(frozen=True)
@@ -63,25 +60,20 @@ class WordVectors(TableModel):
     def neighbours(self, k: int = 10) -> DataFrame:
         """Each word's k nearest others by cosine: `word`, `rank`, `neighbour`, `similarity`.
 
-        The words are sorted by the sides of random planes that they lie on, which brings similar
-        ones together (Charikar, 2002), and compared within blocks of each such order. So the work
-        per word is constant. A true neighbour can be missed, but the stated similarities are exact.
+        The search is exact, and ties go to the first word. The words are packed into blocks, and
+        every block meets every block. So the arithmetic grows with the square of the vocabulary,
+        but a task multiplies only two blocks at a time and hands on only the best k for each word.
         """
-        size = self.vectors.agg(F.max(F.size("factors"))).first()[0] or 1
-        planes = np.random.default_rng(0).normal(size=(N_ORDERS, size, _PLANES_PER_ORDER))
-        sides = map_vectors(F.col("factors"), partial(sides_of_planes, planes=planes))
-        listed = self.vectors.select("*", F.posexplode(sides).alias("order", "sides"))
-        placed = with_position(materialize(listed), "place", ["sides", "word"], ["order"])
-        blocks = placed.withColumn("block", F.ceil(F.col("place") / BLOCK_WORDS))
-        found = (
-            spread_by(blocks, "order", "block")
-            .groupBy("order", "block")
-            .applyInArrow(
-                lambda block: nearest_in_block(block, k),
-                "word string, neighbour string, similarity double",
-            )
+        n_blocks = self.vectors.count() // BLOCK_WORDS + 1
+        words = F.sort_array(F.collect_list(F.struct("word", "factors"))).alias("words")
+        blocks = self.vectors.groupBy(bucket_of(["word"], n_blocks).alias("block")).agg(words)
+        blocks, strategy = write_and_measure(blocks)
+        others = blocks.select(F.col("words").alias("others"))
+        others = others.hint(strategy if strategy == "broadcast" else "shuffle_replicate_nl")
+        tiles = blocks.repartitionById(n_blocks, "block").crossJoin(others)
+        found = tiles.mapInArrow(
+            partial(nearest_in_tiles, k=k), "word string, neighbour string, similarity double"
         )
-        found = found.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
         nearest = first_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], k)
         return nearest.select("word", "rank", "neighbour", "similarity")
 

@@ -13,6 +13,7 @@ from cotally.models.conversion import conversion_cases
 from cotally.models.factors import RatingFactorModel, factorize
 from cotally.models.segments import SegmentModel
 from cotally.models.topics import TopicModel
+from cotally.plans import joins
 from cotally.queries import learning
 from cotally.queries.inputs_sql import OFFERS, RATINGS, WORDS
 from cotally.queries.recommendations_sql import HIDDEN_PAIRS
@@ -214,6 +215,27 @@ def test_neighbours_in_blocks_are_nearly_all_the_true_ones(spark, monkeypatch):
     assert sum(neighbour in truth[word] for word, neighbour in found) >= 0.9 * truth.size
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_neighbours_and_their_ties_are_exact_over_many_blocks(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(embeddings, "BLOCK_WORDS", 32)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    # Unit vectors without clusters, whose products are free of rounding and often tie.
+    vectors = np.random.default_rng(0).choice([-0.25, 0.25], (400, 16))
+    named = [(f"{number:03d}", vector) for number, vector in enumerate(vectors.tolist())]
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    expected = [
+        (f"{word:03d}", rank, f"{other:03d}", own[other])
+        for word, own in enumerate(products)
+        for rank, other in enumerate(np.argsort(-own, kind="stable")[:10], start=1)
+    ]
+    table = spark.createDataFrame(named, ["word", "factors"])
+    assert rows(embeddings.WordVectors(table).neighbours()) == expected
+    for n_words in (0, 1, 3):
+        few = embeddings.WordVectors(table.where(f"int(word) < {n_words}"))
+        assert few.neighbours().count() == n_words * (n_words - 1)
+
+
 def test_factors_do_not_depend_on_the_partitioning(spark, configure):
     cells = spark.range(600).selectExpr("id % 101 + 5000000000 AS a", "id % 13 AS b", "sin(id)")
     fits = []
