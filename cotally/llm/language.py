@@ -123,7 +123,9 @@ class LanguageModel:
         """
         texts = labelled.selectExpr("CAST(lang AS string)", "make_valid_utf8(text) AS text")
         texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        sizes = materialize(texts.groupBy("lang").agg(F.count("*").alias("n_texts")))
+        texts = texts.withColumn("lot", F.xxhash64("text"))
+        lots = materialize(texts.select("lang", "lot").distinct())
+        sizes = materialize(lots.groupBy("lang").agg(F.count("*").alias("n_texts")))
         n_languages = sizes.count()
         size = min(exemplar_bytes, all_exemplars_bytes // max(n_languages, 1))
         if size < _PASSAGE_CHARACTERS:
@@ -132,12 +134,11 @@ class LanguageModel:
         def drawn(rows: DataFrame, n: int) -> DataFrame:
             return first_per_group(rows, ["lang"], ["lot"], n).drop("rank")
 
-        # Only low hashes compete, so no text is sorted, a common language is no hot key, and the
-        # copies of one text cannot crowd out the others.
-        texts = texts.withColumn("lot", F.xxhash64("text"))
+        # Only low hashes compete, so no text is sorted and a common language is no hot key. The
+        # copies of one text count once, so they cannot crowd out the others.
         is_low = F.col("lot") / 2.0**64 + 0.5 <= 4 * DOCUMENTS_PER_LANGUAGE / F.col("n_texts")
-        lots = texts.join(F.broadcast(sizes), "lang").where(is_low).select("lang", "lot")
-        lots = drawn(lots.distinct(), DOCUMENTS_PER_LANGUAGE)
+        lots = lots.join(F.broadcast(sizes), "lang").where(is_low).select("lang", "lot")
+        lots = drawn(lots, DOCUMENTS_PER_LANGUAGE)
         pattern = F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARACTERS - 1}}}")
         passages = texts.join(F.broadcast(lots), ["lang", "lot"]).select(
             "lang", F.explode(F.regexp_extract_all("text", pattern, 0)).alias("text")

@@ -1,6 +1,7 @@
 """Cross-parsing against plain substring search, and language guesses on held-out texts."""
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,6 +52,18 @@ def test_held_out_texts_and_odd_rows(spark):
     assert rows(identify_language(documents(spark, []), model)) == []
 
 
+def test_very_many_copies_do_not_change_what_a_small_language_learns(spark):
+    training = [(lang, prose(n, 60, own)) for lang, own in LANGUAGES.items() for n in range(20)]
+    copied = prose(99, 3, LANGUAGES["bb"])
+    once = labelled(spark, [*training, ("bb", copied)])
+    copies = spark.range(1_000_000).selectExpr("'bb'", f"'{copied}'")
+    plain, crowded = LanguageModel.fit(once), LanguageModel.fit(once.union(copies))
+    assert list(crowded.parsers) == list(LANGUAGES)
+    texts = pa.array([prose(100, 40, own) for own in LANGUAGES.values()])
+    assert crowded.predict(texts).field("lang_pred").to_pylist() == list(LANGUAGES)
+    np.testing.assert_array_equal(crowded.cross_entropies(texts), plain.cross_entropies(texts))
+
+
 def test_a_tie_one_language_and_none(spark):
     docs = documents(spark, [(1, "some words")])
     for training, guess in [
