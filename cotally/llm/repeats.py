@@ -169,9 +169,13 @@ class Parsing:
             yield {name: column[needed] for name, column in entries.items()}
 
     def _needed(self, content: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Of a stretch of windows that repeat earlier ones, just enough to cover the same bytes."""
+        """Of a stretch of windows seen twice before, just enough to cover the same bytes.
+
+        A second occurrence always stays, because it may be all that shows the first to be repeated.
+        """
+        seen = pd.Series(content).duplicated().to_numpy()
         repeats = np.zeros(at[-1] + 3, bool)
-        repeats[at + 1] = pd.Series(content).duplicated().to_numpy()
+        repeats[at[seen] + 1] = pd.Series(content[seen]).duplicated().to_numpy()
         return ~(repeats[at] & repeats[at + 1] & repeats[at + 2]) | (at % self.length == 0)
 
 

@@ -101,5 +101,15 @@ def test_overlapping_excerpts_of_all_lengths_are_cut_to_the_byte(spark, length):
     assert removed(spark, made, length) == plain.without_repeats(made, length)
 
 
+def test_two_texts_whose_only_twins_overlap_in_a_third_go_whole(spark):
+    # Many such threes, so that some meet in one task, the longest last, however they are dealt.
+    texts = []
+    for seed in range(200):
+        whole = prose(seed, 200)[:499]
+        texts += [whole[:449], whole[50:], whole]
+    made = list(enumerate(texts))
+    assert removed(spark, made, 400) == [(n, len(text), len(text), 1, b"") for n, text in made]
+
+
 def test_an_empty_table(spark):
     assert removed(spark, [], 400) == []
