@@ -1,20 +1,22 @@
 """Topics of files: smoothed probabilistic latent semantic analysis (Hofmann, 1999), fitted by EM.
 
-The model is two tables, of expected topic counts per word and per file. A step joins both to all
-postings and adds the new counts up with partial aggregates, so no word or file is left out, a huge
-file or common word is no hot key, and only one total per topic is collected.
+The model is two tables, of expected topic counts per word and per file. A step sends both to the
+tiles of all postings and adds up the tiles' new counts, so no word or file is left out, a huge file
+or common word is no hot key, and only one total per topic is collected.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.vectors import per_dimension
 from cotally.models.base import TableModel
+from cotally.plans.grid import COLUMNS, ROWS, Grid
 from cotally.plans.ordering import first_per_group
-from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import LoopState, materialize
 
 # Pseudo-counts that keep every topic possible for every word and file.
@@ -31,33 +33,29 @@ class TopicModel(TableModel):
 
     @classmethod
     def fit(cls, postings: DataFrame, n_topics: int = 10, steps: int = 20) -> Self:
-        """Train on rows of `file_name`, `word` and `cnt`."""
-        postings = materialize(spread_by(postings, "file_name", "word"))
+        """Train on rows of `file_name`, `word` and `cnt`, which are read three times."""
         state = LoopState(
             sizes=per_dimension("sum(IF(word IS NULL, 0, counts[{i}]))", n_topics),
             n_words=F.count("word"),
         )
         at_random = per_dimension("2 + xxhash64(file_name, word, {i}) / pow(2, 63)", n_topics)
-        weighted = postings.withColumn("weights", at_random)
-        for step in range(steps):
-            counts = state.advance(_expected_counts(weighted, n_topics))
-            model = cls(*(counts.select(key, "counts").dropna() for key in ("word", "file_name")))
-            if not state.measured["n_words"]:
-                break
-            prior = WORD_PRIOR * state.measured["n_words"]
-            sizes = [size + prior for size in state.measured["sizes"]]
-            weighted = model._weigh(postings, sizes)
-        return model
-
-    def _weigh(self, postings: DataFrame, sizes: list[float]) -> DataFrame:
-        """Add `weights`, in proportion to the chance that each topic gave a posting."""
-        shares = per_dimension(f"counts[{{i}}] + {FILE_PRIOR}", len(sizes))
-        chances = (F.expr(f"counts[{at}] + {WORD_PRIOR}") / size for at, size in enumerate(sizes))
-        return (
-            postings.join(self.words.select("word", F.array(*chances).alias("chances")), "word")
-            .join(self.files.select("file_name", shares.alias("shares")), "file_name")
-            .withColumn("weights", per_dimension("shares[{i}] * chances[{i}]", len(sizes)))
-        )
+        first = state.advance(_expected_counts(postings.withColumn("weights", at_random), n_topics))
+        words, files = (first.select(key, "counts").dropna() for key in ("word", "file_name"))
+        sizes, n_words = state.measured["sizes"], state.measured["n_words"]
+        if not n_words or steps == 1:
+            return cls(words, files)
+
+        sizes = np.array(sizes) + WORD_PRIOR * n_words
+        with Grid(postings.select("file_name", "word", "cnt")) as grid:
+            earlier = [grid.load(ROWS, files), grid.load(COLUMNS, words)]
+            for _ in range(steps - 1):
+                counts = grid.sums(_shares(sizes), *earlier)
+                sizes = counts.total(COLUMNS, lambda own: (own + WORD_PRIOR).sum(axis=0))
+                for used in earlier:
+                    used.release()
+                earlier = [counts]
+            words, files = (materialize(grid.table(side, counts)) for side in (COLUMNS, ROWS))
+        return cls(words.toDF("word", "counts"), files.toDF("file_name", "counts"))
 
     def topics(self, n_top_words: int = 10) -> DataFrame:
         """Each `topic` with its `top_words`: those that are both frequent in it and its own."""
@@ -78,6 +76,17 @@ def _total() -> Column:
     return F.expr("aggregate(counts, 0D, (so_far, own) -> so_far + own) AS total")
 
 
+def _shares(sizes: np.ndarray) -> Callable:
+    """Shares postings among topics of these sizes, by the chance that each topic gave them."""
+
+    def share(cnt: np.ndarray, of_file: np.ndarray, of_word: np.ndarray) -> tuple[np.ndarray, ...]:
+        weights = (of_file + FILE_PRIOR) * ((of_word + WORD_PRIOR) / sizes)
+        weights *= cnt / np.einsum("ij->i", weights)[:, None]
+        return weights, weights
+
+    return share
+
+
 def _expected_counts(weighted: DataFrame, n_topics: int) -> DataFrame:
     """Share each posting among the topics: `counts` per `word` and per `file_name`, in one pass."""
     whole = " + ".join(f"weights[{topic}]" for topic in range(n_topics))

@@ -1,12 +1,22 @@
 """How the rows of a step are spread over tasks."""
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Fewer rows than this do not repay the start of a task.
+MIN_PART_ROWS = 50_000
+
+
+def part_count(spark: SparkSession, n_rows: int, max_rows: int) -> int:
+    """Enough parts to keep each within `max_rows`, and to fill the cores if that pays."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(ceil(n_rows / max_rows), min(cores, n_rows // MIN_PART_ROWS), 1)
+
 
 def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by the keys for a step whose work is much larger than its input.

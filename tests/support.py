@@ -2,14 +2,16 @@
 
 import io
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
+from glob import glob
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cotally.queries.inputs_sql import RATINGS
 from cotally.sources import files
@@ -95,6 +97,34 @@ def executed_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def measuring_shuffles(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Yield a mapping that holds, after the block, the size of each shuffle file that it wrote."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, sizes, done = list(disk.localDirsString()), {}, Event()
+
+    def listed() -> set[str]:
+        return {file for folder in folders for file in glob(f"{folder}/*/shuffle_*.data")}
+
+    def note_sizes() -> None:
+        for file in listed() - earlier - sizes.keys():
+            with suppress(FileNotFoundError):
+                sizes[file] = Path(file).stat().st_size
+
+    def watch() -> None:
+        while not done.wait(0.2):
+            note_sizes()
+
+    earlier, watcher = listed(), Thread(target=watch)
+    watcher.start()
+    try:
+        yield sizes
+    finally:
+        done.set()
+        watcher.join()
+        note_sizes()
+
+
 def written_lines(folder: Path) -> list[str]:
     """The lines of an output folder's files, read in name order."""
     content = b"".join(file.read_bytes() for file in sorted(folder.glob("part-*")))
