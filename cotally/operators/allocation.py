@@ -1,12 +1,18 @@
 """Giving each user one item when every item can go to only a share of the users."""
 
-from pyspark.sql import Column, DataFrame, Row
+from functools import partial
+
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotally.kernels import wishes
 from cotally.operators.scoring import best_lists
-from cotally.plans.ordering import with_position
+from cotally.plans.partitions import part_count
 from cotally.plans.scratch import materialize
 
+OPTIONS_PER_TASK = 10_000_000
+
 
 def allocate(pairs: DataFrame, users_per_offer: int = 50) -> DataFrame:
     """The offers made by going through all positive scores from the top, by user and item on a tie.
@@ -18,33 +24,33 @@ def allocate(pairs: DataFrame, users_per_offer: int = 50) -> DataFrame:
     The same offers come from deferred acceptance (Gale and Shapley, 1962), which runs in parallel:
     everyone asks for their best item that would not refuse them, and each item refuses those beyond
     its quota. At most `users_per_offer` items can ever be full. That bounds the length of the
-    lists, the table of refusals and the number of passes.
+    lists, the table of refusals and the number of passes. The lists stay on the executors as flat
+    arrays, and a pass shuffles at most one wish per user.
     """
-    quota = -(-pairs.select("user_id").distinct().count() // users_per_offer)
+    n_users = pairs.select("user_id").distinct().count()
+    quota = -(-n_users // users_per_offer)
     option = F.struct(F.col("rank").alias("choice"), "item_id", "score")
     lists = best_lists(pairs, users_per_offer + 1).groupBy("user_id")
     lists = materialize(lists.agg(F.sort_array(F.collect_list(option)).alias("options")))
 
-    best_refused = {}
-    while True:
-        wishes = _first_wishes(lists, list(best_refused.values()))
-        queues = with_position(wishes, "place", [F.desc("score"), "user_id"], ["item_id"])
-        refused = queues.where(F.col("place") == quota + 1).collect()
-        if not refused:
-            return wishes
-        best_refused |= {wish.item_id: wish for wish in refused}
-
-
-def _first_wishes(lists: DataFrame, best_refused: list[Row]) -> DataFrame:
-    """Each user's first option for which they come before everyone whom its item has refused."""
-
-    def is_open(option: Column) -> Column:
-        stands_before = F.lit(True)
-        for other in best_refused:
-            wins_tie = (option.score == other.score) & (F.col("user_id") < other.user_id)
-            is_ahead = (option.score > other.score) | wins_tie
-            stands_before &= (option.item_id != other.item_id) | is_ahead
-        return stands_before
-
-    wishes = lists.select("user_id", F.inline(F.slice(F.filter("options", is_open), 1, 1)))
-    return wishes.select("user_id", "item_id", "score", "choice")
+    n_tasks = part_count(pairs.sparkSession, n_users * (users_per_offer + 1), OPTIONS_PER_TASK)
+    packs = lists.coalesce(n_tasks).mapInArrow(wishes.pack_batches, "pack binary").rdd
+    flat = packs.keys().flatMap(wishes.unpack_lists).persist(StorageLevel.MEMORY_AND_DISK)
+    refused = {}
+    try:
+        while more := _best_refused(flat, refused, quota):
+            refused |= more
+    finally:
+        flat.unpersist()
+
+    schema = lists.selectExpr("user_id", "options[0] AS option").schema
+    offers = lists.mapInArrow(partial(wishes.first_wishes, refused=refused), schema)
+    return offers.select("user_id", "option.item_id", "option.score", "option.choice")
+
+
+def _best_refused(flat: RDD, refused: dict, quota: int) -> dict:
+    """For each item with more wishes than its quota, the score and user of the first beyond it."""
+    queues = flat.flatMap(partial(wishes.queues, refused=refused, length=quota + 1))
+    queues = queues.reduceByKey(partial(wishes.merged, length=quota + 1))
+    overfull = queues.filter(lambda named: len(named[1][0]) > quota)
+    return overfull.mapValues(lambda queue: (queue[0][-1], queue[1][-1])).collectAsMap()
