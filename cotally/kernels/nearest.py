@@ -1,7 +1,6 @@
 """Nearest neighbours between blocks of word vectors; see `cotally.models.embeddings`."""
 
 from collections.abc import Iterator
-from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -9,6 +8,9 @@ import pyarrow as pa
 
 from cotally.kernels.arrays import best_cells, best_per_group, encode
 
+# The products of this many words with a block fit the processor's cache.
+STRIP_WORDS = 32
+
 
 def nearest_in_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Each `word` with the k others whose `factors` have the largest dot product with its own.
@@ -18,25 +20,48 @@ def nearest_in_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.R
     """
     tiles = (tile for batch in batches for tile in zip(*batch.columns))
     for _, run in groupby(tiles, key=lambda tile: tile[0].as_py()):
-        found = (_nearest_in_tile(own.values, others.values, k) for _, own, others in run)
-        yield reduce(partial(_best_of_both, k=k), found).drop_columns("row")
+        found, floors = [], None
+        for _, own, others in run:
+            found.append(_nearest_in_tile(own.values, others.values, k, floors))
+            if sum(map(len, found)) > 1.5 * k * len(own):
+                found = [_best_of(found, k)]
+                if len(found[0]) == k * len(own):
+                    floors = found[0]["similarity"].to_numpy()[k - 1 :: k, None]
+        yield _best_of(found, k).drop_columns("row")
 
 
-def _nearest_in_tile(own: pa.StructArray, others: pa.StructArray, k: int) -> pa.RecordBatch:
+def _nearest_in_tile(
+    own: pa.StructArray, others: pa.StructArray, k: int, floors: np.ndarray | None
+) -> pa.RecordBatch:
     words, candidates = own.field("word"), others.field("word")
-    products = _vectors(own) @ _vectors(others).T
-    if words.equals(candidates):
-        np.fill_diagonal(products, -np.inf)
-    rows, columns, _ = best_cells(products, k, -np.inf)
+    vectors, theirs, found = _vectors(own), _vectors(others).T.copy(), []
+    is_own_block = words.equals(candidates)
+    for top in range(0, len(words), STRIP_WORDS):
+        strip = slice(top, top + STRIP_WORDS)
+        products = vectors[strip] @ theirs
+        if is_own_block:
+            np.fill_diagonal(products[:, strip], -np.inf)
+        rows, columns = _contenders(products, k, None if floors is None else floors[strip])
+        found.append((rows + top, columns, products[rows, columns]))
+    rows, columns, similarities = map(np.concatenate, zip(*found, strict=True))
     pairs = {"row": rows, "word": words.take(rows), "neighbour": candidates.take(columns)}
-    return pa.record_batch(pairs | {"similarity": products[rows, columns]})
+    return pa.record_batch(pairs | {"similarity": similarities})
+
+
+def _contenders(products: np.ndarray, k: int, floors: np.ndarray | None) -> tuple:
+    """Rows and columns that may be among the best k. Few reach the k-th best so far, the floor."""
+    if floors is not None:
+        reaching = np.flatnonzero(products >= floors)
+        if len(reaching) <= 2 * k * len(products):
+            return np.divmod(reaching, products.shape[1])
+    return best_cells(products, k, -np.inf)[:2]
 
 
-def _best_of_both(earlier: pa.RecordBatch, later: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    both = pa.concat_batches([earlier, later])
-    rows, similarities = both["row"].to_numpy(), both["similarity"].to_numpy()
-    kept, _ = best_per_group(rows, similarities, encode(both["neighbour"])[1], k)
-    return both.take(kept)
+def _best_of(found: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    pairs = pa.concat_batches(found)
+    rows, similarities = pairs["row"].to_numpy(), pairs["similarity"].to_numpy()
+    kept, _ = best_per_group(rows, similarities, encode(pairs["neighbour"])[1], k)
+    return pairs.take(kept)
 
 
 def _vectors(block: pa.StructArray) -> np.ndarray:

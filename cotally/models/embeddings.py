@@ -1,5 +1,6 @@
 """Word vectors: a factorisation of how much more often than chance words stand near each other."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -8,13 +9,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.functions.vectors import dot, gram_matrix, map_vectors, per_dimension, random_vector
+from cotally.functions.vectors import dot, per_dimension, random_vector
 from cotally.kernels.nearest import nearest_in_tiles
 from cotally.models.base import TableModel
-from cotally.operators.graphs import both_ways
-from cotally.operators.phrases import word_cooccurrence
+from cotally.operators.phrases import nearby_words
 from cotally.operators.words import count_words
-from cotally.plans.joins import lookup, side_table, total, write_and_measure
+from cotally.plans.grid import ROWS, Grid, Vectors
+from cotally.plans.joins import lookup, write_and_measure
 from cotally.plans.ordering import first_per_group
 from cotally.plans.partitions import bucket_of
 from cotally.plans.scratch import materialize
@@ -37,22 +38,26 @@ class WordVectors(TableModel):
 
         Factorises positive pointwise mutual information, which is what skip-gram training does
         implicitly (Levy and Goldberg, 2014), by subspace iteration (Halko and others, 2011): each
-        step is one join and one partial aggregate. All words serve as contexts, and every word that
+        step is one sum over a `Grid` of word pairs. All words are contexts, and every word that
         occurs `min_count` times and has a context gets a vector, whatever the size of the text.
         """
-        near = both_ways(materialize(word_cooccurrence(masked, min_count=1)), "word_a", "word_b")
-        surprises = materialize(_positive_mutual_information(near))
-        summed = per_dimension("sum(surprise * factors[{i}])", dimensions).alias("factors")
-
-        basis = surprises.select("word_b").distinct()
-        basis = basis.withColumn("factors", random_vector("word_b", dimensions))
-        for _ in range(steps):
-            product = materialize(lookup(surprises, basis, "word_b").groupBy("word_a").agg(summed))
-            basis = _orthonormal(product, dimensions)
-
         counts = count_words(masked.select(F.explode_outer("words").alias("word")).dropna())
-        frequent = counts.where(F.col("cnt") >= min_count)
-        words = product.toDF("word", "factors").join(frequent, "word", "left_semi")
+        frequent = counts.where(F.col("cnt") >= min_count).select("word")
+
+        # Each word's vector starts with its margin: the number of pairs that it is in.
+        with Grid(nearby_words(masked).withColumn("co", F.lit(1)), symmetric=True) as near:
+            margins = near.sums(lambda co: (co, co))
+            n_pairs = margins.total(ROWS, np.sum)
+            at_random = F.concat("vector", random_vector("id", dimensions))
+            basis = near.load(ROWS, near.table(ROWS, margins).select("id", at_random))
+            for _ in range(steps):
+                product = near.sums(_by_positive_mutual_information(n_pairs), basis)
+                used, basis = basis, _orthonormal(product, dimensions)
+                used.release()
+            factors = F.slice("vector", 2, dimensions)
+            words = near.table(ROWS, product).select("id", factors).toDF("word", "factors")
+            words = materialize(lookup(words, frequent, "word", "left_semi"))
+
         sized = words.withColumn("length", F.sqrt(dot("factors", "factors"))).where("length > 0")
         unit = per_dimension("factors[{i}] / length", dimensions)
         return cls(sized.select("word", unit.alias("factors")))
@@ -69,27 +74,33 @@ class WordVectors(TableModel):
         blocks = self.vectors.groupBy(bucket_of(["word"], n_blocks).alias("block")).agg(words)
         blocks, strategy = write_and_measure(blocks)
         others = blocks.select(F.col("words").alias("others"))
-        others = others.hint(strategy if strategy == "broadcast" else "shuffle_replicate_nl")
-        tiles = blocks.repartitionById(n_blocks, "block").crossJoin(others)
-        found = tiles.mapInArrow(
+        own = blocks.repartitionById(n_blocks, "block")
+        if strategy == "broadcast":
+            tiles = own.crossJoin(F.broadcast(others))
+        else:
+            # Each task streams past all the other blocks, so it hands on one list per word.
+            tiles = others.coalesce(1).crossJoin(own.hint("shuffle_replicate_nl"))
+        found = tiles.select("block", "words", "others").mapInArrow(
             partial(nearest_in_tiles, k=k), "word string, neighbour string, similarity double"
         )
         nearest = first_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], k)
         return nearest.select("word", "rank", "neighbour", "similarity")
 
 
-def _orthonormal(product: DataFrame, size: int) -> DataFrame:
+def _orthonormal(product: Vectors, size: int) -> Vectors:
     """A basis of the space that the product's columns span, as the next step's right side."""
-    strengths, axes = np.linalg.eigh(gram_matrix(product, "factors", size))
+    gram = np.zeros((size, size)) + product.total(ROWS, lambda rows: rows[:, 1:].T @ rows[:, 1:])
+    strengths, axes = np.linalg.eigh(gram)
     rotation = axes / np.sqrt(np.where(strengths > 1e-12 * strengths.max(), strengths, np.inf))
-    rotated = map_vectors(F.col("factors"), lambda vectors: vectors @ rotation)
-    return product.select(F.col("word_a").alias("word_b"), rotated.alias("factors"))
+    return product.map(lambda rows: np.hstack((rows[:, :1], rows[:, 1:] @ rotation)))
+
+
+def _by_positive_mutual_information(n_pairs: float) -> Callable:
+    """Gives each word of a pair the count, and the other's factors times the pair's surprise."""
 
+    def weighted(co: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        terms = other * np.log(co / own[:, :1] * n_pairs / other[:, :1]).clip(min=0)
+        terms[:, :1] = co
+        return terms
 
-def _positive_mutual_information(near: DataFrame) -> DataFrame:
-    margins = side_table(near.groupBy("word_a").agg(F.sum("co").cast("double").alias("margin")))
-    n_pairs = total(near, F.sum("co"))
-    for side in "ab":
-        near = near.join(margins.toDF(f"word_{side}", f"margin_{side}"), f"word_{side}")
-    ratio = F.col("co") / F.col("margin_a") * n_pairs / F.col("margin_b")
-    return near.select("word_a", "word_b", F.ln(ratio).alias("surprise")).where("surprise > 0")
+    return lambda co, one, other: (weighted(co, one, other), weighted(co, other, one))

@@ -45,10 +45,15 @@ def collocations(masked: DataFrame, min_count: int = 5) -> DataFrame:
     return frequent.select(*phrase, "cnt", (observed / expected).alias("lift"))
 
 
+def nearby_words(masked: DataFrame, reach: int = 5) -> DataFrame:
+    """`word_a` < `word_b` for each time that two different words stand at most `reach` apart."""
+    return _unordered(_neighbours(masked, F.col("words"), reach))
+
+
 def word_cooccurrence(masked: DataFrame, reach: int = 5, min_count: int = 5) -> DataFrame:
     """How often two different words stand at most `reach` apart. Stop words count as distance."""
     return (
-        _unordered(_neighbours(masked, F.col("words"), reach))
+        nearby_words(masked, reach)
         .groupBy("word_a", "word_b")
         .agg(F.count("*").alias("co"))
         .where(F.col("co") >= min_count)
