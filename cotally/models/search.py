@@ -1,22 +1,28 @@
 """Free-text search over documents, ranked by BM25 (Robertson and Zaragoza, 2009)."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.text import words_of
+from cotally.kernels.matches import best_matches
 from cotally.models.base import TableModel
 from cotally.operators.words import tokenize, word_count
-from cotally.plans.joins import grid_join, lookup
+from cotally.plans.joins import block_pairs, lookup
 from cotally.plans.ordering import first_per_group
+from cotally.plans.partitions import bucket_of, part_count
 from cotally.plans.scratch import materialize
 
 # BM25's usual constants: how fast repeats of a word stop counting, and how much length matters.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# About this many words of whole documents meet as many words of whole searches in one task.
+BLOCK_POSTINGS = 250_000
+
 
 @dataclass(frozen=True)
 class SearchIndex(TableModel):
@@ -35,8 +41,9 @@ class SearchIndex(TableModel):
     def search(self, searches: DataFrame, k: int = 10) -> DataFrame:
         """The k best documents for each `search_id` and `text`, ties by `doc_id`.
 
-        Returns `search_id`, `rank`, `doc_id`, the `n_matched` distinct words and the `score`. The
-        postings of a common word are cut into tiles, so they spread over all tasks.
+        Returns `search_id`, `rank`, `doc_id`, the `n_matched` distinct words and the `score`. Each
+        block of documents meets each block of searches and hands on only its k best per search, so
+        a common word spreads over all tasks and the scores of the other matches are never shuffled.
         """
         n_docs, mean_length = self.sizes.first()
         terms = materialize(tokenize(searches, "search_id").distinct())
@@ -47,12 +54,17 @@ class SearchIndex(TableModel):
         stretch = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length
         presence = (SATURATION + 1) * F.col("cnt") / (F.col("cnt") + SATURATION * stretch)
         weights = postings.select("word", "doc_id", (F.col("rarity") * presence).alias("weight"))
-        scores = (
-            grid_join(terms, materialize(weights), ["word"])
-            .groupBy("search_id", "doc_id")
-            .agg(F.count("*").cast("int").alias("n_matched"), F.sum("weight").alias("score"))
-        )
+        weights = materialize(weights)
+        tiles = block_pairs(*_in_blocks(weights, "doc_id"), *_in_blocks(terms, "search_id"))
+        kinds = dict(terms.dtypes + weights.dtypes)
+        schema = "search_id {search_id}, doc_id {doc_id}, n_matched int, score double"
+        scores = tiles.mapInArrow(partial(best_matches, k=k), schema.format(**kinds))
         # Scores that agree to nine decimals count as tied.
         order = [F.rint(F.col("score") * 1e9).desc(), "doc_id"]
         best = first_per_group(scores, ["search_id"], order, k)
         return best.select("search_id", "rank", "doc_id", "n_matched", "score")
+
+
+def _in_blocks(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    n_blocks = part_count(rows.sparkSession, rows.count(), BLOCK_POSTINGS)
+    return rows.withColumn("part", bucket_of([key], n_blocks)), n_blocks

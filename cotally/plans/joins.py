@@ -93,6 +93,21 @@ def comparison_table(summaries: DataFrame, tile_edge: int = TILE_EDGE) -> DataFr
     return combinations(under_one_key, "_report", tile_edge).drop("_report")
 
 
+def block_pairs(left: DataFrame, n_left: int, right: DataFrame, n_right: int) -> DataFrame:
+    """Each block of `left` with each block of `right`, as the arrays of rows `left` and `right`.
+
+    A row's `part` numbers its block, which must be of bounded size. Each pair is a partition of its
+    own, in order of left and then right block. A block is shuffled once, for all tasks to read.
+    """
+
+    def blocks(rows: DataFrame, n_blocks: int, name: str) -> DataFrame:
+        listed = F.collect_list(F.struct(*rows.drop("part").columns)).alias(name)
+        return rows.repartitionById(n_blocks, "part").groupBy("part").agg(listed).drop("part")
+
+    others = blocks(right, n_right, "right").hint("shuffle_replicate_nl")
+    return blocks(left, n_left, "left").crossJoin(others)
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_edge: int = TILE_EDGE
 ) -> DataFrame:
