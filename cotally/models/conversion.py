@@ -70,6 +70,7 @@ def _affinities(cases: DataFrame, firsts: DataFrame) -> DataFrame:
     """What the night before told of each distinct user, candidate and day."""
     daily = firsts.select(*PAIR, utc_date("first_at").alias("day"))
     terms = known_terms(cases, daily.withColumns({"n_ratings": F.lit(1), "rating": F.lit(1.0)}))
+    terms = materialize(terms.select(*CHOICE, "rated_item", "co"))
     asked = cases.select("item_id", "day").union(terms.select("rated_item", "day"))
     audiences = side_table(known_audiences(asked, daily))
     crowds = known_audiences(*(rows.withColumn("item_id", F.lit("")) for rows in (cases, daily)))

@@ -4,19 +4,26 @@ Nothing is rebuilt per day. Cells and audiences are kept as daily increments, an
 gives their values on just the days that a request asks for.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally.functions.dates import utc_date
+from cotally.kernels.packs import deal
+from cotally.kernels.running import totals_before
 from cotally.operators.candidates import offers
 from cotally.operators.conversions import first_conversions
 from cotally.operators.cooccurrence import CELL
 from cotally.operators.ratings import PAIR, usable_ratings
-from cotally.plans.joins import combinations, grid_join, lookup
+from cotally.plans.joins import combinations, grid_join, lookup, side_table
+from cotally.plans.partitions import bucket_of, part_count
 from cotally.plans.scratch import materialize
 
 CHOICE = [*PAIR, "day"]
 
+INCREMENTS_PER_TASK = 1_500_000
+
 
 def replay_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """What the recommender and plain popularity would have picked, and whether the user rated it.
@@ -59,7 +66,12 @@ def known_audiences(asked: DataFrame, daily: DataFrame) -> DataFrame:
     """For each `item_id` and `day` in `asked`, the `n_users` who had rated it before, if any."""
     firsts = daily.groupBy(*PAIR).agg(F.min("day").alias("day"))
     joined = firsts.groupBy("item_id", "day").count()
-    return _known_before(asked, joined, ["item_id"], F.sum("count"), "n_users")
+    days = asked.select("item_id", "day").distinct().withColumn("is_asked", F.lit(True))
+    # An item has at most two rows per day, so no group is large.
+    earlier = Window.partitionBy("item_id").orderBy("day", F.desc_nulls_last("is_asked"))
+    both = days.unionByName(joined, allowMissingColumns=True)
+    totals = both.withColumn("n_users", F.sum("count").over(earlier)).where("is_asked")
+    return totals.select("item_id", "day", "n_users").dropna()
 
 
 def known_terms(choices: DataFrame, daily: DataFrame) -> DataFrame:
@@ -73,8 +85,8 @@ def known_terms(choices: DataFrame, daily: DataFrame) -> DataFrame:
     known = known.groupBy("user_id", F.expr("asked_on AS day"), F.expr("item_id AS rated_item"))
     known = materialize(known.agg(F.max("rating").alias("rating")))
     terms = grid_join(choices.select(*CHOICE).distinct(), known, ["user_id", "day"])
-    cell = "least(item_id, rated_item) AS item_a", "greatest(item_id, rated_item) AS item_b"
-    terms = materialize(terms.selectExpr(*CHOICE, "rated_item", "rating", *cell))
+    terms = materialize(terms.select(*CHOICE, "rated_item", "rating"))
+    cell = F.least("item_id", "rated_item"), F.greatest("item_id", "rated_item"), F.col("day")
 
     # Two ratings start to co-occur on the day that the later one arrives.
     entries = daily.select("user_id", F.struct("item_id", "day").alias("entry"), "n_ratings")
@@ -84,20 +96,28 @@ def known_terms(choices: DataFrame, daily: DataFrame) -> DataFrame:
         "greatest(entry_a.day, entry_b.day) AS day",
         "n_ratings_a * n_ratings_b AS added",
     )
-    growth = met.groupBy(*CELL, "day").agg(F.sum("added").alias("added"))
-    cells = _known_before(terms, growth, CELL, F.sum("added"), "co")
-    return lookup(terms, cells, [*CELL, "day"], "left")
+    baskets = daily.groupBy("user_id").agg(F.count("*").alias("n"))
+    (n_met,) = baskets.agg(F.expr("coalesce(sum(n * (n - 1) DIV 2), 0)")).first()
+    cells = _cells_before(terms.select(*cell).toDF(*CELL, "day"), met, n_met + terms.count())
+    cells = side_table(cells.withColumnRenamed("day", "cell_day"))
+    same_cell = [own == F.col(name) for own, name in zip(cell, [*CELL, "cell_day"], strict=True)]
+    return terms.join(cells, same_cell, "left").select(*terms.columns, "co")
 
 
-def _known_before(
-    asked: DataFrame, increments: DataFrame, key: list[str], total: Column, name: str
-) -> DataFrame:
-    """For each key and `day` in `asked`, the total of earlier days' increments, if there are any.
+def _cells_before(asked: DataFrame, increments: DataFrame, n_rows: int) -> DataFrame:
+    """For each cell and `day` in `asked`, `co`: what earlier days `added` to it, if they did.
 
-    A key has at most two rows per day, so no group is large.
+    The `n_rows` of both frames cross one shuffle, in compressed packs. Each pack has at most one
+    row per cell and day, so a popular cell is no hot key.
     """
-    days = asked.select(*key, "day").distinct().withColumn("is_asked", F.lit(True))
-    earlier = Window.partitionBy(*key).orderBy("day", F.desc_nulls_last("is_asked"))
-    both = days.unionByName(increments, allowMissingColumns=True)
-    totals = both.withColumn(name, total.over(earlier)).where("is_asked")
-    return totals.select(*key, "day", name).dropna()
+    n_tasks = part_count(asked.sparkSession, n_rows, INCREMENTS_PER_TASK)
+    both = asked.selectExpr(*CELL, "day", "1L AS asked", "bigint(NULL) AS added")
+    both = both.union(increments.selectExpr(*CELL, "day", "0L", "added"))
+    schema = both.selectExpr(*CELL, "day", "added AS total").schema.toNullable()
+    return (
+        both.withColumn("part", bucket_of(CELL, n_tasks))
+        .mapInArrow(partial(deal, amounts=["asked", "added"]), "part int, pack binary")
+        .repartitionById(n_tasks, "part")
+        .mapInArrow(partial(totals_before, key=CELL), schema)
+        .withColumnRenamed("total", "co")
+    )
