@@ -2,20 +2,19 @@
 
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotally.plans.grid import ROWS, Grid
 from cotally.plans.joins import lookup, side_table, total
-from cotally.plans.partitions import bucket_of, each_bucket, spread_by
+from cotally.plans.partitions import spread_by
 from cotally.plans.scratch import LoopState, materialize
 from cotally.plans.solver import solve_symmetric
 
 DAMPING = 0.85
 RESTART = 0.15
 
-LINKS_PER_ROW = 4096
-STEPS_BETWEEN_WRITES = 5
-
 _EDGE = ("source", "target")
 
 
@@ -89,31 +88,26 @@ def stationary_shares(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-
 
 
 def text_rank(edges: DataFrame, steps: int) -> DataFrame:
-    """TextRank (Mihalcea and Tarau, 2004) after a number of steps from 1: `node`, `centrality`.
+    """TextRank (Mihalcea and Tarau, 2004) after a number of steps from 1.
 
-    `edges` holds each link in both directions, with the `n_links` of its source. A node's links are
-    packed into rows of bounded length, so each step joins nodes, not edges, and a hub spreads over
-    many tasks. The steps between two writes share one shuffle of the packs.
+    Returns `node`, `n_links` and `centrality`. A link counts once, however often and in whichever
+    direction `edges` holds it. The links are shuffled once, and a step moves only nodes' values.
     """
-    n_packs = F.ceil(F.col("n_links") / LINKS_PER_ROW).cast("int")
-    packs = edges.groupBy("source", bucket_of(["target"], n_packs).alias("pack")).agg(
-        F.max("n_links").alias("n_links"), F.collect_list("target").alias("targets")
-    )
-    packs = materialize(packs)
-
-    senders = packs.withColumn("centrality", F.lit(1.0))
-    values = senders.select("source", "centrality").distinct()
-    for step in range(1, steps + 1):
-        passed = senders.selectExpr("explode(targets) AS source", "centrality / n_links AS part")
-        # Links go both ways, so a node receives as many parts as it has links.
-        values = passed.groupBy("source").agg(
-            (RESTART + DAMPING * F.sum("part")).alias("centrality"), F.count("*").alias("n_links")
-        )
-        if step % STEPS_BETWEEN_WRITES == 0:
-            values = materialize(values)
-        copies = values.select("source", each_bucket(n_packs).alias("pack"), "centrality")
-        senders = packs.join(copies.hint("merge"), ["source", "pack"])
-    return values.selectExpr("source AS node", "centrality")
+
+    def counted(links: np.ndarray) -> tuple[np.ndarray, ...]:
+        return np.ones_like(links), np.ones_like(links)
+
+    def passed(links: np.ndarray, *parts: np.ndarray) -> list[np.ndarray]:
+        return [np.hstack((np.ones_like(links), part)) for part in reversed(parts)]
+
+    # Each node's vector is its number of links and its centrality.
+    with Grid(edges.select(*_EDGE, F.lit(1)), symmetric=True) as grid:
+        nodes = grid.sums(counted).map(lambda n_links: np.hstack((n_links, np.ones_like(n_links))))
+        for _ in range(steps):
+            received = grid.sums(passed, nodes.map(lambda own: own[:, 1:] / own[:, :1]))
+            nodes = received.map(lambda sums: sums * [1, DAMPING] + [0, RESTART])
+        named = "id AS node", "bigint(vector[0]) AS n_links", "vector[1] AS centrality"
+        return materialize(grid.table(ROWS, nodes).selectExpr(*named))
 
 
 def walk_masses(origins: DataFrame, edges: DataFrame, steps: int) -> DataFrame:

@@ -7,8 +7,8 @@ the work is linear in the length of the line and nothing is joined.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.graphs import both_ways, text_rank
-from cotally.plans.joins import lookup, side_table, total
+from cotally.operators.graphs import text_rank
+from cotally.plans.joins import lookup, total
 from cotally.plans.scratch import materialize
 
 
@@ -61,17 +61,15 @@ def word_cooccurrence(masked: DataFrame, reach: int = 5, min_count: int = 5) ->
 
 
 def word_links(masked: DataFrame, *per: str) -> DataFrame:
-    """The distinct pairs of words that stand side by side once the stop words are taken out."""
-    return _unordered(_neighbours(masked, F.array_compact("words"), 1, *per), *per).distinct()
+    """Two different words, each time they stand side by side once the stop words are taken out."""
+    return _unordered(_neighbours(masked, F.array_compact("words"), 1, *per), *per)
 
 
 def word_centrality(masked: DataFrame, steps: int = 10) -> DataFrame:
     """Per `corpus`, each word's `n_links` and `centrality` in the graph of `word_links`."""
-    links = both_ways(materialize(word_links(masked, "corpus")), "word_a", "word_b")
-    words = links.groupBy("corpus", "word_a").agg(F.count("*").alias("n_links"))
-    # Writing the numbered words out fixes their numbers, which then stand in for them in each step.
-    words = side_table(words.withColumn("source", F.monotonically_increasing_id()))
-    targets = words.selectExpr("corpus", "word_a AS word_b", "source AS target")
-    edges = links.join(words, ["corpus", "word_a"]).join(targets, ["corpus", "word_b"])
-    names = words.selectExpr("corpus", "word_a AS word", "n_links", "source AS node")
-    return names.join(text_rank(edges, steps), "node").drop("node")
+    # No word holds a space, so the first one in a node's name ends the word.
+    ends = (F.concat(word, F.lit(" "), "corpus") for word in ("word_a", "word_b"))
+    ranked = text_rank(word_links(masked, "corpus").select(*ends).toDF("source", "target"), steps)
+    word, corpus = (F.split("node", " ", 2)[index] for index in range(2))
+    corpus = corpus.cast(masked.schema["corpus"].dataType)
+    return ranked.select(corpus.alias("corpus"), word.alias("word"), "n_links", "centrality")
