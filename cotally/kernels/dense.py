@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cotally.kernels.arrays import best_cells, best_per_group, encode, run_starts
+from cotally.kernels.packs import packed, unpacked
 
 Batches = Iterator[pa.RecordBatch]
 
-BATCHES_PER_BLOCK = 100
+BATCHES_PER_BLOCK = 20
 STRIP_CELLS = 250_000
 # A strip takes this many entries of each row at a time, so a row of any length needs no more room.
 ENTRIES_PER_STEP = 16
@@ -30,25 +31,28 @@ def pack_blocks(batches: Batches) -> Batches:
         for first, end in pairwise([*run_starts(cells["stripe"].to_numpy()), len(cells)]):
             part = cells[first:end]
             ids = {name: part[name].dictionary_encode() for name in ("inner", "column")}
-            block, sink = pa.record_batch(ids | {"weight": part["weight"]}), pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, block.schema) as writer:
-                writer.write_batch(block)
-            yield pa.record_batch({"stripe": part["stripe"][:1], "block": [bytes(sink.getvalue())]})
+            block = packed(pa.record_batch(ids | {"weight": part["weight"]}))
+            yield pa.record_batch({"stripe": part["stripe"][:1], "block": [block]})
+    pa.default_memory_pool().release_unused()
+
+
+def _unpack_stripe(packs: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The sorted inner keys, the sorted columns, and the cells between them.
+
+    Only one block is unpacked at a time: together they are twice the size of the dense stripe.
+    """
 
+    def blocks() -> Batches:
+        return (block for pack in packs for block in unpacked([pack.as_buffer()]).to_batches())
 
-def _unpack_stripe(packed: pa.ChunkedArray) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The sorted inner keys, the sorted columns, and the cells between them."""
-    blocks = [pa.ipc.open_stream(block.as_buffer()).read_next_batch() for block in packed]
-    inner_keys, columns = (
-        pa.chunked_array([block[name].dictionary for block in blocks]).unique().sort()
-        for name in ("inner", "column")
-    )
+    named = [(block["inner"].dictionary, block["column"].dictionary) for block in blocks()]
+    inner_keys, columns = (pa.chunked_array(ids).unique().sort() for ids in zip(*named))
 
     def positions(ids: pa.DictionaryArray, among: pa.Array) -> np.ndarray:
         return pc.index_in(ids.dictionary, among).take(ids.indices).to_numpy()
 
     cells = np.zeros((len(inner_keys), len(columns)))
-    for block in blocks:
+    for block in blocks():
         at = positions(block["inner"], inner_keys), positions(block["column"], columns)
         cells[at] = block["weight"].to_numpy()
     return inner_keys, columns, cells
@@ -60,7 +64,7 @@ class Tile:
     An entry without a weight is no part of the matrix. It names a cell for `chosen_cells`.
     """
 
-    def __init__(self, entries: pa.Table, blocks: pa.ChunkedArray):
+    def __init__(self, entries: pa.Table, blocks: pa.Array):
         self.inner_keys, self.columns, self.stripe = _unpack_stripe(blocks)
         self.rows, row = encode(entries["row"])
         inner = pc.index_in(entries["inner"], self.inner_keys).fill_null(-1).to_numpy()
