@@ -21,7 +21,7 @@ from cotally.plans.partitions import bucket_of
 
 # These two limits bound the memory of a task: 128 MB for the stripe and less for the band.
 MAX_STRIPE_CELLS = 16_000_000
-MAX_BAND_ENTRIES = 2_000_000
+MAX_BAND_ENTRIES = 200_000
 # These two bound its running time, by the products that it computes and the cells that it emits.
 MAX_TILE_PRODUCTS = 20_000_000_000
 MAX_TILE_OUTPUT = 16_000_000
