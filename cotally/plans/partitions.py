@@ -1,6 +1,7 @@
 """How the rows of a step are spread over tasks."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 
 import numpy as np
@@ -29,6 +30,18 @@ def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+@contextmanager
+def kept_by(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """The rows, cached in order of the keys, so that a loop's joins on them shuffle them once."""
+    kept = spread_by(rows, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # The planner knows the partitioning of a cache only once it is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     """Spread a small scan of a few files, which may hold fewer row groups than there are cores.
 

@@ -11,14 +11,15 @@ state has a row per node, with its entry of each of these vectors:
 
 A node's edges are packed once into `n_pieces` rows of bounded length, and each step sends the
 node's value to every piece. So a hub spreads over many tasks, whichever way the join is planned.
+The packs stay where they are: a step shuffles values, and no edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.plans.joins import with_pieces
-from cotally.plans.partitions import each_bucket, spread_by
-from cotally.plans.scratch import LoopState, materialize
+from cotally.plans.partitions import each_bucket, kept_by, spread_by
+from cotally.plans.scratch import LoopState
 
 MAX_STEPS = 500
 EDGES_PER_PIECE = 1_000
@@ -40,17 +41,17 @@ def solve_symmetric(nodes: DataFrame, edges: DataFrame, max_residual: float) ->
         curvature=F.expr("sum(image * residual / diagonal)"),
         worst=F.expr("coalesce(max(abs(residual)), 0)"),
     )
-    packs = _packed(edges)
-    vectors = _at_zero(nodes, packs)
-    last_progress, stride = float("inf"), 1.0
-    for _ in range(MAX_STEPS):
-        vectors = state.advance(_with_image(vectors, packs))
-        if state.measured["worst"] <= max_residual:
-            return vectors.select("node", "solution")
-        progress = state.measured["progress"]
-        momentum = progress / last_progress
-        stride = progress / (state.measured["curvature"] - momentum * progress / stride)
-        vectors, last_progress = _moved(vectors, momentum, stride), progress
+    with kept_by(_packed(edges), *_PIECE) as packs:
+        vectors = _at_zero(nodes, packs)
+        last_progress, stride = float("inf"), 1.0
+        for _ in range(MAX_STEPS):
+            vectors = state.advance(_with_image(vectors, packs))
+            if state.measured["worst"] <= max_residual:
+                return vectors.select("node", "solution")
+            progress = state.measured["progress"]
+            momentum = progress / last_progress
+            stride = progress / (state.measured["curvature"] - momentum * progress / stride)
+            vectors, last_progress = _moved(vectors, momentum, stride), progress
     raise ArithmeticError(f"no solution within {max_residual} after {MAX_STEPS} steps")
 
 
@@ -58,7 +59,7 @@ def _packed(edges: DataFrame) -> DataFrame:
     """The `cells` of each `source` and `piece`, with the source's `n_pieces`."""
     pieces = with_pieces(edges.select("source", "target", "weight"), "source", EDGES_PER_PIECE)
     cells = F.collect_list(F.struct("target", "weight")).alias("cells")
-    return materialize(spread_by(pieces, *_PIECE).groupBy(*_PIECE, "n_pieces").agg(cells))
+    return spread_by(pieces, *_PIECE).groupBy(*_PIECE, "n_pieces").agg(cells)
 
 
 def _at_zero(nodes: DataFrame, packs: DataFrame) -> DataFrame:
