@@ -12,8 +12,12 @@ from cotally.models.base import TableModel
 from cotally.operators.words import tokenize, word_count
 from cotally.plans.joins import lookup, total
 from cotally.plans.ordering import first_per_group
+from cotally.plans.partitions import part_count
 from cotally.plans.scratch import materialize
 
+# One task adds up the evidence for about this much text.
+TEXT_BYTES_PER_TASK = 2_000_000
+
 
 def split_by_arrival(lines: DataFrame, recent: timedelta) -> tuple[DataFrame, DataFrame]:
     """The older lines, and those that arrived less than `recent` before the last."""
@@ -56,10 +60,16 @@ class CorpusClassifier(TableModel):
         """Add `predicted` to lines with a unique `line_id`, judging by `text` alone.
 
         The choice is between the commonest corpus and those that have seen one of the line's words.
+        A word fetches its evidence as one array, and lines are judged in shares of bounded size.
         """
+        (n_bytes,) = lines.agg(F.sum(F.octet_length("text"))).first()
+        n_tasks = part_count(lines.sparkSession, n_bytes or 0, TEXT_BYTES_PER_TASK)
+        weights = F.collect_list(F.struct("corpus", "weight")).alias("weights")
         supported = (
             tokenize(lines, "line_id")
-            .transform(lookup, self.evidence, "word")
+            .transform(lookup, self.evidence.groupBy("word").agg(weights), "word")
+            .repartition(n_tasks, "line_id")
+            .select("line_id", F.inline("weights"))
             .groupBy("line_id", "corpus")
             .agg(F.sum("weight").alias("support"), F.count("*").alias("n_seen"))
             .transform(lookup, self.corpora, "corpus")
