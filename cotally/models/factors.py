@@ -2,7 +2,8 @@
 
 Each half-step joins the cells to one side's factors and sums the other side's normal equations with
 a partial aggregate. An item with half of all users is thus spread over all tasks, and only its
-small system of equations is solved in one.
+small system of equations is solved in one. The cells stay partitioned by row throughout, so neither
+they nor the rows' equations are shuffled to meet the rows' factors.
 """
 
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from cotally.models.base import TableModel
 from cotally.operators.ratings import PAIR
 from cotally.operators.scoring import LIST_LENGTH
 from cotally.plans.joins import side_table, total
+from cotally.plans.partitions import kept_by
 from cotally.plans.scratch import materialize
 from cotally.plans.tiles import TiledProduct
 
@@ -35,9 +37,10 @@ def factorize(
     cells = cells.toDF(row, column, "value")
     columns = cells.select(column).distinct().withColumn("factors", random_vector(column, rank))
     columns = side_table(columns)
-    for _ in range(steps):
-        rows = side_table(_best_response(cells, columns, row, rank, damping, implicit))
-        columns = side_table(_best_response(cells, rows, column, rank, damping, implicit))
+    with kept_by(cells, row) as kept:
+        for _ in range(steps):
+            rows = side_table(_best_response(kept, columns, row, rank, damping, implicit))
+            columns = side_table(_best_response(kept, rows, column, rank, damping, implicit))
     return rows, columns
 
 
