@@ -38,6 +38,9 @@ _TEXT_OVERHEAD = 256
 # In each pass, the texts outside a group's main body meet this many times as many of its blocks.
 _WIDENING = 16
 
+# The size of the bitmap in `_named_in`. A fuller one only lets more texts through.
+_FILTER_BITS = 2**24
+
 _TILE = ["leader", "probe_block", "block"]
 
 
@@ -155,7 +158,8 @@ def _candidates(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     known = lookup(postings, frequencies, "signature").groupBy("text_id")
     known = known.agg(F.collect_list(F.struct("signature", "count")).alias("known"))
     known = known.selectExpr("text_id", "known.signature AS shared", "known.count AS frequencies")
-    rows = spread_by(lookup(texts.select("text_id", "text"), known, "text_id"), "text_id")
+    texts = _named_in(texts.select("text_id", "text"), suspects)
+    rows = spread_by(texts, "text_id").join(known.hint("merge"), "text_id")
     sets = rows.mapInArrow(
         lambda batches: (sets for batch in batches for sets in scheme.rarest(batch)),
         "text_id long, shingles binary, signatures array<long>, oddness double",
@@ -164,6 +168,19 @@ def _candidates(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     return sets.where("size(signatures) > 0").withColumn("weight", weight)
 
 
+def _named_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave out, ahead of a shuffle, most of the bulky `texts` whose id is in none of the `rows`.
+
+    The ids are marked in a bitmap of bounded size, so it can be broadcast for any corpus.
+    """
+    mark = bucket_of(["text_id"], _FILTER_BITS)
+    word = F.shiftright(mark, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), mark % 64)
+    bitmap = materialize(rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return texts.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def _labels(sets: DataFrame, percent: int) -> DataFrame:
     """A `label` for each candidate `text_id`: the id of one text of its group."""
     members = _members(sets)
@@ -252,7 +269,9 @@ def _both_sides(probes: DataFrame, targets: DataFrame, columns: list[str]) -> Da
 
 def _verify(sets: DataFrame, seats: DataFrame, percent: int, every_link: bool = False) -> DataFrame:
     """The links between the probes and targets of each tile, by label: `source`, `target`."""
-    tiles = seats.join(sets.select("text_id", "shingles", "signatures").hint("merge"), "text_id")
+    seats = materialize(seats)
+    seated = _named_in(sets.select("text_id", "shingles", "signatures"), seats)
+    tiles = seats.join(seated.hint("merge"), "text_id")
     return (
         spread_by(tiles, *_TILE)
         .groupBy(*_TILE)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from cotally.llm import near_duplicates
 from cotally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from cotally.llm.partenum import PartEnum
+from cotally.plans import joins
 from tests.llm import plain
 from tests.llm.support import documents, odd_rows, prose
-from tests.support import rows
+from tests.support import measuring_shuffles, rows
 
 
 def numbered(start: int, stop: int) -> str:
@@ -110,3 +111,16 @@ def test_one_row_of_each_group_stays_whole(spark):
 def test_an_empty_table(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
     assert rows(similar_pairs(documents(spark, []))) == []
+
+
+def test_texts_without_a_partner_are_shuffled_only_once(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Random hexadecimal words, made up for the test so that the texts do not compress.
+    draw, text = random.Random(0), prose(1, 200)
+    made = [(n, draw.randbytes(10_000).hex()) for n in range(2, 202)]
+    docs = documents(spark, [(0, text), (1, text + " more"), *made])
+    with measuring_shuffles(spark) as shuffled:
+        groups = rows(near_duplicate_groups(docs).select("doc_id", "component_id"))
+    assert groups == [(n, n * (n > 1)) for n in range(202)]
+    assert sum(shuffled.values()) < 1.5 * 200 * 20_000
