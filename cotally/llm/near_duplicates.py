@@ -24,7 +24,7 @@ from cotally.llm.corpus import distinct_texts, result_only, text_key
 from cotally.llm.partenum import PartEnum
 from cotally.llm.sieve import recurring
 from cotally.operators.graphs import component_labels
-from cotally.plans.joins import lookup, side_table
+from cotally.plans.joins import lookup, side_table, with_aggregate
 from cotally.plans.partitions import bucket_of, each_bucket, spread_by
 from cotally.plans.scratch import materialize
 
@@ -95,7 +95,8 @@ def similar_pairs(
 
     def steps() -> DataFrame:
         texts, sets = _texts_and_candidates(docs, scheme)
-        seats = _seats(_open_groups(_members(sets).withColumn("label", F.col("text_id"))))
+        members = _members(sets).withColumn("label", F.col("text_id"))
+        seats = _seats(_pooled(_in_open_buckets(members)))
         links = _verify(sets, seats, percent, every_link=True)
         for end in ("source", "target"):
             ids = texts.selectExpr(f"text_id AS {end}", f"first_doc AS {end}_doc")
@@ -154,8 +155,8 @@ def _candidates(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     suspects = materialize(suspects.where("size(shared) >= min_shared"))
 
     postings = suspects.select("text_id", F.explode("shared").alias("signature"))
-    frequencies = postings.groupBy("signature").count().where("count > 1")
-    known = lookup(postings, frequencies, "signature").groupBy("text_id")
+    known = with_aggregate(postings, "signature", "count", F.count("*"))
+    known = known.where("count > 1").groupBy("text_id")
     known = known.agg(F.collect_list(F.struct("signature", "count")).alias("known"))
     known = known.selectExpr("text_id", "known.signature AS shared", "known.count AS frequencies")
     texts = _named_in(texts.select("text_id", "text"), suspects)
@@ -187,7 +188,8 @@ def _labels(sets: DataFrame, percent: int) -> DataFrame:
     labels = materialize(_follow_leaders(sets, members, percent))
     for step in count():
         reach = _WIDENING**step
-        roster = materialize(_open_groups(members.join(labels, "text_id")))
+        unsettled = _in_open_buckets(members.join(labels, "text_id"))
+        roster = materialize(_pooled(unsettled))
         widest = roster.agg(F.max("n_blocks")).first()[0]
         if widest is None:
             return labels
@@ -196,6 +198,9 @@ def _labels(sets: DataFrame, percent: int) -> DataFrame:
         labels = materialize(labels.selectExpr("text_id", "coalesce(joined, label) AS label"))
         if widest <= reach:
             return labels
+        # A pool within reach has given up all its links, even if several labels remain in it.
+        unfinished = roster.where(F.col("n_blocks") > reach).select("leader").distinct()
+        members = lookup(unsettled, unfinished, "leader", "left_semi").select(*members.columns)
 
 
 def _members(sets: DataFrame) -> DataFrame:
@@ -208,8 +213,8 @@ def _most_typical() -> Column:
 
 def _follow_leaders(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """First labels: the most typical text in a text's buckets if they link, else itself."""
-    leaders = members.groupBy("signature").agg(_most_typical().alias("best"))
-    followers = lookup(members, leaders, "signature").groupBy("text_id", "weight")
+    followers = with_aggregate(members, "signature", "best", _most_typical())
+    followers = followers.groupBy("text_id", "weight")
     followers = followers.agg(F.min("best").text_id.alias("leader")).where("leader != text_id")
     followers = materialize(followers)
     # With one text on the other side, small blocks cost little and spread a large group widely.
@@ -225,17 +230,21 @@ def _follow_leaders(sets: DataFrame, members: DataFrame, percent: int) -> DataFr
     return labels.selectExpr("text_id", "coalesce(leader, text_id) AS label")
 
 
-def _open_groups(members: DataFrame) -> DataFrame:
-    """The members of buckets with several labels, pooled by each bucket's most typical `leader`.
-
-    A pool has `n_blocks`, a `main` label that weighs most, and `n_probe_blocks` for the others.
-    """
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several labels, each with its bucket's most typical `leader`."""
     members = materialize(members)
     buckets = members.groupBy("signature").agg(
         _most_typical().text_id.alias("leader"), (F.min("label") != F.max("label")).alias("is_open")
     )
-    pooled = lookup(members, buckets.where("is_open"), "signature")
-    pooled = materialize(pooled.select("leader", "text_id", "label", "weight").distinct())
+    return lookup(members, buckets.where("is_open"), "signature")
+
+
+def _pooled(members: DataFrame) -> DataFrame:
+    """The texts of all buckets that have the same `leader`, as one pool.
+
+    A pool has `n_blocks`, a `main` label that weighs most, and `n_probe_blocks` for the others.
+    """
+    pooled = materialize(members.select("leader", "text_id", "label", "weight").distinct())
     by_label = pooled.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
     pools = by_label.groupBy("leader").agg(
         F.max(F.struct("weight", "label")).label.alias("main"),

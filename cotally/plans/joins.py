@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally.plans.partitions import bucket_of, each_bucket, spread_by
@@ -14,6 +14,10 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 # A key with more rows than this is cut into tiles of about this many rows a side.
 TILE_EDGE = 256
 
+# From about this many rows on, a key's rows are not brought together in one task.
+HOT_KEY_ROWS = 500
+_HOT_KEY_DRAWS = 8
+
 
 def side_table(frame: DataFrame) -> DataFrame:
     """Write out a table with one row per key, to be joined to rows that may be skewed.
@@ -41,6 +45,23 @@ def lookup(
     return rows.join(side_table(summary), on, how)
 
 
+def with_aggregate(rows: DataFrame, key: str, name: str, aggregate: Column) -> DataFrame:
+    """Add to each row an aggregate over all rows with its non-null key, where most keys are rare.
+
+    A summary of such keys is nearly as long as the rows, so a `lookup` would shuffle three times.
+    Here the rare keys share one shuffle, and only the hot ones take a `lookup`. A sample tells them
+    apart and has no effect on results. The rows are read several times.
+    """
+    draws = rows.select(key).sample(_HOT_KEY_DRAWS / HOT_KEY_ROWS, seed=0).groupBy(key).count()
+    hot_keys = side_table(draws.where(F.col("count") >= _HOT_KEY_DRAWS).select(key))
+    windowed = aggregate.over(Window.partitionBy(key))
+    if hot_keys.isEmpty():
+        return rows.withColumn(name, windowed)
+    hot, rare = (rows.join(hot_keys, key, how) for how in ("left_semi", "left_anti"))
+    hot = lookup(rows, hot.groupBy(key).agg(aggregate.alias(name)), key)
+    return rare.withColumn(name, windowed).unionByName(hot).select(*rows.columns, name)
+
+
 def total(frame: DataFrame, aggregate: Column) -> Column:
     """One aggregate over a whole frame, usable as a constant in any other frame."""
     return frame.agg(aggregate).scalar()

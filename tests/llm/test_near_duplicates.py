@@ -124,3 +124,21 @@ def test_texts_without_a_partner_are_shuffled_only_once(spark, monkeypatch, conf
         groups = rows(near_duplicate_groups(docs).select("doc_id", "component_id"))
     assert groups == [(n, n * (n > 1)) for n in range(202)]
     assert sum(shuffled.values()) < 1.5 * 200 * 20_000
+
+
+def test_a_fully_compared_pool_is_not_compared_again(spark, monkeypatch):
+    passes, seats = [], near_duplicates._seats
+
+    def noted(roster, reach):
+        pools = roster.select("leader", "n_blocks").distinct().collect()
+        passes.append({pool.leader: pool.n_blocks <= reach for pool in pools})
+        return seats(roster, reach)
+
+    monkeypatch.setattr(near_duplicates, "_seats", noted)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 4000)
+    made = tangled_rows()
+    groups = near_duplicate_groups(documents(spark, made))
+    assert rows(groups) == plain.near_duplicate_groups(made, 5, 80)
+    first, second = passes
+    finished = {leader for leader, within_reach in first.items() if within_reach}
+    assert finished and finished.isdisjoint(second)
