@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 
 from cotally.kernels.arrays import run_starts
@@ -25,6 +26,22 @@ def unpacked(packs: Iterable[bytes | pa.Buffer]) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(pack, options=options).read_all() for pack in packs)
 
 
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed by byte position. A position that is always zero is left out."""
+    bits = np.ascontiguousarray(numbers).view(np.uint64)
+    used = np.flatnonzero(np.bitwise_or.reduce(bits, initial=1, keepdims=True).view(np.uint8))
+    return packed(pa.record_batch({str(at): bits.view(np.uint8)[at::8].copy() for at in used}))
+
+
+def unpacked_numbers(pack: bytes | pa.Buffer, kind: np.dtype | type) -> np.ndarray:
+    """The numbers of a pack from `packed_numbers`."""
+    positions = unpacked([pack])
+    data = np.zeros(8 * len(positions), np.uint8)
+    for at in positions.column_names:
+        data[int(at) :: 8] = positions[at].to_numpy()
+    return data.view(kind)
+
+
 def added_up(rows: pa.Table, amounts: list[str]) -> pa.Table:
     """The sums of the `amounts` per distinct value of the other columns."""
     keys = [name for name in rows.column_names if name not in amounts]

@@ -1,7 +1,7 @@
 """The rows of a very sparse product, added up from their terms; see `cotally.plans.row_sums`.
 
-A term is one entry of the left matrix (`row`, `weight`) next to the part of the right matrix that
-it multiplies (the arrays `columns` and `weights`). A long row comes in `n_pieces` pieces.
+An entry of the left matrix (`row`, `inner`, `weight`) has a term for each cell of the right matrix
+(`inner`, `column`, `weight`) that it meets. A long row comes in several pieces.
 """
 
 from collections.abc import Iterator
@@ -11,56 +11,141 @@ import numpy as np
 import pyarrow as pa
 
 from cotally.kernels.arrays import encode, run_starts
+from cotally.kernels.packs import dealt_rows, packed, packed_numbers, unpacked, unpacked_numbers
 
+Batches = Iterator[pa.RecordBatch]
 
-def sum_pieces(
-    batches: Iterator[pa.RecordBatch], n: int, spare_per_entry: int
-) -> Iterator[pa.RecordBatch]:
-    """Add up terms that arrive sorted by `row` and `piece`: `row`, `column`, `score`.
+# The `piece` of a row that is not cut, and the `rank` of a sum that covers only one piece.
+WHOLE_ROW = -1
+UNRANKED = 0
 
-    A row that is in one piece keeps its n highest cells, plus `spare_per_entry` for each term.
+
+def send_terms(batches: Batches, without: str) -> Batches:
+    """Match dealt entries and cells by `inner` and `tile`, and pack the terms of each `home`.
+
+    An entry's columns travel as the gaps between them. Ids that are not integers are numbered for
+    this, and listed in `names`.
     """
-    unfinished = None
+    sides = {True: [], False: []}
     for batch in batches:
-        terms = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        row, piece = _sort_keys(terms["row"]), terms["piece"].to_numpy()
-        starts = np.union1d(run_starts(row), run_starts(piece))
-        unfinished = terms.slice(starts[-1])
-        if len(starts) > 1:
-            yield _sum_terms(terms.slice(0, starts[-1]), starts, n, spare_per_entry)
-    if unfinished is not None:
-        yield _sum_terms(unfinished, np.array([0, len(unfinished)]), n, spare_per_entry)
-
-
-def _sort_keys(ids: pa.Array) -> np.ndarray:
-    return ids.to_numpy() if pa.types.is_integer(ids.type) else encode(ids)[1]
-
-
-def _sum_terms(terms: pa.RecordBatch, bounds: np.ndarray, n: int, spare: int) -> pa.RecordBatch:
-    """The sums of the complete pieces that lie between consecutive `bounds`."""
-    columns, lengths = terms["columns"].flatten(), terms["columns"].value_lengths().to_numpy()
-    products = terms["weights"].flatten().to_numpy() * terms["weight"].to_numpy().repeat(lengths)
-    keys, offsets = _sort_keys(columns), np.concatenate(([0], lengths.cumsum()))
-    is_whole_row = terms["n_pieces"].to_numpy() == 1
-
-    found, scores = [], []
-    for first, end in pairwise(bounds):
-        by_column = offsets[first] + keys[offsets[first] : offsets[end]].argsort(kind="stable")
-        cell_starts = run_starts(keys[by_column])
-        sums = np.add.reduceat(products[by_column], cell_starts)
-        limit = n + spare * (end - first) if is_whole_row[first] else len(sums)
-        kept = _highest(sums, limit)
-        found.append(by_column[cell_starts[kept]])
-        scores.append(sums[kept])
-    rows = terms["row"].take(bounds[:-1].repeat([len(cells) for cells in found]))
-    cells = {"column": columns.take(np.concatenate(found)), "score": np.concatenate(scores)}
-    return pa.record_batch({"row": rows} | cells)
-
-
-def _highest(values: np.ndarray, n: int) -> np.ndarray:
-    """The indices of the n highest values, ties to the left, found without sorting."""
-    if n >= len(values):
-        return np.arange(len(values))
-    threshold = np.partition(values, -n)[-n]
-    above, tied = np.flatnonzero(values > threshold), np.flatnonzero(values == threshold)
-    return np.concatenate((above, tied[: n - len(above)]))
+        for is_left, pack in zip(batch["is_left"].to_pylist(), batch["pack"], strict=True):
+            sides[is_left].append(pack.as_buffer())
+    if not sides[True]:
+        return
+    entries = dealt_rows(sides[True]).combine_chunks().sort_by("home")
+    cells, firsts, lengths = _matches(entries, sides[False])
+    homes, weights = entries["home"].to_numpy(), cells["weight"].to_numpy()
+    sent = entries.select(["row", "piece", "weight", without])
+    sent = sent.rename_columns(["row", "piece", "weight", "barred"])
+    sent = sent.append_column("n_terms", [lengths.astype(np.int32)])
+    names, columns = _numbered(cells["column"])
+
+    for first, end in pairwise([*run_starts(homes), len(homes)]):
+        sizes = lengths[first:end]
+        starts = sizes.cumsum() - sizes
+        at = np.arange(sizes.sum()) + (firsts[first:end] - starts).repeat(sizes)
+        numbers, listed = columns[at], None
+        if names is not None:
+            used, numbers = np.unique(numbers, return_inverse=True)
+            listed = packed(pa.table({"name": names.take(used)}))
+        gaps, starts = np.diff(numbers, prepend=0), starts[sizes > 0]
+        gaps[starts] = numbers[starts]
+        packs = {
+            "entries": packed(sent[first:end]),
+            "gaps": packed_numbers(gaps),
+            "weights": packed_numbers(weights[at]),
+            "names": listed,
+        }
+        packs = {name: pa.array([pack], pa.binary()) for name, pack in packs.items()}
+        yield pa.record_batch({"home": homes[first : first + 1]} | packs)
+    pa.default_memory_pool().release_unused()
+
+
+def _matches(entries: pa.Table, packs: list[pa.Buffer]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The sorted cells of the packs, and the start and length of the run that each entry meets."""
+    if not packs:
+        nothing = np.zeros(len(entries), np.int64)
+        return pa.table({"column": nothing[:0], "weight": nothing[:0]}), nothing, nothing
+    cells = dealt_rows(packs).combine_chunks()
+    both = pa.concat_tables(side.select(["inner", "tile"]) for side in (entries, cells))
+    keys = encode(both["inner"])[1].astype(np.int64) << 32 | both["tile"].to_numpy()
+    wanted, offered = keys[: len(entries)], keys[len(entries) :]
+    order = np.lexsort((_numbered(cells["column"])[1], offered))
+    firsts, ends = (np.searchsorted(offered[order], wanted, side) for side in ("left", "right"))
+    return cells.take(order), firsts, ends - firsts
+
+
+def _numbered(ids: pa.ChunkedArray) -> tuple[pa.Array | None, np.ndarray]:
+    """Numbers that sort like the ids, after the ids that they stand for unless those are equal."""
+    names, numbers = (None, ids.to_numpy()) if pa.types.is_integer(ids.type) else encode(ids)
+    return names, numbers.astype(np.int64, copy=False)
+
+
+def _received(pack: dict) -> tuple[pa.Table, pa.Array, np.ndarray]:
+    """The entries in one row from `send_terms`, and the columns and products of their terms."""
+    entries = unpacked([pack["entries"]])
+    sizes, factors = entries["n_terms"].to_numpy(), entries["weight"].to_numpy()
+    running = np.concatenate(([0], unpacked_numbers(pack["gaps"], np.int64).cumsum()))
+    columns = pa.array(running[1:] - running[sizes.cumsum() - sizes].repeat(sizes))
+    if pack["names"]:
+        columns = unpacked([pack["names"]])["name"].combine_chunks().take(columns)
+    products = unpacked_numbers(pack["weights"], factors.dtype) * factors.repeat(sizes)
+    return entries, columns.cast(entries["barred"].type), products
+
+
+def sum_terms(batches: Batches, n: int) -> Batches:
+    """Add up the terms of one home: `row`, `column`, `score`, `rank`.
+
+    A whole row keeps its n highest cells outside its `barred` columns. A piece keeps all its sums.
+    """
+    received = [_received(pack) for batch in batches for pack in batch.to_pylist()]
+    if not received:
+        return
+    entries, columns, products = zip(*received, strict=True)
+    entries, products = pa.concat_tables(entries).combine_chunks(), np.concatenate(products)
+    id_type = entries["barred"].type
+    names, keys = _numbered(pa.chunked_array([*columns, *entries["barred"].chunks]))
+    del received, columns
+    barred, lengths = keys[len(products) :], entries["n_terms"].to_numpy()
+    rows, pieces = _numbered(entries["row"])[1], entries["piece"].to_numpy()
+    order, ends = np.lexsort((pieces, rows)), lengths.cumsum()
+
+    found = []
+    for own in np.split(order, np.union1d(run_starts(rows[order]), run_starts(pieces[order]))[1:]):
+        sizes = lengths[own]
+        at = np.arange(sizes.sum()) + (ends[own] - sizes.cumsum()).repeat(sizes)
+        if not len(at):
+            continue
+        at = at[keys[at].argsort(kind="stable")]
+        cell_starts = run_starts(keys[at])
+        cells, sums = keys[at[cell_starts]], np.add.reduceat(products[at], cell_starts)
+        if pieces[own[0]] == WHOLE_ROW:
+            kept = _highest(sums, _outside(cells, barred[own]), n)
+            cells, sums, ranks = cells[kept], sums[kept], np.arange(1, len(kept) + 1)
+        else:
+            ranks = np.full(len(cells), UNRANKED)
+        found.append((own[:1].repeat(len(cells)), cells, sums, ranks))
+    if found:
+        firsts, cells, sums, ranks = map(np.concatenate, zip(*found, strict=True))
+        columns = pa.array(cells, id_type) if names is None else names.take(cells)
+        ids = {"row": entries["row"].take(firsts).combine_chunks(), "column": columns}
+        yield pa.record_batch(ids | {"score": sums, "rank": ranks.astype(np.int32)})
+    pa.default_memory_pool().release_unused()
+
+
+def _outside(cells: np.ndarray, barred: np.ndarray) -> np.ndarray:
+    """The indices of the sorted `cells` that are not `barred`."""
+    nearest = np.minimum(cells.searchsorted(barred), len(cells) - 1)
+    allowed = np.ones(len(cells), bool)
+    allowed[nearest[cells[nearest] == barred]] = False
+    return np.flatnonzero(allowed)
+
+
+def _highest(values: np.ndarray, among: np.ndarray, n: int) -> np.ndarray:
+    """Of the indices `among`, those of the n highest values in falling order, ties to the left."""
+    negated = -values[among]
+    if n < len(among):
+        threshold = np.partition(negated, n)[n]
+        leading = np.flatnonzero(~(negated > threshold))
+        among, negated = among[leading], negated[leading]
+    return among[negated.argsort(kind="stable")[:n]]

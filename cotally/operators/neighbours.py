@@ -12,7 +12,7 @@ from cotally.operators.graphs import both_ways
 from cotally.operators.ratings import basket_sizes
 from cotally.plans.joins import lookup
 from cotally.plans.ordering import first_per_group
-from cotally.plans.row_sums import contending_cells
+from cotally.plans.row_sums import highest_cells
 from cotally.plans.scratch import materialize
 
 # The largest baskets above this size take a shortcut. All others are multiplied out in pieces.
@@ -36,8 +36,7 @@ def strongest_neighbours(pairs: DataFrame, k: int) -> DataFrame:
         return _strongest(_cells_despite_giants(pairs, giants, k), k)
     baskets = pairs.select("user_id", "item_id", "n_ratings")
     audiences = pairs.select("item_id", "user_id", "n_ratings")
-    cells = contending_cells(audiences, baskets, k + 1, spare_per_entry=0).toDF(*CELL, "co")
-    return _strongest(cells.where("item_a != item_b"), k)
+    return highest_cells(audiences, baskets, k, without="row").toDF(*CELL, "co", "rank")
 
 
 def _strongest(cells: DataFrame, k: int) -> DataFrame:

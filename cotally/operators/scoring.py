@@ -19,7 +19,7 @@ from cotally.operators.ranking import sort_by_key
 from cotally.operators.ratings import PAIR, rated_pairs
 from cotally.plans.joins import grid_join, lookup, side_table
 from cotally.plans.ordering import first_per_group
-from cotally.plans.row_sums import contending_cells
+from cotally.plans.row_sums import highest_cells
 from cotally.plans.scratch import materialize
 from cotally.plans.tiles import TiledProduct, highest_score
 
@@ -130,12 +130,10 @@ def _best_of_all(
         return product.best_per_row(n, decimals=decimals)
     if decimals is None:
         sides = pairs.select(*PAIR, "score"), matrix.select(*CELL, "co")
-        contenders = contending_cells(*sides, n, spare_per_entry=1).toDF(*PAIR, "score")
-        scores = exclude_rated(contenders, pairs)
-    else:
-        scores = _joined(pairs, matrix)
+        best = highest_cells(*sides, n, without="inner").toDF(*PAIR, "score", "rank")
+        return best.where("score > 0")
     order = [highest_score(decimals), "item_id"]
-    return first_per_group(scores.where("score > 0"), ["user_id"], order, n)
+    return first_per_group(_joined(pairs, matrix).where("score > 0"), ["user_id"], order, n)
 
 
 def _best_by_shortlist(

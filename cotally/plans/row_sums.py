@@ -1,43 +1,109 @@
 """The highest cells of each row in the product of two very sparse matrices.
 
 Such a product has about as many cells as elementary products, so partial aggregation saves nothing
-and a join would shuffle and sort them all. Here each left row gathers the right rows it needs as
-packed arrays, and one task adds them up and hands on only the cells that can still win.
+and a join would shuffle and sort them all. Here the two matrices meet by inner key, and the terms
+go on in compressed packs to the home task of their row. That adds them up and hands on only the
+winning cells. The numbers of tasks follow from the sizes, so that no step has to spill.
 """
 
 from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from cotally.kernels.sparse import sum_pieces
-from cotally.plans.joins import lookup, with_pieces
-from cotally.plans.partitions import spread_by
+from cotally.kernels import sparse
+from cotally.kernels.packs import deal
+from cotally.plans.joins import side_table
+from cotally.plans.ordering import first_per_group
+from cotally.plans.partitions import bucket_of, each_bucket, part_count
+from cotally.plans.scratch import materialize
 
 ENTRIES_PER_PIECE = 2_000
+# An inner key with more entries or cells than this is cut into tiles of about this many a side.
 CELLS_PER_PACK = 1_000
 
+# The entries and cells that one task matches, the terms that it sends, and those that a home gets.
+MATCHED_ROWS = 2_000_000
+SENT_TERMS = 100_000_000
+HOME_TERMS = 4_000_000
 
-def contending_cells(left: DataFrame, right: DataFrame, n: int, spare_per_entry: int) -> DataFrame:
-    """Exact cells of `left` times `right`, including each row's highest: `row`, `column`, `score`.
+
+def highest_cells(left: DataFrame, right: DataFrame, n: int, without: str) -> DataFrame:
+    """Each row's n highest cells of `left` times `right`: `row`, `column`, `score`, `rank`.
 
     The frames hold (row, inner key, weight) and (inner key, column, weight), taken by position, and
-    are read twice. A row keeps n cells, plus `spare_per_entry` for each of its entries in `left`,
-    for the caller to strike out. Ties go to the smaller column. A row with very many entries is
-    summed in pieces by several tasks, and keeps all its cells.
+    are read more than once. A row gets no cell in a column that equals its own id, if `without` is
+    "row", or one of its inner keys, if it is "inner". Ties go to the smaller column. A row with
+    very many entries is summed in pieces by several tasks.
     """
+    column_type = right.schema[1].dataType
+    left, right = _in_common_types(left, right, without)
+    n_pieces = F.ceil(F.count("*") / ENTRIES_PER_PIECE).cast("int").alias("n_pieces")
+    long_rows = side_table(left.groupBy("row").agg(n_pieces).where("n_pieces > 1"))
+    piece = F.coalesce(bucket_of(["inner"], F.col("n_pieces")), F.lit(sparse.WHOLE_ROW))
+    entries = left.join(long_rows, "row", "left").select(*left.columns, piece.alias("piece"))
+
+    schema = left.selectExpr("row", f"`{without}` AS column", "weight AS score", "0 AS rank").schema
+    add_up = partial(sparse.sum_terms, n=max(n, 0))
+    cells = _terms_at_home(entries, right, without).mapInArrow(add_up, schema.toNullable())
+    if not long_rows.isEmpty():
+        cells, is_partial = materialize(cells), F.col("rank") == sparse.UNRANKED
+        sums = cells.where(is_partial).groupBy("row", "column").agg(F.sum("score").alias("score"))
+        barred = left.join(long_rows, "row").select("row", F.col(without).alias("column"))
+        sums = sums.join(barred.distinct(), ["row", "column"], "left_anti")
+        best = first_per_group(sums, ["row"], [F.desc("score"), "column"], n)
+        cells = cells.where(~is_partial).unionByName(best)
+    return cells.withColumn("column", F.col("column").cast(column_type))
+
+
+def _in_common_types(left: DataFrame, right: DataFrame, without: str) -> list[DataFrame]:
+    """Both sides, with one type for the ids that are compared and a 64-bit one for the weights."""
     left, right = left.toDF("row", "inner", "weight"), right.toDF("inner", "column", "weight")
-    packs = (
-        with_pieces(right, "inner", CELLS_PER_PACK)
-        .groupBy("inner", "piece")
-        .agg(F.expr("sort_array(collect_list(struct(column, weight))) AS cells"))
-        .selectExpr("inner", "cells.column AS columns", "cells.weight AS weights")
-    )
-    # If the packs are broadcast, the second shuffle is redundant and Spark leaves it out.
-    piece = ["row", "piece"]
-    entries = spread_by(with_pieces(left, "row", ENTRIES_PER_PIECE), *piece)
-    terms = spread_by(lookup(entries, packs, "inner"), *piece).sortWithinPartitions(*piece)
-    schema = terms.selectExpr("row", "columns[0] AS column", "weight * weights[0] AS score").schema
-    add_up = partial(sum_pieces, n=n, spare_per_entry=spare_per_entry)
-    sums = terms.drop("inner").mapInArrow(add_up, schema.toNullable())
-    return sums.groupBy("row", "column").agg(F.sum("score").alias("score"))
+    compared = left.select("inner", without, "weight").union(right)
+    inner, column, weight = (field.dataType for field in compared.schema)
+    types = {"inner": inner, "column": column, without: column}
+    types["weight"] = "long" if isinstance(weight, IntegralType) else "double"
+
+    def converted(side: DataFrame) -> DataFrame:
+        casts = {name: F.col(name).cast(types[name]) for name in side.columns if name in types}
+        return side.dropna(subset="inner").withColumns(casts)
+
+    return [converted(left), converted(right)]
+
+
+def _terms_at_home(entries: DataFrame, cells: DataFrame, without: str) -> DataFrame:
+    """The rows of `sparse.send_terms`, with a partition for each home."""
+    spark = entries.sparkSession
+    keys = entries.select("inner", F.lit(True).alias("is_left"))
+    keys = keys.union(cells.select("inner", F.lit(False))).groupBy("inner")
+    sizes = keys.agg(F.expr("count_if(is_left) AS high"), F.expr("count_if(NOT is_left) AS wide"))
+    sizes = materialize(sizes)
+    n_rows, n_terms = sizes.selectExpr("sum(high + wide)", "sum(high * (wide + 1D))").first()
+    n_rows, n_terms = n_rows or 0, int(n_terms or 0)
+    n_parts = max(part_count(spark, n_rows, MATCHED_ROWS), ceil(n_terms / SENT_TERMS))
+    n_homes = part_count(spark, n_terms, HOME_TERMS)
+    heavy_keys = side_table(sizes.where(F.greatest("high", "wide") > CELLS_PER_PACK))
+
+    def n_cuts(size: str) -> Column:
+        return F.greatest(F.ceil(F.col(size) / CELLS_PER_PACK), F.lit(1)).cast("int")
+
+    def dealt(side: DataFrame, is_left: bool) -> DataFrame:
+        own, other = ("high", "wide") if is_left else ("wide", "high")
+        cuts = {
+            f"{own}_cut": bucket_of(["row" if is_left else "column"], n_cuts(own)),
+            f"{other}_cut": each_bucket(n_cuts(other)),
+        }
+        tile = F.col("high_cut") * n_cuts("wide") + F.col("wide_cut")
+        copies = side.join(heavy_keys, "inner", "left").withColumns(cuts)
+        copies = copies.select(*side.columns, tile.alias("tile"))
+        copies = copies.withColumn("part", bucket_of(["inner", "tile"], n_parts))
+        packs = copies.mapInArrow(partial(deal, amounts=[]), "part int, pack binary")
+        return packs.withColumn("is_left", F.lit(is_left))
+
+    entries = entries.withColumn("home", bucket_of(["row", "piece"], n_homes))
+    both = dealt(entries, True).union(dealt(cells, False)).repartitionById(n_parts, "part")
+    schema = "home int, entries binary, gaps binary, weights binary, names binary"
+    terms = both.mapInArrow(partial(sparse.send_terms, without=without), schema)
+    return terms.repartitionById(n_homes, "home")
