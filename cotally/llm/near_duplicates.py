@@ -7,10 +7,15 @@
    group of near copies, however large, with one comparison per member.
 4. Buckets that still hold several groups are verified in tiles of bounded size, and only where a
    link would join two groups. Candidate pairs never become rows.
+
+Near copies have almost all their signatures in common. So the texts are dealt into shards of
+bounded size, and what is known of a bucket is sent once to each shard, not once to each holder.
 """
 
 import sys
+from collections.abc import Callable
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -18,13 +23,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotally.llm.arrays import flat_bytes, flat_values, offsets_of, ranges, row_sums
+from cotally.llm.arrays import (
+    flat_bytes,
+    flat_values,
+    lists,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    run_starts,
+)
 from cotally.llm.batches import map_texts, utf8
-from cotally.llm.corpus import distinct_texts, result_only, text_key
+from cotally.llm.corpus import distinct_texts, result_only, task_count, text_key
 from cotally.llm.partenum import PartEnum
 from cotally.llm.sieve import recurring
 from cotally.operators.graphs import component_labels
-from cotally.plans.joins import lookup, side_table, with_aggregate
+from cotally.plans.joins import lookup, side_table
 from cotally.plans.partitions import bucket_of, each_bucket, spread_by
 from cotally.plans.scratch import materialize
 
@@ -35,6 +49,9 @@ MIN_PERCENT = 80
 BLOCK_SHINGLES = 2**19
 _TEXT_OVERHEAD = 256
 
+# The shingles of a shard, counted likewise.
+SHARD_SHINGLES = 2**20
+
 # In each pass, the texts outside a group's main body meet this many times as many of its blocks.
 _WIDENING = 16
 
@@ -42,6 +59,7 @@ _WIDENING = 16
 _FILTER_BITS = 2**24
 
 _TILE = ["leader", "probe_block", "block"]
+_MEMBER = ["shard", "text_id", "oddness", "weight", "signatures"]
 
 
 def near_duplicate_groups(
@@ -95,8 +113,7 @@ def similar_pairs(
 
     def steps() -> DataFrame:
         texts, sets = _texts_and_candidates(docs, scheme)
-        members = _members(sets).withColumn("label", F.col("text_id"))
-        seats = _seats(_pooled(_in_open_buckets(members)))
+        seats = _seats(_pooled(materialize(_in_shared_buckets(sets))))
         links = _verify(sets, seats, percent, every_link=True)
         for end in ("source", "target"):
             ids = texts.selectExpr(f"text_id AS {end}", f"first_doc AS {end}_doc")
@@ -142,31 +159,57 @@ def _groups(docs: DataFrame, scheme: PartEnum) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The rows of `PartEnum.rarest` for the texts that may have a partner, with a `weight`."""
+    """`PartEnum.rarest` of the texts that may have a partner, with a `weight` and a `shard`."""
+    n_texts, n_shingles = texts.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
+    n_shards = ceil((n_shingles + n_texts * _TEXT_OVERHEAD) / SHARD_SHINGLES)
+    shard = bucket_of(["text_id"], max(n_shards, task_count(texts.sparkSession))).alias("shard")
+
     postings = recurring(
         texts.select("text_id", "text"),
         scheme.postings,
         {"signature": np.int64, "text_id": np.int64},
         key=["signature"],
-        expected=texts.agg(F.sum("n_shingles")).first()[0] or 0,
+        expected=n_shingles,
     )
     shared = postings.groupBy("text_id").agg(F.collect_list("signature").alias("shared"))
     suspects = shared.join(texts.select("text_id", "min_shared"), "text_id")
     suspects = materialize(suspects.where("size(shared) >= min_shared"))
 
-    postings = suspects.select("text_id", F.explode("shared").alias("signature"))
-    known = with_aggregate(postings, "signature", "count", F.count("*"))
-    known = known.where("count > 1").groupBy("text_id")
-    known = known.agg(F.collect_list(F.struct("signature", "count")).alias("known"))
-    known = known.selectExpr("text_id", "known.signature AS shared", "known.count AS frequencies")
-    texts = _named_in(texts.select("text_id", "text"), suspects)
-    rows = spread_by(texts, "text_id").join(known.hint("merge"), "text_id")
-    sets = rows.mapInArrow(
-        lambda batches: (sets for batch in batches for sets in scheme.rarest(batch)),
+    holders = suspects.select(shard, F.col("shared").alias("signatures"))
+    sets = _per_shard(
+        _named_in(texts.select(shard, "text_id", "text"), suspects),
+        _buckets(holders, F.count("*").alias("frequency")).where("frequency > 1"),
+        lambda texts, shared: pa.Table.from_batches(scheme.rarest(texts, shared)),
         "text_id long, shingles binary, signatures array<long>, oddness double",
     )
     weight = F.length("shingles") / 8 + _TEXT_OVERHEAD
-    return sets.where("size(signatures) > 0").withColumn("weight", weight)
+    return sets.where("size(signatures) > 0").select("*", weight.alias("weight"), shard)
+
+
+def _by_shard(rows: DataFrame) -> DataFrame:
+    return rows.repartitionById(task_count(rows.sparkSession), "shard")
+
+
+def _buckets(holders: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregates over all holders of each `signature`, once for every `shard` that has a holder.
+
+    A shard's holders fall together before the shuffle, so a bucket receives one row per shard at
+    most, however many texts it holds.
+    """
+    postings = _by_shard(holders).withColumn("signature", F.explode("signatures"))
+    buckets = postings.groupBy("signature").agg(F.collect_set("shard").alias("shards"), *aggregates)
+    return buckets.withColumn("shard", F.explode("shards")).drop("shards")
+
+
+def _per_shard(
+    texts: DataFrame,
+    buckets: DataFrame,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """The rows computed from each shard's texts and its rows of `_buckets`."""
+    own, theirs = (_by_shard(side).groupBy("shard") for side in (texts, buckets))
+    return own.cogroup(theirs).applyInArrow(compute, schema)
 
 
 def _named_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -184,11 +227,11 @@ def _named_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _labels(sets: DataFrame, percent: int) -> DataFrame:
     """A `label` for each candidate `text_id`: the id of one text of its group."""
-    members = _members(sets)
-    labels = materialize(_follow_leaders(sets, members, percent))
+    members = sets.select(*_MEMBER)
+    labels = materialize(_follow_leaders(sets, percent))
     for step in count():
         reach = _WIDENING**step
-        unsettled = _in_open_buckets(members.join(labels, "text_id"))
+        unsettled = materialize(_in_open_buckets(members.join(labels, "text_id")))
         roster = materialize(_pooled(unsettled))
         widest = roster.agg(F.max("n_blocks")).first()[0]
         if widest is None:
@@ -200,23 +243,14 @@ def _labels(sets: DataFrame, percent: int) -> DataFrame:
             return labels
         # A pool within reach has given up all its links, even if several labels remain in it.
         unfinished = roster.where(F.col("n_blocks") > reach).select("leader").distinct()
-        members = lookup(unsettled, unfinished, "leader", "left_semi").select(*members.columns)
+        members = lookup(unsettled, unfinished, "leader", "left_semi").select(*_MEMBER)
 
 
-def _members(sets: DataFrame) -> DataFrame:
-    return sets.selectExpr("text_id", "oddness", "weight", "explode(signatures) AS signature")
-
-
-def _most_typical() -> Column:
-    return F.min(F.struct("oddness", "text_id"))
-
-
-def _follow_leaders(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _follow_leaders(sets: DataFrame, percent: int) -> DataFrame:
     """First labels: the most typical text in a text's buckets if they link, else itself."""
-    followers = with_aggregate(members, "signature", "best", _most_typical())
-    followers = followers.groupBy("text_id", "weight")
-    followers = followers.agg(F.min("best").text_id.alias("leader")).where("leader != text_id")
-    followers = materialize(followers)
+    followers = _in_shared_buckets(sets).groupBy("text_id", "weight")
+    followers = followers.agg(F.min(F.struct("leader_oddness", "leader")).leader.alias("leader"))
+    followers = materialize(followers.where("leader != text_id"))
     # With one text on the other side, small blocks cost little and spread a large group widely.
     n_blocks = _n_blocks(_WIDENING * F.sum("weight"))
     sizes = side_table(followers.groupBy("leader").agg(n_blocks.alias("n_blocks")))
@@ -230,13 +264,44 @@ def _follow_leaders(sets: DataFrame, members: DataFrame, percent: int) -> DataFr
     return labels.selectExpr("text_id", "coalesce(leader, text_id) AS label")
 
 
+def _in_shared_buckets(sets: DataFrame) -> DataFrame:
+    """`_in_open_buckets` while every text is still a group of its own."""
+    return _in_open_buckets(sets.select(*_MEMBER, F.col("text_id").alias("label")))
+
+
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several labels, each with its bucket's most typical `leader`."""
-    members = materialize(members)
-    buckets = members.groupBy("signature").agg(
-        _most_typical().text_id.alias("leader"), (F.min("label") != F.max("label")).alias("is_open")
+    """The members of buckets with several labels, once per `leader`: a bucket's most typical text.
+
+    A row keeps the `signatures` of its leader's buckets only.
+    """
+    buckets = _buckets(
+        members,
+        F.min(F.struct("oddness", "text_id")).text_id.alias("leader"),
+        F.min("oddness").alias("leader_oddness"),
+        (F.min("label") != F.max("label")).alias("is_open"),
+    )
+    return _per_shard(
+        members,
+        buckets.where("is_open").drop("is_open"),
+        _split_by_leader,
+        "shard int, text_id long, oddness double, weight double, label long, "
+        "leader long, leader_oddness double, signatures array<long>",
     )
-    return lookup(members, buckets.where("is_open"), "signature")
+
+
+def _split_by_leader(members: pa.Table, buckets: pa.Table) -> pa.Table:
+    """Group each member's signatures by their bucket's leader, and drop those without a bucket."""
+    signatures, offsets = flat_values(members["signatures"].combine_chunks())
+    member, leaders = owners(offsets), buckets["leader"].to_numpy()
+    bucket = pd.Index(buckets["signature"].to_numpy()).get_indexer(signatures)
+    held = np.flatnonzero(bucket >= 0)
+    held = held[np.lexsort((leaders[bucket[held]], member[held]))]
+    member, bucket = member[held], bucket[held]
+    firsts = np.flatnonzero(run_starts(member) | run_starts(leaders[bucket]))
+    rows = members.drop_columns("signatures").take(member[firsts])
+    for name in ("leader", "leader_oddness"):
+        rows = rows.append_column(name, buckets[name].take(bucket[firsts]))
+    return rows.append_column("signatures", [lists(signatures[held], np.append(firsts, len(held)))])
 
 
 def _pooled(members: DataFrame) -> DataFrame:
@@ -244,7 +309,7 @@ def _pooled(members: DataFrame) -> DataFrame:
 
     A pool has `n_blocks`, a `main` label that weighs most, and `n_probe_blocks` for the others.
     """
-    pooled = materialize(members.select("leader", "text_id", "label", "weight").distinct())
+    pooled = members.select("leader", "text_id", "label", "weight")
     by_label = pooled.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
     pools = by_label.groupBy("leader").agg(
         F.max(F.struct("weight", "label")).label.alias("main"),

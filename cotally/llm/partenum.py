@@ -21,7 +21,6 @@ import pyarrow as pa
 from cotally.llm.arrays import (
     binaries,
     distinct_per_row,
-    flat_values,
     lists,
     mix,
     offsets_by_owner,
@@ -104,20 +103,19 @@ class PartEnum:
             ids = np.repeat(ids, len(_SUBSETS) * entrants.n_parts)
             yield {"signature": signatures.ravel(), "text_id": ids}
 
-    def rarest(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def rarest(self, texts: pa.Table, shared: pa.Table) -> Iterator[pa.RecordBatch]:
         """Per `text_id`: its `shingles`, the `signatures` it must keep, and its `oddness`.
 
-        The batch lists each text's `shared` signatures with their `frequencies`. Take all
+        `shared` has the `frequency` of each `signature` of these texts that is not unique. Take all
         signatures from the rarest on. Those ahead of the first that a partner shares are all
         spoiled by differences, so once that would take too many, the rest are not needed. `oddness`
         is the share of signatures that nobody else has, or few do.
         """
-        for rows in text_slices(batch["text"]):
-            shingles, offsets = self.shingles(batch["text"][rows])
+        known = pd.Series(shared["frequency"].to_numpy(), shared["signature"].to_numpy())
+        slices = (some[rows] for some in texts.to_batches() for rows in text_slices(some["text"]))
+        for batch in slices:
+            shingles, offsets = self.shingles(batch["text"])
             entrants, signatures = self._signatures(shingles, offsets)
-            shared, _ = flat_values(batch["shared"][rows])
-            known = pd.Series(flat_values(batch["frequencies"][rows])[0], shared)
-            known = known[~known.index.duplicated()]
             frequency = known.reindex(signatures.ravel(), fill_value=1).to_numpy()
 
             per_entrant = len(_SUBSETS) * offsets_of(entrants.n_parts)
@@ -132,7 +130,7 @@ class PartEnum:
             per_text, kept_per_text = (offsets_by_owner(own, n_texts) for own in (text, text[kept]))
             yield pa.record_batch(
                 {
-                    "text_id": batch["text_id"][rows],
+                    "text_id": batch["text_id"],
                     "shingles": binaries(shingles, offsets),
                     "signatures": lists(signatures.flat[kept], kept_per_text),
                     "oddness": row_sums(1 / frequency, per_text, float) / np.diff(per_text),

@@ -99,6 +99,34 @@ def test_a_large_group_of_near_copies_takes_about_one_comparison_each(spark, mon
     assert sum(compared) < 3000
 
 
+def near_copies_and_strays() -> list[tuple]:
+    """Near copies of one text, and a few that share their buckets but differ too much to link."""
+    draw, text = random.Random(1), prose(1, 150)
+    return [(n, f"{edited(text, 5 if n < 20 else 1, draw)} u{n}") for n in range(400)]
+
+
+@pytest.fixture
+def join_sizes(spark, monkeypatch) -> list[int]:
+    """The number of rows of each join that the test makes."""
+    frame = type(spark.range(0))
+    sizes, join = [], frame.join
+
+    def counted(*arguments):
+        joined = join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(frame, "join", counted)
+    return sizes
+
+
+def test_dropping_near_copies_joins_a_few_rows_per_text(spark, join_sizes):
+    made = near_copies_and_strays()
+    firsts = {(first,) for *_, first in plain.near_duplicate_groups(made)}
+    assert rows(drop_near_duplicates(documents(spark, made)).select("doc_id")) == sorted(firsts)
+    assert max(join_sizes) < 10 * len(made)
+
+
 def test_one_row_of_each_group_stays_whole(spark):
     text = prose(1, 200)
     kept = [(1, text + " more"), (4, None), (5, None), (6, ""), (7, "a b"), (7, "c d"), (None, "e")]
