@@ -170,3 +170,16 @@ def test_a_fully_compared_pool_is_not_compared_again(spark, monkeypatch):
     first, second = passes
     finished = {leader for leader, within_reach in first.items() if within_reach}
     assert finished and finished.isdisjoint(second)
+
+
+def test_grouping_near_copies_joins_a_few_rows_per_text(spark, join_sizes):
+    made = near_copies_and_strays()
+    assert rows(near_duplicate_groups(documents(spark, made))) == plain.near_duplicate_groups(made)
+    assert max(join_sizes) < 10 * len(made)
+
+
+def test_no_link_is_lost_between_small_shards_or_with_a_full_bitmap(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHARD_SHINGLES", 1000)
+    monkeypatch.setattr(near_duplicates, "_FILTER_BITS", 1)
+    made = tangled_rows()
+    assert rows(near_duplicate_groups(documents(spark, made))) == plain.near_duplicate_groups(made)
