@@ -9,6 +9,9 @@ import xxhash
 # The multipliers of the SplitMix64 finalizer (Steele, Lea and Flood, 2014).
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The odd bases of two independent rolling hashes.
+ROLLING_BASES = 0xD6E8FEB86659FD93, 0xA0761D6478BD642B
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, and where the last one ends."""
@@ -71,6 +74,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def rolling_hashes(values: np.ndarray, at: np.ndarray, length: int, base: int) -> np.ndarray:
+    """The polynomial hashes, modulo 2 ** 64, of the `length` values from each place on."""
+    factors = base, pow(base, -1, 2**64)
+    rising, falling = (np.cumprod(np.full(len(values), factor, np.uint64)) for factor in factors)
+    sums = np.insert(np.cumsum(values * rising), 0, 0)
+    return mix((sums[at + length] - sums[at]) * falling[at])
+
+
+def sliding_minima(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest of every `length` consecutive values."""
+    width = 1
+    while width < length:
+        step = min(width, length - width)
+        values, width = np.minimum(values[:-step], values[step:]), width + step
+    return values
+
+
 def hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each byte string that is the same on every machine."""
     digests = map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False))

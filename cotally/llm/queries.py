@@ -28,6 +28,8 @@ END_ID = 2
 N_FOLDS = 4
 HELD_OUT_FOLD = 2
 
+MIN_SHARED_WORDS = 51
+
 
 def _digest(parts: Column, separator: str) -> Column:
     return F.sha2(F.array_join(parts.cast("array<string>"), separator), 256)
@@ -117,13 +119,19 @@ def language_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each text loses when all repeated passages of 400 bytes go, and a digest of the rest."""
-    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+    """What each text loses when all repeated passages of 400 bytes go, and a digest of the rest.
+
+    `n_shared_words` counts the words in passages of over 50 words that another document has too,
+    including those that stay because they have under 400 bytes.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    return remove_repeats(docs, min_words=MIN_SHARED_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         _count(F.col("spans")).alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_shared_words",
     )
 
 

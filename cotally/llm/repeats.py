@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally.llm.arrays import (
+    ROLLING_BASES,
     flat_bytes,
     lists,
     mix,
@@ -33,10 +34,13 @@ from cotally.llm.arrays import (
     owners,
     ranges,
     records,
+    rolling_hashes,
     run_starts,
+    sliding_minima,
 )
 from cotally.llm.batches import SLICE_BYTES, bounded_slices, map_texts, text_slices, utf8
 from cotally.llm.corpus import distinct_texts, result_only, text_key
+from cotally.llm.passages import shared_passages
 from cotally.llm.sieve import Entries, recurring
 from cotally.llm.spans import covered, merged, without_spans
 from cotally.llm.suffix_array import PLACE, longest_repeats
@@ -55,8 +59,7 @@ _PHRASE_COLUMNS = {"symbol": np.int64, "text_id": np.int64} | dict.fromkeys(
 )
 _WINDOW_COLUMNS = {"content": np.int64, "check": np.int32, "text_id": np.int64, "start": np.int32}
 
-# The odd bases of the two rolling hashes, and the most windows that are rolled over in one go.
-_BASES = 0xD6E8FEB86659FD93, 0xA0761D6478BD642B
+# The most windows that are rolled over in one go.
 _ROLL = 2**16
 
 
@@ -91,11 +94,8 @@ class Parsing:
         if len(data) < self.context:
             return np.zeros(0, np.int64)
         grams = np.ndarray(len(data) - _GRAM + 1, "<u8", data, strides=1)
-        lowest = values = (grams * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.uint32)
-        width = 1
-        while width < self.gap:
-            step = min(width, self.gap - width)
-            lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+        values = (grams * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.uint32)
+        lowest = sliding_minima(values, self.gap)
         first, last = values[: -self.gap], values[self.gap :]
         return np.flatnonzero((first < lowest[1:]) | (last < lowest[:-1]))
 
@@ -158,7 +158,9 @@ class Parsing:
             sizes = counts[some] + self.length - 1
             values = mix(np.arange(1, 257))[data[ranges(bounds[text[some]] + first[some], sizes)]]
             at = ranges(offsets_of(sizes)[:-1], counts[some])
-            content, check = (_rolling_hashes(values, at, self.length, base) for base in _BASES)
+            content, check = (
+                rolling_hashes(values, at, self.length, base) for base in ROLLING_BASES
+            )
             entries = {
                 "content": content,
                 "check": check,
@@ -179,42 +181,57 @@ class Parsing:
         return ~(repeats[at] & repeats[at + 1] & repeats[at + 2]) | (at % self.length == 0)
 
 
-def _rolling_hashes(values: np.ndarray, at: np.ndarray, length: int, base: int) -> np.ndarray:
-    """The polynomial hashes, modulo 2 ** 64, of the `length` values from each place on."""
-    factors = base, pow(base, -1, 2**64)
-    rising, falling = (np.cumprod(np.full(len(values), factor, np.uint64)) for factor in factors)
-    sums = np.insert(np.cumsum(values * rising), 0, 0)
-    return mix((sums[at + length] - sums[at]) * falling[at])
-
-
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Cut from every row the bytes that lie in a string of `min_bytes` that also starts elsewhere.
 
     Elsewhere may be the same text, even overlapping, or any other row, so a repeated row or a copy
     loses everything, as does its original. Matches never cross documents and are all judged on the
     input. Returns `doc_id`, `n_bytes`, `n_removed`, the removed `spans`, and the `kept` bytes,
     which may end or begin inside a UTF-8 character. A null or empty text has 0 bytes.
+
+    A passage of many short words can be too short in bytes to be cut. With `min_words`, the
+    passages of at least that many words that another row has too are reported, whether cut or not:
+    `n_shared_words` counts their words, and `shared_spans` gives their bytes in the input.
     """
     spark, parsing = docs.sparkSession, Parsing(min_bytes)
-    spans = result_only(spark, lambda: _spans_by_text(docs, parsing))
+    found = result_only(spark, lambda: _found_by_text(docs, parsing, min_words))
     rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-    rows = lookup(rows, spans, "text_key", "left")
+    rows = lookup(rows, found, "text_key", "left")
     text, spans = utf8(F.col("text")), F.col("spans")
+    shared = (
+        F.coalesce("n_shared_words", F.lit(0)).alias("n_shared_words"),
+        F.coalesce("shared_spans", F.array()).alias("shared_spans"),
+    )
     return rows.withColumn("spans", F.coalesce(spans, F.array())).select(
         "doc_id",
         F.length(text).cast("long").alias("n_bytes"),
         covered(spans).alias("n_removed"),
         spans,
         without_spans(text, spans).alias("kept"),
+        *(() if min_words is None else shared),
     )
 
 
-def _spans_by_text(docs: DataFrame, parsing: Parsing) -> DataFrame:
-    """The merged `spans` of each `text_key` that has any."""
-    spark = docs.sparkSession
-    texts = distinct_texts(docs.where(F.octet_length("text") >= parsing.length))
+def _found_by_text(docs: DataFrame, parsing: Parsing, min_words: int | None) -> DataFrame:
+    """The `spans` to cut and, with `min_words`, the shared passages of each `text_key` with any."""
+    shortest = parsing.length if min_words is None else min(parsing.length, 2 * min_words - 1)
+    texts = distinct_texts(docs.where(F.octet_length("text") >= shortest))
     bare = map_texts(F.col("text"), parsing.bare_starts, "array<struct<start: int, stop: int>>")
     texts = materialize(texts.withColumns({"n_bytes": F.length("text"), "bare": bare}))
+    if min_words is None:
+        found = _spans_by_text(texts, parsing)
+    else:
+        shared = result_only(docs.sparkSession, lambda: shared_passages(texts, min_words))
+        found = _spans_by_text(texts, parsing).join(shared, "text_id", "full")
+    return found.join(texts.select("text_id", "text_key"), "text_id").drop("text_id")
+
+
+def _spans_by_text(texts: DataFrame, parsing: Parsing) -> DataFrame:
+    """The merged `spans` of each `text_id` that has any."""
+    spark = texts.sparkSession
+    texts = texts.where(F.col("n_bytes") >= parsing.length)
     runs = result_only(spark, lambda: _repeated_runs(texts, parsing))
     spans = (
         runs.where(F.col("reach") - F.col("cut") >= parsing.length)
@@ -223,8 +240,7 @@ def _spans_by_text(docs: DataFrame, parsing: Parsing) -> DataFrame:
         .union(result_only(spark, lambda: _repeated_edges(texts, runs, parsing)))
         .union(texts.where("copies > 1").selectExpr("text_id", "0", "n_bytes"))
     )
-    keys = texts.select("text_id", "text_key")
-    return _merged_by_text(spans).join(keys, "text_id").drop("text_id")
+    return _merged_by_text(spans)
 
 
 def _merged_by_text(spans: DataFrame) -> DataFrame:

@@ -99,6 +99,23 @@ def without_repeats(rows: list[Row], length: int) -> list[tuple]:
     return per_text(rows, cut)
 
 
+def shared_passages(rows: list[Row], length: int) -> dict[str, tuple]:
+    """Each text's number of words in windows that another row has too, and their byte spans."""
+    own_windows = (set(windows(spaced_words(text or ""), length)) for _, text in rows)
+    holders = Counter(window for own in own_windows for window in own)
+
+    def find(text: str) -> tuple:
+        places = [word.span() for word in re.finditer(rb"\S+", text.encode())]
+        shared = np.zeros(len(places), int)
+        for at, window in enumerate(windows(spaced_words(text), length)):
+            if holders[window] > 1:
+                shared[at : at + length] = 1
+        runs = np.flatnonzero(np.diff(shared, prepend=0, append=0)).reshape(-1, 2)
+        return int(shared.sum()), [(places[first][0], places[stop - 1][1]) for first, stop in runs]
+
+    return {text or "": find(text or "") for _, text in rows}
+
+
 def quality_counts(text: str) -> tuple:
     words = spaced_words(text)
     lines = [line for line in text.split("\n") if spaced_words(line)]

@@ -13,7 +13,7 @@ from cotally.llm.repeats import Parsing, remove_repeats
 from cotally.llm.sieve import buckets_of
 from cotally.llm.suffix_array import longest_repeats, suffix_ranks
 from tests.llm import plain
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, per_text, prose
 from tests.support import rows
 
 
@@ -111,5 +111,27 @@ def test_two_texts_whose_only_twins_overlap_in_a_third_go_whole(spark):
     assert removed(spark, made, 400) == [(n, len(text), len(text), 1, b"") for n, text in made]
 
 
+@pytest.mark.parametrize("length", [2, 51])
+def test_passages_that_rows_share_are_found_to_the_word_and_change_no_cut(spark, length):
+    draw = random.Random(length)
+    source = prose(1, 20 * length).replace("o", "ö").split()
+
+    def excerpt() -> str:
+        start, size = draw.randrange(len(source)), int(length * draw.uniform(0.6, 2))
+        return draw.choice([" ", "\n", " \t"]).join(source[start : start + size])
+
+    made = [(n, " ".join(excerpt() for _ in range(3))) for n in range(14)]
+    own, twice, split = (prose(seed, length) for seed in (2, 3, 4))
+    made += [(20, f"{own} {own}"), (21, own.upper()), (22, f"{twice} X {twice}"), (23, twice)]
+    made += [(24, split), (25, f"X {split.split(' ', 1)[1]}"), (26, split.rsplit(" ", 1)[0])]
+    made += [(27, " ".join("q" * length))] * 2 + [(28, "ha " * 5000), (29, "ha " * length)]
+    made += odd_rows()
+    result = remove_repeats(documents(spark, made), min_words=length)
+    shared = result.select("doc_id", "n_shared_words", "shared_spans")
+    assert rows(shared) == per_text(made, plain.shared_passages(made, length).get)
+    cut = result.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept")
+    assert rows(cut) == plain.without_repeats(made, 400)
+
+
 def test_an_empty_table(spark):
     assert removed(spark, [], 400) == []

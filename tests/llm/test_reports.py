@@ -73,10 +73,22 @@ def test_language_report(spark, medium_tables):
 
 def test_repeated_passage_report(spark, medium_tables, texts):
     cut = plain.without_repeats(texts, 400)
-    expected = [(*counts, plain.digest(kept)) for *counts, kept in cut]
+    shared = plain.shared_passages(texts, 51)
+    n_shared = dict(per_text(texts, lambda text: shared[text][:1]))
+    expected = [(*counts, plain.digest(kept), n_shared[counts[0]]) for *counts, kept in cut]
     assert rows(queries.repeated_passage_report(spark, medium_tables)) == expected
 
 
+def test_a_shared_passage_of_over_50_short_words_is_reported_but_stays(spark, tmp_path):
+    over, just = (" ".join(f"{stem}{n}" for n in range(k)) for stem, k in [("a", 51), ("b", 50)])
+    made = [(1, f"{prose(1, 90)} {over}"), (2, f"{over} end"), (3, f"x {just}"), (4, f"y {just}")]
+    documents(spark, made).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.repeated_passage_report(spark, str(tmp_path))) == [
+        (n, len(text), 0, 0, plain.digest(text), n_shared)
+        for (n, text), n_shared in zip(made, [51, 51, 0, 0])
+    ]
+
+
 def test_quality_report(spark, medium_tables, texts):
     report = queries.quality_report(spark, medium_tables).drop("kept", "probability")
     assert rows(report) == per_text(texts, plain.quality_counts)
