@@ -133,5 +133,13 @@ def test_passages_that_rows_share_are_found_to_the_word_and_change_no_cut(spark,
     assert rows(cut) == plain.without_repeats(made, 400)
 
 
+@pytest.mark.parametrize("texts", [[], [None, " " * 200], ["z" * 200, "a " * 49 + "word"]])
+def test_copies_with_too_few_words_share_no_passage(spark, texts):
+    made = list(enumerate(texts * 2))
+    result = remove_repeats(documents(spark, made), min_words=51)
+    shared = result.select("doc_id", "n_shared_words", "shared_spans")
+    assert rows(shared) == [(n, 0, []) for n, _ in made]
+
+
 def test_an_empty_table(spark):
     assert removed(spark, [], 400) == []
